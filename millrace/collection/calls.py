@@ -116,7 +116,8 @@ class HttpGet:
     def _get(self, url: str) -> Reply:
         deadline = time.monotonic() + self.give_up_seconds
         try:
-            response = self.open_url(urllib.request.Request(url, headers=dict(self.headers)), timeout=self.give_up_seconds)
+            request = urllib.request.Request(url, headers=dict(self.headers))
+            response = self.open_url(request, timeout=self.give_up_seconds)
         except urllib.error.HTTPError as error_page:
             response = error_page
         with response:

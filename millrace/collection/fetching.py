@@ -35,7 +35,7 @@ class FetchPolicy:
 
 
 # A fetcher keeps every request and adds four columns that describe its last try: ``attempts`` (that try's number),
-# ``cause`` (null on success, else 'no_reply', 'timeout', 'bad_status' or 'bad_json'), ``last_status`` and ``last_body``.
+# ``last_status``, ``last_body`` and ``cause`` (null on success, else 'no_reply', 'timeout', 'bad_status', 'bad_json').
 Fetcher = Callable[[DataFrame, FetchPolicy], DataFrame]
 
 

@@ -21,7 +21,9 @@ def replay_recorded(requests: DataFrame, policy: FetchPolicy) -> DataFrame:
     def succeeds(attempt: int) -> Column:
         reply = reply_to(F.lit(attempt))
         delivered = _delivery_fault(reply, policy).isNull()
-        return delivered & parse_json(requests.sparkSession, reply["body"]).isNotNull() if policy.require_json else delivered
+        if not policy.require_json:
+            return delivered
+        return delivered & parse_json(requests.sparkSession, reply["body"]).isNotNull()
 
     first_success = F.coalesce(*(F.when(succeeds(attempt), attempt) for attempt in policy.attempts))
     succeeded_on = F.col("_succeeded_on")

@@ -54,7 +54,8 @@ class ServiceFetcher:
             for batch in batches:
                 outcomes = caller.fetch_all(batch.select(visible).to_pylist())
                 for position, arrow_field in enumerate(arrow_fields):
-                    batch = batch.append_column(arrow_field, pa.array([o[position] for o in outcomes], arrow_field.type))
+                    values = [outcome[position] for outcome in outcomes]
+                    batch = batch.append_column(arrow_field, pa.array(values, arrow_field.type))
                 yield batch
 
         tasks = requests.repartition(policy.max_in_flight // slots)

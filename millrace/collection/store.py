@@ -34,7 +34,7 @@ class CollectionStore:
             self._run(dead.select("request.*"), fetcher, replace(policy, earlier_tries=tries_made))
 
     def outcomes(self) -> DataFrame:
-        """Each request once, with ``attempts``, ``body``, ``error`` and ``outcome``: 'collected', 'recovered' or 'dead'."""
+        """Each request once, with its tries, body or error, and ``outcome``: 'collected', 'recovered' or 'dead'."""
         names = self._runs.names()
         ok, run = F.col("ok"), F.col("run")
         current = self._runs.read(names, name_column="run").where(ok | (run == names[-1]))

@@ -39,4 +39,5 @@ def fields(record: Column) -> Column:
 def unquote(field: Column) -> Column:
     """The text that a field stands for."""
     inner = F.substr(field, F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"') & field.endswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    is_quoted = field.startswith('"') & field.endswith('"')
+    return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -15,8 +15,8 @@ TRUE_WORDS = ("1", "true", "t", "yes", "y", "on")
 FALSE_WORDS = ("0", "false", "f", "no", "n", "off")
 
 
-def parse_json(spark: SparkSession, text: Column) -> Column:
-    """Parse text that is exactly one JSON value; other text gives SQL null.
+def parse_json(spark: SparkSession, text: Column, shape: str = "variant") -> Column:
+    """Parse text that is exactly one JSON value into a variant, or a ``shape`` of variants; other text gives SQL null.
 
     If an object repeats a name, the last counts. Spark offers that only as a session setting, which is switched on
     here and must stay on until the query has run.
@@ -28,7 +28,7 @@ def parse_json(spark: SparkSession, text: Column) -> Column:
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
 
     def unseal(pair: Column) -> Column:
-        return F.when(F.try_variant_get(pair, "$[1]", "bigint") == seal, F.try_variant_get(pair, "$[0]", "variant"))
+        return F.when(F.try_variant_get(pair, "$[1]", "bigint") == seal, F.try_variant_get(pair, "$[0]", shape))
 
     return F.transform(F.array(sealed), unseal)[0]
 

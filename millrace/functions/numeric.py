@@ -11,18 +11,19 @@ _INTEGER_TEXT = r"\A *+[+-]?[0-9]++ *+\z"
 
 
 def finite(number: Column) -> Column:
-    """The number, or null for NaN and the infinities."""
-    return F.when(F.abs(number) < math.inf, number)
+    """The number as a double, or null for NaN and the infinities."""
+    # This remainder leaves a finite number as it is and makes an infinite one NaN, while evaluating it only once.
+    return F.nanvl(number % math.inf, F.lit(None))
 
 
 def parse_number(text: Column) -> Column:
     """Read an ASCII decimal with optional sign, fraction, exponent and surrounding spaces; other text is null."""
-    return F.when(text.rlike(_NUMERIC_TEXT), finite(text.try_cast("double")))
+    return finite(F.when(text.rlike(_NUMERIC_TEXT), text).try_cast("double"))
 
 
 def parse_integer(text: Column) -> Column:
     """Read signed ASCII digits that fit 64 bits; other text, '3.0' included, is null."""
-    return F.when(text.rlike(_INTEGER_TEXT), text.try_cast("bigint"))
+    return F.when(text.rlike(_INTEGER_TEXT), text).try_cast("bigint")
 
 
 def mask_negative(number: Column) -> Column:

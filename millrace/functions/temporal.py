@@ -10,12 +10,12 @@ _TIME = r"[ T][0-9]{2}:[0-9]{2}(?::[0-9]{2})?"
 
 def parse_timestamp(text: Column) -> Column:
     """Read 'yyyy-MM-dd', optionally with a space or 'T' and 'HH:mm[:ss]', as a zone-less timestamp; else null."""
-    return F.when(text.rlike(rf"\A *+{_DAY}(?:{_TIME})? *+\z"), text.try_cast("timestamp_ntz"))
+    return F.when(text.rlike(rf"\A *+{_DAY}(?:{_TIME})? *+\z"), text).try_cast("timestamp_ntz")
 
 
 def parse_day(text: Column) -> Column:
     """Read exactly 'yyyy-MM-dd' as a date; else null."""
-    return F.when(text.rlike(rf"\A{_DAY}\z"), text.try_cast("date"))
+    return F.when(text.rlike(rf"\A{_DAY}\z"), text).try_cast("date")
 
 
 def month_start(moment: Column) -> Column:

@@ -40,15 +40,16 @@ def or_empty(text: Column) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
-def is_any_case_of(text: Column, words: Sequence[str]) -> Column:
-    """Whether the whole text is one of the alphanumeric ASCII ``words``, in any letter case."""
-    return text.rlike(rf"(?i)\A(?:{'|'.join(words)})\z")
+def is_any_case_of(text: Column, words: Sequence[str], padded: bool = False) -> Column:
+    """Whether the text is one of some ASCII ``words`` in any letter case; ``padded`` allows white space around it."""
+    padding = r"\p{IsWhite_Space}*+" if padded else ""
+    return text.rlike(rf"\A{padding}(?i:{'|'.join(words)}){padding}\z")
 
 
 def binary_label(text: Column) -> Column:
     """1 for yes, true or 1 and 0 for no, false or 0, ignoring case and padding; null for anything else."""
-    word = strip(text)
-    return F.when(is_any_case_of(word, NEGATIVE_LABELS), 0).when(is_any_case_of(word, POSITIVE_LABELS), 1)
+    negative, positive = (is_any_case_of(text, words, padded=True) for words in (NEGATIVE_LABELS, POSITIVE_LABELS))
+    return F.when(negative, 0).when(positive, 1)
 
 
 def map_lookup(key: Column, mapping: Mapping[Any, Any]) -> Column:

@@ -17,7 +17,7 @@ from millrace.functions.names import column
 from millrace.functions.numeric import finite
 from millrace.functions.text import map_lookup
 from millrace.operators.joins import join_lookup
-from millrace.operators.order_statistics import OrderStatistics
+from millrace.operators.order_statistics import column_quantiles
 from millrace.operators.quantiles import count_values
 from millrace.operators.ranking import with_place
 from millrace.operators.reshape import from_rows, long_form
@@ -78,10 +78,11 @@ class FeatureRules:
         return frame
 
     def indicator_table(self, frame: DataFrame, key: str) -> DataFrame:
-        """One row per ``key`` and ``feature``: each number, and a 0/1 ``figure`` for every 'column=value' of training."""
+        """One ``figure`` per ``key`` and ``feature``: each number, and 0 or 1 for every 'column=value' of training."""
         parts = [frame.select(key, F.lit("").alias("feature"), F.lit(0.0).alias("figure")).where(F.lit(False))]
         if self.numbers:
-            parts.append(long_form(frame, {name: self.number(name) for name in self.numbers}, "feature", "figure", [key]))
+            numbers = {name: self.number(name) for name in self.numbers}
+            parts.append(long_form(frame, numbers, "feature", "figure", [key]))
         if self.categories:
             own_codes = {name: self.code(name) for name in self.categories}
             levels = map_lookup(F.col("column_name"), {name: rule.levels for name, rule in self.categories.items()})
@@ -126,7 +127,7 @@ def learn_feature_rules(
 def _learn_numbers(training: DataFrame, names: Sequence[str], standardize: bool) -> dict[str, NumberRule]:
     if not names:
         return {}
-    quantiles = OrderStatistics(training, {name: column(name) for name in names}).quantiles([0.5])
+    quantiles = column_quantiles(training, names, [0.5])
     medians = {name: median for name, (median,) in quantiles.items() if median is not None}
     if not (standardize and medians):
         return {name: NumberRule(median) for name, median in medians.items()}
@@ -148,8 +149,9 @@ def _learn_categories(training: DataFrame, names: Sequence[str]) -> tuple[dict[s
     most_frequent = F.min_by("value", F.struct(-F.col("rows"), "value"))
     per_column = counts.frame.groupBy("column_name").agg(most_frequent, F.count("*"))
     found = {name: CategoryRule(mode, levels) for name, mode, levels in per_column.collect()}
-    return {name: found[name] for name in names if name in found}, measure(numbered.select("column_name", "value", "code"))
+    codes = measure(numbered.select("column_name", "value", "code"))
+    return {name: found[name] for name in names if name in found}, codes
 
 
 def _filled(name: str, median: float) -> Column:
-    return F.coalesce(finite(column(name).cast("double")), F.lit(median))
+    return F.coalesce(finite(column(name)), F.lit(median))

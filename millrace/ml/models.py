@@ -92,7 +92,8 @@ def score_after_reload(model: TabularModel, location: str, frame: DataFrame, nam
     """Save the model and score with the copy read back. ``reload_matches`` says that the original agrees on the row."""
     model.save(location)
     both = TabularModel.load(frame.sparkSession, location).score(model.score(spread(frame), "_original"), name)
-    return both.withColumn("reload_matches", F.abs(F.col(name) - F.col("_original")) <= RELOAD_TOLERANCE).drop("_original")
+    agrees = F.abs(F.col(name) - F.col("_original")) <= RELOAD_TOLERANCE
+    return both.withColumn("reload_matches", agrees).drop("_original")
 
 
 def train_forest(
@@ -145,7 +146,8 @@ def training_rows(training: DataFrame, key: str, label: str, features: FeatureRu
     checkpoint gives a task that is run again after the loss of an executor the same rows.
     """
     inputs = (value.alias(name) for name, value in _model_inputs(features).items())
-    rows = features.with_codes(training).select(column(key).alias("_key"), column(label).cast("double").alias("_label"), *inputs)
+    known = column(key).alias("_key"), column(label).cast("double").alias("_label")
+    rows = features.with_codes(training).select(*known, *inputs)
     spark = training.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, training.rdd.getNumPartitions())
     return measure(rows.repartition(tasks, "_key").sortWithinPartitions("_key"))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.names import column
-from millrace.operators.order_statistics import OrderStatistics
+from millrace.operators.order_statistics import SortedColumn, ask_sorted
 
 SEED = 42
 TEST_SHARE = Fraction(1, 5)
@@ -23,13 +23,23 @@ TEST_SHARE = Fraction(1, 5)
 _SURPLUS_HASH_BITS = 11
 
 
+def with_key(frame: DataFrame, key: str) -> DataFrame:
+    """Number the rows in ``key`` if the table has no such column. Store the result, so that the numbers stay put."""
+    return frame if key in frame.columns else frame.withColumn(key, F.monotonically_increasing_id())
+
+
 def random_split(frame: DataFrame, key: str, share: Fraction = TEST_SHARE, seed: int = SEED) -> DataFrame:
     """Add ``split``: 'test' for a random ``share`` of the rows, rounded up, and 'train' for the rest."""
     return _split(frame, key, [F.lit(True)], share, seed)
 
 
 def stratified_split(
-    frame: DataFrame, key: str, label: str, classes: Sequence[Any] = (1, 0), share: Fraction = TEST_SHARE, seed: int = SEED
+    frame: DataFrame,
+    key: str,
+    label: str,
+    classes: Sequence[Any] = (1, 0),
+    share: Fraction = TEST_SHARE,
+    seed: int = SEED,
 ) -> DataFrame:
     """Like ``random_split``, but each of ``classes`` has its share of the test rows to within one row."""
     return _split(frame, key, [column(label) == value for value in classes], share, seed)
@@ -37,27 +47,30 @@ def stratified_split(
 
 def training_part(split: DataFrame) -> DataFrame:
     """The rows of a split that a model may learn from."""
-    return split.where(F.col("split") == "train")
+    return split.where(F.col("split") == "train").drop("split")
 
 
 def held_out_part(split: DataFrame) -> DataFrame:
     """The rows of a split that a model is scored on."""
-    return split.where(F.col("split") == "test")
+    return split.where(F.col("split") == "test").drop("split")
 
 
 def _split(frame: DataFrame, key: str, strata: Sequence[Column], share: Fraction, seed: int) -> DataFrame:
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), column(key)), _SURPLUS_HASH_BITS).cast("double")
     draws = {str(number): F.when(member, draw) for number, member in enumerate(strata)}
-    statistics = OrderStatistics(frame, draws)
-    quotas = dict(zip(draws, _apportion([statistics.count(name) for name in draws], share)))
+
+    def cut_offs(drawn: dict[str, SortedColumn]) -> dict[str, tuple[int, float, range]]:
+        quotas = zip(drawn, _apportion([len(values) for values in drawn.values()], share))
+        cuts = {name: (quota, drawn[name].value_at(quota - 1)) for name, quota in quotas if quota}
+        return {name: (quota, cut, drawn[name].ranks_between(cut, cut)) for name, (quota, cut) in cuts.items()}
 
     held_out = F.lit(False)
-    for name, (cut,) in statistics.values_at({name: [quota - 1] for name, quota in quotas.items() if quota}).items():
+    for name, (quota, cut, tied) in ask_sorted(frame, draws, cut_offs).items():
         at_cut = draws[name] == cut
-        tied = statistics.ranks_between(name, cut, cut)
-        if tied.stop > quotas[name]:
-            winners = frame.where(at_cut).select(column(key)).orderBy(column(key)).take(quotas[name] - tied.start)
-            at_cut &= column(key) <= winners[-1][0]
+        if tied.stop > quota:
+            # Several keys drew the cut-off itself, and only the smallest of them fit.
+            winners = frame.where(at_cut).select(column(key)).orderBy(column(key)).limit(quota - tied.start)
+            at_cut &= column(key) <= winners.agg(F.max(column(key))).first()[0]
         held_out |= (draws[name] < cut) | at_cut
     return frame.withColumn("split", F.when(held_out, "test").otherwise("train"))
 

@@ -45,16 +45,14 @@ def type_evidence(frame: DataFrame, names: Sequence[str], tokens: Sequence[str]
 
     Every row is looked at, because a single cell anywhere can rule a type out.
     """
-
-    def kind(cell: Column) -> Column:
-        return (
-            F.when(null_if_missing(cell, tokens).isNull(), "missing")
-            .when(parse_integer(cell).isNotNull(), "integer")
-            .when(parse_number(cell).isNotNull(), "decimal")
-            .otherwise("text")
-        )
-
-    kinds = long_form(frame, {name: kind(column(name)) for name in names}, "column_name", "kind")
+    cell = F.col("cell")
+    kind = (
+        F.when(null_if_missing(cell, tokens).isNull(), "missing")
+        .when(parse_integer(cell).isNotNull(), "integer")
+        .when(parse_number(cell).isNotNull(), "decimal")
+        .otherwise("text")
+    )
+    kinds = long_form(frame, {name: column(name) for name in names}, "column_name", "cell").withColumn("kind", kind)
     counts = (
         with_groups(kinds, "column_name", names)
         .groupBy("column_name")

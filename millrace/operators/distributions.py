@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from millrace.functions.numeric import finite, total
 from millrace.functions.temporal import month_start
-from millrace.operators.joins import with_group_aggregates
-from millrace.operators.order_statistics import OrderStatistics
+from millrace.operators.joins import join_lookup, with_group_aggregates
+from millrace.operators.order_statistics import SortedColumn, ask_sorted
 from millrace.operators.outliers import IQR_FACTOR
-from millrace.operators.quantiles import QUARTILES, count_values, quantile, rank_values
+from millrace.operators.quantiles import QUARTILES, count_values, group_quantiles, quantile, rank_values
 from millrace.operators.reshape import from_rows, with_groups
 from millrace.workspace import checkpoint
 
@@ -37,7 +37,7 @@ class Extent(NamedTuple):
 
     @classmethod
     def of(cls, frame: DataFrame, column: str) -> "Extent":
-        value = finite(F.col(column).cast("double"))
+        value = finite(F.col(column))
         return cls(*frame.agg(F.count(value), F.min(value), F.max(value), F.stddev_samp(value)).first())
 
 
@@ -116,17 +116,28 @@ def _gauss_coefficients(frame: DataFrame, position: Column) -> DataFrame:
     return offsets.groupBy("centre").agg(*sums)
 
 
-def box_summary(frame: DataFrame, key: str, column: str, factor: float = IQR_FACTOR) -> DataFrame:
-    """Per non-null ``key``: exact quartiles, whiskers at the furthest values within the fences, and outlier counts."""
-    present = frame.select(key, finite(F.col(column)).alias("value")).where(F.col(key).isNotNull())
-    counts = count_values(present, [key], "value")
-    ranked = rank_values(counts.derive(counts.frame.dropna()), [key], "value")
-    boxed = with_group_aggregates(ranked, [key], **{name: quantile("value", q) for name, q in QUARTILES.items()})
+def box_summary(
+    frame: DataFrame, key: str, column: str, factor: float = IQR_FACTOR, values_repeat: bool = False
+) -> DataFrame:
+    """Per non-null ``key``: exact quartiles, whiskers at the furthest values within the fences, and outlier counts.
+
+    ``values_repeat`` only chooses the plan: one scan that shuffles every distinct value, which suits a price list, or
+    three scans that shuffle almost nothing.
+    """
+    values = frame.where(F.col(key).isNotNull()).select(key, finite(F.col(column)).alias("value"))
+    if values_repeat:
+        counts = count_values(values, [key], "value")
+        ranked = rank_values(counts.derive(counts.frame.dropna()), [key], "value")
+        quartiles = {name: quantile("value", level) for name, level in QUARTILES.items()}
+        boxed = with_group_aggregates(ranked, [key], **quartiles).frame
+    else:
+        present = values.dropna().withColumn("rows", F.lit(1))
+        boxed = join_lookup(present, group_quantiles(values, [key], "value", QUARTILES), [key])
 
     value, q1, q3 = F.col("value"), F.col("q1"), F.col("q3")
     lower, upper = q1 - factor * (q3 - q1), q3 + factor * (q3 - q1)
     ordinary = F.when(value.between(lower, upper), value)
-    return boxed.frame.groupBy(key).agg(
+    return boxed.groupBy(key).agg(
         F.sum("rows").alias("n"),
         *(F.max(name).alias(name) for name in QUARTILES),
         F.min(ordinary).alias("whisker_low"),
@@ -142,7 +153,7 @@ def correlation_matrix(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     The coefficient is null if either column is constant on those rows. One scan covers all pairs.
     """
     pairs = list(combinations_with_replacement(columns, 2))
-    values = {name: finite(F.col(name).cast("double")) for name in columns}
+    values = {name: finite(F.col(name)) for name in columns}
     points = F.array(*(F.struct(values[a].alias("x"), values[b].alias("y")) for a, b in pairs))
     complete = frame.select(F.posexplode(points).alias("pair", "point")).select("pair", "point.*").dropna()
 
@@ -179,13 +190,14 @@ def quantile_table(
     frame: DataFrame, columns: Sequence[str], percents: Sequence[int] = (0, 25, 50, 75, 100)
 ) -> DataFrame:
     """Each column's exact percentiles, by both the interpolating and the nearest-value rule."""
-    statistics = OrderStatistics(frame, {name: F.col(name) for name in columns})
-    levels = [percent / 100 for percent in percents]
-    linear, nearest = statistics.quantiles(levels), statistics.quantiles(levels, "nearest")
-    rows = [
-        (name, percent, statistics.count(name), *values)
-        for name in columns
-        for percent, *values in zip(percents, linear[name], nearest[name])
-    ]
+
+    def tabulate(sorted_columns: dict[str, SortedColumn]) -> list[tuple]:
+        return [
+            (name, percent, len(values), values.quantile(percent / 100), values.quantile(percent / 100, "nearest"))
+            for name, values in sorted_columns.items()
+            for percent in percents
+        ]
+
+    rows = ask_sorted(frame, {name: F.col(name) for name in columns}, tabulate)
     schema = "column_name string, pct int, value_count bigint, linear_value double, nearest_value double"
     return from_rows(frame.sparkSession, schema, rows)

@@ -40,22 +40,23 @@ def estimated_distinct() -> Column:
     return F.theta_sketch_estimate(_merged_sketch())
 
 
-def frequent_items(frame: DataFrame, key: str, item: str, share: float, error: float) -> DataFrame:
-    """Per ``key``, the non-null items that hold at least ``share`` of its ``rows``, each with a count ``estimate``.
+def frequent_items(frame: DataFrame, keys: Sequence[str], item: str, share: float, error: float) -> DataFrame:
+    """Per group, the non-null items that hold at least ``share`` of its ``rows``, each with a count ``estimate``.
 
     Estimates are within ``error`` of the rows, and no item with less than ``share - error`` of them is reported.
     """
     # Counting to half the error and cutting halfway between the two shares meets both promises.
     counters = F.lit(math.ceil(_FREQUENT_ERROR_FACTOR / (error / 2)))
     most_reported = F.lit(math.ceil(1 / (share - error)))
-    partial = _by_task_group(frame, [key]).agg(
+    partial = _by_task_group(frame, keys).agg(
         F.count("*").alias("rows"), F.call_function("approx_top_k_accumulate", F.col(item), counters).alias("sketch")
     )
-    merged = partial.groupBy(key).agg(
+    # The constant key matters when there is no other: ungrouped, Spark fails to combine in a task without rows.
+    merged = partial.groupBy(*keys, F.lit(True)).agg(
         F.sum("rows").alias("rows"), F.call_function("approx_top_k_combine", F.col("sketch"), counters).alias("sketch")
     )
     leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), most_reported)
-    counted = merged.select(key, F.inline(leaders).alias(item, "estimate"), "rows")
+    counted = merged.select(*keys, F.inline(leaders).alias(item, "estimate"), "rows")
     return counted.where(F.col(item).isNotNull() & (F.col("estimate") >= (share - error / 2) * F.col("rows")))
 
 

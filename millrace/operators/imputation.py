@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.joins import join_lookup
-from millrace.operators.order_statistics import OrderStatistics
-from millrace.operators.quantiles import count_values, group_quantiles
+from millrace.operators.order_statistics import column_quantiles
+from millrace.operators.quantiles import count_values, quantiles_of_counts
 from millrace.workspace import Measured, concurrently, measure
 
 
@@ -52,10 +52,10 @@ def median_fill_from_counts(counts: Measured, key: str, column: str, fallback_af
 
     def group_medians() -> Measured:
         keyed = counts.derive(counts.frame.where(F.col(key).isNotNull()))
-        return measure(group_quantiles(keyed, [key], column, {"group_median": 0.5}))
+        return measure(quantiles_of_counts(keyed, [key], column, {"group_median": 0.5}))
 
     def overall_median(frame: DataFrame) -> float | None:
-        return OrderStatistics(frame, {column: F.col(column)}, F.col("rows")).quantiles([0.5])[column][0]
+        return column_quantiles(frame, [column], [0.5], weight=F.col("rows"))[column][0]
 
     if fallback_after_fill:
         medians = group_medians()

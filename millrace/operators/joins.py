@@ -9,12 +9,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.errors import DuplicateKeyError
-from millrace.workspace import Measured, checkpoint, measure
+from millrace.operators.estimates import frequent_items
+from millrace.workspace import Measured, measure
 
 JoinKind = Literal["left", "inner", "semi", "anti"]
 
-# With this many of the most frequent keys set aside, no other key holds more than 1/_HOT_KEYS of the rows.
-_HOT_KEYS = 10_000
+# A key with this share of the rows is hot. The sketch that finds such keys reports at most 2 / _HOT_SHARE of them.
+_HOT_SHARE = 0.0005
 _KEYS_IN_MESSAGE = 5
 
 
@@ -29,15 +30,21 @@ def join_lookup(
     lookup = measure(lookup)
     if lookup.fits_broadcast:
         return _join(facts, F.broadcast(lookup.frame), keys, how)
+    shuffled = lookup.frame.hint("merge")
     if facts.isStreaming:
-        return _join(facts, lookup.frame, keys, how)
-
-    key_counts = facts.groupBy(*keys).agg(F.count("*").alias("_facts"))
-    hot_keys = F.broadcast(checkpoint(key_counts.orderBy(F.desc("_facts")).limit(_HOT_KEYS).select(*keys)))
-    hot_lookup = F.broadcast(_join(lookup.frame, hot_keys, keys, "semi"))
-    hot = _join(_join(facts, hot_keys, keys, "semi"), hot_lookup, keys, how)
-    rest = _join(_join(facts, hot_keys, keys, "anti"), lookup.frame.hint("merge"), keys, how)
-    return hot.unionByName(rest)
+        return _join(facts, shuffled, keys, how)
+
+    key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
+    frequent = frequent_items(facts.select(key_hash.alias("_hot")), [], "_hot", _HOT_SHARE, _HOT_SHARE / 2)
+    hot_hashes = measure(frequent.select("_hot"))
+    if hot_hashes.rows == 0:
+        return _join(facts, shuffled, keys, how)
+
+    def by_heat(frame: DataFrame, kind: JoinKind) -> DataFrame:
+        return frame.join(F.broadcast(hot_hashes.frame), key_hash == F.col("_hot"), kind)
+
+    hot = _join(by_heat(facts, "semi"), F.broadcast(by_heat(lookup.frame, "semi")), keys, how)
+    return hot.unionByName(_join(by_heat(facts, "anti"), shuffled, keys, how))
 
 
 def join_many_to_one(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:

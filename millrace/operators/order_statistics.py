@@ -3,128 +3,154 @@
 Spark's ``percentile`` gathers every distinct value in one task. Here a first scan counts the values into narrow
 cells, which tells the cell that holds each wanted rank. Further scans split just those cells, until each holds a
 single value. That takes two scans for millions of rows and three for hundreds of billions, and only cell counts,
-whose number does not depend on the number of rows, ever leave the executors.
+whose number is bounded whatever the number of rows, ever leave the executors.
 """
 
 import math
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Literal
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.errors import InputError
+from millrace.functions.names import column
 from millrace.functions.numeric import finite
+from millrace.operators.reshape import from_rows
 
 QuantileRule = Literal["linear", "nearest"]
 
 _CELLS_PER_DOUBLING = 64
-_PIECES_PER_SPLIT = 1 << 15
 # The smallest positive double is 2^-1074, so this shift makes the cell number of every magnitude positive.
 _SMALLEST_CELL = 1075 * _CELLS_PER_DOUBLING
 
+# One scan splits at most this many cells, into about this many pieces altogether.
+_CELLS_PER_SCAN = 1 << 10
+_PIECES_PER_SCAN = 1 << 17
 
-class OrderStatistics:
-    """Answers questions about the sorted finite values of some columns; all columns share each scan.
+_CELL_COLUMNS = "series int, magnitude int, low double, high double, rows long"
 
-    ``weight`` says how many rows each row stands for. The frame must give the same rows on every scan.
-    """
 
-    def __init__(self, frame: DataFrame, columns: Mapping[str, Column], weight: Column | None = None):
-        self._series = {name: number for number, name in enumerate(columns)}
-        values = F.array(*(finite(column.cast("double")) for column in columns.values()))
-        self._values = frame.select(
-            F.posexplode(values).alias("series", "value"), (F.lit(1) if weight is None else weight).alias("weight")
-        )
-        value = F.col("value")
-        magnitude = F.floor(F.log2(F.abs(value)) * _CELLS_PER_DOUBLING) + _SMALLEST_CELL
-        self._keep(self._count_by(F.when(value == 0, 0.0).otherwise(F.signum(value) * magnitude)))
+def magnitude_cell(value: Column) -> Column:
+    """Number the finite doubles, in their order, into about 270,000 cells that are each 1% wide. Null gives 0."""
+    size = F.floor(F.log2(F.abs(value)) * _CELLS_PER_DOUBLING) + _SMALLEST_CELL
+    return F.coalesce((F.signum(value) * size).cast("int"), F.lit(0))
 
-    def count(self, name: str) -> int:
-        """The number of values in a column."""
-        return int(self._cells_of(name)["rows"].sum())
 
-    def values_at(self, ranks: Mapping[str, Sequence[int]]) -> dict[str, list[float]]:
-        """Each column's values at the given sorted positions, counted from 0."""
+class SortedColumn:
+    """A column's sorted values, as far as its cells tell. Ranks count from 0.
 
-        def holding(name: str) -> pd.DataFrame:
-            cells = self._cells_of(name)
-            return cells.iloc[cells["rows"].cumsum().searchsorted(ranks[name], side="right")]
+    An answer that depends on the inside of a cell with several values is an estimate, and the cell is noted in
+    ``doubtful``; ``ask_sorted`` then splits it and asks again.
+    """
 
-        self._resolve(lambda: map(holding, ranks))
-        return {name: holding(name)["low"].tolist() for name in ranks}
+    def __init__(self, cells: pd.DataFrame):
+        self._labels, self._lows, self._highs = cells.index, cells["low"].to_numpy(), cells["high"].to_numpy()
+        self._starts = np.concatenate([[0], cells["rows"].cumsum()])
+        self.doubtful: set[int] = set()
 
-    def ranks_between(self, name: str, low: float, high: float) -> range:
-        """The sorted positions of a column's values from ``low`` to ``high`` inclusive."""
+    def __len__(self) -> int:
+        return int(self._starts[-1])
 
-        def straddling() -> Iterable[pd.DataFrame]:
-            cells = self._cells_of(name)
-            return (cells[(cells["low"] <= bound) & (bound <= cells["high"])] for bound in (low, high))
+    def value_at(self, rank: int) -> float:
+        """The value at a sorted position."""
+        low, high, ranks = self._look_into(self._starts.searchsorted(rank, side="right") - 1)
+        return low + (high - low) * ((rank - ranks.start) / len(ranks))
 
-        self._resolve(straddling)
-        cells = self._cells_of(name)
-        return range(int(cells["rows"][cells["high"] < low].sum()), int(cells["rows"][cells["low"] <= high].sum()))
+    def ranks_between(self, low: float, high: float) -> range:
+        """The sorted positions of the values from ``low`` to ``high`` inclusive."""
+        return range(self._count_below(low), self._count_below(math.nextafter(high, math.inf)))
 
-    def quantiles(
-        self, levels: Sequence[float], rule: QuantileRule = "linear", among: range | None = None
-    ) -> dict[str, list[float | None]]:
-        """Each column's quantiles, or Nones if it has no values; ``among`` restricts them to a run of ranks.
+    def quantile(self, level: float, rule: QuantileRule = "linear", among: range | None = None) -> float | None:
+        """A quantile of all values or of those ``among`` a run of ranks; None if there are none.
 
-        The quantile at level q lies at sorted position (n - 1) q. The 'linear' rule interpolates between the values
-        around that position, and 'nearest' rounds the position, halves up.
+        It lies at sorted position (n - 1) * level. The 'linear' rule interpolates between the values around that
+        position, and 'nearest' rounds the position, halves up.
         """
-        if not all(0 <= level <= 1 for level in levels):
-            raise ValueError(f"quantile levels must lie between 0 and 1: {levels}")
-        spans = {name: range(self.count(name)) if among is None else among for name in self._series}
-        positions = {name: [_position(span, level, rule) for level in levels] for name, span in spans.items() if span}
-        neighbours = self.values_at(
-            {name: [rank for at in found for rank in (math.floor(at), math.ceil(at))] for name, found in positions.items()}
-        )
-        result: dict[str, list[float | None]] = {name: [None] * len(levels) for name in spans}
-        for name, found in positions.items():
-            result[name] = list(map(_interpolate, neighbours[name][::2], neighbours[name][1::2], found))
-        return result
-
-    def _cells_of(self, name: str) -> pd.DataFrame:
-        return self._cells[self._cells["series"] == self._series[name]]
-
-    def _keep(self, cells: pd.DataFrame) -> None:
-        self._cells = cells.sort_values(["series", "low"], ignore_index=True)
-
-    def _count_by(self, cell: Column) -> pd.DataFrame:
-        """One scan: the smallest value, largest value and weight of each cell. A null cell is left out."""
-        in_cells = self._values.withColumn("cell", cell).where(F.col("cell").isNotNull())
-        counts = in_cells.groupBy("series", "cell").agg(
-            F.min("value").alias("low"), F.max("value").alias("high"), F.sum("weight").alias("rows")
-        )
-        return counts.drop("cell").toArrow().to_pandas()
-
-    def _resolve(self, wanted: Callable[[], Iterable[pd.DataFrame]]) -> None:
-        """Split the wanted cells, asking anew after each scan, until all of them hold a single value."""
-        while labels := sorted({label for cells in wanted() for label in cells.index[cells["low"] < cells["high"]]}):
-            coarse = self._cells.loc[labels]
-            pieces = self._count_by(F.coalesce(*(_piece(**cell) for cell in coarse.to_dict("records"))))
-            if pieces["rows"].sum() != coarse["rows"].sum():
-                raise InputError("the table changed while its quantiles were being computed")
-            self._keep(pd.concat([self._cells.drop(labels), pieces]))
-
-
-def _piece(series: int, low: float, high: float, rows: int) -> Column:
-    """Where the piece of the cell that a value falls into starts; null for values outside the cell."""
-    value = F.col("value")
-    inside = (F.col("series") == series) & value.between(low, high)
-    if rows <= _PIECES_PER_SPLIT:
-        return F.when(inside, value)
-    width = high - low
-    return F.when(inside, F.floor((value - low) / width * _PIECES_PER_SPLIT) / _PIECES_PER_SPLIT * width + low)
-
-
-def _position(ranks: range, level: float, rule: QuantileRule) -> float:
-    position = ranks.start + (len(ranks) - 1) * level
-    return math.floor(position + 0.5) if rule == "nearest" else position
-
-
-def _interpolate(below: float, above: float, position: float) -> float:
-    fraction = position % 1
-    return below if below == above else below * (1 - fraction) + above * fraction
+        if not 0 <= level <= 1:
+            raise ValueError(f"a quantile's level must lie between 0 and 1, not {level}")
+        ranks = range(len(self)) if among is None else among
+        if not ranks:
+            return None
+        position = (len(ranks) - 1) * level
+        if rule == "nearest":
+            position = math.floor(position + 0.5)
+        below, above = self.value_at(ranks[math.floor(position)]), self.value_at(ranks[math.ceil(position)])
+        return below if below == above else below * (1 - position % 1) + above * (position % 1)
+
+    def _count_below(self, bound: float) -> int:
+        cell = self._highs.searchsorted(bound)
+        if cell == len(self._highs) or bound <= self._lows[cell]:
+            return int(self._starts[cell])
+        low, high, ranks = self._look_into(cell)
+        return ranks.start + int(len(ranks) * ((bound - low) / (high - low)))
+
+    def _look_into(self, cell: int) -> tuple[float, float, range]:
+        low, high = float(self._lows[cell]), float(self._highs[cell])
+        if low < high:
+            self.doubtful.add(self._labels[cell])
+        return low, high, range(self._starts[cell], self._starts[cell + 1])
+
+
+def ask_sorted[Answer](
+    frame: DataFrame,
+    columns: Mapping[str, Column],
+    question: Callable[[dict[str, SortedColumn]], Answer],
+    weight: Column | None = None,
+) -> Answer:
+    """Answer exactly any question about the sorted finite values of some columns, which share each scan.
+
+    The question is asked after every scan, so it must have no side effects. Even one whose later steps depend on its
+    earlier ones takes few scans, because the estimates reveal most of the cells that it will need at once.
+    ``weight`` says how many rows each row stands for.
+    """
+    values = frame.select(
+        F.posexplode(F.array(*map(finite, columns.values()))).alias("series", "value"),
+        (F.lit(1) if weight is None else weight).alias("weight"),
+    ).withColumn("magnitude", magnitude_cell(F.col("value")))
+    cells = _count_cells(values.where(F.col("value").isNotNull()))
+    while True:
+        cells = cells.sort_values(["series", "low"], ignore_index=True)
+        views = {name: SortedColumn(cells[cells["series"] == series]) for series, name in enumerate(columns)}
+        answer = question(views)
+        doubtful = sorted(label for view in views.values() for label in view.doubtful)[:_CELLS_PER_SCAN]
+        if not doubtful:
+            return answer
+        cells = pd.concat([cells.drop(doubtful), _split(values, cells.loc[doubtful])])
+
+
+def column_quantiles(
+    frame: DataFrame,
+    names: Sequence[str],
+    levels: Sequence[float],
+    rule: QuantileRule = "linear",
+    weight: Column | None = None,
+) -> dict[str, list[float | None]]:
+    """Each numeric column's exact quantiles, skipping nulls, NaN and infinities; Nones if nothing is left."""
+
+    def quantiles(columns: dict[str, SortedColumn]) -> dict[str, list[float | None]]:
+        return {name: [values.quantile(level, rule) for level in levels] for name, values in columns.items()}
+
+    return ask_sorted(frame, {name: column(name) for name in names}, quantiles, weight)
+
+
+def _split(values: DataFrame, cells: pd.DataFrame) -> pd.DataFrame:
+    """Divide cells into their single values if these are few, and otherwise into equally wide pieces."""
+    pieces = _PIECES_PER_SCAN // len(cells)
+    wanted = F.broadcast(from_rows(values.sparkSession, _CELL_COLUMNS, cells.itertuples(index=False)))
+    value, low, high = F.col("value"), F.col("low"), F.col("high")
+    inside = values.join(wanted, ["series", "magnitude"]).where(value.between(low, high))
+    piece = F.when(F.col("rows") <= pieces, value).otherwise(F.floor((value - low) / (high - low) * pieces))
+    finer = _count_cells(inside, low.alias("cell_low"), piece)
+    if finer["rows"].sum() != cells["rows"].sum():
+        raise InputError("the table changed while its quantiles were being computed")
+    return finer
+
+
+def _count_cells(values: DataFrame, *finer_keys: Column) -> pd.DataFrame:
+    counts = values.groupBy("series", "magnitude", *finer_keys).agg(
+        F.min("value").alias("low"), F.max("value").alias("high"), F.sum("weight").alias("rows")
+    )
+    return counts.select("series", "magnitude", "low", "high", "rows").toArrow().to_pandas()

@@ -1,13 +1,13 @@
 """Tukey fences, and the three things to do with them: clip to them, filter by them, or trim until they settle."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.numeric import finite
-from millrace.operators.order_statistics import OrderStatistics, QuantileRule
+from millrace.operators.order_statistics import QuantileRule, SortedColumn, ask_sorted, column_quantiles
 from millrace.operators.reshape import from_rows
 
 IQR_FACTOR = 1.5
@@ -49,8 +49,8 @@ def learn_fences(
     weight: Column | None = None,
 ) -> dict[str, Fences]:
     """The fences of each column, from its exact quartiles."""
-    statistics = OrderStatistics(frame, {name: F.col(name) for name in columns}, weight)
-    return {name: Fences.around(*pair, factor) for name, pair in statistics.quantiles(OUTER_QUARTILES, rule).items()}
+    quartiles = column_quantiles(frame, columns, OUTER_QUARTILES, rule, weight)
+    return {name: Fences.around(q1, q3, factor) for name, (q1, q3) in quartiles.items()}
 
 
 def drop_outliers(
@@ -73,7 +73,7 @@ def winsorize(
     fences = dict(fences or {})
     if unknown := [name for name in columns if name not in fences]:
         fences |= learn_fences(frame, unknown)
-    values = {name: finite(F.col(name).cast("double")) for name in columns}
+    values = {name: finite(F.col(name)) for name in columns}
     changes = {name: fences[name].clip(value) for name, value in values.items()}
     for name, flag in (flags or {}).items():
         changes[flag] = fences[name].verdict(values[name]).isin("low", "high")
@@ -83,19 +83,21 @@ def winsorize(
 def trim_until_stable(frame: DataFrame, column: str, factor: float = IQR_FACTOR) -> DataFrame:
     """Apply the outlier filter again and again until it drops nothing; one row describes each application.
 
-    What survives is always one run of the sorted values. So no rows are copied between applications: each only asks
-    for a few more order statistics, and once the fences have nearly settled these are known without another scan.
+    What survives is always one run of the sorted values. So no rows are copied between applications, and all of them
+    together are a single question about order statistics.
     """
-    statistics = OrderStatistics(frame, {column: F.col(column)})
-    steps = []
-    survivors = range(statistics.count(column))
+    steps = ask_sorted(frame, {column: F.col(column)}, lambda columns: list(_trim(columns[column], factor)))
+    schema = "round_no int, rows_in long, lower_fence double, upper_fence double, dropped_low long, dropped_high long"
+    return from_rows(frame.sparkSession, schema, [(number, *step) for number, step in enumerate(steps, start=1)])
+
+
+def _trim(values: SortedColumn, factor: float) -> Iterator[tuple[int, float, float, int, int]]:
+    survivors = range(len(values))
     while survivors:
-        fences = Fences.around(*statistics.quantiles(OUTER_QUARTILES, among=survivors)[column], factor)
-        inside = statistics.ranks_between(column, *fences)
+        fences = Fences.around(*(values.quantile(level, among=survivors) for level in OUTER_QUARTILES), factor)
+        inside = values.ranks_between(*fences)
         kept = range(max(survivors.start, inside.start), min(survivors.stop, inside.stop))
-        steps.append((len(steps) + 1, len(survivors), *fences, kept.start - survivors.start, survivors.stop - kept.stop))
+        yield len(survivors), *fences, kept.start - survivors.start, survivors.stop - kept.stop
         if kept == survivors:
-            break
+            return
         survivors = kept
-    schema = "round_no int, rows_in long, lower_fence double, upper_fence double, dropped_low long, dropped_high long"
-    return from_rows(frame.sparkSession, schema, steps)

@@ -1,7 +1,9 @@
 """Exact quantiles per group, for any number of groups of any size.
 
-Rows are first reduced to a count per group and value, which spreads a hot group over all its values. A running
-total then gives every value its sorted positions, and a quantile is an ordinary sum over those rows.
+Rows are reduced to a count per group and value, which spreads a hot group over all its values. A running total then
+gives every value its sorted positions, and a quantile is an ordinary sum over those rows. For values that repeat, such
+as prices, use ``count_values`` and ``quantiles_of_counts``, which take one scan. For values that hardly repeat, use
+``group_quantiles``, which spends a scan to avoid shuffling them all.
 """
 
 from collections.abc import Mapping, Sequence
@@ -9,6 +11,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.numeric import finite
+from millrace.operators.joins import join_lookup
+from millrace.operators.order_statistics import magnitude_cell
 from millrace.operators.ranking import with_running_total
 from millrace.workspace import Measured, measure
 
@@ -27,15 +32,40 @@ def rank_values(counts: Measured, keys: Sequence[str], value: str) -> Measured:
 
 def quantile(value: str, level: float) -> Column:
     """Aggregate over a group of ``rank_values``: the linearly interpolated quantile, null if there are no values."""
-    position = (F.col("group_weight") - 1) * float(level)
-    fraction = position % 1
-    first, last = F.col("weight_before"), F.col("weight_before") + F.col("rows") - 1
-    is_below, is_above = F.floor(position).between(first, last), F.ceil(position).between(first, last)
-    share = F.when(is_below & is_above, 1.0).when(is_below, 1 - fraction).when(is_above, fraction)
-    return F.sum(F.col(value) * share)
+    return F.sum(F.col(value) * _share(level))
 
 
-def group_quantiles(counts: Measured, keys: Sequence[str], value: str, levels: Mapping[str, float]) -> DataFrame:
+def quantiles_of_counts(counts: Measured, keys: Sequence[str], value: str, levels: Mapping[str, float]) -> DataFrame:
     """One row per group of ``count_values``, with a column for each named level."""
-    ranked = rank_values(counts, keys, value).frame
+    return _quantiles(rank_values(counts, keys, value).frame, keys, value, levels)
+
+
+def group_quantiles(frame: DataFrame, keys: Sequence[str], value: str, levels: Mapping[str, float]) -> DataFrame:
+    """One row per group that has a finite value, with a column for each named level.
+
+    The first scan ranks narrow cells of values. The second ranks only the values in the cells that hold a quantile.
+    """
+    values = frame.where(finite(F.col(value)).isNotNull()).withColumn("_cell", magnitude_cell(F.col(value)))
+    cells = rank_values(count_values(values, keys, "_cell"), keys, "_cell")
+    holds_quantile = F.coalesce(*map(_share, levels.values())).isNotNull()
+    wanted = cells.frame.where(holds_quantile).select(
+        *keys, "_cell", F.col("weight_before").alias("_before_cell"), F.col("group_weight").alias("_in_group")
+    )
+    candidates = join_lookup(values, cells.derive(wanted), [*keys, "_cell"], "inner")
+    ranked = rank_values(count_values(candidates, wanted.columns, value), wanted.columns, value).frame.withColumns(
+        {"weight_before": F.col("weight_before") + F.col("_before_cell"), "group_weight": F.col("_in_group")}
+    )
+    return _quantiles(ranked, keys, value, levels)
+
+
+def _quantiles(ranked: DataFrame, keys: Sequence[str], value: str, levels: Mapping[str, float]) -> DataFrame:
     return ranked.groupBy(*keys).agg(*(quantile(value, level).alias(name) for name, level in levels.items()))
+
+
+def _share(level: float) -> Column:
+    """A ranked value's weight in its group's quantile; null unless it lies next to the quantile's position."""
+    position = (F.col("group_weight") - 1) * float(level)
+    fraction = position % 1
+    first, last = F.col("weight_before"), F.col("weight_before") + F.col("rows") - 1
+    is_below, is_above = F.floor(position).between(first, last), F.ceil(position).between(first, last)
+    return F.when(is_below & is_above, 1.0).when(is_below, 1 - fraction).when(is_above, fraction)

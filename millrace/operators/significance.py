@@ -80,7 +80,8 @@ def chi_square_test(
     complete = F.col(rows).isNotNull() & F.col(columns).isNotNull()
     # Incomplete rows collapse into one cell with a null count, which keeps their group in the result.
     labels = [F.when(complete, F.col(name)).alias(name) for name in (rows, columns)]
-    cells = frame.select(*keys, *labels).groupBy(*keys, rows, columns).agg(F.nullifzero(F.count(rows)).alias("observed"))
+    per_cell = frame.select(*keys, *labels).groupBy(*keys, rows, columns)
+    cells = per_cell.agg(F.nullifzero(F.count(rows)).alias("observed"))
 
     observed, expected, n = F.col("observed"), F.col("expected"), F.col("n")
     row_total, column_total = F.col("row_total"), F.col("column_total")
@@ -105,7 +106,8 @@ def chi_square_test(
     )
     dof = F.col("dof")
     chi2 = F.when(dof == 1, F.col("corrected")).when(dof > 1, F.col("pearson"))
-    return _with_verdict(tables.select(*keys, "n", chi2.alias("chi2"), dof), chi_square_upper(F.col("chi2"), dof), alpha)
+    tested = tables.select(*keys, "n", chi2.alias("chi2"), dof)
+    return _with_verdict(tested, chi_square_upper(F.col("chi2"), dof), alpha)
 
 
 def _with_verdict(tested: DataFrame, p_value: Column, alpha: float) -> DataFrame:

@@ -15,7 +15,8 @@ def run_sql(
     names last only while the query is planned; temporary views that they hide are put back afterwards.
     """
     catalog = spark.catalog
-    hidden = {name: spark.table(name) for name in tables if catalog.tableExists(name) and catalog.getTable(name).isTemporary}
+    taken = [name for name in tables if catalog.tableExists(name) and catalog.getTable(name).isTemporary]
+    hidden = {name: spark.table(name) for name in taken}
     try:
         for name, frame in tables.items():
             frame.select("*").createOrReplaceTempView(name)

@@ -20,8 +20,6 @@ from pyspark.sql import types as T
 from millrace.functions import json_values
 from millrace.operators.reshape import computed_once
 
-ERRORS_TYPE = "array<struct<location: string, code: string, message: string>>"
-
 Rewrite = Callable[[Column], Column]
 Location = tuple[str | Column, ...]
 
@@ -52,7 +50,7 @@ class Declaration(ABC):
 
     @abstractmethod
     def errors(self, typed: Column, raw: Column, location: Location) -> Column:
-        """The errors at and below this value, or null if there are none."""
+        """The list of errors at and below this value."""
 
     def deliver(self, typed: Column) -> Column:
         """The typed value after all rewrites."""
@@ -60,12 +58,16 @@ class Declaration(ABC):
             typed = F.when(typed.isNotNull(), rewrite(typed))
         return typed
 
+    def is_rewritten(self) -> bool:
+        """Whether ``deliver`` changes anything at or below this value."""
+        return bool(self.rewrites)
+
     def _own_error(self, typed: Column, location: Location, code: str, message: str) -> Column:
-        """An open ``when`` chain: the type error, else the first failing check."""
+        """A list of the type error, else of the first failing check, else of nothing."""
         chain = F.when(typed.isNull(), _error(location, code, message))
         for check in self.checks:
             chain = chain.when(~check.passes(typed).eqNullSafe(True), _error(location, check.code, check.message))
-        return chain
+        return chain.otherwise(F.array())
 
 
 @dataclass(frozen=True)
@@ -104,10 +106,15 @@ class ListOf(Declaration):
             return self.element.errors(item, raw_item, (*location, index.cast("string")))
 
         own = self._own_error(typed, location, "type", "must be a list")
-        return _gathered(F.array(own, _gathered(F.transform(typed, element_errors))))
+        return F.when(typed.isNull(), own).otherwise(F.concat(own, F.flatten(F.transform(typed, element_errors))))
 
     def deliver(self, typed: Column) -> Column:
-        return super().deliver(F.transform(typed, lambda item: self.element.deliver(item)))
+        if self.element.is_rewritten():
+            typed = F.transform(typed, lambda item: self.element.deliver(item))
+        return super().deliver(typed)
+
+    def is_rewritten(self) -> bool:
+        return super().is_rewritten() or self.element.is_rewritten()
 
 
 @dataclass(frozen=True)
@@ -143,15 +150,22 @@ class Record(Declaration):
         def field_errors(name: str, part: Declaration) -> Column:
             value, raw_value, place = typed[name], json_values.member(raw, name), (*location, name)
             absent = value.isNull() & raw_value.isNull()
-            return F.when(absent, _error(place, "missing", "is required")).otherwise(part.errors(value, raw_value, place))
+            missing = F.when(absent, _error(place, "missing", "is required"))
+            return missing.otherwise(part.errors(value, raw_value, place))
 
         own = self._own_error(typed, location or (self.name,), "type", "must be an object")
         below = [field_errors(name, part) for name, part in self.fields.items()]
-        return F.when(typed.isNull(), own).otherwise(_gathered(F.array(own, *below)))
+        return F.when(typed.isNull(), own).otherwise(F.concat(own, *below))
 
     def deliver(self, typed: Column) -> Column:
-        parts = (part.deliver(typed[name]).alias(name) for name, part in self.fields.items())
-        return super().deliver(F.when(typed.isNotNull(), F.struct(*parts)))
+        delivered = typed
+        for name, part in self.fields.items():
+            if part.is_rewritten():
+                delivered = delivered.withField(f"`{name}`", part.deliver(typed[name]))
+        return super().deliver(delivered)
+
+    def is_rewritten(self) -> bool:
+        return super().is_rewritten() or any(part.is_rewritten() for part in self.fields.values())
 
 
 def validate(
@@ -218,10 +232,11 @@ def error_list(location: str, code: str, message: str) -> Column:
     return _error((location,), code, message)
 
 
+def error_text(errors: Column) -> Column:
+    """A list of errors in one line, such as 'name:type,price:range'."""
+    return F.array_join(F.transform(errors, lambda error: F.concat_ws(":", error["location"], error["code"])), ",")
+
+
 def _error(location: Location, code: str, message: str) -> Column:
     place = F.concat_ws(".", *map(F.lit, location))
     return F.array(F.struct(place.alias("location"), F.lit(code).alias("code"), F.lit(message).alias("message")))
-
-
-def _gathered(error_lists: Column) -> Column:
-    return F.flatten(F.array_compact(error_lists))

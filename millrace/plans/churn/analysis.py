@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from millrace.functions.text import normalize
 from millrace.ml.metrics import roc_auc
 from millrace.ml.models import ForestSettings
-from millrace.ml.splits import held_out_part, stratified_split, training_part
+from millrace.ml.splits import held_out_part, stratified_split, training_part, with_key
 from millrace.operators.reshape import one_row
 from millrace.operators.significance import chi_square_test
 from millrace.plans.churn.model import SCORE, train_churn_model
@@ -33,10 +33,7 @@ def run_churn_analysis(raw: DataFrame, output: str, settings: ForestSettings = F
     tests still run, and ``unreadable_labels`` lists the spellings to fix.
     """
     spark = raw.sparkSession
-    typed = with_types(raw)
-    if KEY not in typed.columns:
-        typed = typed.withColumn(KEY, F.monotonically_increasing_id())
-    subscribers = write_parquet(typed, f"{output}/subscribers")
+    subscribers = write_parquet(with_key(with_types(raw), KEY), f"{output}/subscribers")
     training, tests, _ = concurrently(
         spark,
         lambda: _train_unless_refused(subscribers, output, settings),

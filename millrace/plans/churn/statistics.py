@@ -16,7 +16,7 @@ GROUPINGS = ("gender", "senior", "contract", "payment_method", "internet_service
 
 def charge_box_summary(subscribers: DataFrame) -> DataFrame:
     """The box-plot figures of monthly charges for each spelling of the churn outcome."""
-    return box_summary(subscribers, "churn", "monthly_charges")
+    return box_summary(subscribers, "churn", "monthly_charges", values_repeat=True)
 
 
 def mean_differences(subscribers: DataFrame, features: Sequence[str] = MEASURES) -> DataFrame:

@@ -43,9 +43,9 @@ def with_types(raw: DataFrame, as_text: Sequence[str] = ()) -> DataFrame:
     attributes = attribute_columns(require_columns(raw, REQUIRED_COLUMNS))
     typed = with_inferred_types(raw, [name for name in attributes if name not in NUMERIC_COLUMNS + TEXT_COLUMNS])
     numeric = [name for name in attributes if name in NUMERIC_COLUMNS and name not in as_text]
-    typed = blank_missing(coerce_numbers(typed, numeric), attributes)
-    stripped = typed.withColumns({name: strip(F.col(name).cast("string")) for name in ("contract", "churn")})
-    return stripped.withColumn("label", binary_label(F.col("churn")))
+    typed = coerce_numbers(typed, numeric).withColumn("label", binary_label(F.col("churn").cast("string")))
+    stripped = {name: strip(F.col(name).cast("string")) for name in ("contract", "churn")}
+    return blank_missing(typed, attributes).withColumns(stripped)
 
 
 def labelled(subscribers: DataFrame) -> DataFrame:

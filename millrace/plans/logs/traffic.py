@@ -11,6 +11,7 @@ from millrace.operators.estimates import frequent_items
 from millrace.operators.joins import with_group_aggregates
 from millrace.operators.ranking import top_per_group
 from millrace.operators.reshape import long_form, with_groups
+from millrace.operators.table_rules import require_columns
 from millrace.sources.csv_files import read_csv_text
 from millrace.workspace import measure
 
@@ -22,8 +23,11 @@ OPEN_DIMENSIONS = ("path", "ip")
 
 
 def read_log_files(spark: SparkSession, location: str) -> DataFrame:
-    """Read headed CSV logs with every field as text."""
-    return read_csv_text(spark, location, REQUIRED_COLUMNS).fillna("")
+    """Read headed CSV logs with every field as text. The time column may be called ``logged_at`` or ``timestamp``."""
+    logs = read_csv_text(spark, location)
+    if "logged_at" not in logs.columns:
+        logs = logs.withColumnRenamed("timestamp", "logged_at")
+    return require_columns(logs, REQUIRED_COLUMNS).fillna("")
 
 
 def is_server_error(status: Column) -> Column:
@@ -96,5 +100,5 @@ def endpoint_error_rates(logs: DataFrame) -> DataFrame:
 
 def notable_keys(logs: DataFrame, share: float = 0.005, error: float = 0.001) -> DataFrame:
     """The paths and addresses with at least ``share`` of all requests, found without shuffling the long tail."""
-    found = frequent_items(request_items(logs, OPEN_DIMENSIONS), "dimension", "item", share, error)
+    found = frequent_items(request_items(logs, OPEN_DIMENSIONS), ["dimension"], "item", share, error)
     return found.withColumnsRenamed({"estimate": "request_estimate", "rows": "total_requests"})

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from millrace.ml.metrics import regression_metrics
 from millrace.ml.models import BoostingSettings, score_after_reload
-from millrace.ml.splits import held_out_part, random_split, training_part
+from millrace.ml.splits import held_out_part, random_split, training_part, with_key
 from millrace.operators.reshape import one_row
 from millrace.operators.significance import chi_square_test, welch_test
 from millrace.operators.table_rules import require_columns
@@ -18,7 +18,7 @@ from millrace.plans.orders.summaries import SEGMENT, bar_series, outlier_free
 from millrace.sources.parquet_files import write_parquet
 from millrace.workspace import concurrently
 
-REQUIRED_COLUMNS = ("order_id", "order_date", *NUMERIC_FEATURES, *CATEGORICAL_FEATURES, "amount")
+REQUIRED_COLUMNS = ("order_date", *NUMERIC_FEATURES, *CATEGORICAL_FEATURES, "amount")
 
 # The regions whose mean amounts are compared by default: Seoul and Busan.
 COMPARED_REGIONS = ("서울", "부산")
@@ -50,7 +50,8 @@ def run_order_analysis(
     All later steps read the stored orders, so a CSV input is not parsed again and each step scans only its columns.
     """
     spark = orders.sparkSession
-    kept = write_parquet(outlier_free(require_columns(orders, REQUIRED_COLUMNS)), f"{output}/orders")
+    require_columns(orders, REQUIRED_COLUMNS)
+    kept = write_parquet(with_key(outlier_free(orders), "order_id"), f"{output}/orders")
 
     def write_chart(name: str) -> None:
         write_parquet(_CHART_TABLES[name](kept), f"{output}/{name}")

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.ml.splits import random_split, training_part
+from millrace.operators.coercion import coerce_numbers
 from millrace.operators.distributions import quantile_table
 from millrace.operators.outliers import trim_until_stable, winsorize
-from millrace.operators.significance import pairwise_welch_tests
+from millrace.operators.significance import chi_square_test, pairwise_welch_tests
 from millrace.operators.table_rules import null_profile
 from millrace.plans.orders import charts, regression, summaries
 from millrace.plans.orders.analysis import run_order_analysis
@@ -21,6 +22,16 @@ def outlier_free_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.ranked_summary(_orders(spark, data_dir))
 
 
+def outlier_free_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders that the amount filter keeps, with all their columns and NaN as null."""
+    return coerce_numbers(_kept(spark, data_dir), summaries.NUMERIC_COLUMNS)
+
+
+def sql_summary_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the outlier-free summary and its SQL version agree, segment by segment, within a tolerance."""
+    return summaries.compare_with_sql(_orders(spark, data_dir))
+
+
 def approx_outlier_free_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outlier-free sales summary from quartiles that are estimated within a rank error of 0.1%."""
     return summaries.estimated_summary(_orders(spark, data_dir))
@@ -97,6 +108,11 @@ def region_category_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.segment_counts(_kept(spark, data_dir))
 
 
+def region_category_independence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chi-square test of whether an outlier-free order's category is independent of its region."""
+    return chi_square_test(_kept(spark, data_dir), *summaries.SEGMENT)
+
+
 def region_pair_t_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Welch's test of the mean outlier-free amount for each two regions."""
     return pairwise_welch_tests(_kept(spark, data_dir), "amount", "region")

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from millrace.functions.numeric import finite, total
 from millrace.operators.estimates import RANK_ERROR
-from millrace.operators.order_statistics import OrderStatistics
+from millrace.operators.order_statistics import SortedColumn, ask_sorted
 from millrace.operators.outliers import OUTER_QUARTILES, Fences, drop_outliers, learn_fences
 from millrace.operators.ranking import top, with_place
+from millrace.operators.reconcile import reconcile
+from millrace.operators.sql import run_sql
 from millrace.operators.table_rules import null_profile
 from millrace.sources.csv_files import read_csv_typed
-from millrace.sources.tables import SCHEMAS
 
 NUMERIC_COLUMNS = ("quantity", "unit_price", "customer_age", "amount")
 SEGMENT = ("region", "category")
@@ -22,6 +23,13 @@ SUMMARY_COLUMNS = (*SEGMENT, "amount")
 # The label that charts show for a missing region or category: "unknown".
 MISSING_LABEL = "미상"
 
+_SUMMARY_SQL = """
+    WITH kept AS (SELECT * FROM orders WHERE amount BETWEEN :lower AND :upper)
+    SELECT region, category, sum(amount) AS total_sales, avg(amount) AS average_sales, count(*) AS sales_count
+    FROM kept
+    GROUP BY region, category
+"""
+
 
 @dataclass(frozen=True)
 class SalesOverview:
@@ -33,8 +41,8 @@ class SalesOverview:
 
 
 def read_order_files(spark: SparkSession, location: str, required: Sequence[str] = SUMMARY_COLUMNS) -> DataFrame:
-    """Read headed UTF-8 CSV orders, with or without a byte-order mark."""
-    return read_csv_typed(spark, location, SCHEMAS["sales_wide"], required)
+    """Read headed UTF-8 CSV orders, with or without a byte-order mark. All but the numeric columns stay text."""
+    return read_csv_typed(spark, location, ", ".join(f"{name} double" for name in NUMERIC_COLUMNS), required)
 
 
 def outlier_free(orders: DataFrame) -> DataFrame:
@@ -77,6 +85,13 @@ def sales_overview(orders: DataFrame) -> SalesOverview:
     return SalesOverview(summary, null_profile(orders), row_counts)
 
 
+def compare_with_sql(orders: DataFrame, text: str = _SUMMARY_SQL) -> DataFrame:
+    """Reconcile the summary with an analyst's SQL version of it, which reads ``orders`` and binds the two fences."""
+    fences = learn_fences(orders, ["amount"])["amount"]
+    in_sql = run_sql(orders.sparkSession, text, {"orders": orders}, fences._asdict())
+    return reconcile(sales_by_segment(orders.where(fences.contains(F.col("amount")))), in_sql, SEGMENT, ("job", "sql"))
+
+
 def bar_series(kept: DataFrame) -> DataFrame:
     """Sales per segment for a grouped bar chart, with missing labels made visible."""
     return sales_by_segment(kept.fillna(MISSING_LABEL, list(SEGMENT)))
@@ -93,9 +108,12 @@ def estimated_summary(orders: DataFrame) -> DataFrame:
 
 def compare_quartile_rules(orders: DataFrame) -> DataFrame:
     """What the filter keeps with interpolated and with nearest-value quartiles, and how many segments differ."""
+
+    def by_both_rules(columns: dict[str, SortedColumn]) -> dict[str, list[float | None]]:
+        return {rule: [columns["amount"].quantile(q, rule) for q in OUTER_QUARTILES] for rule in ("linear", "nearest")}
+
     amount = F.col("amount")
-    statistics = OrderStatistics(orders, {"amount": amount})
-    quartiles = {rule: statistics.quantiles(OUTER_QUARTILES, rule)["amount"] for rule in ("linear", "nearest")}
+    quartiles = ask_sorted(orders, {"amount": amount}, by_both_rules)
     kept = {rule: F.when(Fences.around(*pair).contains(amount), amount) for rule, pair in quartiles.items()}
     segments = orders.groupBy(*SEGMENT).agg(
         *(F.struct(F.count(paid).alias("rows"), F.sum(paid).alias("sales")).alias(rule) for rule, paid in kept.items())

@@ -7,7 +7,7 @@ from millrace.collection.fetching import Fetcher, FetchPolicy, fetch
 from millrace.collection.recorded import replay_recorded
 from millrace.functions.json_values import parse_json
 from millrace.functions.text import normalize
-from millrace.operators.validation import Record, above, integer, number, string, validate
+from millrace.operators.validation import Record, above, error_text, integer, number, string, validate
 from millrace.sources.csv_files import read_written_csv, write_csv
 from millrace.sources.parquet_files import write_parquet, write_verified
 from millrace.workspace import concurrently
@@ -53,12 +53,11 @@ def valid_products(checked: DataFrame, *request_columns: str) -> DataFrame:
 
 def quarantine(checked: DataFrame) -> DataFrame:
     """The invalid records with their untouched body and all their errors, as in 'name:type,price:range'."""
-    labels = F.transform("errors", lambda error: F.concat_ws(":", error["location"], error["code"]))
     return checked.where(F.col("status") == "invalid").select(
         "request_id",
         "item_id",
         "raw_body",
-        F.array_join(labels, ",").alias("errors"),
+        error_text(F.col("errors")).alias("errors"),
         F.size("errors").alias("error_count"),
     )
 

@@ -48,11 +48,18 @@ def merge_orders(current: DataFrame, accepted: DataFrame) -> DataFrame:
     # The anonymous lines of a delivery act as one order, which only the same delivery can send again.
     order = ["order_id", "anonymous_in"]
     lines = lines.withColumn("anonymous_in", F.when(F.col("order_id").isNull(), F.col("delivery_id")))
-    delivered = lines.where(F.col("delivery_id").isNotNull())
-    winners = delivered.groupBy(*order).agg(F.max(F.struct(*_ARRIVAL, "is_new")).alias("winner"))
-    winner = F.col("winner")
-    in_winner = (F.col("delivery_id") == winner["delivery_id"]) & (F.col("is_new") == winner["is_new"])
-    return join_lookup(lines, winners, order).where(winner.isNull() | in_winner).select(*LINE_COLUMNS, *_ARRIVAL)
+    # Only an order that comes in several versions needs a verdict. These are usually few enough to broadcast, so the
+    # lines themselves are not shuffled. A leading hash keeps the aggregate's sort fast on ids with a common prefix.
+    version = F.struct("delivery_id", "is_new")
+    latest = F.max(F.struct("received_at", version.alias("version")))
+    contested = (
+        lines.groupBy(F.xxhash64("order_id"), *order)
+        .agg(latest["version"].alias("winner"), (F.min(version) != F.max(version)).alias("is_contested"))
+        .where("is_contested")
+        .select(*order, F.col("winner.delivery_id").alias("won_by"), F.col("winner.is_new").alias("won_anew"))
+    )
+    stays = F.col("won_by").isNull() | (version == F.struct("won_by", "won_anew"))
+    return join_lookup(lines, contested, order).where(stays).select(*LINE_COLUMNS, *_ARRIVAL)
 
 
 @dataclass(frozen=True)

@@ -155,7 +155,8 @@ accepted AS (
 ), merged AS (
     SELECT run, {_LINE}, delivery_id FROM accepted
     QUALIFY order_id IS NULL
-        OR delivery_id = first(delivery_id) OVER (PARTITION BY run, order_id ORDER BY received_at DESC, delivery_id DESC)
+        OR delivery_id = first(delivery_id) OVER (
+            PARTITION BY run, order_id ORDER BY received_at DESC, delivery_id DESC)
     UNION ALL
     SELECT run, {_LINE}, NULL FROM (FROM runs, sales_raw) ANTI JOIN accepted USING (run, order_id)
 )"""

@@ -1,4 +1,4 @@
-"""DuckDB fragments that the ``sql`` modules share. They restate how values are read, independently of the Spark code."""
+"""DuckDB fragments that the ``sql`` modules share. They restate, apart from the Spark code, how values are read."""
 
 
 def finite(value: str) -> str:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.json_values import as_integer, as_list, member, parse_json
+from millrace.functions.json_values import as_integer, parse_json
 from millrace.functions.numeric import percent
 from millrace.operators import validation as v
 from millrace.operators.joins import with_group_aggregates
@@ -30,6 +30,8 @@ USER = v.Record(
 # The ``record_index`` of the one row that stands for a page without records.
 WHOLE_PAGE = -1
 
+_PAGE_SHAPE = "struct<count: variant, results: array<variant>>"
+
 
 def read_page_files(spark: SparkSession, location: str) -> DataFrame:
     """Read a folder of JSON files as pages, each fetched when its file was last changed."""
@@ -37,39 +39,44 @@ def read_page_files(spark: SparkSession, location: str) -> DataFrame:
     return read_documents(spark, location).withColumnsRenamed(names)
 
 
+def unpack_pages(pages: DataFrame) -> DataFrame:
+    """One row per element of a page's ``results``, as the variant ``record`` at position ``record_index``.
+
+    A page that is not ``readable``, or has an empty list, gives one row at ``WHOLE_PAGE``. ``declared_count`` is what
+    the page claims to hold; it is reported, never checked. Only an unreadable page keeps its ``body``.
+    """
+    results = F.col("_page.results")
+    return (
+        spread(pages)
+        .withColumn("_page", parse_json(pages.sparkSession, F.col("body"), _PAGE_SHAPE))
+        .withColumn("body", F.when(results.isNull(), F.col("body")))
+        .withColumn("readable", results.isNotNull())
+        .withColumn("declared_count", F.when(results.isNotNull(), as_integer(F.col("_page.count"))))
+        .select("*", F.posexplode_outer(results).alias("record_index", "record"))
+        .drop("_page")
+        .withColumn("record_index", F.coalesce("record_index", F.lit(WHOLE_PAGE)))
+    )
+
+
 def check_pages(pages: DataFrame, declaration: v.Record = USER) -> DataFrame:
     """One row per record, with its typed ``user``, its ``errors`` and its ``destination``: 'valid' or 'quarantine'.
 
     No page is lost. An unreadable one gives a single quarantined row, and one with an empty list a row with the
     destination 'empty'. Quarantined rows keep their JSON in ``raw``. This also takes a stream.
     """
-    page, results, record = F.col("_page"), F.col("_results"), F.col("_record")
-    records = (
-        spread(pages)
-        .withColumn("_page", parse_json(pages.sparkSession, F.col("body")))
-        .withColumn("_results", as_list(member(page, "results")))
-        .withColumns(
-            {
-                "readable": results.isNotNull(),
-                "declared_count": F.when(results.isNotNull(), as_integer(member(page, "count"))),
-                "body": F.when(results.isNull(), F.col("body")),
-            }
-        )
-        .select(*pages.columns, "readable", "declared_count", F.posexplode_outer(results).alias("_index", "_record"))
-    )
-    is_record, readable, errors = F.col("_index").isNotNull(), F.col("readable"), F.col("errors")
+    record, readable, errors = F.col("record"), F.col("readable"), F.col("errors")
+    is_record = F.col("record_index") != WHOLE_PAGE
     page_error = v.error_list("page", "type", "must be a JSON object with a list of results")
     return (
-        v.validate(records, record, declaration, value="user")
+        v.validate(unpack_pages(pages), record, declaration, value="user")
         .withColumn("errors", F.when(is_record, errors).when(~readable, page_error).otherwise(F.array()))
         .withColumns(
             {
-                "record_index": F.coalesce("_index", F.lit(WHOLE_PAGE)),
                 "raw": F.when(F.size(errors) > 0, F.coalesce(F.to_json(record), "body")),
                 "destination": F.when(F.size(errors) > 0, "quarantine").when(is_record, "valid").otherwise("empty"),
             }
         )
-        .drop("body", "_index", "_record")
+        .drop("body", "record")
     )
 
 
@@ -105,6 +112,17 @@ def valid_users(checked: DataFrame) -> DataFrame:
     )
 
 
+def quarantined(checked: DataFrame) -> DataFrame:
+    """The invalid records and unreadable pages, with their JSON and all their errors, as in 'age:range,tags.0:type'."""
+    return checked.where(F.col("destination") == "quarantine").select(
+        "page_id",
+        "record_index",
+        F.col("user.id").alias("user_id"),
+        "raw",
+        v.error_text(F.col("errors")).alias("errors"),
+    )
+
+
 def record_errors(checked: DataFrame) -> DataFrame:
     """One row per error of a record, with its location, code and message."""
     listed = _records(checked).select("page_id", "record_index", F.col("user.id").alias("user_id"), F.inline("errors"))

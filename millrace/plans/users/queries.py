@@ -14,6 +14,11 @@ def user_feed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.page_summary(stored)
 
 
+def user_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The invalid records and unreadable pages with their own JSON, ready to be repaired and sent again."""
+    return feed.quarantined(_checked(spark, data_dir))
+
+
 def user_valid_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user records that pass validation, as flat, typed rows."""
     return feed.valid_users(_checked(spark, data_dir)).drop("fetched_at")

@@ -25,7 +25,8 @@ WITH parsed AS (
     SELECT page_id, record_index, user_id, r, unnest([
         {{location: 'id', kind: 'an integer', typed: user_id IS NOT NULL, rule: if(user_id < 1, 'above 0', NULL)}},
         ('username', 'a string', username IS NOT NULL, NULL),
-        ('email', 'a string', email IS NOT NULL, if(regexp_matches(email, '(?s)^[^@]+@.*\.'), NULL, 'an email address')),
+        ('email', 'a string', email IS NOT NULL,
+            if(regexp_matches(email, '(?s)^[^@]+@.*\.'), NULL, 'an email address')),
         ('age', 'an integer', age IS NOT NULL, if(age BETWEEN 1 AND 120, NULL, 'from 1 to 120')),
         ('is_active', 'a boolean', is_active IS NOT NULL, NULL),
         ('signup_date', 'a string', signup_date IS NOT NULL, NULL),
@@ -40,7 +41,8 @@ WITH parsed AS (
     SELECT page_id, record_index, location, user_id,
            CASE WHEN NOT json_exists(r, '$.' || location) THEN 'missing' WHEN NOT typed THEN 'type'
                 WHEN rule IS NULL THEN NULL
-                WHEN location = 'email' THEN 'email' WHEN location = 'profile.tier' THEN 'enum' ELSE 'range' END AS code,
+                WHEN location = 'email' THEN 'email' WHEN location = 'profile.tier' THEN 'enum'
+                ELSE 'range' END AS code,
            CASE code WHEN 'missing' THEN 'is required' ELSE 'must be ' || if(typed, rule, kind) END AS message
     FROM verdicts WHERE code IS NOT NULL AND (location NOT LIKE 'profile.%' OR json_type(r, '$.profile') = 'OBJECT')
     UNION ALL

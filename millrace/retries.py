@@ -4,12 +4,9 @@ import logging
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
-from typing import TypeVar
 
 from millrace.errors import RefusedError
 
-Result = TypeVar("Result")
-
 _log = logging.getLogger(__name__)
 
 
@@ -30,7 +27,7 @@ class Backoff:
         return [self.first_wait_ms << doublings for doublings in range(self.tries - 1)]
 
 
-def run_with_retries(
+def run_with_retries[Result](
     job: Callable[[], Result], backoff: Backoff = Backoff(), sleep: Callable[[float], None] = time.sleep
 ) -> Result:
     """Run ``job`` until it succeeds or the tries are used up. A refusal is a verdict on the data, so it is final."""

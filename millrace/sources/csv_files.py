@@ -14,19 +14,28 @@ from millrace.operators.coercion import with_inferred_types
 from millrace.operators.table_rules import require_columns
 from millrace.sources.files import reading
 
-CSV_DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
+_DIALECT = {
+    "header": True,
+    "encoding": "UTF-8",
+    "escape": '"',
+    # Left unset, this is the NUL character, which the reader would then drop from quoted text.
+    "charToEscapeQuoteEscaping": '"',
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
+}
 
+# A session setting. Where no field holds a line break, "false" lets Spark divide one large file among many tasks.
+QUOTED_LINE_BREAKS = "spark.millrace.csv.quotedLineBreaks"
+
+
+def reader_options(spark: SparkSession) -> dict[str, str | bool]:
+    """The options of a batch or stream reader. A header that differs from the expected one fails the read."""
+    return {**_DIALECT, "multiLine": spark.conf.get(QUOTED_LINE_BREAKS, "true"), "enforceSchema": False}
 
-def read_csv_text(
-    spark: SparkSession, location: str, required: Iterable[str] = (), quoted_line_breaks: bool = True
-) -> DataFrame:
-    """Read a file or a folder of files with every field as text. An empty field is null.
 
-    A file whose header differs from the others fails the job instead of shifting columns. If no field holds a line
-    break, turning ``quoted_line_breaks`` off lets Spark divide one large file among many tasks.
-    """
+def read_csv_text(spark: SparkSession, location: str, required: Iterable[str] = ()) -> DataFrame:
+    """Read a file, or a folder of files with the same header, with every field as text. An empty field is null."""
     with reading(location):
-        frame = spark.read.options(**CSV_DIALECT, multiLine=quoted_line_breaks, enforceSchema=False).csv(location)
+        frame = spark.read.options(**reader_options(spark)).csv(location)
     if not frame.columns:
         raise InputError(f"input has no header: {location}")
     if any("\N{REPLACEMENT CHARACTER}" in name for name in frame.columns):
@@ -34,11 +43,9 @@ def read_csv_text(
     return require_columns(frame, required)
 
 
-def read_csv_typed(
-    spark: SparkSession, location: str, schema: str, required: Iterable[str] = (), quoted_line_breaks: bool = True
-) -> DataFrame:
+def read_csv_typed(spark: SparkSession, location: str, schema: str, required: Iterable[str] = ()) -> DataFrame:
     """Read CSV and give the columns named in ``schema`` their types, in any column order. A bad value is null."""
-    frame = read_csv_text(spark, location, required, quoted_line_breaks)
+    frame = read_csv_text(spark, location, required)
     declared = (field for field in StructType.fromDDL(schema) if field.name in frame.columns)
     return frame.withColumns({field.name: _converted(column(field.name), field.dataType) for field in declared})
 
@@ -60,13 +67,13 @@ def write_csv(frame: DataFrame, location: str, byte_order_mark: bool = True) ->
     if byte_order_mark:
         frame = frame.toDF(BYTE_ORDER_MARK + frame.columns[0], *frame.columns[1:])
     keep_padding = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    frame.write.mode("overwrite").options(**CSV_DIALECT, **keep_padding, lineSep="\n").csv(location)
+    frame.write.mode("overwrite").options(**_DIALECT, **keep_padding, lineSep="\n").csv(location)
 
 
 def read_written_csv(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
     """Read back what ``write_csv`` wrote. CSV cannot tell null text from empty text; both come back empty."""
     with reading(location):
-        return spark.read.schema(schema).options(**CSV_DIALECT, multiLine=True, lineSep="\n").csv(location).fillna("")
+        return spark.read.schema(schema).options(**_DIALECT, multiLine=True, lineSep="\n").csv(location).fillna("")
 
 
 def _converted(text: Column, data_type: DataType) -> Column:

@@ -13,7 +13,8 @@ def read_documents(spark: SparkSession, location: str) -> DataFrame:
     """
     with reading(location):
         files = spark.read.text(location, wholetext=True)
-    modified_at = F.convert_timezone(None, F.lit("UTC"), F.col("_metadata.file_modification_time").cast("timestamp_ntz"))
+    local_time = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+    modified_at = F.convert_timezone(None, F.lit("UTC"), local_time)
     return files.select(
         F.xxhash64("_metadata.file_path").alias("document_id"),
         F.col("_metadata.file_name").alias("file_name"),
@@ -23,6 +24,6 @@ def read_documents(spark: SparkSession, location: str) -> DataFrame:
 
 
 def write_json_lines(frame: DataFrame, location: str) -> DataFrame:
-    """Replace a folder with JSON Lines, even for no rows, and return them as read back. Non-ASCII text stays readable."""
+    """Replace a folder with JSON Lines, even for no rows, and return them as read back. Text is not ASCII-escaped."""
     frame.write.mode("overwrite").json(location, ignoreNullFields=False)
     return frame.sparkSession.read.schema(frame.schema).json(location, mode="FAILFAST")

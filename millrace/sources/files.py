@@ -1,8 +1,10 @@
 """Looking at folders through the cluster's own file system layer."""
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
@@ -23,7 +25,7 @@ def is_complete(spark: SparkSession, location: str) -> bool:
 
 @contextmanager
 def reading(location: str) -> Iterator[None]:
-    """Report an input that is absent or has no readable files as an ``InputError`` that names it."""
+    """Report an input that is absent or cannot be read as an ``InputError`` that names it."""
     try:
         yield
     except AnalysisException as error:
@@ -32,3 +34,7 @@ def reading(location: str) -> Iterator[None]:
         if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
             raise InputError(f"input holds no readable files: {location}") from error
         raise
+    except Py4JJavaError as error:
+        if failure := re.search(r"\[FAILED_READ_FILE[\w.]*\] (.*)", str(error)):
+            raise InputError(f"input is unreadable: {failure[1]}") from error
+        raise

@@ -2,11 +2,10 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from millrace.errors import RoundTripError
-from millrace.sources.files import reading
+from millrace.sources.files import matching_paths, reading
 
 
 class RoundTrip(NamedTuple):
@@ -16,6 +15,12 @@ class RoundTrip(NamedTuple):
     roundtrip_count: int
 
 
+def is_parquet(spark: SparkSession, location: str) -> bool:
+    """Whether a location is named like Parquet, or is a folder that holds Parquet files, possibly one level down."""
+    folder = location.rstrip("/")
+    return folder.endswith(".parquet") or any(matching_paths(spark, f"{folder}/{at}.parquet") for at in ("*", "*/*"))
+
+
 def read_parquet(spark: SparkSession, location: str) -> DataFrame:
     """Read a file or a folder of files with their own schema."""
     with reading(location):
@@ -30,10 +35,8 @@ def write_parquet(frame: DataFrame, location: str, *divide_by: str) -> DataFrame
 
 
 def write_verified(frame: DataFrame, location: str) -> RoundTrip:
-    """Replace a folder with the rows, counted as they pass, and fail unless as many can be read back."""
-    observation = Observation()
-    stored = write_parquet(frame.observe(observation, F.count("*").alias("rows")), location)
-    counts = RoundTrip(observation.get["rows"], stored.count())
+    """Replace a folder with the rows, and fail unless as many can be read back. ``frame`` is evaluated twice."""
+    counts = RoundTrip(frame.count(), write_parquet(frame, location).count())
     if counts.saved_count != counts.roundtrip_count:
         raise RoundTripError(f"wrote {counts.saved_count} rows to {location} but read back {counts.roundtrip_count}")
     return counts

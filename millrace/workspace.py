@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,6 +23,7 @@ BROADCAST_BYTES = "spark.millrace.broadcastBytes"
 ONE_TASK_BYTES = "spark.millrace.oneTaskBytes"
 _DEFAULT_LIMITS = {BROADCAST_BYTES: 64 << 20, ONE_TASK_BYTES: 16 << 20}
 
+_SIZE_METRIC = "millrace_size"
 _FIELD_BYTES = 8
 _CONCURRENT_ACTIONS = 4
 
@@ -84,10 +85,12 @@ def measure(table: DataFrame | Measured) -> Measured:
         return table
     payloads = [size for size in map(_payload_bytes, table.schema) if size is not None]
     row_bytes = sum(payloads, F.lit(_FIELD_BYTES * (len(table.columns) + 1)).cast("bigint"))
-    observation = Observation()
-    stored = checkpoint(table.observe(observation, F.count("*").alias("rows"), F.sum(row_bytes).alias("bytes")))
-    counted = observation.get
-    return Measured(stored, counted["rows"], counted["bytes"] or 0)
+    observed = table.observe(_SIZE_METRIC, F.count("*"), F.sum(row_bytes))
+    stored = checkpoint(observed)
+    # The figures are read from the finished query, not through an ``Observation``: in Spark 4.1, using one makes the
+    # session unserializable, and with it every MLlib model that keeps a training summary.
+    counted = observed._jdf.queryExecution().observedMetrics().apply(_SIZE_METRIC)
+    return Measured(stored, counted.get(0), counted.get(1) or 0)
 
 
 def _payload_bytes(field: T.StructField) -> Column | None:

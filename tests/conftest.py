@@ -7,8 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from millrace.session import build_session
-from millrace.workspace import BROADCAST_BYTES, ONE_TASK_BYTES
-from tests.support import settings
+from tests.support import LARGE_TABLE_PLANS, settings
 
 
 @pytest.fixture(scope="session")
@@ -40,15 +39,7 @@ def tables() -> str:
 
 @pytest.fixture
 def large_table_plans(spark: SparkSession) -> Iterator[None]:
-    """Treat every table as too large to broadcast or to sort in one task, and keep its partitions apart."""
-    limits = {
-        BROADCAST_BYTES: "0",
-        ONE_TASK_BYTES: "0",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "4",
-    }
-    with settings(spark, limits):
+    with settings(spark, LARGE_TABLE_PLANS):
         yield
 
 

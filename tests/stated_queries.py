@@ -21,6 +21,7 @@ from millrace.streaming import sql as streams_sql
 
 STATED = {
     orders.outlier_free_sales_summary: orders_sql.OUTLIER_FREE_SALES_SUMMARY,
+    orders.outlier_free_orders: orders_sql.OUTLIER_FREE_ORDERS,
     orders.quartile_rule_comparison: orders_sql.QUARTILE_RULE_COMPARISON,
     orders.region_category_bars: orders_sql.REGION_CATEGORY_BARS,
     orders.largest_orders: orders_sql.LARGEST_ORDERS,

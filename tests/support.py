@@ -1,7 +1,8 @@
 """Helpers for comparing results and for looking at plans."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
@@ -14,6 +15,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from millrace.sources.tables import SCHEMAS
+from millrace.workspace import BROADCAST_BYTES, ONE_TASK_BYTES
+
+# Settings that treat every table as too large to broadcast or to sort in one task, and keep its partitions apart.
+LARGE_TABLE_PLANS = {
+    BROADCAST_BYTES: "0",
+    ONE_TASK_BYTES: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "3",
+}
 
 
 @contextmanager
@@ -57,7 +68,7 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Seque
     actual = sorted(rows_of(actual) if isinstance(actual, DataFrame) else actual, key=_sort_key)
     expected = sorted(expected, key=_sort_key)
     for got, wanted in zip(actual, expected):
-        assert len(got) == len(wanted) and all(_same(*pair, rounding) for pair in zip(got, wanted)), f"{got} != {wanted}"
+        assert all(_same(*pair, rounding) for pair in zip(got, wanted, strict=True)), f"{got} != {wanted}"
     assert len(actual) == len(expected)
 
 
@@ -70,6 +81,17 @@ def assert_matches_sql(frame: DataFrame, data_dir: str | Path, sql: str) -> None
     assert_rows(frame, expected.fetchall(), step)
 
 
+def run_all[Key](actions: Mapping[Key, Callable[[], Any]]) -> dict[Key, Future]:
+    """Run actions side by side and keep each one's result or error. On small tables, one alone leaves cores idle."""
+    with ThreadPoolExecutor(6) as pool:
+        return {key: pool.submit(action) for key, action in actions.items()}
+
+
+def text_of_files(folder: Path, pattern: str) -> list[str]:
+    """The exact text of each file that Spark wrote to a folder."""
+    return [path.read_bytes().decode() for path in sorted(folder.glob(pattern))]
+
+
 def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
