@@ -24,7 +24,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     command = arguments.pop("command")
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     try:
-        with reading("an input of this job"):
+        with reading():
             command(build_session(f"millrace {_spelled(command.__name__)}"), **arguments)
     except (MillraceError, AnalysisException) as error:
         print(f"millrace: {str(error).strip().splitlines()[0]}", file=sys.stderr)

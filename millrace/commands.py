@@ -31,7 +31,7 @@ from millrace.plans.orders.summaries import read_order_files, sales_overview
 from millrace.plans.products.catalog import catalog_summary, merge_into_catalog
 from millrace.plans.products.collecting import run_collection
 from millrace.plans.products.loading import LOAD_POLICY, fetch_and_validate, run_product_load, store_by_status
-from millrace.plans.sales.cleaning import audit, run_cleaning
+from millrace.plans.sales.cleaning import audit, run_cleaning, wide_sales_grid
 from millrace.plans.sales.deliveries import OrderBook
 from millrace.plans.sales.lines import read_line_files
 from millrace.plans.sales.publishing import ReportHistory, report_runs
@@ -134,7 +134,8 @@ def load_uploads(spark: SparkSession, uploads: str, *, output: str) -> None:
 def clean_sales(spark: SparkSession, lines: str, *, categories: str, output: str) -> None:
     """Learn cleaning rules from CSV order lines, clean them, and report by category and region."""
     outcome = run_cleaning(_read(spark, lines, read_line_files), _read_as(spark, categories, "category_info"), output)
-    _show(outcome.audit, outcome.by_category.orderBy("category"), outcome.by_category_and_region.orderBy("category"))
+    by_region = wide_sales_grid(outcome.by_category_and_region)
+    _show(outcome.audit, outcome.by_category.orderBy("category"), by_region.orderBy("category"))
 
 
 def apply_rules(spark: SparkSession, lines: str, *, rules: str, output: str) -> None:

@@ -57,7 +57,7 @@ def histogram(frame: DataFrame, column: str, bins: int = BINS, extent: Extent |
 
     # Division can round a value across an edge, so the guess is settled against the edges that are reported.
     value = finite(F.col(column))
-    guess = F.floor((value - low) / (high - low) * bins).cast("int")
+    guess = F.floor(F.try_divide(value - low, F.lit(high - low)) * bins).cast("int")
     settled = guess + 1 - (value < edge(guess)).cast("int") + (value >= edge(guess + 1)).cast("int")
     binned = frame.where(value.isNotNull()).select(F.least(settled, F.lit(bins)).alias("bin_no"), column)
     counts = with_groups(binned, "bin_no", range(1, bins + 1)).groupBy("bin_no").agg(F.count(column).alias("count"))

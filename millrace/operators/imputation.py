@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.joins import join_lookup
-from millrace.operators.order_statistics import column_quantiles
+from millrace.operators.order_statistics import counted_quantiles
 from millrace.operators.quantiles import count_values, quantiles_of_counts
 from millrace.workspace import Measured, concurrently, measure
 
@@ -55,7 +55,7 @@ def median_fill_from_counts(counts: Measured, key: str, column: str, fallback_af
         return measure(quantiles_of_counts(keyed, [key], column, {"group_median": 0.5}))
 
     def overall_median(frame: DataFrame) -> float | None:
-        return column_quantiles(frame, [column], [0.5], weight=F.col("rows"))[column][0]
+        return counted_quantiles(counts.derive(frame), [column], [0.5])[column][0]
 
     if fallback_after_fill:
         medians = group_medians()

@@ -19,6 +19,7 @@ from millrace.errors import InputError
 from millrace.functions.names import column
 from millrace.functions.numeric import finite
 from millrace.operators.reshape import from_rows
+from millrace.workspace import Measured
 
 QuantileRule = Literal["linear", "nearest"]
 
@@ -136,6 +137,17 @@ def column_quantiles(
     return ask_sorted(frame, {name: column(name) for name in names}, quantiles, weight)
 
 
+def counted_quantiles(counts: Measured, names: Sequence[str], levels: Sequence[float]) -> dict[str, list[float | None]]:
+    """``column_quantiles`` of a table whose rows each stand for a number of ``rows``.
+
+    A table that is measured to fit one task is left to Spark's own ``percentile``, which needs a single pass.
+    """
+    if not counts.fits_one_task:
+        return column_quantiles(counts.frame, names, levels, weight=F.col("rows"))
+    found = counts.frame.agg(*(F.percentile(finite(column(name)), list(levels), F.col("rows")) for name in names))
+    return {name: values or [None] * len(levels) for name, values in zip(names, found.first())}
+
+
 def _split(values: DataFrame, cells: pd.DataFrame) -> pd.DataFrame:
     """Divide cells into their single values if these are few, and otherwise into equally wide pieces."""
     pieces = _PIECES_PER_SCAN // len(cells)

@@ -42,14 +42,10 @@ class Fences(NamedTuple):
 
 
 def learn_fences(
-    frame: DataFrame,
-    columns: Sequence[str],
-    factor: float = IQR_FACTOR,
-    rule: QuantileRule = "linear",
-    weight: Column | None = None,
+    frame: DataFrame, columns: Sequence[str], factor: float = IQR_FACTOR, rule: QuantileRule = "linear"
 ) -> dict[str, Fences]:
     """The fences of each column, from its exact quartiles."""
-    quartiles = column_quantiles(frame, columns, OUTER_QUARTILES, rule, weight)
+    quartiles = column_quantiles(frame, columns, OUTER_QUARTILES, rule)
     return {name: Fences.around(q1, q3, factor) for name, (q1, q3) in quartiles.items()}
 
 

@@ -9,6 +9,7 @@ from millrace.operators import validation as v
 from millrace.operators.reshape import long_form
 from millrace.sources.csv_files import write_csv
 from millrace.sources.parquet_files import write_parquet
+from millrace.workspace import spread
 
 _HOURLY_LISTS = {
     "time": v.ListOf(v.Scalar("date text", lambda value: parse_timestamp(as_string(value)))),
@@ -53,7 +54,7 @@ def check_lookups(replies: DataFrame) -> DataFrame:
         recency = F.when(F.col("api_name") == service, F.struct("received_at", "reply_id"))
         return F.max_by(F.struct("body"), recency).alias(f"_{service}")
 
-    lookups = replies.groupBy("lookup_id").agg(*map(latest, SERVICES))
+    lookups = spread(replies.groupBy("lookup_id").agg(*map(latest, SERVICES)), scan=replies)
     for service, declaration in SERVICES.items():
         reply, errors = F.col(f"_{service}"), f"{service}_errors"
         lookups = v.validate(lookups, parse_json(replies.sparkSession, reply["body"]), declaration, service, errors)

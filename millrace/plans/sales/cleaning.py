@@ -38,7 +38,7 @@ def run_cleaning(lines: DataFrame, category_info: DataFrame, output: str) -> Cle
     reports = concurrently(
         spark,
         lambda: write_parquet(category_summary(cleaned, category_info), f"{output}/by_category"),
-        lambda: write_parquet(wide_sales_grid(cleaned), f"{output}/by_category_and_region"),
+        lambda: write_parquet(sales_grid(cleaned), f"{output}/by_category_and_region"),
         lambda: write_parquet(audit(lines, cleaned), f"{output}/audit"),
     )
     return CleaningOutcome(stored_rules, cleaned, *reports)
@@ -70,9 +70,9 @@ def sales_grid(cleaned: DataFrame) -> DataFrame:
     return grid.withColumn("total_sales", round_half_even(F.col("total_sales"), 1))
 
 
-def wide_sales_grid(cleaned: DataFrame) -> DataFrame:
-    """``sales_grid`` with one row per category and one column per region."""
-    return widen(sales_grid(cleaned), "category", "region", "total_sales")
+def wide_sales_grid(grid: DataFrame) -> DataFrame:
+    """A ``sales_grid`` with one row per category and one column per region."""
+    return widen(grid, "category", "region", "total_sales")
 
 
 def audit(lines: DataFrame, cleaned: DataFrame) -> DataFrame:

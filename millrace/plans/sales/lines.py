@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from millrace.functions.numeric import mask_negative
 from millrace.operators.coercion import coerce_numbers, coerce_timestamps
 from millrace.operators.imputation import MedianFill
-from millrace.operators.outliers import Fences, learn_fences
+from millrace.operators.order_statistics import counted_quantiles
+from millrace.operators.outliers import OUTER_QUARTILES, Fences
 from millrace.sources.csv_files import read_csv_text
 from millrace.workspace import Measured, measure
 
@@ -75,4 +76,5 @@ class LineCounts:
     def fences(self, fill: MedianFill) -> dict[str, Fences]:
         """The fences of quantity, and of price once its gaps are filled."""
         filled = fill.apply(self.table.frame).withColumn("unit_price", F.when(F.col("by_price"), F.col("unit_price")))
-        return learn_fences(filled, CLIPPED_COLUMNS, weight=F.col("rows"))
+        quartiles = counted_quantiles(self.table.derive(filled), CLIPPED_COLUMNS, OUTER_QUARTILES)
+        return {name: Fences.around(q1, q3) for name, (q1, q3) in quartiles.items()}

@@ -55,7 +55,7 @@ def category_region_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_region_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned net sales with one row per category and one column per region."""
-    return cleaning.wide_sales_grid(_cleaned_history(spark, data_dir))
+    return cleaning.wide_sales_grid(category_region_pivot(spark, data_dir))
 
 
 def sales_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,7 @@ def load_rows(uploads: DataFrame) -> DataFrame:
     positions = F.array(*(F.array_position("header", name).cast("int") - 1 for name in LOADED_COLUMNS))
     accepted = _with_header(spread(uploads)).where(F.size(_missing_columns()) == 0).withColumn("positions", positions)
     records = F.posexplode(csv_text.records(F.col("csv_text"))).alias("record_no", "record")
-    data = accepted.select("upload_id", "positions", records).where(F.col("record_no") > 0)
+    data = spread(accepted.select("upload_id", "positions", records).where(F.col("record_no") > 0), scan=uploads)
 
     def cell(index: int) -> Column:
         return F.nullif(csv_text.unquote(F.get("fields", F.col("positions")[index])), F.lit(""))

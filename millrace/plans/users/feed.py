@@ -68,7 +68,7 @@ def check_pages(pages: DataFrame, declaration: v.Record = USER) -> DataFrame:
     is_record = F.col("record_index") != WHOLE_PAGE
     page_error = v.error_list("page", "type", "must be a JSON object with a list of results")
     return (
-        v.validate(unpack_pages(pages), record, declaration, value="user")
+        v.validate(spread(unpack_pages(pages), scan=pages), record, declaration, value="user")
         .withColumn("errors", F.when(is_record, errors).when(~readable, page_error).otherwise(F.array()))
         .withColumns(
             {

@@ -9,6 +9,9 @@ _DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression costs more than planning the query does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job runs many small queries. These keep their generated code compiled, and spare each a class lookup by RPC.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

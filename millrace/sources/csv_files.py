@@ -12,7 +12,7 @@ from millrace.functions.numeric import parse_integer, parse_number
 from millrace.functions.text import MISSING_TOKENS
 from millrace.operators.coercion import with_inferred_types
 from millrace.operators.table_rules import require_columns
-from millrace.sources.files import reading
+from millrace.sources.files import existing, reading
 
 _DIALECT = {
     "header": True,
@@ -34,8 +34,8 @@ def reader_options(spark: SparkSession) -> dict[str, str | bool]:
 
 def read_csv_text(spark: SparkSession, location: str, required: Iterable[str] = ()) -> DataFrame:
     """Read a file, or a folder of files with the same header, with every field as text. An empty field is null."""
-    with reading(location):
-        frame = spark.read.options(**reader_options(spark)).csv(location)
+    with reading():
+        frame = spark.read.options(**reader_options(spark)).csv(existing(spark, location))
     if not frame.columns:
         raise InputError(f"input has no header: {location}")
     if any("\N{REPLACEMENT CHARACTER}" in name for name in frame.columns):
@@ -72,8 +72,7 @@ def write_csv(frame: DataFrame, location: str, byte_order_mark: bool = True) ->
 
 def read_written_csv(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
     """Read back what ``write_csv`` wrote. CSV cannot tell null text from empty text; both come back empty."""
-    with reading(location):
-        return spark.read.schema(schema).options(**_DIALECT, multiLine=True, lineSep="\n").csv(location).fillna("")
+    return spark.read.schema(schema).options(**_DIALECT, multiLine=True, lineSep="\n").csv(location).fillna("")
 
 
 def _converted(text: Column, data_type: DataType) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.sources.files import reading
+from millrace.sources.files import existing
 
 
 def read_documents(spark: SparkSession, location: str) -> DataFrame:
@@ -11,8 +11,7 @@ def read_documents(spark: SparkSession, location: str) -> DataFrame:
 
     ``document_id`` is a hash of the file's path, so it stays the same when other files come or go.
     """
-    with reading(location):
-        files = spark.read.text(location, wholetext=True)
+    files = spark.read.text(existing(spark, location), wholetext=True)
     local_time = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
     modified_at = F.convert_timezone(None, F.lit("UTC"), local_time)
     return files.select(

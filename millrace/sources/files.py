@@ -5,7 +5,6 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from millrace.errors import InputError
@@ -23,18 +22,19 @@ def is_complete(spark: SparkSession, location: str) -> bool:
     return bool(matching_paths(spark, f"{location}/_SUCCESS"))
 
 
+def existing(spark: SparkSession, location: str) -> str:
+    """Pass a location on if anything is there."""
+    if not matching_paths(spark, location):
+        raise InputError(f"input not found: {location}")
+    return location
+
+
 @contextmanager
-def reading(location: str) -> Iterator[None]:
-    """Report an input that is absent or cannot be read as an ``InputError`` that names it."""
+def reading() -> Iterator[None]:
+    """Turn Spark's failure to read a file into an ``InputError`` that names the file."""
     try:
         yield
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            raise InputError(f"input not found: {location}") from error
-        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-            raise InputError(f"input holds no readable files: {location}") from error
-        raise
     except Py4JJavaError as error:
-        if failure := re.search(r"\[FAILED_READ_FILE[\w.]*\] (.*)", str(error)):
+        if failure := re.search(r"\[(?:FAILED_READ_FILE|CANNOT_READ_FILE_FOOTER)[\w.]*\] (.*)", str(error)):
             raise InputError(f"input is unreadable: {failure[1]}") from error
         raise

@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.errors import RoundTripError
-from millrace.sources.files import matching_paths, reading
+from millrace.sources.files import existing, matching_paths, reading
 
 
 class RoundTrip(NamedTuple):
@@ -23,8 +23,8 @@ def is_parquet(spark: SparkSession, location: str) -> bool:
 
 def read_parquet(spark: SparkSession, location: str) -> DataFrame:
     """Read a file or a folder of files with their own schema."""
-    with reading(location):
-        return spark.read.parquet(location)
+    with reading():
+        return spark.read.parquet(existing(spark, location))
 
 
 def write_parquet(frame: DataFrame, location: str, *divide_by: str) -> DataFrame:

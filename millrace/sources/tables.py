@@ -5,7 +5,7 @@ A data folder holds each table as ``NAME.parquet``, either a single file or a fo
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.sources.files import reading
+from millrace.sources.files import existing
 
 _ORDER_LINE = (
     "order_id string, order_date string, region string, category string,"
@@ -45,6 +45,4 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema, which spares Spark a job to discover it."""
-    path = table_path(data_dir, name)
-    with reading(path):
-        return spark.read.schema(SCHEMAS[name]).parquet(path)
+    return spark.read.schema(SCHEMAS[name]).parquet(existing(spark, table_path(data_dir, name)))

@@ -8,9 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from millrace.errors import InputError
 from millrace.sources.csv_files import reader_options
-from millrace.sources.files import matching_paths
+from millrace.sources.files import existing
 from millrace.sources.snapshots import Snapshots, numbered
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -21,15 +20,13 @@ def arriving(
     spark: SparkSession, location: str, schema: str, file_format: str = "parquet", files_per_batch: int | None = None
 ) -> DataFrame:
     """The rows of the files that appear in a folder, or of a single file, as a stream with a declared schema."""
-    if not matching_paths(spark, location):
-        raise InputError(f"input not found: {location}")
     reader = spark.readStream.format(file_format).schema(schema)
     if file_format == "csv":
         reader = reader.options(**reader_options(spark))
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source insists that a plain path is a folder. As a pattern, the same path may also name one file.
-    return reader.load(re.sub(r"(\w)$", r"[\1]", location))
+    return reader.load(re.sub(r"(\w)$", r"[\1]", existing(spark, location)))
 
 
 @contextmanager

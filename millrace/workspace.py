@@ -102,10 +102,13 @@ def _payload_bytes(field: T.StructField) -> Column | None:
     return None
 
 
-def spread(frame: DataFrame) -> DataFrame:
-    """Give every core a share of a small input before costly per-row work. A large input is not shuffled."""
+def spread(frame: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Give every core a share of a small input before costly per-row work. A large input is not shuffled.
+
+    If ``frame`` comes out of a shuffle, pass the ``scan`` that it stems from, whose size is known without running it.
+    """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    if frame.isStreaming or frame.rdd.getNumPartitions() >= cores:
+    if frame.isStreaming or (frame if scan is None else scan).rdd.getNumPartitions() >= cores:
         return frame
     return frame.repartition(cores)
 

@@ -4,7 +4,7 @@ import pytest
 
 from millrace.errors import DuplicateKeyError, RefusedError
 from millrace.plans.sales import queries, sql
-from millrace.plans.sales.cleaning import run_cleaning
+from millrace.plans.sales.cleaning import run_cleaning, wide_sales_grid
 from millrace.plans.sales.report import clean_strictly, report_figures
 from millrace.plans.sales.rules import CleaningRules
 from millrace.sources.tables import SCHEMAS
@@ -36,8 +36,9 @@ def test_the_cleaning_job_by_hand(spark, lines, tmp_path):
         [(1.0, 20.0, 20.0), (2.0, 20.0, 20.0), (3.0, 60.0, 180.0), (4.0, 70.0, None), (7.0, 80.0, 420.0)],
     )
     assert_rows(outcome.by_category, [("Tea", "차", 2, 20.0, 20.0, 40.0), ("Pots", None, 2, 70.0, 70.0, 600.0)])
-    assert outcome.by_category_and_region.columns == ["category", "North", "South", "Unknown"]
-    assert_rows(outcome.by_category_and_region, [("Tea", 20.0, 0.0, 20.0), ("Pots", 0.0, 600.0, 0.0)])
+    wide = wide_sales_grid(outcome.by_category_and_region)
+    assert wide.columns == ["category", "North", "South", "Unknown"]
+    assert_rows(wide, [("Tea", 20.0, 0.0, 20.0), ("Pots", 0.0, 600.0, 0.0)])
     assert_rows(outcome.audit, [("before", 5, 3, 900.0), ("after", 5, 4, 7.0)])
 
 

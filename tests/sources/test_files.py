@@ -68,7 +68,7 @@ def test_bad_csv_inputs_are_reported_clearly(spark, tmp_path):
 def test_files_with_other_headers_never_shift_columns(spark, tmp_path):
     (tmp_path / "one.csv").write_text("a,b\n1,2\n")
     (tmp_path / "two.csv").write_text("b,a\n2,1\n")
-    with pytest.raises(InputError, match="unreadable"), reading(str(tmp_path)):
+    with pytest.raises(InputError, match="unreadable"), reading():
         csv_files.read_csv_text(spark, str(tmp_path)).collect()
 
 
