@@ -23,7 +23,7 @@ from millrace.plans.churn.analysis import run_churn_analysis
 from millrace.plans.churn.model import score_subscribers
 from millrace.plans.churn.subscribers import read_subscriber_files
 from millrace.plans.events.summaries import read_event_files, summary_by_type
-from millrace.plans.forecasts.combining import run_forecast_collection
+from millrace.plans.forecasts.combining import fetch_replies, run_forecast_collection
 from millrace.plans.logs.archive import archive_logs
 from millrace.plans.logs.traffic import read_log_files, traffic_report
 from millrace.plans.orders.analysis import run_order_analysis
@@ -119,9 +119,18 @@ def update_catalog(spark: SparkSession, requests: str, *, output: str, url_templ
     _show(catalog_summary(merge_into_catalog(checked, f"{output}/catalog")))
 
 
-def forecasts(spark: SparkSession, replies: str, *, output: str) -> None:
-    """Combine weather, country and address replies into forecast hours, as CSV and Parquet."""
-    _show(run_forecast_collection(_read_as(spark, replies, "forecast_replies"), output).groupBy().count())
+def forecasts(spark: SparkSession, source: str, *, output: str, url: Sequence[str] = ()) -> None:
+    """Combine weather, country and address replies into forecast hours, as CSV and Parquet.
+
+    SOURCE holds the replies or, with a --url SERVICE=TEMPLATE each for weather, country and ip, the lookups to fetch.
+    """
+    if url:
+        lookups = _read(spark, source, partial(read_csv_typed, schema="lookup_id bigint", required=["lookup_id"]))
+        fetchers = {service: HttpFetcher(template) for service, template in map(_pair, url)}
+        replies = fetch_replies(lookups, fetchers, f"{output}/replies")
+    else:
+        replies = _read_as(spark, source, "forecast_replies")
+    _show(run_forecast_collection(replies, output).groupBy().count())
 
 
 def load_uploads(spark: SparkSession, uploads: str, *, output: str) -> None:
@@ -211,6 +220,7 @@ def stream(
     output: str,
     file_format: str = "parquet",
     every: str | None = None,
+    files_per_batch: int | None = None,
     history: str | None = None,
     model: str | None = None,
 ) -> None:
@@ -228,7 +238,7 @@ def stream(
     extras = [_read(spark, history, read_line_files)] if history else []
     extras += [lambda: TabularModel.load(spark, model)] if model else []
     running = job_class(spark, output, every)
-    running.start(arriving(spark, folder, SCHEMAS[table], file_format), *extras).awaitTermination()
+    running.start(arriving(spark, folder, SCHEMAS[table], file_format, files_per_batch), *extras).awaitTermination()
     _show(running.current())
 
 

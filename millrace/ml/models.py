@@ -176,8 +176,8 @@ def _indicator_vectors(features: FeatureRules) -> list[Estimator | Transformer]:
 
 
 def _model_inputs(features: FeatureRules) -> dict[str, Column]:
-    """The numbers and then the codes, under names that MLlib accepts whatever the columns were called."""
-    values = [*map(features.number, features.numbers), *map(features.code, features.categories)]
+    """The numbers and then the codes, under names that MLlib accepts; a constant if there are neither."""
+    values = [*map(features.number, features.numbers), *map(features.code, features.categories)] or [F.lit(0)]
     return {f"_input_{position}": value for position, value in enumerate(values)}
 
 

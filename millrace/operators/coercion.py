@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from millrace.functions.names import column
-from millrace.functions.numeric import finite, parse_integer, parse_number
+from millrace.functions.numeric import finite, parse_integer, parse_number, total
 from millrace.functions.temporal import parse_timestamp
 from millrace.functions.text import MISSING_TOKENS, null_if_missing
 from millrace.operators.reshape import long_form, with_groups
@@ -52,11 +52,12 @@ def type_evidence(frame: DataFrame, names: Sequence[str], tokens: Sequence[str]
         .when(parse_number(cell).isNotNull(), "decimal")
         .otherwise("text")
     )
-    kinds = long_form(frame, {name: column(name) for name in names}, "column_name", "cell").withColumn("kind", kind)
+    cells = long_form(frame, {name: column(name) for name in names}, "column_name", "cell")
+    kinds = cells.groupBy("column_name", kind.alias("kind")).count()
     counts = (
         with_groups(kinds, "column_name", names)
         .groupBy("column_name")
-        .agg(*(F.count_if(F.col("kind") == name).alias(f"{name}_cells") for name in _CELL_KINDS))
+        .agg(*(total(F.when(F.col("kind") == name, F.col("count"))).alias(f"{name}_cells") for name in _CELL_KINDS))
     )
     inferred = (
         F.when(F.col("text_cells") > 0, "string")

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.numeric import finite
-from millrace.operators.outliers import IQR_FACTOR, learn_fences
+from millrace.operators.order_statistics import column_quantiles
+from millrace.operators.outliers import IQR_FACTOR, OUTER_QUARTILES
 from millrace.operators.ranking import top
 from millrace.operators.sql import run_sql
 from millrace.sources.csv_files import read_csv_typed
@@ -19,7 +20,7 @@ _MONTHLY_SQL = """
            sum(amount) AS total_amount,
            avg(amount) AS mean_amount
     FROM shop_events
-    WHERE event_type = :event_type AND amount BETWEEN :lower AND :upper
+    WHERE event_type = :event_type AND amount BETWEEN :q1 - :k * (:q3 - :q1) AND :q3 + :k * (:q3 - :q1)
     GROUP BY month_start
 """
 
@@ -65,9 +66,9 @@ def summary_by_category(events: DataFrame, catalog: DataFrame) -> DataFrame:
 def monthly_summary_in_sql(events: DataFrame, event_type: str, factor: float = IQR_FACTOR) -> DataFrame:
     """An outlier-free monthly summary of one event type, written as SQL with bound parameters.
 
-    The fences are bound too, because SQL's own ``percentile`` would gather all amounts in one task.
+    The quartiles are bound too, because SQL's own ``percentile`` would gather all amounts in one task.
     """
     spark, tables = events.sparkSession, {"shop_events": events}
     amounts = run_sql(spark, _AMOUNTS_SQL, tables, {"event_type": event_type})
-    lower, upper = learn_fences(amounts, ["amount"], factor)["amount"]
-    return run_sql(spark, _MONTHLY_SQL, tables, {"event_type": event_type, "lower": lower, "upper": upper})
+    q1, q3 = column_quantiles(amounts, ["amount"], OUTER_QUARTILES)["amount"]
+    return run_sql(spark, _MONTHLY_SQL, tables, {"event_type": event_type, "q1": q1, "q3": q3, "k": factor})

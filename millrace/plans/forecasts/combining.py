@@ -1,8 +1,13 @@
 """Validating the three replies of each lookup and flattening them into one row per forecast hour."""
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.collection.fetching import Fetcher, FetchPolicy, fetch
+from millrace.errors import InputError
 from millrace.functions.json_values import as_string, parse_json
 from millrace.functions.temporal import parse_timestamp
 from millrace.operators import validation as v
@@ -44,6 +49,29 @@ SERVICES = {
 }
 
 
+def fetch_replies(
+    lookups: DataFrame, fetchers: Mapping[str, Fetcher], location: str, policy: FetchPolicy = FetchPolicy()
+) -> DataFrame:
+    """Ask each service's fetcher about every ``lookup_id``, side by side, and store the replies at ``location``.
+
+    The policy's limit on calls holds per service. A lookup that a service fails to answer has no reply from it.
+    """
+    if set(fetchers) != set(SERVICES):
+        raise InputError(f"a forecast needs exactly these services: {', '.join(SERVICES)}")
+    answers = (
+        fetch(lookups, "lookup_id", fetcher, policy).where("ok").withColumn("api_name", F.lit(service))
+        for service, fetcher in fetchers.items()
+    )
+    replies = reduce(DataFrame.union, answers).select(
+        F.monotonically_increasing_id().alias("reply_id"),
+        "lookup_id",
+        "api_name",
+        F.localtimestamp().alias("received_at"),
+        "body",
+    )
+    return write_parquet(replies, location)
+
+
 def check_lookups(replies: DataFrame) -> DataFrame:
     """One row per lookup with, for each service, its latest reply typed and ``<service>_errors``.
 

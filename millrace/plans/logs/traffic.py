@@ -8,18 +8,18 @@ from pyspark.sql import functions as F
 from millrace.functions.numeric import percent, total
 from millrace.functions.text import or_empty
 from millrace.operators.estimates import frequent_items
-from millrace.operators.joins import with_group_aggregates
 from millrace.operators.ranking import top_per_group
-from millrace.operators.reshape import long_form, with_groups
+from millrace.operators.reshape import long_form
 from millrace.operators.table_rules import require_columns
 from millrace.sources.csv_files import read_csv_text
-from millrace.workspace import measure
+from millrace.workspace import checkpoint
 
 REQUIRED_COLUMNS = ("ip", "logged_at", "path", "status")
 LEADERS = 5
 
 # The dimensions whose number of distinct items grows with the traffic.
 OPEN_DIMENSIONS = ("path", "ip")
+DIMENSIONS = ("status", "hour", *OPEN_DIMENSIONS)
 
 
 def read_log_files(spark: SparkSession, location: str) -> DataFrame:
@@ -36,23 +36,19 @@ def is_server_error(status: Column) -> Column:
 
 
 def request_items(logs: DataFrame, dimensions: Sequence[str]) -> DataFrame:
-    """Each request once per ``dimension`` ('total', 'status', 'hour', 'path' or 'ip'), with its ``item`` there."""
-    items = {
-        "total": F.lit("all"),
-        "status": F.col("status"),
-        "hour": F.substring("logged_at", 12, 2),
-        "path": F.col("path"),
-        "ip": F.col("ip"),
-    }
-    return long_form(logs, {name: or_empty(items[name]) for name in dimensions}, "dimension", "item")
+    """Each request once per ``dimension``, with its ``item`` there. The hour is cut from the time as it is written."""
+    fields = {name: F.substring("logged_at", 12, 2) if name == "hour" else F.col(name) for name in dimensions}
+    return long_form(logs, {name: or_empty(field) for name, field in fields.items()}, "dimension", "item")
+
+
+def request_counts(logs: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
+    """The exact number of ``requests`` per dimension and item, from one scan. Also takes a stream."""
+    return request_items(logs, dimensions).groupBy("dimension", "item").agg(F.count("*").alias("requests"))
 
 
 def frequency_tables(logs: DataFrame) -> DataFrame:
-    """The exact number of requests per status, hour of day, path and address, and their total, from one scan."""
-    items = with_groups(request_items(logs, ["total", "status", "hour", *OPEN_DIMENSIONS]), "dimension", ["total"])
-    # Only the placeholder has no item. It is not counted, but it makes the total appear for an empty log.
-    item = F.coalesce("item", F.lit("all")).alias("item")
-    return items.groupBy("dimension", item).agg(F.count("item").alias("requests"))
+    """``request_counts`` for all dimensions, and the total, which Parquet files tell without being read."""
+    return request_counts(logs).union(logs.agg(F.lit("total"), F.lit("all"), F.count("*")))
 
 
 def busiest_first() -> list[Column]:
@@ -66,19 +62,20 @@ def traffic_report(logs: DataFrame, leaders: int = LEADERS) -> DataFrame:
     is_open = dimension.isin(*OPEN_DIMENSIONS)
     # A status or an hour is a group of its own and always stays, so one pass over the counts serves every kind.
     groups = [dimension, F.when(~is_open, F.col("item"))]
-    listed = measure(top_per_group(frequency_tables(logs), groups, busiest_first(), leaders))
-    counts = listed.frame.select(
+    listed = checkpoint(top_per_group(request_counts(logs), groups, busiest_first(), leaders))
+    counts = listed.select(
         F.when(is_open, F.concat(F.lit("top_"), dimension)).otherwise(dimension).alias("kind"),
         "item",
         F.when(is_open, F.col("place")).alias("place"),
         requests,
     )
-    server_errors = counts.where((F.col("kind") == "status") & is_server_error(F.col("item"))).select(
-        F.lit("server_errors").alias("kind"), F.lit("all").alias("item"), total(requests).alias("requests")
+    # Every request has exactly one status, so the totals come from the status counts and not from the logs again.
+    totals = counts.where(F.col("kind") == "status").agg(
+        total(requests).alias("total"), total(F.when(is_server_error(F.col("item")), requests)).alias("server_errors")
     )
-    report = listed.derive(counts.unionByName(server_errors, allowMissingColumns=True))
-    shared = with_group_aggregates(report, [], everything=F.sum(F.when(F.col("kind") == "total", requests))).frame
-    return shared.withColumn("share_pct", percent(requests, F.col("everything"))).drop("everything")
+    overall = totals.unpivot([], None, "kind", "requests").withColumn("item", F.lit("all"))
+    share = percent(requests, totals.select("total").scalar())
+    return counts.unionByName(overall, allowMissingColumns=True).withColumn("share_pct", share)
 
 
 def endpoint_error_rates(logs: DataFrame) -> DataFrame:

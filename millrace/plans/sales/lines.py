@@ -16,6 +16,8 @@ from millrace.workspace import Measured, measure
 
 LINE_COLUMNS = ("order_id", "order_date", "region", "category", "quantity", "unit_price", "discount")
 REQUIRED_COLUMNS = ("order_id", "category", "quantity", "unit_price", "discount")
+# All that decides a line's amount.
+TERMS = ("category", "quantity", "unit_price", "discount")
 CLIPPED_COLUMNS = ("unit_price", "quantity")
 
 
@@ -46,6 +48,11 @@ def has_bad_discount() -> Column:
     return ~F.zeroifnull("discount").between(0, 1)
 
 
+def tally(lines: DataFrame) -> DataFrame:
+    """The number of ``rows`` for each distinct combination of ``TERMS``. It stops growing once prices repeat."""
+    return lines.groupBy(*TERMS).agg(F.count("*").alias("rows"))
+
+
 @dataclass(frozen=True)
 class LineCounts:
     """The number of ``rows`` per category and price, and per quantity and discount: all that learning needs to know.
@@ -57,11 +64,12 @@ class LineCounts:
     table: Measured
 
     @classmethod
-    def of(cls, lines: DataFrame) -> "LineCounts":
+    def of(cls, lines: DataFrame, weight: Column | None = None) -> "LineCounts":
         """Count raw or typed lines. Text is grouped as it is, so each distinct spelling is parsed just once."""
         priced, terms = ["category", "unit_price"], ["quantity", "discount"]
         counts = lines.groupingSets([priced, terms], *priced, *terms).agg(
-            (F.grouping("unit_price") == 0).alias("by_price"), F.count("*").alias("rows")
+            (F.grouping("unit_price") == 0).alias("by_price"),
+            F.sum(F.lit(1) if weight is None else weight).alias("rows"),
         )
         return cls(measure(with_types(counts)))
 

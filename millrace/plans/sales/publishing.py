@@ -1,7 +1,7 @@
 """Publishing the sales report as snapshots: now, again at an interval, or as it stood at the end of past months."""
 
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 from functools import partial
@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 
 from millrace.errors import RefusedError
 from millrace.functions.temporal import month_start
+from millrace.operators.joins import join_lookup
 from millrace.operators.reshape import from_rows
 from millrace.plans.churn.statistics import charge_box_summary
 from millrace.plans.churn.subscribers import with_types as typed_subscribers
 from millrace.plans.sales.deliveries import merge_orders, split_deliveries
-from millrace.plans.sales.lines import REQUIRED_COLUMNS
-from millrace.plans.sales.report import FIGURE_COLUMNS, clean_strictly, refusal_figures, report_figures
+from millrace.plans.sales.lines import REQUIRED_COLUMNS, tally
+from millrace.plans.sales.report import FIGURE_COLUMNS, count_orders, refusal_figures, report_figures, tallied_figures
 from millrace.retries import run_with_retries
 from millrace.sources.snapshots import Snapshots
-from millrace.workspace import checkpoint, concurrently
+from millrace.workspace import checkpoint, concurrently, measure
 
 _RUN_TIME_FORMAT = "%Y%m%d_%H%M%S_%f"
 
@@ -41,7 +42,7 @@ def publish_report(lines: DataFrame, subscribers: DataFrame, output: str) -> Pub
     spark = lines.sparkSession
     run = datetime.now(UTC).strftime(_RUN_TIME_FORMAT)
     figures, charges = concurrently(
-        spark, lambda: report_figures(clean_strictly(lines)), lambda: charge_box_summary(typed_subscribers(subscribers))
+        spark, lambda: report_figures(lines), lambda: charge_box_summary(typed_subscribers(subscribers))
     )
     # The figures are written last, so that a run which appears among them is complete.
     stored_charges = Snapshots(spark, f"{output}/churn_charges").write(run, charges)
@@ -79,20 +80,38 @@ class ReportHistory:
         if not months:
             return from_rows(self._spark, f"run_month date, {FIGURE_COLUMNS}", [])
         stored = set(self._snapshots.names())
-        concurrently(self._spark, *(partial(self.run, month) for month in sorted(months) if str(month) not in stored))
+        if missing := sorted(month for month in months if str(month) not in stored):
+            self.run(missing)
         figures = self._snapshots.read(name_column="run_month")
         return figures.select(F.col("run_month").cast("date"), "kind", "item", "place", "figure")
 
-    def run(self, month: date) -> None:
-        """Report on what had been received by the end of the month that starts on ``month``, replacing its snapshot."""
-        next_month = F.add_months(F.lit(month), 1).cast("timestamp_ntz")
-        accepted, _ = split_deliveries(self.feed.where(F.col("received_at") < next_month))
-        lines = checkpoint(merge_orders(self.history, accepted).select(*REQUIRED_COLUMNS))
-        try:
-            figures = report_figures(clean_strictly(lines))
-        except RefusedError as refusal:
-            figures = refusal_figures(self._spark, refusal)
-        self._snapshots.write(str(month), figures)
+    def run(self, months: Sequence[date]) -> None:
+        """Replace the snapshots of the months that start on these days, each from what had arrived by its end.
+
+        An order that the feed never sends again is the same in every month. These are tallied once, so a further
+        month costs work on the feed alone and not on the history.
+        """
+        ids, sent_ids = (lines.select("order_id").dropna().distinct() for lines in (self.history, self.feed))
+        resent = measure(ids.join(sent_ids, "order_id", "semi"))
+        settled, open_lines, history_orders = concurrently(
+            self._spark,
+            lambda: checkpoint(tally(join_lookup(self.history, resent, ["order_id"], "anti"))),
+            lambda: checkpoint(join_lookup(self.history, resent, ["order_id"], "semi")),
+            ids.count,
+        )
+
+        def report_on(month: date) -> None:
+            next_month = F.add_months(F.lit(month), 1).cast("timestamp_ntz")
+            accepted, _ = split_deliveries(self.feed.where(F.col("received_at") < next_month))
+            merged = checkpoint(merge_orders(open_lines, accepted).select(*REQUIRED_COLUMNS))
+            lines = settled.unionByName(merged.drop("order_id").withColumn("rows", F.lit(1)))
+            try:
+                figures = tallied_figures(lines, lambda: history_orders - resent.rows + count_orders(merged))
+            except RefusedError as refusal:
+                figures = refusal_figures(self._spark, refusal)
+            self._snapshots.write(str(month), figures)
+
+        concurrently(self._spark, *(partial(report_on, month) for month in months))
 
     @property
     def _spark(self) -> SparkSession:

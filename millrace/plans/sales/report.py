@@ -1,5 +1,7 @@
 """The figures of the sales report. It cleans strictly: lines that cannot be trusted refuse the whole table."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,13 +32,14 @@ MONEY_UNIT = "원"
 ORDER_UNIT = "건"
 
 
-def clean_strictly(lines: DataFrame) -> DataFrame:
+def clean_strictly(lines: DataFrame, weight: Column | None = None) -> DataFrame:
     """Type, fill and clip the lines by figures learned from themselves, and add their ``amount``. No number is null.
 
     Prices take their category's median, and the rest the median after that fill; a missing discount is 0. Raises
     ``RefusedError``, naming the broken rules, if a line still lacks a number or has a discount outside 0 to 1.
+    ``weight`` says how many lines each row stands for.
     """
-    counts = LineCounts.of(require_columns(lines, REQUIRED_COLUMNS))
+    counts = LineCounts.of(lines, weight)
     fill = median_fill_from_counts(counts.prices, "category", "unit_price", fallback_after_fill=True)
     faults = {
         "quantity is missing or not a number": has_bad_quantity(),
@@ -50,13 +53,27 @@ def clean_strictly(lines: DataFrame) -> DataFrame:
     return winsorize(filled, CLIPPED_COLUMNS, fences).withColumn("amount", net_amount())
 
 
-def report_figures(cleaned: DataFrame, categories: int = TOP_CATEGORIES) -> DataFrame:
-    """Rows of kind 'kpi' (total sales, orders, average order) and 'category' (the best), rounded last."""
-    by_category, orders = concurrently(
-        cleaned.sparkSession,
-        lambda: checkpoint(cleaned.groupBy("category").agg(F.sum("amount").alias("amount"))),
-        lambda: cleaned.agg(F.count_distinct("order_id")).first()[0],
-    )
+def count_orders(lines: DataFrame) -> int:
+    """The exact number of distinct non-null order ids."""
+    return lines.agg(F.count_distinct("order_id")).first()[0]
+
+
+def report_figures(lines: DataFrame, categories: int = TOP_CATEGORIES) -> DataFrame:
+    """Clean strictly and give rows of kind 'kpi' (total sales, orders, average order) and 'category' (the best)."""
+    return _figures(require_columns(lines, REQUIRED_COLUMNS), F.lit(1), lambda: count_orders(lines), categories)
+
+
+def tallied_figures(tallied: DataFrame, orders: Callable[[], int], categories: int = TOP_CATEGORIES) -> DataFrame:
+    """``report_figures`` from a ``tally`` of the lines, for jobs that report on mostly the same lines many times."""
+    return _figures(tallied, F.col("rows"), orders, categories)
+
+
+def _figures(lines: DataFrame, weight: Column, get_orders: Callable[[], int], categories: int) -> DataFrame:
+    def sales_by_category() -> DataFrame:
+        cleaned = clean_strictly(lines, weight)
+        return checkpoint(cleaned.groupBy("category").agg(F.sum(F.col("amount") * weight).alias("amount")))
+
+    by_category, orders = concurrently(lines.sparkSession, sales_by_category, get_orders)
     headline = by_category.agg(*_headline_figures(total("amount"), F.lit(orders)))
     kpis = long_form(headline, {name: F.col(name).cast("double") for name in headline.columns}, "item", "figure")
     best = top(by_category.dropna(subset=["category"]), [F.desc("amount"), "category"], categories).select(

@@ -12,7 +12,7 @@ from millrace.functions.numeric import parse_integer, parse_number
 from millrace.functions.text import MISSING_TOKENS
 from millrace.operators.coercion import with_inferred_types
 from millrace.operators.table_rules import require_columns
-from millrace.sources.files import existing, reading
+from millrace.sources.files import existing, reading, replaceable
 
 _DIALECT = {
     "header": True,
@@ -67,7 +67,8 @@ def write_csv(frame: DataFrame, location: str, byte_order_mark: bool = True) ->
     if byte_order_mark:
         frame = frame.toDF(BYTE_ORDER_MARK + frame.columns[0], *frame.columns[1:])
     keep_padding = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    frame.write.mode("overwrite").options(**_DIALECT, **keep_padding, lineSep="\n").csv(location)
+    writer = frame.write.mode("overwrite").options(**_DIALECT, **keep_padding, lineSep="\n")
+    writer.csv(replaceable(frame.sparkSession, location))
 
 
 def read_written_csv(spark: SparkSession, location: str, schema: StructType) -> DataFrame:

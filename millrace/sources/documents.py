@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.sources.files import existing
+from millrace.sources.files import existing, replaceable
 
 
 def read_documents(spark: SparkSession, location: str) -> DataFrame:
@@ -24,5 +24,5 @@ def read_documents(spark: SparkSession, location: str) -> DataFrame:
 
 def write_json_lines(frame: DataFrame, location: str) -> DataFrame:
     """Replace a folder with JSON Lines, even for no rows, and return them as read back. Text is not ASCII-escaped."""
-    frame.write.mode("overwrite").json(location, ignoreNullFields=False)
+    frame.write.mode("overwrite").json(replaceable(frame.sparkSession, location), ignoreNullFields=False)
     return frame.sparkSession.read.schema(frame.schema).json(location, mode="FAILFAST")

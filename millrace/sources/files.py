@@ -4,16 +4,19 @@ import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
-from millrace.errors import InputError
+from millrace.errors import InputError, MillraceError
+
+# A glob for the names that are neither hidden nor start with 'part-', as the files that Spark writes do.
+_NOT_A_PART = "{[!_.p]*,p,p[!a]*,pa,pa[!r]*,par,par[!t]*,part,part[!-]*}"
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    file_system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    path, file_system = _resolve(spark, pattern)
     return [status.getPath().toString() for status in file_system.globStatus(path) or []]
 
 
@@ -29,6 +32,15 @@ def existing(spark: SparkSession, location: str) -> str:
     return location
 
 
+def replaceable(spark: SparkSession, location: str) -> str:
+    """Pass an output location on if it is new or holds nothing but an earlier output, so no other file is ever lost."""
+    strays = [path for path in matching_paths(spark, f"{location}/{_NOT_A_PART}") if "=" not in path.split("/")[-1]]
+    path, file_system = _resolve(spark, location)
+    if strays or file_system.isFile(path):
+        raise MillraceError(f"will not replace {location}: {(strays or [location])[0]} is no part of an earlier output")
+    return location
+
+
 @contextmanager
 def reading() -> Iterator[None]:
     """Turn Spark's failure to read a file into an ``InputError`` that names the file."""
@@ -38,3 +50,8 @@ def reading() -> Iterator[None]:
         if failure := re.search(r"\[(?:FAILED_READ_FILE|CANNOT_READ_FILE_FOOTER)[\w.]*\] (.*)", str(error)):
             raise InputError(f"input is unreadable: {failure[1]}") from error
         raise
+
+
+def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    return path, path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())

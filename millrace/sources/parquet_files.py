@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.errors import RoundTripError
-from millrace.sources.files import existing, matching_paths, reading
+from millrace.sources.files import existing, matching_paths, reading, replaceable
 
 
 class RoundTrip(NamedTuple):
@@ -30,7 +30,8 @@ def read_parquet(spark: SparkSession, location: str) -> DataFrame:
 def write_parquet(frame: DataFrame, location: str, *divide_by: str) -> DataFrame:
     """Replace a folder with the rows, in one subfolder per value of ``divide_by``, and return them as stored."""
     # Static mode also removes the subfolders of an earlier run that this one does not write.
-    frame.write.option("partitionOverwriteMode", "static").parquet(location, "overwrite", list(divide_by))
+    writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*divide_by)
+    writer.parquet(replaceable(frame.sparkSession, location))
     return frame.sparkSession.read.schema(frame.schema).parquet(location)
 
 

@@ -8,7 +8,7 @@ from millrace.functions.numeric import percent, total
 from millrace.functions.text import or_empty
 from millrace.operators.joins import with_group_aggregates
 from millrace.operators.ranking import top_per_group
-from millrace.plans.logs.traffic import LEADERS, OPEN_DIMENSIONS, busiest_first, is_server_error, request_items
+from millrace.plans.logs.traffic import LEADERS, OPEN_DIMENSIONS, busiest_first, is_server_error, request_counts
 from millrace.streaming.base import ContinuousJob, state_on_disk
 from millrace.workspace import measure
 
@@ -39,9 +39,8 @@ class BusiestKeys(ContinuousJob):
     """
 
     def start(self, logs: DataFrame) -> StreamingQuery:
-        counts = request_items(logs, OPEN_DIMENSIONS).groupBy("dimension", "item").agg(F.count("*").alias("requests"))
         with state_on_disk(logs.sparkSession):
-            return self._for_each_batch(counts, self._publish, mode="update")
+            return self._for_each_batch(request_counts(logs, OPEN_DIMENSIONS), self._publish, mode="update")
 
     def current(self) -> DataFrame:
         """The leaders after the latest batch."""

@@ -8,11 +8,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from millrace.errors import RefusedError
 from millrace.functions.numeric import total
-from millrace.plans.sales.report import clean_strictly, refusal_figures, report_figures
+from millrace.operators.joins import join_lookup
+from millrace.operators.reshape import from_rows
+from millrace.plans.sales.lines import TERMS, tally
+from millrace.plans.sales.report import count_orders, refusal_figures, tallied_figures
 from millrace.plans.sales.rules import CleaningRules
 from millrace.sources.files import is_complete
 from millrace.sources.parquet_files import read_parquet
 from millrace.streaming.base import ContinuousJob
+from millrace.workspace import concurrently
 
 _log = logging.getLogger(__name__)
 
@@ -46,10 +50,10 @@ class FeedCleaning(ContinuousJob):
 
 
 class ReportRefresh(ContinuousJob):
-    """Reports anew on all lines received so far whenever more arrive, and keeps every report.
+    """Reports anew on all lines received so far whenever more arrive, and keeps every line and every report.
 
-    New lines move the medians and fences, and so change the amounts of old ones. That is why each batch is kept and
-    the report is recomputed, rather than updated.
+    New lines move the medians and fences, and so change the amounts of old ones. The job therefore re-cleans a running
+    tally of all lines. Of the old lines themselves it reads only the ids, to tell which orders are new.
     """
 
     def start(self, lines: DataFrame) -> StreamingQuery:
@@ -60,11 +64,31 @@ class ReportRefresh(ContinuousJob):
         outcomes = self._snapshots("reports"), self._snapshots("refusals")
         return max(outcomes, key=lambda kept: kept.names()[-1:]).latest()
 
-    def _refresh(self, lines: DataFrame, batch: str) -> None:
-        received = self._snapshots("received")
-        received.write(batch, lines)
+    def _refresh(self, arrived: DataFrame, batch: str) -> None:
+        lines = self._snapshots("received").write(batch, arrived)
+        tallied, orders = concurrently(
+            self.spark, lambda: self._advance_tally(lines, batch), lambda: self._advance_orders(lines, batch)
+        )
         try:
-            self._snapshots("reports").write(batch, report_figures(clean_strictly(received.read())))
+            self._snapshots("reports").write(batch, tallied_figures(tallied, lambda: orders))
         except RefusedError as refusal:
             _log.warning("refresh %s publishes no report: %s", batch, refusal)
             self._snapshots("refusals").write(batch, refusal_figures(self.spark, refusal))
+
+    def _advance_tally(self, lines: DataFrame, batch: str) -> DataFrame:
+        def add_to(previous: DataFrame | None) -> DataFrame:
+            if previous is None:
+                return tally(lines)
+            return previous.unionByName(tally(lines)).groupBy(*TERMS).agg(F.sum("rows").alias("rows"))
+
+        return self._snapshots("tallies").advance(add_to, batch)
+
+    def _advance_orders(self, lines: DataFrame, batch: str) -> int:
+        received, counts = self._snapshots("received"), self._snapshots("order_counts")
+        orders = count_orders(lines)
+        if (previous := counts.before(batch)) is not None:
+            earlier = received.read([name for name in received.names() if name < batch])
+            repeated = join_lookup(earlier, lines.select("order_id").dropna().distinct(), ["order_id"], "semi")
+            orders += previous.first().orders - count_orders(repeated)
+        counts.write(batch, from_rows(self.spark, "orders bigint", [[orders]]))
+        return orders

@@ -67,14 +67,14 @@ def test_a_lookup_with_repeated_categories_stops_the_job(spark, lines, tmp_path)
 def test_the_report_by_hand(lines):
     headline = {"total_sales": 920.0, "order_count": 3.0, "average_order": 307.0}
     kpis = [("kpi", item, None, figure) for item, figure in headline.items()]
-    figures = report_figures(clean_strictly(lines.drop("order_date", "region")))
+    figures = report_figures(lines.drop("order_date", "region"))
     assert_rows(figures, [*kpis, ("category", "Pots", 1, 880.0), ("category", "Tea", 2, 40.0)])
 
 
 def test_the_best_categories_are_chosen_before_rounding_with_ties_by_name(spark):
     prices = {"z": "10.4", "b": "10.25", "a": "10.25", None: "10.5"}
     rows = [(None, None, None, category, "1", price, None) for category, price in prices.items()]
-    figures = report_figures(clean_strictly(spark.createDataFrame(rows, SCHEMAS["sales_raw"])), categories=2)
+    figures = report_figures(spark.createDataFrame(rows, SCHEMAS["sales_raw"]), categories=2)
     assert_rows(figures.where("kind = 'category'"), [("category", "z", 1, 10.0), ("category", "a", 2, 10.0)])
     assert rows_of(figures.where("item = 'average_order'").select("figure")) == [(0,)]
 

@@ -79,11 +79,11 @@ def test_nothing_is_published_from_bad_input(spark, history, subscribers, tmp_pa
 
 def test_a_backfill_runs_only_the_missing_months(history, feed, tmp_path):
     months = ReportHistory(history, feed, str(tmp_path))
-    months.run(date(2025, 10, 1))
+    months.run([date(2025, 10, 1)])
     october_files = set((tmp_path / "2025-10-01").iterdir())
     (tmp_path / "2025-11-01").mkdir()
 
     totals = rows_of(months.backfill().where("item = 'total_sales'").select("run_month", "figure"))
     assert sorted(totals) == [(date(2025, 10, 1), 13 + 14 + 15 + 17), (date(2025, 11, 1), 10 + 10 + 13 + 15 + 16 + 16)]
-    months.run(date(2025, 11, 1))
+    months.run([date(2025, 11, 1)])
     assert set((tmp_path / "2025-10-01").iterdir()) == october_files and months.backfill().count() == 8

@@ -5,9 +5,11 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from millrace.collection.calls import Reply
+from millrace.collection.service import ServiceFetcher
 from millrace.errors import RoundTripError
 from millrace.functions.csv_text import BYTE_ORDER_MARK
-from millrace.plans.forecasts.combining import run_forecast_collection
+from millrace.plans.forecasts.combining import fetch_replies, run_forecast_collection
 from millrace.plans.forecasts.queries import forecast_rejections
 from millrace.plans.logs.archive import archive_logs, verify_archive
 from millrace.plans.products import sql as products_sql
@@ -90,3 +92,23 @@ def test_forecasts_are_stored_twice_and_every_other_lookup_is_explained(spark, t
     unexplained = {row.lookup_id for row in replies.collect()} - complete - rejected
     assert not complete & rejected and unexplained <= {lookup for (lookup,) in without_hours}
     assert {"missing", "type", "length", "range"} == {row.code for row in rejections}
+
+
+def test_forecasts_from_live_services_skip_a_lookup_that_one_service_fails(spark, tmp_path):
+    # Made-up replies; the address service does not know lookup 1.
+    bodies = {
+        "weather": {"hourly": {"time": ["2025-10-01T09:00"], "temperature_c": [7], "precipitation_probability": [0]}},
+        "country": {"country_name": "A", "country_code": "XA", "capital": "B", "population": 5, "area_km2": 2.5},
+        "ip": {"ip": "192.0.2.1", "ip_country": "A", "ip_city": "B", "ip_timezone": "C"},
+    }
+
+    def fetcher(service):
+        async def call(request, attempt):
+            return Reply(404 if (service, request["lookup_id"]) == ("ip", 1) else 200, json.dumps(bodies[service]))
+
+        return ServiceFetcher(call)
+
+    lookups = spark.range(3).toDF("lookup_id")
+    replies = fetch_replies(lookups, {service: fetcher(service) for service in bodies}, f"{tmp_path}/replies")
+    hours = run_forecast_collection(replies, str(tmp_path))
+    assert_rows(hours.select("lookup_id", "population", "temperature_c"), [(0, 5, 7.0), (2, 5, 7.0)])

@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from millrace.errors import InputError, MissingColumnsError, RoundTripError
+from millrace.errors import InputError, MillraceError, MissingColumnsError, RoundTripError
 from millrace.functions.csv_text import BYTE_ORDER_MARK
 from millrace.sources import csv_files, parquet_files
 from millrace.sources.documents import read_documents, write_json_lines
@@ -96,6 +96,16 @@ def test_a_verified_write_fails_when_rows_go_missing(spark, tmp_path, monkeypatc
         parquet_files.write_verified(spark.range(5), str(tmp_path))
 
 
+@pytest.mark.parametrize("write", [parquet_files.write_parquet, csv_files.write_csv, write_json_lines])
+@pytest.mark.parametrize("name", ["notes.txt", "partners.csv"])
+def test_a_writer_never_replaces_files_that_are_no_earlier_output(spark, tmp_path, write, name):
+    (tmp_path / name).write_text("mine")
+    for location in (tmp_path, tmp_path / name):
+        with pytest.raises(MillraceError, match=f"will not replace .*{name}"):
+            write(spark.range(1), str(location))
+    assert (tmp_path / name).read_text() == "mine"
+
+
 def test_a_stopped_snapshot_leaves_the_earlier_one_and_can_be_rerun(spark, tmp_path):
     snapshots = Snapshots(spark, str(tmp_path))
     with pytest.raises(InputError):

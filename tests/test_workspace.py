@@ -43,9 +43,16 @@ def test_measuring_counts_rows_and_the_bytes_of_long_cells(spark):
         assert narrow.fits_broadcast and not wide.fits_broadcast
 
 
-def test_a_measured_table_is_computed_only_once(spark):
-    table = measure(spark.range(5).select(F.reflect(F.lit("java.lang.System"), F.lit("nanoTime")).alias("now")))
-    assert table.frame.collect() == table.frame.collect()
+def test_a_measured_table_outlives_all_that_its_executors_held(spark):
+    now = F.reflect(F.lit("java.lang.System"), F.lit("nanoTime"))
+    table = measure(spark.range(5).select(now.alias("now")).repartition(2))
+    before = table.frame.select("now").collect()
+
+    context = spark.sparkContext._jsc
+    context.sc().env().mapOutputTracker().removeOutputsOnHost(context.sc().env().blockManager().blockManagerId().host())
+    for cached in context.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert table.frame.select("now").collect() == before
 
 
 def test_only_an_input_with_few_partitions_is_spread(spark):
