@@ -11,11 +11,12 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.errors import InputError
 from millrace.functions.names import column
 from millrace.ml.features import FeatureRules
 from millrace.ml.splits import SEED, balanced_weights, random_split
-from millrace.sources.files import is_complete
-from millrace.workspace import Measured, measure, spread
+from millrace.sources.snapshots import Snapshots, timestamped
+from millrace.workspace import Measured, concurrently, measure, spread
 
 RELOAD_TOLERANCE = 1e-8
 VALIDATION_SHARE = Fraction(1, 10)
@@ -73,19 +74,28 @@ class TabularModel:
         return scored.select(*map(column, frame.columns), score.alias(name))
 
     def save(self, location: str) -> None:
-        """Store stages and preprocessing in one folder."""
-        self.stages.write().overwrite().save(f"{location}/stages")
-        self.features.save(f"{location}/features")
+        """Store stages and preprocessing in one folder, as a new version that counts once both are complete."""
+        version = timestamped()
+        self.stages.save(f"{location}/stages/{version}")
+        self.features.save(f"{location}/features/{version}")
 
     @staticmethod
-    def is_saved(spark: SparkSession, location: str) -> bool:
-        """Whether ``save`` has completed at ``location``; the preprocessing is the last thing that it writes."""
-        return is_complete(spark, f"{location}/features")
+    def versions(spark: SparkSession, location: str) -> list[str]:
+        """The versions saved at ``location``, oldest first."""
+        return Snapshots(spark, f"{location}/features").names()
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> "TabularModel":
-        """Read a model that ``save`` stored; the training rows are not needed."""
-        return cls(FeatureRules.load(spark, f"{location}/features"), PipelineModel.load(f"{location}/stages"))
+        """Read the newest version that ``save`` stored; the training rows are not needed."""
+        versions = cls.versions(spark, location)
+        if not versions:
+            raise InputError(f"no model is saved at {location}")
+        features, stages = concurrently(
+            spark,
+            lambda: FeatureRules.load(spark, f"{location}/features/{versions[-1]}"),
+            lambda: PipelineModel.load(f"{location}/stages/{versions[-1]}"),
+        )
+        return cls(features, stages)
 
 
 def score_after_reload(model: TabularModel, location: str, frame: DataFrame, name: str) -> DataFrame:
@@ -134,7 +144,7 @@ def train_boosted_trees(
         return constant
     regressor, frame = settings.regressor(), rows.frame
     if rows.rows > settings.early_stop_above:
-        frame = with_validation_flag(frame, settings.seed)
+        frame = _with_validation_flag(frame, settings.seed)
         regressor.setParams(validationIndicatorCol="_validation", validationTol=0.0)
     return TabularModel(features, Pipeline(stages=[code_vectors(features), regressor]).fit(frame))
 
@@ -153,7 +163,7 @@ def training_rows(training: DataFrame, key: str, label: str, features: FeatureRu
     return measure(rows.repartition(tasks, "_key").sortWithinPartitions("_key"))
 
 
-def with_validation_flag(rows: DataFrame, seed: int) -> DataFrame:
+def _with_validation_flag(rows: DataFrame, seed: int) -> DataFrame:
     """Mark a repeatable tenth of ``training_rows`` in ``_validation``."""
     # The next seed keeps this draw independent of the one that held out the test rows.
     drawn = random_split(rows, "_key", VALIDATION_SHARE, seed + 1)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace.ml.models import score_after_reload
 from millrace.ml.splits import balanced_weights, stratified_split, training_part
 from millrace.operators.coercion import type_evidence
+from millrace.operators.crosstabs import crosstab
 from millrace.plans.churn import statistics
 from millrace.plans.churn.analysis import run_churn_analysis
 from millrace.plans.churn.model import SCORE, learn_features, train_churn_model
@@ -44,6 +45,11 @@ def churn_feature_chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.associations(with_types(read_table(spark, data_dir, "telco_churn"), as_text=statistics.GROUPINGS))
 
 
+def churn_contract_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed and expected subscribers per contract and outcome: the table behind the analysis' independence test."""
+    return crosstab(_past(spark, data_dir), "contract", "churn")
+
+
 def churn_signal_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each numeric attribute alone ranks churners: the baselines that a model has to beat."""
     return statistics.signal_strengths(_past(spark, data_dir))

@@ -1,6 +1,6 @@
 """The results of the subscriber queries, stated in DuckDB SQL."""
 
-from millrace.plans.sql_parts import WELCH_STATISTICS, box_summary, number, stripped
+from millrace.plans.sql_parts import WELCH_STATISTICS, box_summary, crosstab, number, stripped
 
 _TOKENS = "('', ' ', 'NA', 'N/A', 'null')"
 _NUMBERS = ("senior", "tenure_months", "support_calls", "monthly_charges", "total_charges")
@@ -54,6 +54,8 @@ GROUP BY table_name, churn_text, label"""
 
 CHURN_CHARGE_BOX_SUMMARY = box_summary(_typed("telco_churn"), "churn", "monthly_charges")
 
+CHURN_CONTRACT_CROSSTAB = crosstab(_typed("telco_churn"), "contract", "churn")
+
 CHURN_SIGNAL_AUC = f"""
 WITH ranked AS (
     SELECT feature, if(x IS NULL, NULL, label) AS outcome,

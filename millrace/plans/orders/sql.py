@@ -1,6 +1,6 @@
 """The results of the order queries, stated in DuckDB SQL."""
 
-from millrace.plans.sql_parts import WELCH_STATISTICS, box_summary, clipped, fences, finite, moment
+from millrace.plans.sql_parts import WELCH_STATISTICS, box_summary, clipped, crosstab, fences, finite, moment
 
 _NUMBERS = ("quantity", "unit_price", "customer_age", "amount")
 _LABELS = ("region", "category", "payment_method", "customer_gender")
@@ -120,14 +120,7 @@ SALES_CORRELATION_MATRIX = _KEPT + " UNION ALL ".join(
     for b in _NUMBERS
 )
 
-REGION_CATEGORY_CROSSTAB = f"""{_KEPT},
-named AS (FROM kept WHERE region IS NOT NULL AND category IS NOT NULL),
-grid AS (
-    FROM (SELECT region, count(*) AS in_region FROM named GROUP BY ALL),
-         (SELECT category, count(*) AS in_category FROM named GROUP BY ALL)
-)
-SELECT region, category, count(amount) AS observed, in_region * in_category / (SELECT count(*) FROM named) AS expected
-FROM grid LEFT JOIN named USING (region, category) GROUP BY region, category, in_region, in_category"""
+REGION_CATEGORY_CROSSTAB = f"{_KEPT} {crosstab('kept', 'region', 'category')}"
 
 # The tests without their p-values, for which DuckDB has no function.
 REGION_PAIR_T_STATISTICS = f"""{_KEPT},

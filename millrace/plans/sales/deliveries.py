@@ -9,7 +9,7 @@ from millrace.operators.coercion import as_number
 from millrace.operators.joins import join_lookup
 from millrace.operators.ranking import latest_per_key
 from millrace.operators.reconcile import reconcile
-from millrace.plans.sales.lines import LINE_COLUMNS, has_bad_discount, has_bad_quantity, with_types
+from millrace.plans.sales.lines import LINE_COLUMNS, is_bad_discount, is_bad_quantity, with_types
 from millrace.sources.snapshots import Snapshots
 from millrace.workspace import measure
 
@@ -23,8 +23,8 @@ def delivery_gate(feed: DataFrame) -> DataFrame:
         .groupBy("delivery_id")
         .agg(
             F.count("*").alias("line_count"),
-            F.count_if(has_bad_quantity()).alias("bad_quantities"),
-            F.count_if(has_bad_discount()).alias("bad_discounts"),
+            F.count_if(is_bad_quantity(F.col("quantity"))).alias("bad_quantities"),
+            F.count_if(is_bad_discount(F.col("discount"))).alias("bad_discounts"),
         )
         .withColumn("accepted", F.col("bad_quantities") + F.col("bad_discounts") == 0)
     )
@@ -36,6 +36,15 @@ def split_deliveries(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return join_lookup(feed, refused, ["delivery_id"], "anti"), join_lookup(feed, refused, ["delivery_id"], "semi")
 
 
+def with_faults(lines: DataFrame) -> DataFrame:
+    """Say in ``fault`` which of a line's values refuses its delivery; null for a line that is itself in order."""
+    faults = (
+        F.when(is_bad_quantity(as_number(lines, "quantity")), "quantity"),
+        F.when(is_bad_discount(as_number(lines, "discount")), "discount"),
+    )
+    return lines.withColumn("fault", F.nullif(F.concat_ws(",", *faults), F.lit("")))
+
+
 def merge_orders(current: DataFrame, accepted: DataFrame) -> DataFrame:
     """Merge accepted lines into the history, or into an earlier result of this function.
 
@@ -73,12 +82,12 @@ class OrderBook:
         """Merge whole deliveries into the latest version, or into ``history`` if none is stored; return the new one."""
         accepted, refused = split_deliveries(deliveries)
         # The quarantine is written first, so that a version never exists without the record of what it refused.
-        self._refusals.write(self._versions.next_number(), refused)
+        self._refusals.write(self._versions.next_number(), with_faults(refused))
         merged = self._versions.advance(lambda current: merge_orders(history if current is None else current, accepted))
         return merged.drop("received_at")
 
     def quarantine(self) -> DataFrame:
-        """Every line of every refused delivery, once."""
+        """Every line of every refused delivery, once, with its ``fault``."""
         return self._refusals.read().dropDuplicates(["line_id"])
 
     @property

@@ -38,14 +38,14 @@ def net_amount() -> Column:
     return F.col("unit_price") * F.col("quantity") * (1 - F.col("discount"))
 
 
-def has_bad_quantity() -> Column:
-    """Whether a typed line lacks a quantity. Unlike a price, that cannot be estimated from other lines."""
-    return F.col("quantity").isNull()
+def is_bad_quantity(quantity: Column) -> Column:
+    """Whether a quantity is missing. Unlike a price, it cannot be estimated from other lines."""
+    return quantity.isNull()
 
 
-def has_bad_discount() -> Column:
-    """Whether a typed line has a discount outside 0 to 1. A missing discount just means none."""
-    return ~F.zeroifnull("discount").between(0, 1)
+def is_bad_discount(discount: Column) -> Column:
+    """Whether a discount lies outside 0 to 1. A missing discount just means none."""
+    return ~F.zeroifnull(discount).between(0, 1)
 
 
 def tally(lines: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 import time
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from datetime import UTC, date, datetime
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,11 +19,9 @@ from millrace.plans.sales.deliveries import merge_orders, split_deliveries
 from millrace.plans.sales.lines import REQUIRED_COLUMNS, tally
 from millrace.plans.sales.report import FIGURE_COLUMNS, count_orders, refusal_figures, report_figures, tallied_figures
 from millrace.retries import run_with_retries
-from millrace.sources.snapshots import Snapshots
+from millrace.sources.snapshots import Snapshots, timestamped
 from millrace.workspace import checkpoint, concurrently, measure
 
-_RUN_TIME_FORMAT = "%Y%m%d_%H%M%S_%f"
-
 
 @dataclass(frozen=True)
 class PublishedReport:
@@ -40,7 +38,7 @@ def publish_report(lines: DataFrame, subscribers: DataFrame, output: str) -> Pub
     If the lines are refused, ``RefusedError`` is raised and nothing is published.
     """
     spark = lines.sparkSession
-    run = datetime.now(UTC).strftime(_RUN_TIME_FORMAT)
+    run = timestamped()
     figures, charges = concurrently(
         spark, lambda: report_figures(lines), lambda: charge_box_summary(typed_subscribers(subscribers))
     )

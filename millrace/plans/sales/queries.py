@@ -80,6 +80,12 @@ def sales_delivery_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.delivery_gate(_feed(spark, data_dir))
 
 
+def refused_delivery_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All lines of the refused deliveries, marking those at fault, so that a delivery can be mended and sent again."""
+    _, refused = deliveries.split_deliveries(_feed(spark, data_dir))
+    return deliveries.with_faults(refused)
+
+
 def sales_order_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history after merging in the accepted deliveries, a re-sent order replacing its earlier lines."""
     book = deliveries.OrderBook(spark, new_folder(spark, "order-book"))

@@ -17,8 +17,8 @@ from millrace.plans.sales.lines import (
     CLIPPED_COLUMNS,
     REQUIRED_COLUMNS,
     LineCounts,
-    has_bad_discount,
-    has_bad_quantity,
+    is_bad_discount,
+    is_bad_quantity,
     net_amount,
     with_types,
 )
@@ -42,9 +42,9 @@ def clean_strictly(lines: DataFrame, weight: Column | None = None) -> DataFrame:
     counts = LineCounts.of(lines, weight)
     fill = median_fill_from_counts(counts.prices, "category", "unit_price", fallback_after_fill=True)
     faults = {
-        "quantity is missing or not a number": has_bad_quantity(),
+        "quantity is missing or not a number": is_bad_quantity(F.col("quantity")),
         "unit_price is missing and no line has one to fill it from": F.lit(fill.fallback is None),
-        "discount is outside 0 to 1": has_bad_discount(),
+        "discount is outside 0 to 1": is_bad_discount(F.col("discount")),
     }
     _, fences = concurrently(
         lines.sparkSession, lambda: refuse_if_any(counts.terms, faults, F.col("rows")), lambda: counts.fences(fill)

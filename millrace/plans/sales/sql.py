@@ -146,6 +146,11 @@ SELECT delivery_id, count(*) AS line_count, count(*) FILTER (quantity IS NULL) A
        count(*) FILTER (discount NOT BETWEEN 0 AND 1) AS bad_discounts, bad_quantities + bad_discounts = 0 AS accepted
 FROM {_typed("sales_feed")} GROUP BY delivery_id"""
 
+REFUSED_DELIVERY_LINES = f"""
+SELECT *, nullif(concat_ws(',', if({number("quantity")} IS NULL, 'quantity', NULL),
+                           if({number("discount")} NOT BETWEEN 0 AND 1, 'discount', NULL)), '') AS fault
+FROM sales_feed QUALIFY count(fault) OVER (PARTITION BY delivery_id) > 0"""
+
 # The merged lines as they stood in each of ``runs``, from the feed lines received before the run's ``cutoff``.
 _MERGED = f"""
 accepted AS (

@@ -53,6 +53,20 @@ def box_summary(source: str, key: str, value: str) -> str:
     GROUP BY ALL"""
 
 
+def crosstab(source: str, rows: str, columns: str) -> str:
+    """The observed and expected count for every combination of two labels."""
+    return f"""
+    FROM (
+        WITH named AS (SELECT {rows}, {columns}, 1 AS one FROM {source} WHERE {rows} || {columns} IS NOT NULL),
+        grid AS (
+            FROM (SELECT {rows}, count(*) AS across FROM named GROUP BY ALL),
+                 (SELECT {columns}, count(*) AS down FROM named GROUP BY ALL)
+        )
+        SELECT {rows}, {columns}, count(one) AS observed, across * down / (SELECT count(*) FROM named) AS expected
+        FROM grid LEFT JOIN named USING ({rows}, {columns}) GROUP BY {rows}, {columns}, across, down
+    )"""
+
+
 WELCH_STATISTICS = """
     (mean_a - mean_b) / sqrt(nullif(var_a / n_a + var_b / n_b, 0)) AS t_statistic,
     pow(nullif(var_a / n_a + var_b / n_b, 0), 2)

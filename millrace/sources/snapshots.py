@@ -6,6 +6,7 @@ earlier snapshots readable and can simply be run again. One job writes to a fold
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,11 @@ def numbered(number: int) -> str:
     return f"{number:010d}"
 
 
+def timestamped() -> str:
+    """A snapshot name for this moment: the UTC time to the microsecond."""
+    return datetime.now(UTC).strftime("%Y%m%d_%H%M%S_%f")
+
+
 @dataclass(frozen=True)
 class Snapshots:
     """The subfolders of ``root``, each a complete table under a name. Later snapshots have names that sort later."""

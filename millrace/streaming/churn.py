@@ -17,7 +17,7 @@ class ChurnScoring(ContinuousJob):
     def start(self, subscribers: DataFrame, get_model: Callable[[], TabularModel]) -> StreamingQuery:
         """The first start saves the model from ``get_model`` with the job, so that a restart scores the same way."""
         location = f"{self.output}/model"
-        if not TabularModel.is_saved(self.spark, location):
+        if not TabularModel.versions(self.spark, location):
             get_model().save(location)
         # Walking hundreds of trees costs far more than a shuffle, so even a batch of one file should use every core.
         shared_out = subscribers.repartition(self.spark.sparkContext.defaultParallelism)

@@ -1,5 +1,6 @@
 import json
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -72,6 +73,16 @@ def test_own_rewrites_change_only_what_is_delivered(spark):
     assert not ORDER.is_rewritten()
 
 
+def test_a_check_may_be_a_pandas_function(spark):
+    @F.pandas_udf("boolean")
+    def is_lower_case(emails: pd.Series) -> pd.Series:
+        return emails.str.islower()
+
+    declaration = ORDER.with_check("buyer.email", v.Check("case", "must be in lower case", is_lower_case))
+    shouting = GOOD | {"buyer": {"email": "A@b.example", "tier": "pro"}}
+    assert errors_of(checked(spark, [GOOD, shouting], declaration)) == ["", "buyer.email:case"]
+
+
 def test_an_undeclared_path_cannot_be_extended():
     for path in ("nothing", "id.deeper"):
         with pytest.raises(KeyError):

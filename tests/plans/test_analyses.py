@@ -18,7 +18,7 @@ def test_an_unreadable_label_refuses_training_but_not_the_tests(spark, tmp_path)
     summary = run_churn_analysis(spark.createDataFrame(rows, ["churn", "contract", "monthly_charges"]), str(tmp_path))
     assert_rows(summary.drop("t_p_value", "chi2_p_value"), [(2, -3 / 2**0.5, 1.0, None, None, None)])
     assert_rows(spark.read.parquet(f"{tmp_path}/unreadable_labels"), [("y", 1), (None, 1)])
-    assert not TabularModel.is_saved(spark, f"{tmp_path}/model")
+    assert not TabularModel.versions(spark, f"{tmp_path}/model")
 
 
 def test_further_columns_become_features_by_the_type_of_all_their_rows(spark, tmp_path):
@@ -37,7 +37,7 @@ def test_the_order_analysis_writes_all_its_tables(spark, tmp_path, write):
     orders = read_table(spark, str(tmp_path), "sales_wide")
     summary = run_order_analysis(orders, f"{tmp_path}/out", settings=BoostingSettings(max_rounds=2)).first()
     assert summary.reload_matches and summary.test_rows == -(-summary.rows_after // 5)
-    assert len(list(tmp_path.glob("out/*/_SUCCESS"))) == 8 and TabularModel.is_saved(spark, f"{tmp_path}/out/model")
+    assert len(list(tmp_path.glob("out/*/_SUCCESS"))) == 8 and TabularModel.versions(spark, f"{tmp_path}/out/model")
 
 
 def test_absent_columns_stop_an_analysis_before_it_writes(spark, small_tables, tmp_path):

@@ -48,6 +48,7 @@ STATED = {
     sales.sales_category_lookup: sales_sql.SALES_CATEGORY_LOOKUP,
     sales.unmapped_categories: sales_sql.UNMAPPED_CATEGORIES,
     sales.sales_delivery_gate: sales_sql.SALES_DELIVERY_GATE,
+    sales.refused_delivery_lines: sales_sql.REFUSED_DELIVERY_LINES,
     sales.sales_order_merge: sales_sql.SALES_ORDER_MERGE,
     sales.sales_reconciliation: sales_sql.SALES_RECONCILIATION,
     sales.sales_strict_cleaning: sales_sql.SALES_STRICT_CLEANING,
@@ -79,6 +80,7 @@ STATED = {
     churn.churn_typed_load: churn_sql.CHURN_TYPED_LOAD,
     churn.churn_label_audit: churn_sql.CHURN_LABEL_AUDIT,
     churn.churn_charge_box_summary: churn_sql.CHURN_CHARGE_BOX_SUMMARY,
+    churn.churn_contract_crosstab: churn_sql.CHURN_CONTRACT_CROSSTAB,
     churn.churn_signal_auc: churn_sql.CHURN_SIGNAL_AUC,
     churn.churn_feature_matrix: churn_sql.CHURN_FEATURE_MATRIX,
     streams.stream_log_counts: streams_sql.STATUS_COUNTS,
