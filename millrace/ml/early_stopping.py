@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from millrace.ml.features import FeatureRules
-from millrace.ml.models import BoostingSettings, code_vectors, training_rows
+from millrace.ml.models import BoostingSettings, training_rows
 from millrace.operators.reshape import from_rows
 
 PATIENCE = 10
@@ -31,11 +31,15 @@ def boosting_curve(
     settings: BoostingSettings = BoostingSettings(),
     patience: int = PATIENCE,
 ) -> DataFrame:
-    """Boost on ``training`` and give both tables' error after each round, up to the stopping round."""
+    """Boost on ``training`` and give both tables' error after each round, up to the stopping round.
+
+    MLlib cannot add trees to a fitted model, so it fits ``max_rounds`` of them. No round depends on a later one, so
+    cutting the curve gives what stopping there would have.
+    """
     parts = [training_rows(part, key, target, features) for part in (training, validation)]
     if not all(part.rows for part in parts):
         return from_rows(training.sparkSession, _CURVE_COLUMNS, [])
-    vectors = [code_vectors(features).transform(part.frame) for part in parts]
+    vectors = [part.frame for part in parts]
     model = settings.regressor().fit(vectors[0])
     fitted, held_out = ([math.sqrt(mse) for mse in model.evaluateEachIteration(part, "squared")] for part in vectors)
     held_out = held_out[: stopping_round(held_out, patience)]

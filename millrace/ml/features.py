@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,12 +49,14 @@ class CategoryRule(NamedTuple):
 class FeatureRules:
     """The rules for every column that had a value in training; a column without any gives no feature.
 
-    ``codes`` numbers each categorical column's training values from 0, in sorted order.
+    ``codes`` numbers each categorical column's training values from 0, in sorted order. A model sees that code or,
+    with ``one_hot``, a 0/1 indicator for each value.
     """
 
     numbers: Mapping[str, NumberRule]
     categories: Mapping[str, CategoryRule]
     codes: Measured
+    one_hot: bool
 
     def number(self, name: str) -> Column:
         """A numeric column, filled and scaled; null throughout if it gives no feature."""
@@ -77,6 +80,26 @@ class FeatureRules:
             frame = join_lookup(filled, lookup, ["_value"]).drop("_value")
         return frame
 
+    def inputs(self) -> list[Column]:
+        """After ``with_codes``, the only columns that ``vector`` needs."""
+        return [*(column(f"_code_{name}") for name in self.categories), *map(column, self.numbers)]
+
+    def vector(self) -> Column:
+        """After ``with_codes``, all features as an MLlib vector; a single zero if there are none.
+
+        It is dense and carries no category metadata, which MLlib's trees walk much faster than an assembled vector.
+        """
+
+        def encoded(name: str) -> Column:
+            if not self.one_hot:
+                return F.array(self.code(name))
+            every_code = F.sequence(F.lit(0), F.lit(self.categories[name].levels - 1))
+            return F.transform(every_code, lambda code: code == self.code(name))
+
+        parts = [F.array(*map(self.number, self.numbers)), *map(encoded, self.categories)]
+        figures = F.concat(*(part.cast("array<double>") for part in parts))
+        return array_to_vector(figures if self.numbers or self.categories else F.lit([0.0]))
+
     def indicator_table(self, frame: DataFrame, key: str) -> DataFrame:
         """One ``figure`` per ``key`` and ``feature``: each number, and 0 or 1 for every 'column=value' of training."""
         parts = [frame.select(key, F.lit("").alias("feature"), F.lit(0.0).alias("figure")).where(F.lit(False))]
@@ -96,7 +119,7 @@ class FeatureRules:
 
     def save(self, location: str) -> None:
         """Store the rules as one table: the codes, and one further row with the per-column ``rules`` as JSON."""
-        rules = json.dumps({"numbers": self.numbers, "categories": self.categories})
+        rules = json.dumps({"numbers": self.numbers, "categories": self.categories, "one_hot": self.one_hot})
         heading = from_rows(self.codes.frame.sparkSession, "rules string", [[rules]])
         write_parquet(self.codes.frame.unionByName(heading, allowMissingColumns=True), location)
 
@@ -109,11 +132,16 @@ class FeatureRules:
             {name: NumberRule(*rule) for name, rule in rules["numbers"].items()},
             {name: CategoryRule(*rule) for name, rule in rules["categories"].items()},
             measure(stored.where(F.col("rules").isNull()).drop("rules")),
+            rules["one_hot"],
         )
 
 
 def learn_feature_rules(
-    training: DataFrame, numeric: Sequence[str], categorical: Sequence[str], standardize: bool = False
+    training: DataFrame,
+    numeric: Sequence[str],
+    categorical: Sequence[str],
+    standardize: bool = False,
+    one_hot: bool = False,
 ) -> FeatureRules:
     """Learn median fills, mode fills (the smallest value on a tie), category codes and, optionally, scaling."""
     numbers, (categories, codes) = concurrently(
@@ -121,7 +149,7 @@ def learn_feature_rules(
         lambda: _learn_numbers(training, numeric, standardize),
         lambda: _learn_categories(training, categorical),
     )
-    return FeatureRules(numbers, categories, codes)
+    return FeatureRules(numbers, categories, codes, one_hot)
 
 
 def _learn_numbers(training: DataFrame, names: Sequence[str], standardize: bool) -> dict[str, NumberRule]:

@@ -3,12 +3,12 @@
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, VectorAssembler
+from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.errors import InputError
@@ -69,7 +69,7 @@ class TabularModel:
 
     def score(self, frame: DataFrame, name: str) -> DataFrame:
         """Add the predicted value, or for a classifier the probability of label 1, to a table or a stream."""
-        scored = self.stages.transform(self.features.with_codes(frame).withColumns(_model_inputs(self.features)))
+        scored = self.stages.transform(self.features.with_codes(frame).withColumn("_features", self.features.vector()))
         score = vector_to_array(F.col("_probability"))[1] if "_probability" in scored.columns else F.col("_score")
         return scored.select(*map(column, frame.columns), score.alias(name))
 
@@ -109,7 +109,7 @@ def score_after_reload(model: TabularModel, location: str, frame: DataFrame, nam
 def train_forest(
     training: DataFrame, key: str, label: str, features: FeatureRules, settings: ForestSettings = ForestSettings()
 ) -> TabularModel:
-    """Fit a class-balanced random forest for a 0/1 ``label``, on the numbers and an indicator per category value."""
+    """Fit a class-balanced random forest for a 0/1 ``label``."""
     rows = training_rows(training, key, label, features)
     if constant := _constant_model(rows, features):
         return constant
@@ -129,13 +129,13 @@ def train_forest(
         seed=settings.seed,
     )
     weighted = rows.frame.withColumn("_weight", balanced_weights(rows.frame, "_label"))
-    return TabularModel(features, Pipeline(stages=[*_indicator_vectors(features), forest]).fit(weighted))
+    return TabularModel(features, PipelineModel([forest.fit(weighted)]))
 
 
 def train_boosted_trees(
     training: DataFrame, key: str, target: str, features: FeatureRules, settings: BoostingSettings = BoostingSettings()
 ) -> TabularModel:
-    """Fit gradient-boosted regression trees on the numbers and the category codes.
+    """Fit gradient-boosted regression trees for a numeric ``target``.
 
     On a large table a tenth of the rows is set aside, and boosting ends once their error no longer falls.
     """
@@ -144,51 +144,25 @@ def train_boosted_trees(
         return constant
     regressor, frame = settings.regressor(), rows.frame
     if rows.rows > settings.early_stop_above:
-        frame = _with_validation_flag(frame, settings.seed)
+        # The next seed keeps this draw independent of the one that held out the test rows.
+        drawn = random_split(frame, "_key", VALIDATION_SHARE, settings.seed + 1)
+        frame = drawn.withColumn("_validation", F.col("split") == "test")
         regressor.setParams(validationIndicatorCol="_validation", validationTol=0.0)
-    return TabularModel(features, Pipeline(stages=[code_vectors(features), regressor]).fit(frame))
+    return TabularModel(features, PipelineModel([regressor.fit(frame)]))
 
 
 def training_rows(training: DataFrame, key: str, label: str, features: FeatureRules) -> Measured:
-    """Checkpoint the model's inputs, laid out by ``key``.
+    """Checkpoint the rows in a fixed layout, with the ``_key``, ``_label`` and ``_features`` that estimators read.
 
     MLlib draws its bootstrap samples by position. A fixed layout makes them the same for any input order, and the
     checkpoint gives a task that is run again after the loss of an executor the same rows.
     """
-    inputs = (value.alias(name) for name, value in _model_inputs(features).items())
-    known = column(key).alias("_key"), column(label).cast("double").alias("_label")
-    rows = features.with_codes(training).select(*known, *inputs)
-    spark = training.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, training.rdd.getNumPartitions())
-    return measure(rows.repartition(tasks, "_key").sortWithinPartitions("_key"))
-
-
-def _with_validation_flag(rows: DataFrame, seed: int) -> DataFrame:
-    """Mark a repeatable tenth of ``training_rows`` in ``_validation``."""
-    # The next seed keeps this draw independent of the one that held out the test rows.
-    drawn = random_split(rows, "_key", VALIDATION_SHARE, seed + 1)
-    return drawn.withColumn("_validation", F.col("split") == "test").drop("split")
-
-
-def code_vectors(features: FeatureRules) -> VectorAssembler:
-    """The stage that puts the numbers and category codes of ``training_rows`` into one vector."""
-    return VectorAssembler(inputCols=list(_model_inputs(features)), outputCol="_features")
-
-
-def _indicator_vectors(features: FeatureRules) -> list[Estimator | Transformer]:
-    """Stages that put the numbers and a 0/1 indicator per category value into one vector."""
-    inputs = list(_model_inputs(features))
-    numbers, codes = inputs[: len(features.numbers)], inputs[len(features.numbers) :]
-    indicators = [f"{name}_indicators" for name in codes]
-    # An unseen value goes to an extra last slot, which is dropped; it thus gives all zeros.
-    encoder = OneHotEncoder(inputCols=codes, outputCols=indicators, handleInvalid="keep", dropLast=True)
-    return [*([encoder] if codes else []), VectorAssembler(inputCols=numbers + indicators, outputCol="_features")]
-
-
-def _model_inputs(features: FeatureRules) -> dict[str, Column]:
-    """The numbers and then the codes, under names that MLlib accepts; a constant if there are neither."""
-    values = [*map(features.number, features.numbers), *map(features.code, features.categories)] or [F.lit(0)]
-    return {f"_input_{position}": value for position, value in enumerate(values)}
+    inputs, known = features.inputs(), [column(key).alias("_key"), column(label).cast("double").alias("_label")]
+    rows = features.with_codes(training).select(*inputs, *known)
+    tasks = max(training.sparkSession.sparkContext.defaultParallelism, training.rdd.getNumPartitions())
+    # Similar rows reach the same nodes, so keeping them together is also kinder to the processor's caches.
+    stored = measure(rows.repartition(tasks, "_key").sortWithinPartitions(*inputs, "_key"))
+    return stored.derive(stored.frame.select("_key", "_label", features.vector().alias("_features")))
 
 
 def _constant_model(rows: Measured, features: FeatureRules) -> TabularModel | None:

@@ -15,7 +15,7 @@ def learn_features(training: DataFrame) -> FeatureRules:
     """Learn fills and codes for all typed columns but the identifier and the outcome, each routed by its type."""
     names = [name for name in attribute_columns(training) if name not in ("churn", "label")]
     numeric = [name for name in names if isinstance(training.schema[name].dataType, NumericType)]
-    return learn_feature_rules(training, numeric, [name for name in names if name not in numeric])
+    return learn_feature_rules(training, numeric, [name for name in names if name not in numeric], one_hot=True)
 
 
 def train_churn_model(training: DataFrame, settings: ForestSettings = ForestSettings()) -> TabularModel:

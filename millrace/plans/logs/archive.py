@@ -1,10 +1,9 @@
 """Archiving raw logs as Parquet by day, with proof that nothing was lost."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.errors import RoundTripError
-from millrace.functions.numeric import total
 from millrace.functions.temporal import parse_day
 from millrace.sources.parquet_files import write_parquet
 from millrace.workspace import checkpoint
@@ -14,24 +13,27 @@ UNKNOWN_DAY = "unknown"
 
 def archive_logs(logs: DataFrame, location: str) -> DataFrame:
     """Replace the archive at ``location`` and return the verified counts per day."""
-    day = F.substring("logged_at", 1, 10)
-    dated = logs.fillna("").withColumn("log_day", F.when(parse_day(day).isNotNull(), day).otherwise(UNKNOWN_DAY))
+    dated = logs.fillna("").withColumn("log_day", _log_day(_date_part()))
     # Rebalancing gathers each day into few well-sized files, and divides a busy day among as many tasks as it needs.
-    return verify_archive(dated, write_parquet(dated.hint("rebalance", "log_day"), location, "log_day"))
+    return verify_archive(logs, write_parquet(dated.hint("rebalance", "log_day"), location, "log_day"))
 
 
-def verify_archive(saved: DataFrame, restored: DataFrame) -> DataFrame:
-    """Count both sides per ``log_day``, and fail if any day differs."""
-    sides = saved.select("log_day", F.lit(1).alias("saved")).unionByName(
-        restored.select("log_day", F.lit(1).alias("found"), F.length("path").alias("chars")), allowMissingColumns=True
-    )
-    days = checkpoint(
-        sides.groupBy("log_day").agg(
-            F.count("saved").alias("saved_count"),
-            F.count("found").alias("roundtrip_count"),
-            total("chars").alias("path_chars"),
-        )
+def verify_archive(logs: DataFrame, archive: DataFrame) -> DataFrame:
+    """Count the logs and their archive per day, and fail if any day differs."""
+    as_written = logs.groupBy(_date_part().alias("date_part")).count()
+    saved = as_written.groupBy(_log_day(F.col("date_part")).alias("log_day")).agg(F.sum("count").alias("saved_count"))
+    restored = archive.groupBy("log_day").agg(
+        F.count("*").alias("roundtrip_count"), F.sum(F.length("path")).alias("path_chars")
     )
+    days = checkpoint(saved.join(restored, "log_day", "full").fillna(0))
     if bad := days.where(F.col("saved_count") != F.col("roundtrip_count")).first():
         raise RoundTripError(f"day {bad.log_day} has {bad.saved_count} rows but {bad.roundtrip_count} in the archive")
     return days
+
+
+def _date_part() -> Column:
+    return F.substring("logged_at", 1, len("yyyy-MM-dd"))
+
+
+def _log_day(date_part: Column) -> Column:
+    return F.when(parse_day(date_part).isNotNull(), date_part).otherwise(UNKNOWN_DAY)

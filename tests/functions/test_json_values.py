@@ -1,8 +1,11 @@
+import json
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from millrace.functions import json_values
-from tests.functions.test_scalars import assert_maps
+from tests.support import assert_maps, evaluate
 
 NO_SCALARS = dict.fromkeys(["null", "[1]", '{"a": 1}'])
 
@@ -14,6 +17,32 @@ def test_only_one_whole_value_is_json(spark):
     assert_maps(spark, lambda text: F.to_json(json_values.parse_json(spark, text)), good | dict.fromkeys(bad))
 
 
+def test_parsing_agrees_with_python_on_damaged_documents(spark):
+    rng = random.Random(11)
+
+    def document(depth):
+        if depth == 0 or rng.random() < 0.3:
+            return rng.choice(["0", "-12", "2.5", "true", "null", '""', '"a\\"b"', '"\\u00e9가"'])
+        values = [document(depth - 1) for _ in range(rng.randrange(5))]
+        if rng.random() < 0.4:
+            return f"[{', '.join(values)}]"
+        return "{" + ",".join(f'"{rng.choice("abc")}": {value}' for value in values) + "}"
+
+    def damaged(text):
+        at = rng.randrange(len(text) + 1)
+        return text[:at] + rng.choice(["", "", "", *' \n,:"[]{}0-.x']) + text[at + rng.randrange(2) :]
+
+    def loaded(text):
+        try:
+            return [json.loads(text)]
+        except (TypeError, ValueError):
+            return None
+
+    texts = [damaged(document(3)) for _ in range(3000)]
+    parsed = evaluate(spark, lambda text: F.to_json(json_values.parse_json(spark, text)), texts)
+    assert list(map(loaded, parsed)) == list(map(loaded, texts))
+
+
 @pytest.mark.parametrize(
     ("convert", "cases"),
     [

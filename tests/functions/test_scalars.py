@@ -6,15 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace.functions import numeric, tails, temporal, text
-
-
-def evaluate(spark, function, inputs, input_type="string"):
-    frame = spark.createDataFrame([(value,) for value in inputs], f"x {input_type}")
-    return [row[0] for row in frame.select(function(F.col("x"))).collect()]
-
-
-def assert_maps(spark, function, cases, input_type="string"):
-    assert dict(zip(cases, evaluate(spark, function, cases, input_type))) == cases
+from tests.support import assert_maps, evaluate
 
 
 def test_numeric_text(spark):

@@ -16,9 +16,9 @@ TRAINING = [
 NEW = [(0, None, 2.1, 5.0, None, "x"), (1, 3.7, None, None, "unseen", None), (2, math.inf, 0.1, None, "", None)]
 
 
-def learn(spark, standardize):
+def learn(spark, **options):
     training = spark.createDataFrame(TRAINING, SCHEMA)
-    return learn_feature_rules(training, ["x", "flat", "blank"], ["kind", "unset"], standardize)
+    return learn_feature_rules(training, ["x", "flat", "blank"], ["kind", "unset"], **options)
 
 
 @pytest.mark.usefixtures("either_plan")
@@ -36,5 +36,7 @@ def test_stored_rules_fill_scale_and_code_new_rows(spark, tmp_path):
 def test_indicators_are_all_zero_for_an_unseen_value(spark):
     names = ["x", "flat", "kind=", "kind=a", "kind=b"]
     figures = [[2.5, 2.1, 0.0, 1.0, 0.0], [3.7, 0.1, 0.0, 0.0, 0.0], [2.5, 0.1, 1.0, 0.0, 0.0]]
-    table = learn(spark, standardize=False).indicator_table(spark.createDataFrame(NEW, SCHEMA), "id")
+    rules, new = learn(spark, one_hot=True), spark.createDataFrame(NEW, SCHEMA)
+    assert [list(vector) for (vector,) in rules.with_codes(new).select(rules.vector()).collect()] == figures
+    table = rules.indicator_table(new, "id")
     assert_rows(table, [(row, *pair) for row, values in enumerate(figures) for pair in zip(names, values)])

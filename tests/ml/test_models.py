@@ -27,7 +27,8 @@ def rows(spark):
 
 
 def forest(rows, numeric=("x",), categorical=("the.kind", "single")):
-    return train_forest(rows, "id", "label", learn_feature_rules(rows, numeric, categorical), SMALL_FOREST)
+    features = learn_feature_rules(rows, numeric, categorical, one_hot=True)
+    return train_forest(rows, "id", "label", features, SMALL_FOREST)
 
 
 def test_a_reloaded_forest_scores_raw_rows_with_gaps_and_unseen_values(spark, rows, tmp_path):

@@ -36,9 +36,9 @@ def test_an_archive_replaces_all_days_of_the_earlier_one(spark, tmp_path):
 
 
 def test_an_archive_that_lost_a_day_fails(spark):
-    saved = spark.createDataFrame([("a", "/"), ("b", "/")], "log_day string, path string")
-    with pytest.raises(RoundTripError, match="day b has 1 rows but 0"):
-        verify_archive(saved, saved.where("log_day = 'a'"))
+    logs = spark.createDataFrame([("2025-11-03T10:00",), ("2025-11-04T10:00",)], "logged_at string")
+    with pytest.raises(RoundTripError, match="day 2025-11-04 has 1 rows but 0"):
+        verify_archive(logs, spark.createDataFrame([("2025-11-03", "/")], "log_day string, path string"))
 
 
 def test_a_second_product_load_replaces_the_first(spark, small_tables, tmp_path):

@@ -63,6 +63,17 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return [tuple(row) for row in frame.collect()]
 
 
+def evaluate(spark: SparkSession, function: Callable, inputs: Iterable, input_type: str = "string") -> list:
+    """The result of a column function for each input."""
+    frame = spark.createDataFrame([(value,) for value in inputs], f"x {input_type}")
+    return [row[0] for row in frame.select(function(frame.x)).collect()]
+
+
+def assert_maps(spark: SparkSession, function: Callable, cases: Mapping, input_type: str = "string") -> None:
+    """Assert that a column function turns each key of ``cases`` into its value."""
+    assert dict(zip(cases, evaluate(spark, function, cases, input_type))) == cases
+
+
 def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence], rounding: float = 0.0) -> None:
     """Assert the same rows in any order. Floats may differ by noise or, at a tie, by one ``rounding`` step."""
     actual = sorted(rows_of(actual) if isinstance(actual, DataFrame) else actual, key=_sort_key)
