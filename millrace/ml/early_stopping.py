@@ -36,13 +36,14 @@ def boosting_curve(
     MLlib cannot add trees to a fitted model, so it fits ``max_rounds`` of them. No round depends on a later one, so
     cutting the curve gives what stopping there would have.
     """
-    parts = [training_rows(part, key, target, features) for part in (training, validation)]
-    if not all(part.rows for part in parts):
+    used, spared = (training_rows(part, key, target, features) for part in (training, validation))
+    if not (used.rows and spared.rows):
         return from_rows(training.sparkSession, _CURVE_COLUMNS, [])
-    vectors = [part.frame for part in parts]
-    model = settings.regressor().fit(vectors[0])
-    fitted, held_out = ([math.sqrt(mse) for mse in model.evaluateEachIteration(part, "squared")] for part in vectors)
+    model = settings.fit(used)
+    fitted, held_out = (
+        [math.sqrt(error) for error in model.evaluateEachIteration(rows.frame, "squared")] for rows in (used, spared)
+    )
     held_out = held_out[: stopping_round(held_out, patience)]
     best = held_out.index(min(held_out))
-    curve = [(index + 1, parts[1].rows, fitted[index], error, index == best) for index, error in enumerate(held_out)]
+    curve = [(index + 1, spared.rows, fitted[index], error, index == best) for index, error in enumerate(held_out)]
     return from_rows(training.sparkSession, _CURVE_COLUMNS, curve)

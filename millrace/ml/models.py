@@ -1,13 +1,15 @@
 """Tree models that carry their preprocessing with them, so that they score raw rows."""
 
+import math
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import Any
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ from millrace.workspace import Measured, concurrently, measure, spread
 RELOAD_TOLERANCE = 1e-8
 VALIDATION_SHARE = Fraction(1, 10)
 
+_LEAST_BOOSTING_ROWS_PER_TASK = 4000
+
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -44,9 +48,9 @@ class BoostingSettings:
     early_stop_above: int = 10_000
     seed: int = SEED
 
-    def regressor(self) -> GBTRegressor:
-        """An MLlib estimator with these settings, for rows prepared by ``training_rows``."""
-        return GBTRegressor(
+    def fit(self, rows: Measured, **options: Any) -> GBTRegressionModel:
+        """Fit MLlib's boosted trees, with these settings and any further ``options``, on ``training_rows``."""
+        regressor = GBTRegressor(
             featuresCol="_features",
             labelCol="_label",
             predictionCol="_score",
@@ -57,7 +61,10 @@ class BoostingSettings:
             minInstancesPerNode=self.min_leaf_rows,
             maxBins=self.bins,
             seed=self.seed,
+            **options,
         )
+        # Boosting runs hundreds of short jobs, whose time on a small table goes into scheduling near-empty tasks.
+        return regressor.fit(rows.frame.coalesce(math.ceil(rows.rows / _LEAST_BOOSTING_ROWS_PER_TASK)))
 
 
 @dataclass(frozen=True)
@@ -142,13 +149,13 @@ def train_boosted_trees(
     rows = training_rows(training, key, target, features)
     if constant := _constant_model(rows, features):
         return constant
-    regressor, frame = settings.regressor(), rows.frame
-    if rows.rows > settings.early_stop_above:
-        # The next seed keeps this draw independent of the one that held out the test rows.
-        drawn = random_split(frame, "_key", VALIDATION_SHARE, settings.seed + 1)
-        frame = drawn.withColumn("_validation", F.col("split") == "test")
-        regressor.setParams(validationIndicatorCol="_validation", validationTol=0.0)
-    return TabularModel(features, PipelineModel([regressor.fit(frame)]))
+    if rows.rows <= settings.early_stop_above:
+        return TabularModel(features, PipelineModel([settings.fit(rows)]))
+    # The next seed keeps this draw independent of the one that held out the test rows.
+    drawn = random_split(rows.frame, "_key", VALIDATION_SHARE, settings.seed + 1)
+    marked = rows.derive(drawn.withColumn("_validation", F.col("split") == "test"))
+    trees = settings.fit(marked, validationIndicatorCol="_validation", validationTol=0.0)
+    return TabularModel(features, PipelineModel([trees]))
 
 
 def training_rows(training: DataFrame, key: str, label: str, features: FeatureRules) -> Measured:

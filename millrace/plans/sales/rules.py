@@ -15,6 +15,7 @@ from millrace.plans.sales.lines import CLIPPED_COLUMNS, LineCounts, net_amount,
 from millrace.sources.parquet_files import read_parquet, write_parquet
 from millrace.workspace import concurrently, measure
 
+# The label for a missing region, and the cleaned price above which a line is flagged.
 UNKNOWN_REGION = "Unknown"
 FLAGGED_PRICE = 100_000
 

@@ -67,8 +67,10 @@ def check_pages(pages: DataFrame, declaration: v.Record = USER) -> DataFrame:
     record, readable, errors = F.col("record"), F.col("readable"), F.col("errors")
     is_record = F.col("record_index") != WHOLE_PAGE
     page_error = v.error_list("page", "type", "must be a JSON object with a list of results")
+    # In a small table one long page can hold much of the work, so its records are shared out again.
+    records = unpack_pages(pages) if pages.isStreaming else spread(unpack_pages(pages), scan=pages)
     return (
-        v.validate(spread(unpack_pages(pages), scan=pages), record, declaration, value="user")
+        v.validate(records, record, declaration, value="user")
         .withColumn("errors", F.when(is_record, errors).when(~readable, page_error).otherwise(F.array()))
         .withColumns(
             {

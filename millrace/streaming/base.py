@@ -12,8 +12,13 @@ from millrace.sources.csv_files import reader_options
 from millrace.sources.files import existing
 from millrace.sources.snapshots import Snapshots, numbered
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_ROCKSDB_SETTINGS = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # A batch then uploads only its own changes, and does not look every key up once more just to count the state.
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def arriving(
@@ -35,14 +40,14 @@ def state_on_disk(spark: SparkSession) -> Iterator[None]:
 
     Spark's default store holds all state on the executors' heaps, which an ever-growing set of keys would exhaust.
     """
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    unset = [key for key in _ROCKSDB_SETTINGS if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, _ROCKSDB_SETTINGS[key])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for key in unset:
+            spark.conf.unset(key)
 
 
 @dataclass(frozen=True)

@@ -19,9 +19,7 @@ class ChurnScoring(ContinuousJob):
         location = f"{self.output}/model"
         if not TabularModel.versions(self.spark, location):
             get_model().save(location)
-        # Walking hundreds of trees costs far more than a shuffle, so even a batch of one file should use every core.
-        shared_out = subscribers.repartition(self.spark.sparkContext.defaultParallelism)
-        return self._append(score_subscribers(shared_out, TabularModel.load(self.spark, location)), "scores")
+        return self._append(score_subscribers(subscribers, TabularModel.load(self.spark, location)), "scores")
 
     def current(self) -> DataFrame:
         """All scores so far."""

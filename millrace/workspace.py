@@ -103,14 +103,15 @@ def _payload_bytes(field: T.StructField) -> Column | None:
 
 
 def spread(frame: DataFrame, scan: DataFrame | None = None) -> DataFrame:
-    """Give every core a share of a small input before costly per-row work. A large input is not shuffled.
+    """Give every core a share of a small input before costly per-row work. A large table is not shuffled.
 
-    If ``frame`` comes out of a shuffle, pass the ``scan`` that it stems from, whose size is known without running it.
+    Small means a few files without a full split per core, as each may be one indivisible row group, or a stream, whose
+    batches are often a single file. If ``frame`` is more than a projection, pass the ``scan`` that it stems from.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    if frame.isStreaming or (frame if scan is None else scan).rdd.getNumPartitions() >= cores:
-        return frame
-    return frame.repartition(cores)
+    scan = frame if scan is None else scan
+    is_small = scan.isStreaming or (scan.rdd.getNumPartitions() <= cores and len(scan.inputFiles()) < cores)
+    return frame.repartition(cores) if is_small else frame
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
