@@ -75,7 +75,9 @@ class FeatureRules:
         """Look up the codes of every categorical column, for ``code`` to refer to."""
         for name, rule in self.categories.items():
             own = self.codes.frame.where(F.col("column_name") == name)
-            lookup = self.codes.derive(own.select(F.col("value").alias("_value"), F.col("code").alias(f"_code_{name}")))
+            own = own.select(F.col("value").alias("_value"), F.col("code").alias(f"_code_{name}"))
+            # If all codes together are too many to broadcast, this column's may still be few, so they are measured.
+            lookup = self.codes.derive(own) if self.codes.fits_broadcast else own
             filled = frame.withColumn("_value", F.coalesce(column(name).cast("string"), F.lit(rule.mode)))
             frame = join_lookup(filled, lookup, ["_value"]).drop("_value")
         return frame
@@ -102,7 +104,8 @@ class FeatureRules:
 
     def indicator_table(self, frame: DataFrame, key: str) -> DataFrame:
         """One ``figure`` per ``key`` and ``feature``: each number, and 0 or 1 for every 'column=value' of training."""
-        parts = [frame.select(key, F.lit("").alias("feature"), F.lit(0.0).alias("figure")).where(F.lit(False))]
+        no_figures = frame.select(key, F.lit("").alias("feature"), F.lit(0.0).alias("figure")).where(F.lit(False))
+        parts = [no_figures]
         if self.numbers:
             numbers = {name: self.number(name) for name in self.numbers}
             parts.append(long_form(frame, numbers, "feature", "figure", [key]))

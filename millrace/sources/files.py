@@ -1,7 +1,7 @@
 """Looking at folders through the cluster's own file system layer."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
@@ -16,18 +16,22 @@ _NOT_A_PART = "{[!_.p]*,p,p[!a]*,pa,pa[!r]*,par,par[!t]*,part,part[!-]*}"
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
-    path, file_system = _resolve(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(path) or []]
+    return [status.getPath().toString() for status in _glob(spark, pattern)]
+
+
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether a glob pattern matches anything. The matches stay in the JVM, however many there are."""
+    return len(_glob(spark, pattern)) > 0
 
 
 def is_complete(spark: SparkSession, location: str) -> bool:
     """Whether a Spark job has finished writing to a folder."""
-    return bool(matching_paths(spark, f"{location}/_SUCCESS"))
+    return any_match(spark, f"{location}/_SUCCESS")
 
 
 def existing(spark: SparkSession, location: str) -> str:
     """Pass a location on if anything is there."""
-    if not matching_paths(spark, location):
+    if not any_match(spark, location):
         raise InputError(f"input not found: {location}")
     return location
 
@@ -52,6 +56,11 @@ def reading() -> Iterator[None]:
         raise
 
 
+def _glob(spark: SparkSession, pattern: str) -> Sequence[JavaObject]:
+    path, file_system = _resolve(spark, pattern)
+    return file_system.globStatus(path) or []
+
+
 def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path, path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())

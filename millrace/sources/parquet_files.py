@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.errors import RoundTripError
-from millrace.sources.files import existing, matching_paths, reading, replaceable
+from millrace.sources.files import any_match, existing, reading, replaceable
 
 
 class RoundTrip(NamedTuple):
@@ -18,7 +18,7 @@ class RoundTrip(NamedTuple):
 def is_parquet(spark: SparkSession, location: str) -> bool:
     """Whether a location is named like Parquet, or is a folder that holds Parquet files, possibly one level down."""
     folder = location.rstrip("/")
-    return folder.endswith(".parquet") or any(matching_paths(spark, f"{folder}/{at}.parquet") for at in ("*", "*/*"))
+    return folder.endswith(".parquet") or any(any_match(spark, f"{folder}/{at}.parquet") for at in ("*", "*/*"))
 
 
 def read_parquet(spark: SparkSession, location: str) -> DataFrame:

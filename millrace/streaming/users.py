@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from millrace.operators.reshape import from_rows
 from millrace.operators.validation import Record
 from millrace.plans.users.feed import USER, check_pages, routing
-from millrace.sources.files import matching_paths
+from millrace.sources.files import any_match
 from millrace.sources.parquet_files import read_parquet
 from millrace.sources.tables import SCHEMAS
 from millrace.streaming.base import ContinuousJob
@@ -23,7 +23,7 @@ class PageValidation(ContinuousJob):
 
     def checked(self) -> DataFrame:
         """All rows routed so far, as ``check_pages`` gives them."""
-        if not matching_paths(self.spark, f"{self.output}/records/destination=*"):
+        if not any_match(self.spark, f"{self.output}/records/destination=*"):
             return check_pages(from_rows(self.spark, SCHEMAS["user_pages"], []))
         return read_parquet(self.spark, f"{self.output}/records")
 
