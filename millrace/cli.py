@@ -6,6 +6,7 @@ A function's parameters become its arguments: those before ``*`` are positional
 import argparse
 import inspect
 import logging
+import signal
 import sys
 from collections.abc import Callable, Sequence
 from typing import get_args
@@ -29,6 +30,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     except (MillraceError, AnalysisException) as error:
         print(f"millrace: {str(error).strip().splitlines()[0]}", file=sys.stderr)
         return 1
+    except KeyboardInterrupt:
+        print("millrace: stopped", file=sys.stderr)
+        return 128 + signal.SIGINT
     return 0
 
 

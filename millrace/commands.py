@@ -17,6 +17,7 @@ from millrace.collection.recorded import replay_recorded
 from millrace.collection.service import HttpFetcher
 from millrace.collection.store import CollectionStore
 from millrace.errors import InputError, RefusedError
+from millrace.functions.text import with_separators
 from millrace.ml.models import BoostingSettings, ForestSettings, TabularModel
 from millrace.operators.sql import run_sql
 from millrace.plans.churn.analysis import run_churn_analysis
@@ -169,7 +170,7 @@ def sales_report(spark: SparkSession, lines: str, *, subscribers: str, output: s
     for outcome in report_runs(read_inputs, output, every):
         if not isinstance(outcome, RefusedError):
             print(f"report {outcome.run}")
-            _show(outcome.figures.orderBy("place", "item"), outcome.churn_charges.orderBy("churn"))
+            _show(_legible(outcome.figures).orderBy("place", "item"), outcome.churn_charges.orderBy("churn"))
         elif every is None:
             raise outcome
         else:
@@ -179,7 +180,7 @@ def sales_report(spark: SparkSession, lines: str, *, subscribers: str, output: s
 def report_history(spark: SparkSession, deliveries: str, *, history: str, output: str) -> None:
     """Backfill the sales report for the end of each month with deliveries."""
     lines, feed = _read_as(spark, history, "sales_raw"), _read_as(spark, deliveries, "sales_feed")
-    _show(ReportHistory(lines, feed, output).backfill().orderBy("run_month", "place", "item"))
+    _show(_legible(ReportHistory(lines, feed, output).backfill()).orderBy("run_month", "place", "item"))
 
 
 def sales_summary(spark: SparkSession, orders: str) -> None:
@@ -298,6 +299,10 @@ def _typed(text: str) -> object:
         return text
 
 
+def _legible(figures: DataFrame) -> DataFrame:
+    return figures.withColumn("figure", with_separators(figures["figure"]))
+
+
 def _show(*frames: DataFrame) -> None:
     for frame in frames:
         frame.show(_SHOWN_ROWS, truncate=False)

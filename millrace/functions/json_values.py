@@ -4,10 +4,13 @@ A variant keeps apart what ``from_json`` blurs: an absent field, a JSON null, th
 Each ``as_...`` function gives null when the value does not convert.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.numeric import finite, parse_number
+from millrace.functions.temporal import parse_timestamp
 from millrace.functions.text import is_any_case_of
 
 # Words that stand for a boolean, in lower case.
@@ -30,7 +33,7 @@ def parse_json(spark: SparkSession, text: Column, shape: str = "variant") -> Col
     def unseal(pair: Column) -> Column:
         return F.when(F.try_variant_get(pair, "$[1]", "bigint") == seal, F.try_variant_get(pair, "$[0]", shape))
 
-    return F.transform(F.array(sealed), unseal)[0]
+    return _evaluated_once(sealed, unseal)
 
 
 def member(value: Column, name: str) -> Column:
@@ -69,5 +72,15 @@ def as_boolean(value: Column) -> Column:
     return F.when(_is_string(value), from_word).when(number == 1, True).when(number == 0, False)
 
 
+def as_timestamp(value: Column) -> Column:
+    """A JSON string of date text, as a zone-less timestamp."""
+    return _evaluated_once(value.try_cast("string"), parse_timestamp)
+
+
+def _evaluated_once(value: Column, function: Callable[[Column], Column]) -> Column:
+    """``function(value)``, with a costly ``value`` computed once however often the function mentions it."""
+    return F.transform(F.array(value), function)[0]
+
+
 def _is_string(value: Column) -> Column:
     return F.schema_of_variant(value) == "STRING"

@@ -49,13 +49,16 @@ def _accumulate(frame: DataFrame, keys: Sequence[str], order: Order, weight: Col
 
 def with_place(table: DataFrame | Measured, order: Order, keys: Sequence[str] = (), name: str = "place") -> DataFrame:
     """Number all rows of each group from 1 in the given order, however many there are."""
-    counted = with_running_total(measure(table), keys, order, F.lit(1)).frame
+    table = measure(table)
+    if table.fits_one_task and not keys:
+        return top(table.frame, order, table.rows, name)
+    counted = with_running_total(table, keys, order, F.lit(1)).frame
     return counted.withColumn(name, (F.col("weight_before") + 1).cast("int")).drop("weight_before", "group_weight")
 
 
-def top(frame: DataFrame, order: Order, count: int) -> DataFrame:
+def top(frame: DataFrame, order: Order, count: int, name: str = "place") -> DataFrame:
     """The first ``count`` rows in the given order, with their ``place``. Each task keeps only its own leaders."""
-    return frame.orderBy(*order).limit(count).withColumn("place", F.row_number().over(Window.orderBy(*order)))
+    return frame.orderBy(*order).limit(count).withColumn(name, F.row_number().over(Window.orderBy(*order)))
 
 
 def top_per_group(frame: DataFrame, keys: Sequence[Column | str], order: Order, count: int) -> DataFrame:

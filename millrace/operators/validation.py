@@ -72,7 +72,7 @@ class Declaration(ABC):
 
 @dataclass(frozen=True)
 class Scalar(Declaration):
-    """A single value. Make one with ``string``, ``integer``, ``number``, ``boolean`` or ``one_of``."""
+    """A single value. Make one with ``string``, ``integer``, ``number``, ``boolean``, ``timestamp`` or ``one_of``."""
 
     expected: str
     converter: Callable[[Column], Column]
@@ -205,6 +205,11 @@ def boolean(*checks: Check) -> Scalar:
     return Scalar("a boolean", json_values.as_boolean, checks=checks)
 
 
+def timestamp(*checks: Check) -> Scalar:
+    """A string that holds a real date, with or without a time."""
+    return Scalar("date text", json_values.as_timestamp, checks=checks)
+
+
 def one_of(*choices: str) -> Scalar:
     """Exactly one of some strings. Anything else, null included, is an 'enum' error."""
     expected = f"one of {', '.join(choices)}"

@@ -1,10 +1,12 @@
 """The churn forest: which columns it sees, and how it is trained and applied."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from millrace.ml.features import FeatureRules, learn_feature_rules
 from millrace.ml.models import ForestSettings, TabularModel, train_forest
+from millrace.operators.table_rules import require_columns
 from millrace.plans.churn.subscribers import KEY, attribute_columns, with_types
 from millrace.workspace import spread
 
@@ -24,5 +26,12 @@ def train_churn_model(training: DataFrame, settings: ForestSettings = ForestSett
 
 
 def score_subscribers(raw: DataFrame, model: TabularModel) -> DataFrame:
-    """Each raw subscriber's own label, if any, and probability of churning. Also takes a stream."""
-    return model.score(spread(with_types(raw)), SCORE).select(KEY, "label", SCORE)
+    """Each raw subscriber's own label, if any, and probability of churning. Also takes a stream.
+
+    The columns take the types that they had in training, and the outcome column may be absent.
+    """
+    numeric = list(model.features.numbers)
+    require_columns(raw, [KEY, *numeric, *model.features.categories])
+    if "churn" not in raw.columns:
+        raw = raw.withColumn("churn", F.lit(None).cast("string"))
+    return model.score(spread(with_types(raw, numeric)), SCORE).select(KEY, "label", SCORE)

@@ -42,7 +42,7 @@ def churn_feature_t_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_feature_chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each categorical attribute is independent of churn."""
-    return statistics.associations(with_types(read_table(spark, data_dir, "telco_churn"), as_text=statistics.GROUPINGS))
+    return statistics.associations(with_types(read_table(spark, data_dir, "telco_churn"), numeric=[]))
 
 
 def churn_contract_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:

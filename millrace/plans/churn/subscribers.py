@@ -24,7 +24,7 @@ _KEY_NAMES = ("customerid", "customer_id")
 
 def read_subscriber_files(spark: SparkSession, location: str) -> DataFrame:
     """Read headed CSV subscribers as text, with the identifier column, in any spelling, named ``customer_id``."""
-    raw = read_csv_text(spark, location, REQUIRED_COLUMNS)
+    raw = read_csv_text(spark, location)
     return raw.toDF(*(KEY if name.lower() in _KEY_NAMES else name for name in raw.columns))
 
 
@@ -33,17 +33,18 @@ def attribute_columns(subscribers: DataFrame) -> list[str]:
     return [name for name in subscribers.columns if name != KEY]
 
 
-def with_types(raw: DataFrame, as_text: Sequence[str] = ()) -> DataFrame:
+def with_types(raw: DataFrame, numeric: Sequence[str] | None = None) -> DataFrame:
     """Read missing tokens as null, strip contract and churn, convert the numbers and add the 0/1 ``label``.
 
-    The usual columns have declared types, so one stray word does not turn a charge into a category; numbers named in
-    ``as_text`` keep their spelling. Any further column takes the type that fits all its rows. Without further columns
-    this also takes a stream.
+    By default the usual columns have declared types, so one stray word does not turn a charge into a category, and any
+    further column takes the type that fits all its rows. With ``numeric``, just those columns become numbers; nothing
+    is inferred then, so that form also takes a stream.
     """
     attributes = attribute_columns(require_columns(raw, REQUIRED_COLUMNS))
-    typed = with_inferred_types(raw, [name for name in attributes if name not in NUMERIC_COLUMNS + TEXT_COLUMNS])
-    numeric = [name for name in attributes if name in NUMERIC_COLUMNS and name not in as_text]
-    typed = coerce_numbers(typed, numeric).withColumn("label", binary_label(F.col("churn").cast("string")))
+    if numeric is None:
+        numeric = [name for name in attributes if name in NUMERIC_COLUMNS]
+        raw = with_inferred_types(raw, [name for name in attributes if name not in NUMERIC_COLUMNS + TEXT_COLUMNS])
+    typed = coerce_numbers(raw, numeric).withColumn("label", binary_label(F.col("churn").cast("string")))
     stripped = {name: strip(F.col(name).cast("string")) for name in ("contract", "churn")}
     return blank_missing(typed, attributes).withColumns(stripped)
 

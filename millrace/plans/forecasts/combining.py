@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from millrace.collection.fetching import Fetcher, FetchPolicy, fetch
 from millrace.errors import InputError
-from millrace.functions.json_values import as_string, parse_json
-from millrace.functions.temporal import parse_timestamp
+from millrace.functions.json_values import parse_json
 from millrace.operators import validation as v
 from millrace.operators.reshape import long_form
 from millrace.sources.csv_files import write_csv
@@ -17,7 +16,7 @@ from millrace.sources.parquet_files import write_parquet
 from millrace.workspace import spread
 
 _HOURLY_LISTS = {
-    "time": v.ListOf(v.Scalar("date text", lambda value: parse_timestamp(as_string(value)))),
+    "time": v.ListOf(v.timestamp()),
     "temperature_c": v.ListOf(v.number()),
     "precipitation_probability": v.ListOf(v.integer(v.between(0, 100))),
 }

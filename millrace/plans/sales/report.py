@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.errors import RefusedError
 from millrace.functions.numeric import round_half_even, total
+from millrace.functions.temporal import month_start
 from millrace.functions.text import with_separators
 from millrace.operators.imputation import median_fill_from_counts
 from millrace.operators.outliers import winsorize
@@ -92,12 +93,12 @@ def refusal_figures(spark: SparkSession, refusal: RefusedError) -> DataFrame:
 
 def monthly_figures(cleaned: DataFrame) -> DataFrame:
     """The headline figures per order month, as numbers and display text. Lines without a date are 'unknown'."""
-    month = F.coalesce(F.substring(F.col("order_date").cast("date").cast("string"), 1, 7), F.lit("unknown"))
-    figures = cleaned.groupBy(month.alias("order_month")).agg(
+    figures = cleaned.groupBy(month_start(F.col("order_date")).alias("order_month")).agg(
         *_headline_figures(total("amount"), F.count_distinct("order_id"))
     )
     return figures.withColumns(
         {
+            "order_month": F.coalesce(F.col("order_month").cast("string").substr(1, len("yyyy-MM")), F.lit("unknown")),
             "total_sales_text": with_separators(F.col("total_sales"), MONEY_UNIT),
             "order_count_text": with_separators(F.col("order_count"), ORDER_UNIT),
         }

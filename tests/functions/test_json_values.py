@@ -1,5 +1,6 @@
 import json
 import random
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -58,8 +59,9 @@ def test_parsing_agrees_with_python_on_damaged_documents(spark):
             {"true": True, "1": True, "1.0": True, '"On"': True, '"t"': True, "0": False, '"OFF"': False}
             | dict.fromkeys(["2", "0.5", '" true"', '"1.0"', '"maybe"']),
         ),
+        (json_values.as_timestamp, {'"2025-10-01T09:00"': datetime(2025, 10, 1, 9), '"2025-10"': None, "2025": None}),
     ],
-    ids=["string", "number", "integer", "boolean"],
+    ids=["string", "number", "integer", "boolean", "timestamp"],
 )
 def test_lenient_conversions(spark, convert, cases):
     assert_maps(spark, lambda text: convert(json_values.parse_json(spark, text)), cases | NO_SCALARS)

@@ -5,6 +5,7 @@ import pytest
 from millrace.errors import MissingColumnsError
 from millrace.ml.models import BoostingSettings, ForestSettings, TabularModel
 from millrace.plans.churn.analysis import run_churn_analysis
+from millrace.plans.churn.model import score_subscribers
 from millrace.plans.churn.subscribers import read_subscriber_files
 from millrace.plans.orders.analysis import run_order_analysis
 from millrace.sources.tables import read_table
@@ -26,9 +27,15 @@ def test_further_columns_become_features_by_the_type_of_all_their_rows(spark, tm
     (tmp_path / "in.csv").write_text("\n".join(["CustomerID,churn,contract,monthly_charges,devices,plan", *lines]))
     raw = read_subscriber_files(spark, f"{tmp_path}/in.csv")
     summary = run_churn_analysis(raw, str(tmp_path), ForestSettings(trees=3)).first()
-    features = TabularModel.load(spark, f"{tmp_path}/model").features
+    model = TabularModel.load(spark, f"{tmp_path}/model")
     assert (summary.train_rows, summary.test_rows) == (32, 8)
-    assert (list(features.numbers), list(features.categories)) == (["monthly_charges", "devices"], ["contract", "plan"])
+    assert list(model.features.numbers) == ["monthly_charges", "devices"]
+    assert list(model.features.categories) == ["contract", "plan"]
+
+    # Taken alone, this row would suggest other types; and it has no outcome yet.
+    new = spark.createDataFrame([("n", "monthly", "5", "many", "7")], raw.drop("churn").columns)
+    (score,) = score_subscribers(new, model).collect()
+    assert score.label is None and 0 <= score.churn_probability <= 1
 
 
 @pytest.mark.parametrize("write", [awkward_tables.write_odd, awkward_tables.write_empty], ids=["odd", "empty"])
