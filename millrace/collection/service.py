@@ -1,5 +1,6 @@
 """Fetchers that call a live service from the executors, under one limit for the whole cluster."""
 
+import math
 import string
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -38,7 +39,7 @@ class ServiceFetcher:
 
     def __call__(self, requests: DataFrame, policy: FetchPolicy) -> DataFrame:
         cores = requests.sparkSession.sparkContext.defaultParallelism
-        slots = -(-policy.max_in_flight // cores)
+        slots = math.ceil(policy.max_in_flight / cores)
         caller = calls.Caller(
             self.call,
             slots,
