@@ -159,10 +159,11 @@ def correlation_matrix(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     varies = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
     pearson = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
+    found = complete.groupBy("pair").agg(F.count("*").alias("rows"), F.when(varies, pearson).alias("pearson"))
     per_pair = (
-        with_groups(complete, "pair", range(len(pairs)))
+        with_groups(found, "pair", range(len(pairs)))
         .groupBy("pair")
-        .agg(F.count("x").alias("pair_count"), F.when(varies, pearson).alias("pearson"))
+        .agg(total("rows").alias("pair_count"), F.max("pearson").alias("pearson"))
     )
     a, b = (F.lit(list(names))[F.col("pair")] for names in zip(*pairs))
     both_orders = F.array(*(F.struct(x.alias("column_a"), y.alias("column_b")) for x, y in ((a, b), (b, a))))
