@@ -83,7 +83,7 @@ def measure(table: DataFrame | Measured) -> Measured:
     """Checkpoint a table and count its rows and bytes in the same pass."""
     if isinstance(table, Measured):
         return table
-    payloads = [size for size in map(_payload_bytes, table.schema) if size is not None]
+    payloads = [size for field in table.schema for size in _payload_bytes(column(field.name), field.dataType)]
     row_bytes = sum(payloads, F.lit(_FIELD_BYTES * (len(table.columns) + 1)).cast("bigint"))
     observed = table.observe(_SIZE_METRIC, F.count("*"), F.sum(row_bytes))
     stored = checkpoint(observed)
@@ -93,13 +93,18 @@ def measure(table: DataFrame | Measured) -> Measured:
     return Measured(stored, counted.get(0), counted.get(1) or 0)
 
 
-def _payload_bytes(field: T.StructField) -> Column | None:
-    """Bytes that a cell needs beyond its fixed-width slot, or None for types that need no more."""
-    if isinstance(field.dataType, T.StringType | T.BinaryType):
-        return F.zeroifnull(F.octet_length(column(field.name)))
-    if isinstance(field.dataType, T.ArrayType | T.MapType | T.StructType | T.VariantType):
-        return F.zeroifnull(F.octet_length(F.to_json(column(field.name)))).cast("bigint") * _FIELD_BYTES
-    return None
+def _payload_bytes(cell: Column, kind: T.DataType) -> list[Column]:
+    """The parts of the bytes that a cell needs beyond its fixed-width slot."""
+    if isinstance(kind, T.StringType | T.BinaryType):
+        return [F.zeroifnull(F.octet_length(cell))]
+    if isinstance(kind, T.StructType):
+        nested = [size for field in kind for size in _payload_bytes(cell.getField(field.name), field.dataType)]
+        return [F.lit(_FIELD_BYTES * (len(kind) + 1)), *nested]
+    if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.IntegralType | T.DoubleType):
+        return [(F.zeroifnull(F.array_size(cell)).cast("bigint") + 2) * (_FIELD_BYTES + 1)]
+    if isinstance(kind, T.ArrayType | T.MapType | T.VariantType):
+        return [F.zeroifnull(F.octet_length(F.to_json(cell))).cast("bigint") * _FIELD_BYTES]
+    return []
 
 
 def spread(frame: DataFrame, scan: DataFrame | None = None) -> DataFrame:

@@ -18,7 +18,7 @@ def test_the_readme_lists_every_job():
 
 def test_the_catalogue_describes_every_query_as_its_docstring_does():
     described = {}
-    for path in ROOT.glob("millrace/**/queries.py"):
+    for path in [*ROOT.glob("millrace/plans/*/queries.py"), ROOT / "millrace/streaming/queries.py"]:
         module = importlib.import_module(".".join(path.relative_to(ROOT).with_suffix("").parts))
         for name, function in inspect.getmembers(module, inspect.isfunction):
             if function.__module__ == module.__name__ and not name.startswith("_"):
