@@ -49,8 +49,9 @@ def arrow_schema(ddl: str) -> pa.Schema:
 
 
 def in_blocks(columns: Sequence[pa.Array], block_bytes: int = BLOCK_BYTES) -> Iterator[list[pa.Array]]:
-    """Cut columns into blocks of rows, by the bytes of the first column."""
-    for rows in slices_by_weight(pc.fill_null(pc.binary_length(columns[0]), 0).to_numpy(), block_bytes):
+    """Cut columns into blocks of rows by the first column, which holds the texts or their sizes."""
+    sizes = columns[0] if pa.types.is_integer(columns[0].type) else pc.binary_length(columns[0])
+    for rows in slices_by_weight(pc.fill_null(sizes, 0).to_numpy(), block_bytes):
         yield [values[rows] for values in columns]
 
 

@@ -1,14 +1,19 @@
 """Ready-made queries that apply each corpus operator to the whole tables of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm.decontamination import LeakSearch
 from millrace.llm.jaccard_join import JaccardJoin
+from millrace.llm.language_id import LanguageModel
+from millrace.llm.license_templates import FAMILY_NAMES, TEMPLATES
+from millrace.llm.licenses import scan_licenses
 from millrace.llm.line_dedup import remove_repeated_lines
 from millrace.llm.mixing import cycling_weights, mix_sources
 from millrace.llm.quality import assess_quality
+from millrace.llm.substring_dedup import SubstringDedup
 from millrace.llm.tables import SOURCE_WEIGHTS, read_corpus_table, read_documents
+from millrace.llm.toxicity import ToxicityModel
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,3 +50,55 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, its text statistics and whether the quality rules keep it."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return assess_quality(read_documents(spark, data_dir)).select("doc_id", *counts, "base_failed", "kept", "distance")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, how many bytes and spans go as parts of repeated 200-byte strings, and a digest of the rest."""
+    kept = F.octet_length("kept_bytes").cast("bigint")
+    removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda total, span: total + span.end - span.start)
+    return SubstringDedup().remove(read_documents(spark, data_dir)).select(
+        "doc_id",
+        (kept + removed).alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, where it names one of the four base licence families, and the labels of all its licences."""
+
+    def labels(matches: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(matches["label"])), ",")
+
+    base = F.filter("licenses", lambda match: match.template.isin(*map(TEMPLATES.index, FAMILY_NAMES)))
+    return scan_licenses(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("bigint").alias("n_base"),
+        F.array_min(base["first_word"]).alias("first_word"),
+        F.array_max(base["first_word"]).alias("last_word"),
+        labels(base).alias("base_labels"),
+        labels(F.col("licenses")).alias("labels"),
+        F.coalesce(F.array_max("licenses.score"), F.lit(0.0)).alias("score"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a network that has not seen the labels of the held-out fifth."""
+    docs, held_out = read_documents(spark, data_dir), _fold(5) == 0
+    model = ToxicityModel.fit(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by centroids that have not seen the held-out quarter."""
+    docs, held_out = read_documents(spark, data_dir), _fold(4) == 2
+    predicted = LanguageModel.fit(docs.where(~held_out)).predict(docs)
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def _fold(folds: int) -> Column:
+    """A document's fold, by the checksum of its id. A row without an id is in none, and is not learned from."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
