@@ -1,16 +1,20 @@
 """The learning curve of a boosted regression, up to the round where more trees stop helping."""
 
-import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import closing
 
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from millrace.ml.features import FeatureRules
 from millrace.ml.models import BoostingSettings, training_rows
 from millrace.operators.reshape import from_rows
+from millrace.workspace import checkpoint
 
 PATIENCE = 10
 
+_ROUNDS_PER_CHECKPOINT = 10
 _CURVE_COLUMNS = "round_no int, validation_rows bigint, train_rmse double, validation_rmse double, is_best boolean"
 
 
@@ -33,17 +37,36 @@ def boosting_curve(
 ) -> DataFrame:
     """Boost on ``training`` and give both tables' error after each round, up to the stopping round.
 
-    MLlib cannot add trees to a fitted model, so it fits ``max_rounds`` of them. No round depends on a later one, so
-    cutting the curve gives what stopping there would have.
+    MLlib's own boosting knows no patience, so its trees are added one at a time. None is fitted after the stop.
     """
     used, spared = (training_rows(part, key, target, features) for part in (training, validation))
     if not (used.rows and spared.rows):
         return from_rows(training.sparkSession, _CURVE_COLUMNS, [])
-    model = settings.fit(used)
-    fitted, held_out = (
-        [math.sqrt(error) for error in model.evaluateEachIteration(rows.frame, "squared")] for rows in (used, spared)
-    )
-    held_out = held_out[: stopping_round(held_out, patience)]
+    fitted, held_out = [], []
+    with closing(_boosting_rounds(used.frame, spared.frame, settings)) as rounds:
+        while len(held_out) < settings.max_rounds and stopping_round(held_out, patience) is None:
+            on_training, on_validation = next(rounds)
+            fitted.append(on_training)
+            held_out.append(on_validation)
     best = held_out.index(min(held_out))
     curve = [(index + 1, spared.rows, fitted[index], error, index == best) for index, error in enumerate(held_out)]
     return from_rows(training.sparkSession, _CURVE_COLUMNS, curve)
+
+
+def _boosting_rounds(used: DataFrame, spared: DataFrame, settings: BoostingSettings) -> Iterator[tuple[float, float]]:
+    """Fit one more tree to the residuals whenever asked, and yield the root mean squared error of either table."""
+    is_used, residual = F.col("_is_used"), F.col("_label")
+    errors = [F.sqrt(F.avg(F.when(side, residual * residual))) for side in (is_used, ~is_used)]
+    learner = DecisionTreeRegressor(**settings.tree_options)
+    rows = used.withColumn("_is_used", F.lit(True)).union(spared.withColumn("_is_used", F.lit(False))).drop("_key")
+    try:
+        for number in range(1, settings.max_rounds + 1):
+            scored, earlier = learner.fit(rows.where(is_used)).transform(rows), rows
+            weight = 1.0 if number == 1 else settings.rate
+            rows = scored.withColumn("_label", residual - weight * F.col("_score")).drop("_score")
+            rows = rows.persist() if number % _ROUNDS_PER_CHECKPOINT else checkpoint(rows)
+            measured = rows.agg(*errors).first()
+            earlier.unpersist()
+            yield tuple(measured)
+    finally:
+        rows.unpersist()

@@ -8,11 +8,14 @@ import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from millrace.functions.names import column
 from millrace.functions.numeric import finite
@@ -28,6 +31,7 @@ from millrace.workspace import Measured, concurrently, measure
 UNSEEN = -1
 
 _CODE_COLUMNS = "column_name string, value string, code int"
+_MOST_DENSE_INDICATORS = 64
 
 
 class NumberRule(NamedTuple):
@@ -89,8 +93,11 @@ class FeatureRules:
     def vector(self) -> Column:
         """After ``with_codes``, all features as an MLlib vector; a single zero if there are none.
 
-        It is dense and carries no category metadata, which MLlib's trees walk much faster than an assembled vector.
+        With few indicators it is dense, which MLlib's trees walk much faster. With more it holds the same values in
+        sparse form, so a row does not grow with the number of levels.
         """
+        if self.one_hot and sum(rule.levels for rule in self.categories.values()) > _MOST_DENSE_INDICATORS:
+            return self._sparse_vector()
 
         def encoded(name: str) -> Column:
             if not self.one_hot:
@@ -102,6 +109,19 @@ class FeatureRules:
         figures = F.concat(*(part.cast("array<double>") for part in parts))
         return array_to_vector(figures if self.numbers or self.categories else F.lit([0.0]))
 
+    def _sparse_vector(self) -> Column:
+        *firsts, size = accumulate((rule.levels for rule in self.categories.values()), initial=len(self.numbers))
+        codes = [self.code(name) for name in self.categories]
+        places = [first + F.greatest(code, F.lit(0)) for first, code in zip(firsts, codes)]
+        stored_form = F.struct(
+            F.lit(0).alias("type"),
+            F.lit(size).alias("size"),
+            F.array(*map(F.lit, range(len(self.numbers))), *places).alias("indices"),
+            F.array(*map(self.number, self.numbers), *((code != UNSEEN).cast("int") for code in codes)).alias("values"),
+        )
+        # Spark has no function that builds a sparse vector, but it reads one from JSON without leaving the JVM.
+        return F.from_json(F.to_json(F.array(stored_form)), ArrayType(VectorUDT()))[0]
+
     def indicator_table(self, frame: DataFrame, key: str) -> DataFrame:
         """One ``figure`` per ``key`` and ``feature``: each number, and 0 or 1 for every 'column=value' of training."""
         no_figures = frame.select(key, F.lit("").alias("feature"), F.lit(0.0).alias("figure")).where(F.lit(False))

@@ -3,13 +3,12 @@
 import math
 from dataclasses import dataclass
 from fractions import Fraction
-from typing import Any
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +22,8 @@ from millrace.workspace import Measured, concurrently, measure, spread
 RELOAD_TOLERANCE = 1e-8
 VALIDATION_SHARE = Fraction(1, 10)
 
-_LEAST_BOOSTING_ROWS_PER_TASK = 4000
+# Training rows are dealt to a few small partitions, and beyond those to as many large ones as they fill.
+_SMALL_PARTITIONS, _SMALL_PARTITION_ROWS, _LARGE_PARTITION_ROWS = 8, 2_000, 250_000
 
 
 @dataclass(frozen=True)
@@ -38,33 +38,27 @@ class ForestSettings:
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """The size of a boosted regression. With more than ``early_stop_above`` training rows it may use fewer trees."""
+    """The size of a boosted regression. Each tree after the first takes the share ``rate`` off the residuals."""
 
     max_rounds: int = 150
     rate: float = 0.1
     depth: int = 5
     min_leaf_rows: int = 20
     bins: int = 255
-    early_stop_above: int = 10_000
     seed: int = SEED
 
-    def fit(self, rows: Measured, **options: Any) -> GBTRegressionModel:
-        """Fit MLlib's boosted trees, with these settings and any further ``options``, on ``training_rows``."""
-        regressor = GBTRegressor(
-            featuresCol="_features",
-            labelCol="_label",
-            predictionCol="_score",
-            lossType="squared",
-            maxIter=self.max_rounds,
-            stepSize=self.rate,
-            maxDepth=self.depth,
-            minInstancesPerNode=self.min_leaf_rows,
-            maxBins=self.bins,
-            seed=self.seed,
-            **options,
-        )
-        # Boosting runs hundreds of short jobs, whose time on a small table goes into scheduling near-empty tasks.
-        return regressor.fit(rows.frame.coalesce(math.ceil(rows.rows / _LEAST_BOOSTING_ROWS_PER_TASK)))
+    @property
+    def tree_options(self) -> dict[str, str | int]:
+        """What MLlib needs to know to grow one such tree on ``training_rows``."""
+        return {
+            "featuresCol": "_features",
+            "labelCol": "_label",
+            "predictionCol": "_score",
+            "maxDepth": self.depth,
+            "minInstancesPerNode": self.min_leaf_rows,
+            "maxBins": self.bins,
+            "seed": self.seed,
+        }
 
 
 @dataclass(frozen=True)
@@ -142,33 +136,27 @@ def train_forest(
 def train_boosted_trees(
     training: DataFrame, key: str, target: str, features: FeatureRules, settings: BoostingSettings = BoostingSettings()
 ) -> TabularModel:
-    """Fit gradient-boosted regression trees for a numeric ``target``.
-
-    On a large table a tenth of the rows is set aside, and boosting ends once their error no longer falls.
-    """
+    """Fit ``max_rounds`` gradient-boosted regression trees for a numeric ``target``, on all training rows."""
     rows = training_rows(training, key, target, features)
     if constant := _constant_model(rows, features):
         return constant
-    if rows.rows <= settings.early_stop_above:
-        return TabularModel(features, PipelineModel([settings.fit(rows)]))
-    # The next seed keeps this draw independent of the one that held out the test rows.
-    drawn = random_split(rows.frame, "_key", VALIDATION_SHARE, settings.seed + 1)
-    marked = rows.derive(drawn.withColumn("_validation", F.col("split") == "test"))
-    trees = settings.fit(marked, validationIndicatorCol="_validation", validationTol=0.0)
-    return TabularModel(features, PipelineModel([trees]))
+    # MLlib fits a tree to the gradient of the squared error, which is twice the residual.
+    trees = GBTRegressor(maxIter=settings.max_rounds, stepSize=settings.rate / 2, **settings.tree_options)
+    return TabularModel(features, PipelineModel([trees.fit(rows.frame)]))
 
 
 def training_rows(training: DataFrame, key: str, label: str, features: FeatureRules) -> Measured:
     """Checkpoint the rows in a fixed layout, with the ``_key``, ``_label`` and ``_features`` that estimators read.
 
-    MLlib draws its bootstrap samples by position. A fixed layout makes them the same for any input order, and the
-    checkpoint gives a task that is run again after the loss of an executor the same rows.
+    MLlib draws its samples by partition and position. The layout follows from the rows alone, so a seed gives the same
+    model on any cluster and from any files, and a task that is run again after the loss of an executor sees the same.
     """
     inputs, known = features.inputs(), [column(key).alias("_key"), column(label).cast("double").alias("_label")]
-    rows = features.with_codes(training).select(*inputs, *known)
-    tasks = max(training.sparkSession.sparkContext.defaultParallelism, training.rdd.getNumPartitions())
+    rows, count = features.with_codes(training).select(*inputs, *known), training.count()
+    small = min(_SMALL_PARTITIONS, count // _SMALL_PARTITION_ROWS + 1)
+    partitions = max(small, math.ceil(count / _LARGE_PARTITION_ROWS))
     # Similar rows reach the same nodes, so keeping them together is also kinder to the processor's caches.
-    stored = measure(rows.repartition(tasks, "_key").sortWithinPartitions(*inputs, "_key"))
+    stored = measure(rows.repartition(partitions, "_key").sortWithinPartitions(*inputs, "_key", "_label"))
     return stored.derive(stored.frame.select("_key", "_label", features.vector().alias("_features")))
 
 

@@ -40,3 +40,12 @@ def test_indicators_are_all_zero_for_an_unseen_value(spark):
     assert [list(vector) for (vector,) in rules.with_codes(new).select(rules.vector()).collect()] == figures
     table = rules.indicator_table(new, "id")
     assert_rows(table, [(row, *pair) for row, values in enumerate(figures) for pair in zip(names, values)])
+
+
+def test_a_vector_does_not_grow_with_the_number_of_levels(spark):
+    training = spark.range(500).selectExpr("id / 2 AS x", "format_string('%03d', id) AS kind")
+    rules = learn_feature_rules(training, ["x"], ["kind"], one_hot=True)
+    new = spark.createDataFrame([(0.1, "007"), (2.0, "unseen")], "x double, kind string")
+    known, unseen = (vector for (vector,) in rules.with_codes(new).select(rules.vector()).collect())
+    assert (known.size, known.indices.tolist(), known.values.tolist()) == (501, [0, 8], [0.1, 1.0])
+    assert len(unseen.values) == 2 and unseen.toArray().tolist() == [2.0] + [0.0] * 500

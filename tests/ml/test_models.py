@@ -1,6 +1,7 @@
 """Small models on tables that the tests build. The full-size models are scored in ``test_held_out_accuracy``."""
 
 import pytest
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
 from millrace.ml.early_stopping import boosting_curve, stopping_round
@@ -41,9 +42,10 @@ def test_a_reloaded_forest_scores_raw_rows_with_gaps_and_unseen_values(spark, ro
     assert rare.reload_matches and blank.reload_matches and unseen.reload_matches
 
 
-def test_a_forest_does_not_depend_on_the_order_of_its_rows(rows):
-    shuffled = rows.orderBy("noise").repartition(3)
-    assert_rows(forest(shuffled).score(rows, "p"), rows_of(forest(rows).score(rows, "p")))
+def test_a_forest_does_not_depend_on_the_order_or_partitions_of_its_rows(spark, rows):
+    layouts = rows.coalesce(1), rows.orderBy("noise").repartition(spark.sparkContext.defaultParallelism + 3)
+    single, many = (forest(layout, ["x", "noise"]).score(rows, "p") for layout in layouts)
+    assert_rows(many, rows_of(single))
 
 
 @pytest.mark.parametrize(("condition", "expected"), [("label = 0", 0.0), ("label = 1", 1.0), ("false", 0.0)])
@@ -56,10 +58,21 @@ def test_without_features_the_model_is_the_base_rate(rows):
     assert_rows(forest(rows, (), ()).score(rows, "p").select("p").distinct(), [(0.1,)])
 
 
-def test_boosting_on_a_large_table_stops_once_it_only_fits_noise(rows):
-    settings = BoostingSettings(max_rounds=40, early_stop_above=100)
-    model = train_boosted_trees(rows, "id", "noise", learn_feature_rules(rows, ["id"], []), settings)
-    assert model.stages.stages[-1].getNumTrees < 40
+def test_boosting_fits_all_its_trees_on_a_large_table_too(spark):
+    noise = spark.range(10_500).withColumn("noise", (F.xxhash64("id") % 100).cast("double"))
+    model = train_boosted_trees(noise, "id", "noise", learn_feature_rules(noise, ["id"], []), BoostingSettings(8))
+    assert model.stages.stages[-1].getNumTrees == 8
+
+
+def test_each_round_takes_a_tenth_off_the_residuals(spark):
+    # The first stump fits the large effect. Every later one fits what is left of the small effect exactly.
+    large, small = F.col("id") % 2, F.floor(F.col("id") / 2) % 2
+    grid = spark.range(400).withColumns({"large": large, "small": small, "y": 100.0 * large + 10.0 * small})
+    features, settings = learn_feature_rules(grid, ["large", "small"], []), BoostingSettings(max_rounds=3, depth=1)
+    scored = train_boosted_trees(grid, "id", "y", features, settings).score(grid, "p")
+    assert_rows(scored.agg(F.sqrt(F.avg((F.col("y") - F.col("p")) ** 2))), [(4.05,)])
+    curve = boosting_curve(grid, grid, "id", "y", features, settings)
+    assert_rows(curve.select("round_no", "train_rmse"), [(1, 5.0), (2, 4.5), (3, 4.05)])
 
 
 @pytest.mark.parametrize(
@@ -70,10 +83,15 @@ def test_the_stopping_rule(errors, expected):
     assert stopping_round(errors, patience=2) == expected
 
 
-def test_a_curve_on_noise_ends_at_the_stopping_round(rows):
-    training, validation = rows.where("id % 5 > 0"), rows.where("id % 5 = 0")
+def test_a_curve_on_noise_fits_no_tree_past_the_stopping_round(rows, monkeypatch):
+    fitted, fit = [], DecisionTreeRegressor.fit
+    monkeypatch.setattr(DecisionTreeRegressor, "fit", lambda learner, frame: fitted.append(1) or fit(learner, frame))
+    # The validation rows have the opposite noise, so every further tree must make them worse.
+    training = rows.where("id % 5 = 0")
+    validation = training.withColumn("noise", -F.col("noise"))
     features = learn_feature_rules(training, ["id"], [])
     curve = boosting_curve(training, validation, "id", "noise", features, BoostingSettings(max_rounds=15), patience=3)
     steps = curve.orderBy("round_no").collect()
-    assert len(steps) < 15 and [step.round_no for step in steps if step.is_best] == [len(steps) - 3]
+    assert len(fitted) == len(steps) == 4
+    assert [step.round_no for step in steps if step.is_best] == [len(steps) - 3]
     assert steps[-1].train_rmse < steps[0].train_rmse and steps[0].validation_rows == 120
