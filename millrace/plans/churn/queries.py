@@ -9,7 +9,7 @@ from millrace.operators.crosstabs import crosstab
 from millrace.plans.churn import statistics
 from millrace.plans.churn.analysis import run_churn_analysis
 from millrace.plans.churn.model import SCORE, learn_features, train_churn_model
-from millrace.plans.churn.subscribers import KEY, attribute_columns, label_audit, labelled, with_types
+from millrace.plans.churn.subscribers import KEY, REQUIRED_COLUMNS, attribute_columns, label_audit, labelled, with_types
 from millrace.sources.tables import read_table
 from millrace.workspace import new_folder, spread
 
@@ -83,7 +83,8 @@ def churn_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole churn analysis and give its test results and the forest's held-out score."""
-    return run_churn_analysis(read_table(spark, data_dir, "telco_churn"), new_folder(spark, "churn-analysis"))
+    raw = read_table(spark, data_dir, "telco_churn", REQUIRED_COLUMNS)
+    return run_churn_analysis(raw, new_folder(spark, "churn-analysis"))
 
 
 def _past(spark: SparkSession, data_dir: str) -> DataFrame:

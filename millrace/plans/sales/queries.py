@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.errors import RefusedError
+from millrace.plans.churn import subscribers
 from millrace.plans.sales import categories, cleaning, deliveries, estimates, publishing, report, rules
 from millrace.plans.sales.lines import LINE_COLUMNS, REQUIRED_COLUMNS, net_amount, with_types
 from millrace.plans.sales.rules import CleaningRules
@@ -111,7 +112,8 @@ def daily_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the sales report once and give its figures, or the number of bad rows if it is refused."""
 
     def read_inputs() -> tuple[DataFrame, DataFrame]:
-        return _history(spark, data_dir), read_table(spark, data_dir, "telco_churn")
+        lines = read_table(spark, data_dir, "sales_raw", REQUIRED_COLUMNS)
+        return lines, read_table(spark, data_dir, "telco_churn", subscribers.REQUIRED_COLUMNS)
 
     (outcome,) = publishing.report_runs(read_inputs, new_folder(spark, "sales-report"))
     return report.refusal_figures(spark, outcome) if isinstance(outcome, RefusedError) else outcome.figures

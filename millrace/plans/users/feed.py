@@ -31,6 +31,8 @@ USER = v.Record(
 WHOLE_PAGE = -1
 
 _PAGE_SHAPE = "struct<count: variant, results: array<variant>>"
+# Spark's JSON parser has size limits and does not say when it hits one. No page of fewer bytes than this does.
+_ALWAYS_PARSED_BYTES = 16 << 20
 
 
 def read_page_files(spark: SparkSession, location: str) -> DataFrame:
@@ -61,14 +63,17 @@ def unpack_pages(pages: DataFrame) -> DataFrame:
 def check_pages(pages: DataFrame, declaration: v.Record = USER) -> DataFrame:
     """One row per record, with its typed ``user``, its ``errors`` and its ``destination``: 'valid' or 'quarantine'.
 
-    No page is lost. An unreadable one gives a single quarantined row, and one with an empty list a row with the
-    destination 'empty'. Quarantined rows keep their JSON in ``raw``. This also takes a stream.
+    No page is lost. An unreadable one gives a single quarantined row, with the error code 'size' if it may be too large
+    rather than malformed, and one with an empty list a row with the destination 'empty'. Quarantined rows keep their
+    JSON in ``raw``. This also takes a stream.
     """
     record, readable, errors = F.col("record"), F.col("readable"), F.col("errors")
     is_record = F.col("record_index") != WHOLE_PAGE
-    page_error = v.error_list("page", "type", "must be a JSON object with a list of results")
+    too_large = v.error_list("page", "size", "cannot be parsed at this size; deliver it in smaller pages")
+    malformed = v.error_list("page", "type", "must be a JSON object with a list of results")
+    page_error = F.when(F.octet_length("body") >= _ALWAYS_PARSED_BYTES, too_large).otherwise(malformed)
     # In a small table one long page can hold much of the work, so its records are shared out again.
-    records = unpack_pages(pages) if pages.isStreaming else spread(unpack_pages(pages), scan=pages)
+    records = spread(unpack_pages(pages), scan=pages)
     return (
         v.validate(records, record, declaration, value="user")
         .withColumn("errors", F.when(is_record, errors).when(~readable, page_error).otherwise(F.array()))

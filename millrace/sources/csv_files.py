@@ -23,9 +23,14 @@ _DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
 
-# A session setting. Where no field holds a line break, "false" lets Spark divide one large file among many tasks.
+# A session setting that says whether fields may hold line breaks, as "true" or "false". Spark can divide a file among
+# many tasks only if none does. Left unset, a batch job finds out by itself, and a stream allows for them.
 QUOTED_LINE_BREAKS = "spark.millrace.csv.quotedLineBreaks"
 
+# A line that is certainly one whole record. Blank lines are not, as Spark skips them in a divided file alone.
+_CLOSED_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_WHOLE_RECORD = rf"\A(?!\s++\z){_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z"
+
 
 def reader_options(spark: SparkSession) -> dict[str, str | bool]:
     """The options of a batch or stream reader. A header that differs from the expected one fails the read."""
@@ -33,9 +38,14 @@ def reader_options(spark: SparkSession) -> dict[str, str | bool]:
 
 
 def read_csv_text(spark: SparkSession, location: str, required: Iterable[str] = ()) -> DataFrame:
-    """Read a file, or a folder of files with the same header, with every field as text. An empty field is null."""
+    """Read a file, or a folder of files with the same header, with every field as text. An empty field is null.
+
+    Large files are divided among many tasks, unless a parallel scan of their lines finds a quote left open.
+    """
     with reading():
         frame = spark.read.options(**reader_options(spark)).csv(existing(spark, location))
+        if spark.conf.get(QUOTED_LINE_BREAKS, None) is None and _is_better_divided(frame, spark.read.text(location)):
+            frame = spark.read.options(**reader_options(spark)).csv(location, frame.schema, multiLine=False)
     if not frame.columns:
         raise InputError(f"input has no header: {location}")
     if any("\N{REPLACEMENT CHARACTER}" in name for name in frame.columns):
@@ -76,6 +86,14 @@ def read_written_csv(spark: SparkSession, location: str, schema: StructType) ->
     return spark.read.schema(schema).options(**_DIALECT, multiLine=True, lineSep="\n").csv(location).fillna("")
 
 
+def _is_better_divided(whole_files: DataFrame, lines: DataFrame) -> bool:
+    if lines.rdd.getNumPartitions() <= whole_files.rdd.getNumPartitions():
+        return False
+    line = lines["value"]
+    is_plain = line.contains(",") & ~line.contains('"')
+    return lines.where(~is_plain & ~line.rlike(_WHOLE_RECORD)).count() == 0
+
+
 def _converted(text: Column, data_type: DataType) -> Column:
     if isinstance(data_type, DoubleType):
         return parse_number(text)

@@ -1,27 +1,61 @@
 """Files that are each one document, such as a page of an API or an uploaded spreadsheet, and JSON Lines output."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.sources.files import existing, replaceable
+from millrace.operators.joins import join_lookup
+from millrace.operators.reshape import from_rows
+from millrace.sources.files import copy_file, existing, hidden_files, replaceable
+from millrace.workspace import measure, new_folder
 
 
 def read_documents(spark: SparkSession, location: str) -> DataFrame:
-    """One row per non-empty UTF-8 file, with its ``file_name``, ``modified_at`` (UTC) and whole ``text``.
+    """One row for every UTF-8 file, with its ``file_name``, ``modified_at`` (UTC) and whole ``text``.
 
-    ``document_id`` is a hash of the file's path, so it stays the same when other files come or go.
+    That includes the files which Spark's readers pass over: empty ones, whose time is null, and those whose names start
+    with '_' or '.'. ``document_id`` is a hash of the file's path, so it stays the same when other files come or go.
     """
     files = spark.read.text(existing(spark, location), wholetext=True)
-    local_time = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
-    modified_at = F.convert_timezone(None, F.lit("UTC"), local_time)
-    return files.select(
-        F.xxhash64("_metadata.file_path").alias("document_id"),
-        F.col("_metadata.file_name").alias("file_name"),
-        modified_at.alias("modified_at"),
+    documents = files.select(_uri("_metadata.file_path"), "_metadata.file_modification_time", "value")
+    for passed_over in (_empty_files(files, location), _hidden_files(spark, location)):
+        documents = documents if passed_over is None else documents.union(passed_over)
+    name = F.url_decode(F.replace(F.substring_index("uri", "/", -1), F.lit("+"), F.lit("%2B")))
+    local_time = F.col("file_modification_time").cast("timestamp_ntz")
+    return documents.select(
+        F.xxhash64("uri").alias("document_id"),
+        name.alias("file_name"),
+        F.convert_timezone(None, F.lit("UTC"), local_time).alias("modified_at"),
         F.col("value").alias("text"),
     )
 
 
+def _empty_files(files: DataFrame, location: str) -> DataFrame | None:
+    """The files that are listed but give no row. Finding them opens no file."""
+    spark = files.sparkSession
+    listed = from_rows(spark, "path string", ([path] for path in files.inputFiles())).select(_uri("path"))
+    filled = spark.read.format("binaryFile").load(location).select(_uri("_metadata.file_path"))
+    empty = measure(listed.join(filled, "uri", "anti"))
+    return empty.frame.select("uri", F.lit(None).cast("timestamp"), F.lit("")) if empty.rows else None
+
+
+def _hidden_files(spark: SparkSession, location: str) -> DataFrame | None:
+    """Read files with hidden names from copies in the shared folder."""
+    if not (hidden := hidden_files(spark, location)):
+        return None
+    folder = new_folder(spark, "hidden-files")
+    for number, file in enumerate(hidden):
+        copy_file(spark, file.uri, f"{folder}/{number}")
+    originals = [(str(number), file.uri, file.modified_ms) for number, file in enumerate(hidden)]
+    copies = spark.read.text(folder, wholetext=True).select(F.col("_metadata.file_name").alias("copy"), "value")
+    joined = join_lookup(from_rows(spark, "copy string, path string, modified bigint", originals), copies, ["copy"])
+    return joined.select(_uri("path"), F.timestamp_millis("modified"), F.coalesce("value", F.lit("")))
+
+
+def _uri(path: str) -> Column:
+    """A file's address in one spelling; listings write 'file:///' where scans write 'file:/'."""
+    return F.regexp_replace(path, r"^([^:/]+):///", "$1:/").alias("uri")
+
+
 def write_json_lines(frame: DataFrame, location: str) -> DataFrame:
     """Replace a folder with JSON Lines, even for no rows, and return them as read back. Text is not ASCII-escaped."""
     frame.write.mode("overwrite").json(replaceable(frame.sparkSession, location), ignoreNullFields=False)

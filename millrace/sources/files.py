@@ -3,6 +3,8 @@
 import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from fnmatch import fnmatchcase
+from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
@@ -14,6 +16,14 @@ from millrace.errors import InputError, MillraceError
 _NOT_A_PART = "{[!_.p]*,p,p[!a]*,pa,pa[!r]*,par,par[!t]*,part,part[!-]*}"
 
 
+class HiddenFile(NamedTuple):
+    """A file that Spark's readers pass over for its name."""
+
+    uri: str
+    name: str
+    modified_ms: int
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     return [status.getPath().toString() for status in _glob(spark, pattern)]
@@ -24,6 +34,34 @@ def any_match(spark: SparkSession, pattern: str) -> bool:
     return len(_glob(spark, pattern)) > 0
 
 
+def holds_files(spark: SparkSession, location: str) -> bool:
+    """Whether a location is a file, or a folder with something in it that Spark would read."""
+    path, file_system = _resolve(spark, location)
+    return file_system.isFile(path) or any_match(spark, f"{location}/[!_.]*")
+
+
+def hidden_files(spark: SparkSession, location: str) -> list[HiddenFile]:
+    """The files at or directly in a location whose names start with '_' or '.', less success markers and checksums."""
+    parent, separator, last = location.rstrip("/").rpartition("/")
+    beside = _glob(spark, f"{parent}{separator}[_.]*") if last.startswith((*"_.*?[",)) else []
+    named = [status for status in beside if fnmatchcase(status.getPath().getName(), last)]
+    files = (
+        HiddenFile(status.getPath().toUri().toString(), status.getPath().getName(), status.getModificationTime())
+        for status in (*named, *_glob(spark, f"{location}/[_.]*"))
+        if status.isFile()
+    )
+    return [file for file in files if not re.fullmatch(r"_SUCCESS|\..*\.crc", file.name)]
+
+
+def copy_file(spark: SparkSession, uri: str, target: str) -> None:
+    """Stream a file to a location that is not taken yet, possibly on another file system."""
+    configuration = spark._jsparkSession.sessionState().newHadoopConf()
+    source = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(getattr(spark._jvm, "java.net.URI")(uri))
+    path, file_system = _resolve(spark, target)
+    copy = getattr(spark._jvm, "org.apache.hadoop.io.IOUtils").copyBytes
+    copy(source.getFileSystem(configuration).open(source), file_system.create(path, False), configuration)
+
+
 def is_complete(spark: SparkSession, location: str) -> bool:
     """Whether a Spark job has finished writing to a folder."""
     return any_match(spark, f"{location}/_SUCCESS")

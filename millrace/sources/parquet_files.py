@@ -1,11 +1,15 @@
 """Parquet input, and Parquet output that is proven by reading it back."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from millrace.errors import RoundTripError
+from millrace.operators.table_rules import require_columns
 from millrace.sources.files import any_match, existing, reading, replaceable
+from millrace.workspace import new_folder
 
 
 class RoundTrip(NamedTuple):
@@ -27,6 +31,16 @@ def read_parquet(spark: SparkSession, location: str) -> DataFrame:
         return spark.read.parquet(existing(spark, location))
 
 
+def stored_schema(spark: SparkSession, location: str, declared: str, required: Sequence[str] | None) -> StructType:
+    """The declared columns that the files really have, which must include the ``required`` ones, by default all.
+
+    Spark would read any other declared column as null throughout, and a job would then publish wrong figures.
+    """
+    fields = StructType.fromDDL(declared)
+    stored = require_columns(read_parquet(spark, location), fields.names if required is None else required)
+    return StructType([field for field in fields if field.name in stored.columns])
+
+
 def write_parquet(frame: DataFrame, location: str, *divide_by: str) -> DataFrame:
     """Replace a folder with the rows, in one subfolder per value of ``divide_by``, and return them as stored."""
     # Static mode also removes the subfolders of an earlier run that this one does not write.
@@ -35,9 +49,14 @@ def write_parquet(frame: DataFrame, location: str, *divide_by: str) -> DataFrame
     return frame.sparkSession.read.schema(frame.schema).parquet(location)
 
 
-def write_verified(frame: DataFrame, location: str) -> RoundTrip:
-    """Replace a folder with the rows, and fail unless as many can be read back. ``frame`` is evaluated twice."""
-    counts = RoundTrip(frame.count(), write_parquet(frame, location).count())
+def landed(frame: DataFrame) -> DataFrame:
+    """The rows as Parquet in the shared folder, so that a job of several passes parses its text files only once."""
+    return write_parquet(frame, new_folder(frame.sparkSession, "landed"))
+
+
+def write_verified(frame: DataFrame, location: str, rows: int | None = None) -> RoundTrip:
+    """Replace a folder with the rows, and fail unless as many can be read back. Pass ``rows`` to spare counting them."""
+    counts = RoundTrip(frame.count() if rows is None else rows, write_parquet(frame, location).count())
     if counts.saved_count != counts.roundtrip_count:
         raise RoundTripError(f"wrote {counts.saved_count} rows to {location} but read back {counts.roundtrip_count}")
     return counts

@@ -3,9 +3,11 @@
 A data folder holds each table as ``NAME.parquet``, either a single file or a folder of parts.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.sources.files import existing
+from millrace.sources.parquet_files import stored_schema
 
 _ORDER_LINE = (
     "order_id string, order_date string, region string, category string,"
@@ -43,6 +45,7 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared schema, which spares Spark a job to discover it."""
-    return spark.read.schema(SCHEMAS[name]).parquet(existing(spark, table_path(data_dir, name)))
+def read_table(spark: SparkSession, data_dir: str, name: str, required: Sequence[str] | None = None) -> DataFrame:
+    """Read a table with its declared types, refusing it if it lacks a ``required`` column, by default any declared."""
+    location = table_path(data_dir, name)
+    return spark.read.schema(stored_schema(spark, location, SCHEMAS[name], required)).parquet(location)

@@ -1,7 +1,7 @@
 """What all continuous jobs share: reading arriving files, and starting a query that can resume."""
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from millrace.sources.csv_files import reader_options
-from millrace.sources.files import existing
+from millrace.sources.files import existing, holds_files
+from millrace.sources.parquet_files import stored_schema
 from millrace.sources.snapshots import Snapshots, numbered
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -22,10 +23,20 @@ _ROCKSDB_SETTINGS = {
 
 
 def arriving(
-    spark: SparkSession, location: str, schema: str, file_format: str = "parquet", files_per_batch: int | None = None
+    spark: SparkSession,
+    location: str,
+    schema: str,
+    file_format: str = "parquet",
+    files_per_batch: int | None = None,
+    required: Sequence[str] | None = None,
 ) -> DataFrame:
-    """The rows of the files that appear in a folder, or of a single file, as a stream with a declared schema."""
+    """The rows of the files that appear in a folder, or of a single file, as a stream with a declared schema.
+
+    Parquet that is there at the start is refused if it lacks a ``required`` column, by default any declared one.
+    """
     reader = spark.readStream.format(file_format).schema(schema)
+    if file_format == "parquet" and holds_files(spark, location):
+        stored_schema(spark, location, schema, required)
     if file_format == "csv":
         reader = reader.options(**reader_options(spark))
     if files_per_batch is not None:

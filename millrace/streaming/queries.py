@@ -1,9 +1,12 @@
 """Queries that run a continuous job over one table of a data folder to its end, and give what it has published."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.plans.churn.model import train_churn_model
 from millrace.plans.churn.subscribers import labelled, with_types
+from millrace.plans.sales.lines import REQUIRED_COLUMNS
 from millrace.sources.tables import SCHEMAS, read_table, table_path
 from millrace.streaming.base import arriving
 from millrace.streaming.churn import ChurnScoring
@@ -39,7 +42,7 @@ def stream_event_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last refresh of the sales report once the whole history has arrived."""
     job = ReportRefresh(spark, new_folder(spark, "report-refresh"))
-    job.start(_arriving(spark, data_dir, "sales_raw")).awaitTermination()
+    job.start(_arriving(spark, data_dir, "sales_raw", REQUIRED_COLUMNS)).awaitTermination()
     return job.current()
 
 
@@ -72,5 +75,5 @@ def stream_churn_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.current()
 
 
-def _arriving(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return arriving(spark, table_path(data_dir, name), SCHEMAS[name])
+def _arriving(spark: SparkSession, data_dir: str, name: str, required: Sequence[str] | None = None) -> DataFrame:
+    return arriving(spark, table_path(data_dir, name), SCHEMAS[name], required=required)

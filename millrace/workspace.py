@@ -3,6 +3,7 @@
 Everything here lives in the shared folder named by ``spark.checkpoint.dir``, so it survives the loss of executors.
 """
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -26,6 +27,7 @@ _DEFAULT_LIMITS = {BROADCAST_BYTES: 64 << 20, ONE_TASK_BYTES: 16 << 20}
 _SIZE_METRIC = "millrace_size"
 _FIELD_BYTES = 8
 _CONCURRENT_ACTIONS = 4
+_ROWS_PER_TASK = 250_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -110,15 +112,24 @@ def _payload_bytes(cell: Column, kind: T.DataType) -> list[Column]:
 def spread(frame: DataFrame, scan: DataFrame | None = None) -> DataFrame:
     """Give every core a share of a small input before costly per-row work. A large table is not shuffled.
 
-    Small means a few files without a full split per core, as each may be one indivisible row group, or a stream, whose
-    batches are often a single file. If ``frame`` is more than a projection, pass the ``scan`` that it stems from.
+    Small means a few files without a full split per core, as each may be one indivisible row group. A stream keeps the
+    splits of its scan, since a batch can be of any size. If ``frame`` is more than a projection, pass the ``scan`` that
+    it stems from.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
     scan = frame if scan is None else scan
-    is_small = scan.isStreaming or (scan.rdd.getNumPartitions() <= cores and len(scan.inputFiles()) < cores)
+    is_small = not scan.isStreaming and scan.rdd.getNumPartitions() <= cores and len(scan.inputFiles()) < cores
     return frame.repartition(cores) if is_small else frame
 
 
+def fan_out(frame: DataFrame, result_rows: int) -> DataFrame:
+    """Deal rows to enough tasks for the ``result_rows`` that they are about to be exploded into.
+
+    Spark sizes tasks by their input, and would give all of a short table to one.
+    """
+    return frame.repartition(math.ceil(result_rows / _ROWS_PER_TASK)) if result_rows > _ROWS_PER_TASK else frame
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, so that one fills the cores another leaves idle."""
     with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:

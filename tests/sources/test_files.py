@@ -1,3 +1,4 @@
+import csv
 import json
 import random
 from datetime import datetime
@@ -10,6 +11,7 @@ from millrace.functions.csv_text import BYTE_ORDER_MARK
 from millrace.sources import csv_files, parquet_files
 from millrace.sources.documents import read_documents, write_json_lines
 from millrace.sources.files import reading
+from millrace.sources.keyed_tables import KeyedTable
 from millrace.sources.snapshots import Snapshots
 from tests.support import assert_rows, rows_of, settings, text_of_files
 
@@ -72,6 +74,25 @@ def test_files_with_other_headers_never_shift_columns(spark, tmp_path):
         csv_files.read_csv_text(spark, str(tmp_path)).collect()
 
 
+@pytest.mark.parametrize("last_note", ["a, b", "a\nb"], ids=["plain", "quoted line break"])
+def test_a_large_csv_file_is_divided_unless_a_field_holds_a_line_break(spark, tmp_path, last_note):
+    rows = [(str(number), 'say "hi"') for number in range(3000)] + [("last", last_note)]
+    with (tmp_path / "a.csv").open("w", encoding="utf-8-sig", newline="") as file:
+        csv.writer(file).writerows([("id", "note"), *rows])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
+        frame = csv_files.read_csv_text(spark, str(tmp_path))
+        assert (frame.rdd.getNumPartitions() > 1) == ("\n" not in last_note)
+        assert frame.columns == ["id", "note"] and sorted(rows_of(frame)) == sorted(rows)
+
+
+def test_every_file_of_a_folder_is_a_document(spark, tmp_path):
+    files = {"a b+가.json": "1", "b %.json": "", "_c 1.json": "3", ".d.json": "4", "_e.json": ""}
+    for name, text in (files | {"_SUCCESS": ""}).items():
+        (tmp_path / name).write_text(text)
+    assert_rows(read_documents(spark, str(tmp_path)).select("file_name", "text"), files.items())
+    assert_rows(read_documents(spark, f"{tmp_path}/_c 1.json").select("text"), [("3",)])
+
+
 def test_documents_are_read_whole(spark, tmp_path):
     (tmp_path / "a.json").write_bytes('{\r\n"가": 1}\n'.encode())
     (tmp_path / "b.json").write_text("[]")
@@ -118,3 +139,13 @@ def test_a_stopped_snapshot_leaves_the_earlier_one_and_can_be_rerun(spark, tmp_p
 
     snapshots.advance(lambda previous: previous.where("id = 1"))
     assert_rows(snapshots.read(name_column="name"), [(0, "0000000000"), (1, "0000000000"), (1, "0000000001")])
+
+
+def test_small_loads_never_rewrite_a_keyed_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], ["version"])
+    table.merge(spark.range(100).withColumn("version", F.lit(5)))
+    for key, version in [(1, 6), (2, 4), (100, 1), (1, 7)]:
+        table.merge(spark.range(key, key + 1).withColumn("version", F.lit(version)))
+    table.merge(spark.range(3).withColumn("version", F.lit(9)), "0000000004")
+    assert dict(rows_of(table.current())) == dict.fromkeys(range(100), 5) | {1: 7, 100: 1}
+    assert Snapshots(spark, str(tmp_path)).read().count() <= 110

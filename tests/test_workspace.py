@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace.errors import MillraceError
-from millrace.workspace import BROADCAST_BYTES, concurrently, measure, new_folder, shared_folder, spread
+from millrace.workspace import BROADCAST_BYTES, concurrently, fan_out, measure, new_folder, shared_folder, spread
 from tests.support import plan_of, settings
 
 
@@ -61,6 +61,13 @@ def test_only_an_input_with_few_partitions_is_spread(spark):
     assert "Exchange" not in plan_of(spread(spark.range(100, numPartitions=cores + 1)))
 
 
+def test_a_short_table_that_explodes_into_a_long_one_is_dealt_to_many_tasks(spark):
+    labels = spark.range(3000, numPartitions=1).distinct()
+    per_task = fan_out(labels, 3000 * 3000).groupBy(F.spark_partition_id()).count().collect()
+    assert max(row["count"] for row in per_task) < 100
+    assert fan_out(labels, 3000) is labels
+
+
 def test_concurrent_actions_overlap_keep_their_order_and_raise(spark):
     meeting = threading.Barrier(2, timeout=30)
     assert concurrently(spark, lambda: [meeting.wait(), "a"][1], lambda: [meeting.wait(), "b"][1]) == ["a", "b"]
