@@ -1,13 +1,14 @@
 """Two-way tables. The rows are aggregated first, so only distinct labels are ever combined with each other."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.joins import join_lookup, with_group_aggregates
 from millrace.operators.ranking import with_place
-from millrace.workspace import Measured, measure
+from millrace.workspace import Measured, concurrently, fan_out, measure
 
 
 def complete_grid(frame: DataFrame, rows: str, columns: str, name: str, value: Column) -> Measured:
@@ -16,9 +17,12 @@ def complete_grid(frame: DataFrame, rows: str, columns: str, name: str, value: C
     Each row label is given one zero per column label. So the work is that of writing the result, and no more.
     """
     cells = measure(frame.dropna(subset=[rows, columns]).groupBy(rows, columns).agg(F.sum(value).alias(name))).frame
-    labels = measure(cells.select(columns).distinct())
+    row_labels, labels = concurrently(
+        frame.sparkSession, *(partial(measure, cells.select(side).distinct()) for side in (rows, columns))
+    )
     numbered = labels.derive(with_place(labels, [columns], name="_label_no"))
-    slots = cells.select(rows).distinct().withColumn("_label_no", F.explode(F.sequence(F.lit(1), F.lit(labels.rows))))
+    every_label = F.explode(F.sequence(F.lit(1), F.lit(labels.rows)))
+    slots = fan_out(row_labels.frame, row_labels.rows * labels.rows).withColumn("_label_no", every_label)
     zeros = join_lookup(slots, numbered, ["_label_no"], "inner").select(rows, columns, F.lit(0).alias(name))
     return measure(cells.unionByName(zeros).groupBy(rows, columns).agg(F.sum(name).alias(name)))
 

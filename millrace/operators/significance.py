@@ -13,7 +13,7 @@ from millrace.functions.tails import chi_square_upper, student_t_two_sided
 from millrace.operators.crosstabs import with_expected_counts
 from millrace.operators.joins import join_lookup
 from millrace.operators.ranking import with_place
-from millrace.workspace import measure
+from millrace.workspace import fan_out, measure
 
 ALPHA = 0.05
 
@@ -41,7 +41,8 @@ def pairwise_welch_tests(frame: DataFrame, value: str, label: str, alpha: float
     side_a = with_place(summaries, [label], name="place_a").withColumnRenamed(label, f"{label}_a")
     side_b = side_a.toDF(*(name.removesuffix("_a") + "_b" for name in side_a.columns))
     later = F.explode(F.sequence(F.col("place_a") + 1, F.lit(summaries.rows)))
-    wanted = side_a.where(F.col("place_a") < summaries.rows).repartition("place_a").withColumn("place_b", later)
+    pairs = summaries.rows * (summaries.rows - 1) // 2
+    wanted = fan_out(side_a.where(F.col("place_a") < summaries.rows), pairs).withColumn("place_b", later)
     return _compare(join_lookup(wanted, summaries.derive(side_b), ["place_b"]), [f"{label}_a", f"{label}_b"], alpha)
 
 
