@@ -1,26 +1,31 @@
 """The product catalogue: each item as its latest valid request describes it. A bad fetch never removes a product."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators.ranking import latest_per_key
-from millrace.operators.upsert import upsert
 from millrace.plans.products.loading import valid_products
-from millrace.sources.snapshots import Snapshots
+from millrace.sources.keyed_tables import KeyedTable
 
 _KEY = ("item_id",)
 _RECENCY = ("requested_at", "request_id")
 
 
-def merged_catalog(current: DataFrame | None, checked: DataFrame) -> DataFrame:
-    """The catalogue ``current`` after taking in a load from ``fetch_and_validate``."""
-    load = valid_products(checked, "item_id", "request_id", "requested_at").drop("id")
-    return upsert(current, load, _KEY, _RECENCY)
+def stored_catalog(spark: SparkSession, location: str) -> KeyedTable:
+    """The catalogue that is kept at a location."""
+    return KeyedTable(spark, location, _KEY, _RECENCY)
+
+
+def catalog_changes(checked: DataFrame) -> DataFrame:
+    """What a load from ``fetch_and_validate`` has for the catalogue."""
+    return valid_products(checked, "item_id", "request_id", "requested_at").drop("id")
 
 
 def merge_into_catalog(checked: DataFrame, location: str) -> DataFrame:
-    """Merge a load into the stored catalogue, as its next version, and return that version."""
-    return Snapshots(checked.sparkSession, location).advance(lambda current: merged_catalog(current, checked))
+    """Merge a load into the stored catalogue, and return the catalogue as it then is."""
+    catalog = stored_catalog(checked.sparkSession, location)
+    catalog.merge(catalog_changes(checked))
+    return catalog.current()
 
 
 def current_categories(checked: DataFrame) -> DataFrame:

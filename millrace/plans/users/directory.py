@@ -2,16 +2,15 @@
 
 from pyspark.sql import DataFrame
 
-from millrace.operators.upsert import upsert
 from millrace.plans.users.feed import valid_users
-from millrace.sources.snapshots import Snapshots
+from millrace.sources.keyed_tables import KeyedTable
 
 _COLUMNS = ("user_id", "page_id", "fetched_at", "username", "email", "age", "is_active", "country", "tier", "score")
 _RECENCY = ("fetched_at", "page_id", "record_index")
 
 
 def merge_into_directory(checked: DataFrame, location: str) -> DataFrame:
-    """Merge checked pages into the stored directory, as its next version, and return that version."""
-    load = valid_users(checked).select(*_COLUMNS, "record_index")
-    versions = Snapshots(checked.sparkSession, location)
-    return versions.advance(lambda current: upsert(current, load, ["user_id"], _RECENCY)).select(*_COLUMNS)
+    """Merge checked pages into the stored directory, and return the directory as it then is."""
+    directory = KeyedTable(checked.sparkSession, location, ["user_id"], _RECENCY)
+    directory.merge(valid_users(checked).select(*_COLUMNS, "record_index"))
+    return directory.current().select(*_COLUMNS)

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from millrace.collection.fetching import Fetcher
 from millrace.collection.recorded import replay_recorded
-from millrace.plans.products.catalog import catalog_summary, merged_catalog
+from millrace.plans.products.catalog import catalog_changes, catalog_summary, stored_catalog
 from millrace.plans.products.loading import fetch_and_validate, store_by_status
 from millrace.streaming.base import ContinuousJob
 from millrace.workspace import spread
@@ -16,7 +16,7 @@ from millrace.workspace import spread
 class CatalogLoad(ContinuousJob):
     """Fetches and validates each batch of requests, keeps its rows by status, and upserts the valid products.
 
-    The catalogue has one version per batch, made from the version before it. A replayed batch rebuilds its own.
+    A batch writes its own changes and not the whole catalogue, and a replayed one changes nothing.
     """
 
     def start(self, requests: DataFrame, fetcher: Fetcher = replay_recorded) -> StreamingQuery:
@@ -24,7 +24,7 @@ class CatalogLoad(ContinuousJob):
 
     def catalog(self) -> DataFrame:
         """The catalogue after the latest batch."""
-        return self._snapshots("catalog").latest()
+        return stored_catalog(self.spark, f"{self.output}/catalog").current()
 
     def current(self) -> DataFrame:
         """The catalogue summarised by category."""
@@ -32,4 +32,4 @@ class CatalogLoad(ContinuousJob):
 
     def _load(self, fetcher: Fetcher, requests: DataFrame, batch: str) -> None:
         checked = store_by_status(fetch_and_validate(spread(requests), fetcher), f"{self.output}/fetched/batch={batch}")
-        self._snapshots("catalog").advance(lambda current: merged_catalog(current, checked), batch)
+        stored_catalog(self.spark, f"{self.output}/catalog").merge(catalog_changes(checked), batch)

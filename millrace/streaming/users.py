@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from millrace.operators.reshape import from_rows
 from millrace.operators.validation import Record
-from millrace.plans.users.feed import USER, check_pages, routing
+from millrace.plans.users.feed import USER, check_pages, quarantined, routing, valid_users
 from millrace.sources.files import any_match
 from millrace.sources.parquet_files import read_parquet
 from millrace.sources.tables import SCHEMAS
@@ -13,9 +13,10 @@ from millrace.streaming.base import ContinuousJob
 
 
 class PageValidation(ContinuousJob):
-    """Appends each record to ``records/destination=valid`` or ``records/destination=quarantine``.
+    """Appends each record to the table ``records``, marked as valid or quarantined.
 
-    Both outputs are written by one sink and committed together, so a page is parsed once and never half routed.
+    Both kinds are written by one sink and committed together, so a page is parsed once and never half routed. Read them
+    with ``valid`` and ``quarantine``, which go by the sink's log: a subfolder may also hold files of a crashed batch.
     """
 
     def start(self, pages: DataFrame, declaration: Record = USER) -> StreamingQuery:
@@ -27,6 +28,14 @@ class PageValidation(ContinuousJob):
             return check_pages(from_rows(self.spark, SCHEMAS["user_pages"], []))
         return read_parquet(self.spark, f"{self.output}/records")
 
+    def valid(self) -> DataFrame:
+        """The valid records so far, each exactly once."""
+        return valid_users(self.checked())
+
+    def quarantine(self) -> DataFrame:
+        """The invalid records and unreadable pages so far, each exactly once."""
+        return quarantined(self.checked())
+
     def current(self) -> DataFrame:
         """Where each record and each unreadable page went."""
         return routing(self.checked())

@@ -1,6 +1,7 @@
 """Each continuous job ends with the batch result, however its rows arrive and although a batch is replayed."""
 
 import random
+import shutil
 from functools import partial
 from pathlib import Path
 
@@ -80,6 +81,17 @@ def test_scoring_resumes_with_its_saved_model(spark, small_tables, tmp_path):
     assert_rows(scores, rows_of(score_subscribers(read_table(spark, small_tables, "telco_recent"), model)))
 
 
+def test_files_of_an_uncommitted_batch_do_not_double_a_record(spark, small_tables, tmp_path):
+    job = PageValidation(spark, str(tmp_path))
+    query = job.start(arriving(spark, table_path(small_tables, "user_pages"), SCHEMAS["user_pages"]))
+    query.awaitTermination()
+    assert "Exchange" not in query._jsq.explainInternal(False)
+    before = job.valid().count(), job.quarantine().count()
+    for file in list(tmp_path.glob("records/destination=*/part-*")):
+        shutil.copy(file, file.with_name("part-of-a-crashed-batch.parquet"))
+    assert min(before) > 0 and (job.valid().count(), job.quarantine().count()) == before
+
+
 def test_a_key_that_leads_no_batch_can_still_win(spark, tmp_path):
     (tmp_path / "inbox").mkdir()
     for batch in range(3):
