@@ -1,22 +1,26 @@
 """What one task does to fetch a batch of requests from a live service.
 
-This is the library's only code that runs in Python workers. It imports nothing but the standard library and is sent
-to the executors with the task, so the package need not be installed there.
+This code runs in Python workers. It imports nothing but the standard library and is sent to the executors with the
+task, so the package need not be installed there.
 """
 
 import asyncio
+import http.client
 import json
-import logging
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Awaitable, Callable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any, NamedTuple
 
-_log = logging.getLogger(__name__)
+# The reasons given for a failed try that raised nothing itself.
+TOO_SLOW = "no reply in time"
+NOT_JSON = "the body is not well-formed JSON"
+BAD_STATUS = "HTTP %s: %s"
 
 _READ_BYTES = 1 << 16
 
@@ -35,6 +39,7 @@ class Outcome(NamedTuple):
     cause: str | None
     last_status: int | None = None
     last_body: str | None = None
+    reason: str | None = None
 
 
 Request = Mapping[str, Any]
@@ -43,6 +48,19 @@ Request = Mapping[str, Any]
 Call = Callable[[Request, int], Awaitable[Reply]]
 
 
+class _SlotThreads(ThreadPoolExecutor):
+    """The threads that calls block in, with a record of what each slot has ``started`` in them."""
+
+    def __init__(self, slots: int):
+        super().__init__(slots)
+        self.started: ContextVar[list[Future]] = ContextVar("started")
+
+    def submit(self, function: Callable, /, *arguments: Any) -> Future:
+        future = super().submit(function, *arguments)
+        self.started.get([]).append(future)
+        return future
+
+
 @dataclass(frozen=True)
 class Caller:
     """Fetches batches with at most ``slots`` calls in flight. ``schedule`` lists each try's number and prior wait."""
@@ -59,14 +77,18 @@ class Caller:
 
     async def _in_waves(self, requests: Sequence[Request]) -> list[Outcome]:
         """Give all open requests one try, wait, and go again. A batch thus pays each wait once, not once per key."""
-        # Calls that block in a thread outlive their timeout. With one thread per slot they still count as in flight.
-        asyncio.get_running_loop().set_default_executor(ThreadPoolExecutor(self.slots))
+        threads = _SlotThreads(self.slots)
+        asyncio.get_running_loop().set_default_executor(threads)
         outcomes: dict[int, Outcome] = {}
         still_open = list(range(len(requests)))
 
         async def work_through(queue: Iterator[int], attempt: int) -> None:
             for index in queue:
+                threads.started.set(blocking := [])
                 outcomes[index] = await self._try(requests[index], attempt)
+                # A call that blocks in a thread outlives its timeout. It keeps its slot until it ends, so that it still
+                # counts as in flight and no other request's time runs while waiting for that thread.
+                await asyncio.gather(*map(asyncio.wrap_future, blocking), return_exceptions=True)
 
         for attempt, wait_seconds in self.schedule:
             if not still_open:
@@ -81,14 +103,15 @@ class Caller:
         try:
             async with asyncio.timeout(self.timeout_seconds):
                 status, body = await self.call(request, attempt)
-        except TimeoutError:
-            return Outcome(attempt, "timeout")
+        except TimeoutError as error:
+            return Outcome(attempt, "timeout", reason=str(error) or TOO_SLOW)
         except Exception as error:
-            _log.info("try %d got no reply: %r", attempt, error)
-            return Outcome(attempt, "no_reply")
+            return Outcome(attempt, "no_reply", reason=str(error) or type(error).__name__)
         if not 200 <= status <= 299:
-            return Outcome(attempt, "bad_status", status, body)
-        return Outcome(attempt, "bad_json" if self.require_json and not _is_json(body) else None, status, body)
+            return Outcome(attempt, "bad_status", status, body, BAD_STATUS % (status, body or ""))
+        if self.require_json and not _is_json(body):
+            return Outcome(attempt, "bad_json", status, body, NOT_JSON)
+        return Outcome(attempt, None, status, body)
 
 
 def _is_json(body: str | None) -> bool:
@@ -125,6 +148,9 @@ class HttpGet:
             # The socket's own timeout starts anew with every byte, so it alone would never end a trickling reply.
             while chunk := response.read1(_READ_BYTES):
                 if time.monotonic() > deadline:
-                    raise TimeoutError(url)
+                    raise TimeoutError
                 chunks.append(chunk)
+            # A dropped connection looks like the end of the body, but for the announced bytes that are still due.
+            if outstanding := getattr(response, "length", None):
+                raise http.client.IncompleteRead(b"".join(chunks), outstanding)
             return Reply(response.status, b"".join(chunks).decode("utf-8", "replace"))

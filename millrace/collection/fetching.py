@@ -34,8 +34,9 @@ class FetchPolicy:
         return range(self.earlier_tries + 1, self.earlier_tries + self.backoff.tries + 1)
 
 
-# A fetcher keeps every request and adds four columns that describe its last try: ``attempts`` (that try's number),
-# ``last_status``, ``last_body`` and ``cause`` (null on success, else 'no_reply', 'timeout', 'bad_status', 'bad_json').
+# A fetcher keeps every request and adds five columns that describe its last try: ``attempts`` (that try's number),
+# ``last_status``, ``last_body``, ``cause`` (null on success, else 'no_reply', 'timeout', 'bad_status' or 'bad_json')
+# and ``reason``, the error in the fetcher's own words.
 Fetcher = Callable[[DataFrame, FetchPolicy], DataFrame]
 
 
@@ -47,7 +48,7 @@ def fetch(requests: DataFrame, key: str, fetcher: Fetcher, policy: FetchPolicy =
     """
     ok = F.col("cause").isNull()
     waited = F.lit(list(accumulate(policy.backoff.waits_ms, initial=0)))
-    failure = F.format_string(f"{key}=%s failed after %s tries: %s", key, "attempts", "cause")
+    failure = F.format_string(f"{key}=%s failed after %s tries: %s", key, "attempts", "reason")
     return fetcher(requests, policy).withColumns(
         {
             "ok": ok,

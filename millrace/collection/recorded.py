@@ -7,10 +7,14 @@ made and no time passes, so this fetcher is a plain projection that runs as wide
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.collection.calls import BAD_STATUS, NOT_JSON, TOO_SLOW
 from millrace.collection.fetching import FetchPolicy
 from millrace.functions.json_values import parse_json
+from millrace.functions.text import or_empty
 from millrace.operators.reshape import computed_once
 
+NO_CONNECTION = "no connection"
+
 
 def replay_recorded(requests: DataFrame, policy: FetchPolicy) -> DataFrame:
     """Give each request the outcome that a live service, answering as recorded, would have had under ``policy``."""
@@ -29,11 +33,19 @@ def replay_recorded(requests: DataFrame, policy: FetchPolicy) -> DataFrame:
     succeeded_on = F.col("_succeeded_on")
     attempts = F.coalesce(succeeded_on, F.lit(policy.attempts[-1]))
     last = reply_to(attempts)
+    fault = _delivery_fault(last, policy)
+    reason = (
+        F.when(fault == "no_reply", NO_CONNECTION)
+        .when(fault == "timeout", TOO_SLOW)
+        .when(fault == "bad_status", F.format_string(BAD_STATUS, last["http_status"], or_empty(last["body"])))
+        .otherwise(NOT_JSON)
+    )
     outcome = {
         "attempts": attempts,
-        "cause": F.when(succeeded_on.isNull(), F.coalesce(_delivery_fault(last, policy), F.lit("bad_json"))),
+        "cause": F.when(succeeded_on.isNull(), F.coalesce(fault, F.lit("bad_json"))),
         "last_status": last["http_status"],
         "last_body": last["body"],
+        "reason": F.when(succeeded_on.isNull(), reason),
     }
     return computed_once(requests, _succeeded_on=first_success).withColumns(outcome).drop("_succeeded_on")
 

@@ -20,7 +20,7 @@ from millrace.operators.table_rules import require_columns
 
 cloudpickle.register_pickle_by_value(calls)
 
-_OUTCOME_COLUMNS = "attempts int, cause string, last_status int, last_body string"
+_OUTCOME_COLUMNS = "attempts int, cause string, last_status int, last_body string, reason string"
 
 # When the policy sets no timeout, a connection that stays silent this long is still given up.
 _LONGEST_CALL_SECONDS = 300.0

@@ -232,7 +232,7 @@ def email_address() -> Check:
     return Check("email", "must be an email address", lambda value: value.rlike(r"\A[^@]++@[^.]*+\."))
 
 
-def error_list(location: str, code: str, message: str) -> Column:
+def error_list(location: str, code: str, message: str | Column) -> Column:
     """A list of one error, for faults that are found outside a declaration."""
     return _error((location,), code, message)
 
@@ -242,6 +242,6 @@ def error_text(errors: Column) -> Column:
     return F.array_join(F.transform(errors, lambda error: F.concat_ws(":", error["location"], error["code"])), ",")
 
 
-def _error(location: Location, code: str, message: str) -> Column:
+def _error(location: Location, code: str, message: str | Column) -> Column:
     place = F.concat_ws(".", *map(F.lit, location))
     return F.array(F.struct(place.alias("location"), F.lit(code).alias("code"), F.lit(message).alias("message")))

@@ -53,12 +53,12 @@ def fetch_replies(
 ) -> DataFrame:
     """Ask each service's fetcher about every ``lookup_id``, side by side, and store the replies at ``location``.
 
-    The policy's limit on calls holds per service. A lookup that a service fails to answer has no reply from it.
+    The policy's limit on calls holds per service. A fetch that fails is stored too, with a ``fetch_error`` and no body.
     """
     if set(fetchers) != set(SERVICES):
         raise InputError(f"a forecast needs exactly these services: {', '.join(SERVICES)}")
     answers = (
-        fetch(lookups, "lookup_id", fetcher, policy).where("ok").withColumn("api_name", F.lit(service))
+        fetch(lookups, "lookup_id", fetcher, policy).withColumn("api_name", F.lit(service))
         for service, fetcher in fetchers.items()
     )
     replies = reduce(DataFrame.union, answers).select(
@@ -67,6 +67,7 @@ def fetch_replies(
         "api_name",
         F.localtimestamp().alias("received_at"),
         "body",
+        F.col("error").alias("fetch_error"),
     )
     return write_parquet(replies, location)
 
@@ -76,17 +77,20 @@ def check_lookups(replies: DataFrame) -> DataFrame:
 
     The latest reply counts even if an earlier one was better. One aggregate picks all three, so only they are parsed.
     """
+    fetch_error = F.col("fetch_error") if "fetch_error" in replies.columns else F.lit(None).cast("string")
 
     def latest(service: str) -> Column:
         recency = F.when(F.col("api_name") == service, F.struct("received_at", "reply_id"))
-        return F.max_by(F.struct("body"), recency).alias(f"_{service}")
+        return F.max_by(F.struct("body", fetch_error.alias("fetch_error")), recency).alias(f"_{service}")
 
     lookups = spread(replies.groupBy("lookup_id").agg(*map(latest, SERVICES)), scan=replies)
     for service, declaration in SERVICES.items():
         reply, errors = F.col(f"_{service}"), f"{service}_errors"
         lookups = v.validate(lookups, parse_json(replies.sparkSession, reply["body"]), declaration, service, errors)
         absent = v.error_list("reply", "missing", "is required")
-        lookups = lookups.withColumn(errors, F.when(reply.isNull(), absent).otherwise(F.col(errors))).drop(reply)
+        failed = v.error_list("reply", "fetch", reply["fetch_error"])
+        unanswered = F.when(reply.isNull(), absent).when(reply["fetch_error"].isNotNull(), failed)
+        lookups = lookups.withColumn(errors, F.coalesce(unanswered, F.col(errors))).drop(reply)
     return lookups
 
 

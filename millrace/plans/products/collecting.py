@@ -11,7 +11,7 @@ from millrace.sources.documents import write_json_lines
 from millrace.sources.parquet_files import write_parquet
 
 _OUTCOME_COLUMNS = ("request_id", "item_id", "ok", "attempts", "backoff_ms", "body", "error")
-_DEAD_LETTER_COLUMNS = ("request_id", "item_id", "cause", "last_status", "last_body", "error")
+_DEAD_LETTER_COLUMNS = ("request_id", "item_id", "cause", "last_status", "last_body", "error", "reason")
 
 
 @dataclass(frozen=True)
@@ -37,13 +37,13 @@ def run_collection(
     The dead letters are taken from the stored outcomes, so both stem from one and the same fetch.
     """
     fetched = fetch(requests, "item_id", fetcher, policy)
-    failure = "cause", "last_status", F.when(~F.col("ok"), F.col("last_body")).alias("last_body")
+    failure = "cause", "reason", "last_status", F.when(~F.col("ok"), F.col("last_body")).alias("last_body")
     stored = write_parquet(fetched.select(*_OUTCOME_COLUMNS, *failure), f"{output}/outcomes")
     return Collection(stored.select(*_OUTCOME_COLUMNS), write_dead_letters(stored, f"{output}/dead_letters"))
 
 
 def write_dead_letters(fetched: DataFrame, location: str) -> DataFrame:
-    """Replace a JSON output with the requests that failed every try and the cause of their last failure."""
+    """Replace a JSON output with the requests that failed every try and the cause and reason of their last failure."""
     return write_json_lines(fetched.where(~F.col("ok")).select(*_DEAD_LETTER_COLUMNS), location)
 
 

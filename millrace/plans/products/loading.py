@@ -7,6 +7,7 @@ from millrace.collection.fetching import Fetcher, FetchPolicy, fetch
 from millrace.collection.recorded import replay_recorded
 from millrace.functions.json_values import parse_json
 from millrace.functions.text import normalize
+from millrace.operators.reshape import from_rows
 from millrace.operators.validation import Record, above, error_text, integer, number, string, validate
 from millrace.sources.csv_files import read_written_csv, write_csv
 from millrace.sources.parquet_files import write_parquet, write_verified
@@ -19,14 +20,19 @@ PRODUCT = Record(
 # The load waits for slow replies and takes any body. A bad body is the record's fault, so asking again would not help.
 LOAD_POLICY = FetchPolicy(timeout_ms=None, require_json=False, max_in_flight=5)
 
+_SUMMARY_COLUMNS = (
+    "requested bigint, collected bigint, extract_failed bigint, valid_count bigint, invalid_count bigint,"
+    " saved_count bigint, roundtrip_count bigint"
+)
+
 
 def fetch_and_validate(
     requests: DataFrame, fetcher: Fetcher = replay_recorded, policy: FetchPolicy = LOAD_POLICY
 ) -> DataFrame:
     """Fetch and validate every request, dropping none.
 
-    ``status`` is 'valid' with a ``product``, 'invalid' with ``raw_body`` and ``errors``, or 'failed' with a
-    ``fetch_error``.
+    ``status`` is 'valid' with a ``product``, 'invalid' with ``raw_body`` and ``errors``, or 'failed' with the
+    fetcher's own text for its last error as ``fetch_error``.
     """
     fetched = fetch(requests, "item_id", fetcher, policy)
     checked = validate(fetched, parse_json(requests.sparkSession, F.col("body")), PRODUCT, value="product")
@@ -37,7 +43,7 @@ def fetch_and_validate(
         F.when(status == "valid", F.col("product")).alias("product"),
         F.when(status == "invalid", F.col("body")).alias("raw_body"),
         F.when(status == "invalid", F.col("errors")).alias("errors"),
-        F.col("error").alias("fetch_error"),
+        F.col("reason").alias("fetch_error"),
     )
 
 
@@ -77,18 +83,12 @@ def run_product_load(
     """
     checked = store_by_status(fetch_and_validate(requests, fetcher, policy), f"{output}/fetched")
     products = valid_products(checked)
+    counts = (F.count_if(F.col("status") == status) for status in ("valid", "invalid", "failed"))
+    valid, invalid, failed = checked.agg(*counts).first()
     _, round_trip = concurrently(
         requests.sparkSession,
         lambda: write_csv(products, f"{output}/products_csv"),
-        lambda: write_verified(products, f"{output}/products"),
-    )
-    status = F.col("status")
-    return checked.agg(
-        F.count("*").alias("requested"),
-        F.count_if(status != "failed").alias("collected"),
-        F.count_if(status == "failed").alias("extract_failed"),
-        F.count_if(status == "valid").alias("valid_count"),
-        F.count_if(status == "invalid").alias("invalid_count"),
-        F.lit(round_trip.saved_count).cast("bigint").alias("saved_count"),
-        F.lit(round_trip.roundtrip_count).cast("bigint").alias("roundtrip_count"),
+        lambda: write_verified(products, f"{output}/products", valid),
     )
+    summary = (valid + invalid + failed, valid + invalid, failed, valid, invalid, *round_trip)
+    return from_rows(requests.sparkSession, _SUMMARY_COLUMNS, [summary])

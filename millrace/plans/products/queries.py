@@ -7,6 +7,7 @@ from millrace.collection.recorded import replay_recorded
 from millrace.collection.store import CollectionStore
 from millrace.plans.products import collecting, loading
 from millrace.plans.products.catalog import merge_into_catalog
+from millrace.plans.products.gaps import run_gap_report
 from millrace.sources.parquet_files import write_parquet
 from millrace.sources.tables import read_table
 from millrace.workspace import new_folder, spread
@@ -20,7 +21,7 @@ def keyed_collection(spark: SparkSession, data_dir: str) -> DataFrame:
 def fetch_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests that failed every try and why, as read back from the JSON dead-letter output."""
     fetched = fetch(_requests(spark, data_dir), "item_id", replay_recorded)
-    return collecting.write_dead_letters(fetched, new_folder(spark, "dead-letters"))
+    return collecting.write_dead_letters(fetched, new_folder(spark, "dead-letters")).drop("reason")
 
 
 def fetch_retry_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,5 +59,11 @@ def product_catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_into_catalog(loading.fetch_and_validate(_requests(spark, data_dir)), new_folder(spark, "catalog"))
 
 
+def catalog_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The traded items that the product load leaves out of the catalogue, with the stage and reason of the failure."""
+    events = read_table(spark, data_dir, "shop_events")
+    return run_gap_report(events, _requests(spark, data_dir), new_folder(spark, "catalog-gaps"))
+
+
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "product_requests"))

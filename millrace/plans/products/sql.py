@@ -14,7 +14,11 @@ WITH tries AS (
                 WHEN coalesce(replies[3].latency_ms > 2000, true) THEN 'timeout'
                 WHEN replies[3].http_status NOT BETWEEN 200 AND 299 THEN 'bad_status'
                 ELSE 'bad_json' END AS cause,
-           'item_id=' || item_id || ' failed after 3 tries: ' || cause AS error
+           'item_id=' || item_id || ' failed after 3 tries: ' || CASE cause
+                WHEN 'no_reply' THEN 'no connection'
+                WHEN 'timeout' THEN 'no reply in time'
+                WHEN 'bad_status' THEN concat('HTTP ', replies[3].http_status, ': ', replies[3].body)
+                WHEN 'bad_json' THEN 'the body is not well-formed JSON' END AS error
     FROM tries
 )"""
 
@@ -78,3 +82,17 @@ SELECT request_id, item_id, raw_body, array_to_string(faults, ',') AS errors, le
 FROM checked WHERE len(faults) > 0"""
 
 PRODUCT_CATALOG_UPSERT = f"{PRODUCT_TABLES} SELECT * FROM catalogue"
+
+CATALOG_GAP_REPORT = f"""{PRODUCT_TABLES}, gaps AS (
+    SELECT item_id, count(*) AS event_rows FROM shop_events ANTI JOIN products USING (item_id)
+    WHERE event_type IN ('purchase', 'refund') AND item_id IS NOT NULL GROUP BY item_id
+), latest AS (
+    SELECT * FROM product_requests
+    QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY requested_at DESC, request_id DESC) = 1
+)
+SELECT item_id, event_rows, request_id,
+       CASE WHEN request_id IS NULL THEN 'unrequested' WHEN faults IS NULL THEN 'fetch' ELSE 'validation' END AS stage,
+       CASE WHEN stage = 'validation' THEN array_to_string(faults, ',')
+            WHEN stage = 'fetch' AND replies[3].http_status IS NULL THEN 'no connection'
+            WHEN stage = 'fetch' THEN concat('HTTP ', replies[3].http_status, ': ', replies[3].body) END AS reason
+FROM gaps LEFT JOIN latest USING (item_id) LEFT JOIN (SELECT request_id, faults FROM checked) USING (request_id)"""

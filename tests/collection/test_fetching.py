@@ -1,16 +1,18 @@
 """Fetching against stand-ins for a service. All replies are made up, and no test opens a connection."""
 
 import asyncio
+import http.client
 import io
 import json
 import time
 import urllib.error
 from itertools import accumulate
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from millrace.collection.calls import Caller, HttpGet, Reply
+from millrace.collection.calls import TOO_SLOW, Caller, HttpGet, Outcome, Reply
 from millrace.collection.fetching import FetchPolicy, fetch
 from millrace.collection.recorded import replay_recorded
 from millrace.collection.service import HttpFetcher, ServiceFetcher
@@ -30,15 +32,15 @@ def requests(spark, count):
 def test_passing_failures_recover_and_lasting_ones_become_dead_letters(spark, tmp_path):
     async def call(request, attempt):
         if request["item_id"] in (23, 47) or (request["item_id"] % 17, attempt) == (0, 1):
-            raise ConnectionError
+            raise ConnectionError("name not resolved")
         return Reply(200, "{}")
 
     collection = run_collection(requests(spark, 60), str(tmp_path), ServiceFetcher(call))
     assert rows_of(collection.summary()) == [(60, 58, 2)]
     assert_rows(collection.outcomes.groupBy("attempts", "backoff_ms").count(), [(1, 0, 54), (2, 50, 4), (3, 150, 2)])
     assert_rows(
-        collection.dead_letters.select("item_id", "error"),
-        [(item, f"item_id={item} failed after 3 tries: no_reply") for item in (23, 47)],
+        collection.dead_letters.select("reason", "error"),
+        [("name not resolved", f"item_id={item} failed after 3 tries: name not resolved") for item in (23, 47)],
     )
 
 
@@ -47,8 +49,9 @@ def test_live_calls_and_recorded_replies_give_the_same_outcomes(spark, tmp_path,
     timeout_ms = policy.timeout_ms
 
     async def call(request, attempt):
-        reply = request["replies"][attempt - 1]
-        status = int(reply["http_status"])
+        reply = dict(enumerate(request["replies"] or [], 1)).get(attempt) or {}
+        if (status := reply.get("http_status")) is None:
+            raise ConnectionError("no connection")
         if timeout_ms and (reply["latency_ms"] is None or reply["latency_ms"] > timeout_ms):
             raise TimeoutError
         return Reply(status, reply["body"])
@@ -84,10 +87,42 @@ def test_a_hanging_call_times_out_and_retries_wait_their_turn():
         return Reply(200, "1")
 
     caller = Caller(call, 2, schedule=[(1, 0), (2, 0.05), (3, 0.1)], timeout_seconds=0.02, require_json=True)
-    assert caller.fetch_all([{"hangs": 1}, {"hangs": 0}]) == [(3, "timeout", None, None), (1, None, 200, "1")]
+    hanging, healthy = caller.fetch_all([{"hangs": 1}, {"hangs": 0}])
+    assert (hanging, healthy) == (Outcome(3, "timeout", reason=TOO_SLOW), Outcome(1, None, 200, "1"))
     assert started[2] - started[1] >= 0.05 and started[3] - started[2] >= 0.1
 
 
+def test_a_call_that_blocks_its_thread_leaves_its_neighbours_alone_and_the_limit_intact():
+    changes = []
+
+    def get(seconds):
+        changes.append(1)
+        time.sleep(seconds)
+        changes.append(-1)
+        return Reply(200, "1")
+
+    async def call(request, attempt):
+        return await asyncio.to_thread(get, request["seconds"])
+
+    caller = Caller(call, 1, schedule=[(1, 0), (2, 0)], timeout_seconds=0.3, require_json=True)
+    outcomes = caller.fetch_all([{"seconds": 1.5}, {"seconds": 0}, {"seconds": 0}])
+    assert [outcome[:2] for outcome in outcomes] == [(2, "timeout"), (1, None), (1, None)]
+    assert max(accumulate(changes)) == 1
+
+
+def test_a_body_that_is_cut_short_is_tried_again():
+    bodies = [b"cut", b"whole"]
+
+    def open_url(request, timeout):
+        wire = io.BytesIO(b"HTTP/1.1 200 OK\r\nContent-Length: 5\r\n\r\n" + bodies.pop(0))
+        response = http.client.HTTPResponse(SimpleNamespace(makefile=lambda mode: wire))
+        response.begin()
+        return response
+
+    caller = Caller(HttpGet("https://shop.example/{item}", {}, 5, open_url), 1, [(1, 0), (2, 0)], None, False)
+    assert caller.fetch_all([{"item": 1}]) == [Outcome(2, None, 200, "whole")]
+
+
 def test_http_fills_the_template_and_keeps_error_pages(spark):
     def open_url(request, timeout):
         if request.full_url.endswith("/gone"):
@@ -110,7 +145,7 @@ def test_a_trickling_http_reply_is_given_up():
             return b" "
 
     call = HttpGet("https://shop.example/{item}", {}, 0.05, lambda request, timeout: Trickle())
-    assert Caller(call, 1, [(1, 0)], None, False).fetch_all([{"item": 1}]) == [(1, "timeout", None, None)]
+    assert Caller(call, 1, [(1, 0)], None, False).fetch_all([{"item": 1}]) == [Outcome(1, "timeout", reason=TOO_SLOW)]
 
 
 def test_a_template_must_be_http_and_name_real_columns(spark):

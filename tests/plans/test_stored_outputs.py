@@ -9,11 +9,12 @@ from millrace.collection.calls import Reply
 from millrace.collection.service import ServiceFetcher
 from millrace.errors import RoundTripError
 from millrace.functions.csv_text import BYTE_ORDER_MARK
-from millrace.plans.forecasts.combining import fetch_replies, run_forecast_collection
+from millrace.plans.forecasts.combining import check_lookups, fetch_replies, rejections, run_forecast_collection
 from millrace.plans.forecasts.queries import forecast_rejections
 from millrace.plans.logs.archive import archive_logs, verify_archive
 from millrace.plans.products import sql as products_sql
 from millrace.plans.products.catalog import merge_into_catalog
+from millrace.plans.products.gaps import run_gap_report
 from millrace.plans.products.loading import fetch_and_validate, run_product_load
 from millrace.plans.users import sql as users_sql
 from millrace.plans.users.directory import merge_into_directory
@@ -94,7 +95,7 @@ def test_forecasts_are_stored_twice_and_every_other_lookup_is_explained(spark, t
     assert {"missing", "type", "length", "range"} == {row.code for row in rejections}
 
 
-def test_forecasts_from_live_services_skip_a_lookup_that_one_service_fails(spark, tmp_path):
+def test_forecasts_from_live_services_explain_a_lookup_that_one_service_fails(spark, tmp_path):
     # Made-up replies; the address service does not know lookup 1.
     bodies = {
         "weather": {"hourly": {"time": ["2025-10-01T09:00"], "temperature_c": [7], "precipitation_probability": [0]}},
@@ -112,3 +113,16 @@ def test_forecasts_from_live_services_skip_a_lookup_that_one_service_fails(spark
     replies = fetch_replies(lookups, {service: fetcher(service) for service in bodies}, f"{tmp_path}/replies")
     hours = run_forecast_collection(replies, str(tmp_path))
     assert_rows(hours.select("lookup_id", "population", "temperature_c"), [(0, 5, 7.0), (2, 5, 7.0)])
+    (rejection,) = rejections(check_lookups(replies)).collect()
+    assert rejection[:4] == (1, "ip", "reply", "fetch") and "HTTP 404" in rejection.message
+
+
+def test_a_catalogue_gap_and_its_dead_letter_keep_the_fetchers_own_words(spark, tmp_path):
+    async def call(request, attempt):
+        raise OSError(f"certificate expired (try {attempt})")
+
+    events = spark.createDataFrame([(1, None, 7, "refund", 1.0), (2, None, 8, "purchase", 1.0)], SCHEMAS["shop_events"])
+    requests = spark.createDataFrame([(1, 7, None, None)], SCHEMAS["product_requests"])
+    gaps = run_gap_report(events, requests, str(tmp_path), ServiceFetcher(call))
+    assert_rows(gaps, [(7, 1, 1, "fetch", "certificate expired (try 3)"), (8, 1, None, "unrequested", None)])
+    assert_rows(spark.read.json(f"{tmp_path}/dead_letters").select("error"), [("certificate expired (try 3)",)])

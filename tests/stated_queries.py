@@ -75,6 +75,7 @@ STATED = {
     products.product_csv_export: products_sql.PRODUCT_CSV_EXPORT,
     products.product_quarantine: products_sql.PRODUCT_QUARANTINE,
     products.product_catalog_upsert: products_sql.PRODUCT_CATALOG_UPSERT,
+    products.catalog_gap_report: products_sql.CATALOG_GAP_REPORT,
     forecasts.forecast_collection: forecasts_sql.FORECAST_COLLECTION,
     churn.churn_type_inference: churn_sql.CHURN_TYPE_INFERENCE,
     churn.churn_typed_load: churn_sql.CHURN_TYPED_LOAD,
