@@ -15,6 +15,12 @@ WHITE_SPACE = (
 # Cell texts that exported tables use for "no value".
 MISSING_TOKENS = ("", " ", "NA", "N/A", "null")
 
+# The longer list of such texts that spreadsheets and statistics programs write.
+SPREADSHEET_MISSING_TOKENS = (
+    *("NA", "N/A", "n/a", "NULL", "null", "None", "NaN", "nan", "-NaN", "-nan", "<NA>"),
+    *("#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"),
+)
+
 # Spellings of a two-valued outcome, in lower case.
 POSITIVE_LABELS = ("yes", "true", "1")
 NEGATIVE_LABELS = ("no", "false", "0")

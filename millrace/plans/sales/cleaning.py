@@ -12,7 +12,7 @@ from millrace.operators.quantiles import count_values, quantile, rank_values
 from millrace.operators.table_rules import null_cells, require_columns
 from millrace.plans.sales.categories import with_category_names
 from millrace.plans.sales.lines import LINE_COLUMNS
-from millrace.plans.sales.rules import CleaningRules
+from millrace.plans.sales.rules import UNKNOWN_REGION, CleaningRules
 from millrace.sources.parquet_files import write_parquet
 from millrace.workspace import concurrently
 
@@ -28,10 +28,12 @@ class CleaningOutcome:
     audit: DataFrame
 
 
-def run_cleaning(lines: DataFrame, category_info: DataFrame, output: str) -> CleaningOutcome:
+def run_cleaning(
+    lines: DataFrame, category_info: DataFrame, output: str, region_fill: str = UNKNOWN_REGION
+) -> CleaningOutcome:
     """Clean the lines by their own rules, and store each part of the outcome in a subfolder of ``output``."""
     spark = lines.sparkSession
-    rules = CleaningRules.learn(require_columns(lines, LINE_COLUMNS))
+    rules = CleaningRules.learn(require_columns(lines, LINE_COLUMNS), region_fill)
     stored_rules, cleaned = concurrently(
         spark, lambda: rules.save(f"{output}/rules"), lambda: write_parquet(rules.apply(lines), f"{output}/cleaned")
     )

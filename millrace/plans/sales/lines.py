@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.numeric import mask_negative
+from millrace.functions.text import null_if_missing
 from millrace.operators.coercion import coerce_numbers, coerce_timestamps
 from millrace.operators.imputation import MedianFill
 from millrace.operators.order_statistics import counted_quantiles
@@ -21,9 +22,17 @@ TERMS = ("category", "quantity", "unit_price", "discount")
 CLIPPED_COLUMNS = ("unit_price", "quantity")
 
 
-def read_line_files(spark: SparkSession, location: str, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
-    """Read headed CSV order lines as text."""
-    return read_csv_text(spark, location, required)
+def read_line_files(
+    spark: SparkSession, location: str, required: Sequence[str] = REQUIRED_COLUMNS, missing_tokens: Sequence[str] = ()
+) -> DataFrame:
+    """Read headed CSV order lines as text. Only empty cells are null, unless ``missing_tokens`` names further ones."""
+    return without_tokens(read_csv_text(spark, location, required), missing_tokens)
+
+
+def without_tokens(lines: DataFrame, tokens: Sequence[str]) -> DataFrame:
+    """Turn the cells of raw lines that are exactly one of ``tokens`` into null."""
+    present = [name for name in LINE_COLUMNS if name in lines.columns]
+    return lines.withColumns({name: null_if_missing(F.col(name), tokens) for name in present}) if tokens else lines
 
 
 def with_types(lines: DataFrame) -> DataFrame:

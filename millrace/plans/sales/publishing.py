@@ -17,7 +17,14 @@ from millrace.plans.churn.statistics import charge_box_summary
 from millrace.plans.churn.subscribers import with_types as typed_subscribers
 from millrace.plans.sales.deliveries import merge_orders, split_deliveries
 from millrace.plans.sales.lines import REQUIRED_COLUMNS, tally
-from millrace.plans.sales.report import FIGURE_COLUMNS, count_orders, refusal_figures, report_figures, tallied_figures
+from millrace.plans.sales.report import (
+    FIGURE_COLUMNS,
+    TOP_CATEGORIES,
+    count_orders,
+    refusal_figures,
+    report_figures,
+    tallied_figures,
+)
 from millrace.retries import run_with_retries
 from millrace.sources.snapshots import Snapshots, timestamped
 from millrace.workspace import checkpoint, concurrently, measure
@@ -32,7 +39,9 @@ class PublishedReport:
     churn_charges: DataFrame
 
 
-def publish_report(lines: DataFrame, subscribers: DataFrame, output: str) -> PublishedReport:
+def publish_report(
+    lines: DataFrame, subscribers: DataFrame, output: str, categories: int = TOP_CATEGORIES
+) -> PublishedReport:
     """Store the report under its UTC run time, in ``output/figures`` and ``output/churn_charges``, beside earlier runs.
 
     If the lines are refused, ``RefusedError`` is raised and nothing is published.
@@ -40,7 +49,7 @@ def publish_report(lines: DataFrame, subscribers: DataFrame, output: str) -> Pub
     spark = lines.sparkSession
     run = timestamped()
     figures, charges = concurrently(
-        spark, lambda: report_figures(lines), lambda: charge_box_summary(typed_subscribers(subscribers))
+        spark, lambda: report_figures(lines, categories), lambda: charge_box_summary(typed_subscribers(subscribers))
     )
     # The figures are written last, so that a run which appears among them is complete.
     stored_charges = Snapshots(spark, f"{output}/churn_charges").write(run, charges)
@@ -48,7 +57,10 @@ def publish_report(lines: DataFrame, subscribers: DataFrame, output: str) -> Pub
 
 
 def report_runs(
-    read_inputs: Callable[[], tuple[DataFrame, DataFrame]], output: str, every_seconds: float | None = None
+    read_inputs: Callable[[], tuple[DataFrame, DataFrame]],
+    output: str,
+    every_seconds: float | None = None,
+    categories: int = TOP_CATEGORIES,
 ) -> Iterator[PublishedReport | RefusedError]:
     """Publish the report once, or endlessly with a pause between runs, yielding each report or refusal.
 
@@ -56,7 +68,7 @@ def report_runs(
     """
     while True:
         try:
-            yield run_with_retries(lambda: publish_report(*read_inputs(), output))
+            yield run_with_retries(lambda: publish_report(*read_inputs(), output, categories))
         except RefusedError as refusal:
             yield refusal
         if every_seconds is None:

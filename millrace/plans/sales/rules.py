@@ -11,7 +11,8 @@ from millrace.operators.imputation import MedianFill, learn_median_fill, median_
 from millrace.operators.outliers import Fences, winsorize
 from millrace.operators.reconcile import reconcile
 from millrace.operators.reshape import from_rows
-from millrace.plans.sales.lines import CLIPPED_COLUMNS, LineCounts, net_amount, with_types
+from millrace.operators.table_rules import require_columns
+from millrace.plans.sales.lines import CLIPPED_COLUMNS, TERMS, LineCounts, net_amount, with_types
 from millrace.sources.parquet_files import read_parquet, write_parquet
 from millrace.workspace import concurrently, measure
 
@@ -19,27 +20,31 @@ from millrace.workspace import concurrently, measure
 UNKNOWN_REGION = "Unknown"
 FLAGGED_PRICE = 100_000
 
+_RULE_COLUMNS = "rule_name string, subject string, figure double"
+
 
 @dataclass(frozen=True)
 class CleaningRules:
-    """How to fill a missing price, and the fences to which price and quantity are clipped."""
+    """How to fill a missing price or region, and the fences to which price and quantity are clipped."""
 
     price_fill: MedianFill
     fences: Mapping[str, Fences]
+    region_fill: str = UNKNOWN_REGION
 
     @classmethod
-    def learn(cls, lines: DataFrame) -> "CleaningRules":
+    def learn(cls, lines: DataFrame, region_fill: str = UNKNOWN_REGION) -> "CleaningRules":
         """Learn the median prices, per category and overall, before filling, and the fences after it."""
         counts = LineCounts.of(lines)
         price_fill = median_fill_from_counts(counts.prices, "category", "unit_price")
-        return cls(price_fill, counts.fences(price_fill))
+        return cls(price_fill, counts.fences(price_fill), region_fill)
 
     def apply(self, lines: DataFrame) -> DataFrame:
         """Type, fill and clip every line, and add ``net_sales``, ``flag`` (1 for a high price) and ``price_filled``.
 
         No line is dropped and none depends on another, so this also takes a stream.
         """
-        filled = self.price_fill.explain(with_types(lines).fillna({"region": UNKNOWN_REGION}))
+        typed = with_types(require_columns(lines, ["region", *TERMS]))
+        filled = self.price_fill.explain(typed.fillna({"region": self.region_fill}))
         derived = {
             "net_sales": net_amount(),
             "flag": F.when(F.col("unit_price") > FLAGGED_PRICE, 1).otherwise(0),
@@ -48,17 +53,19 @@ class CleaningRules:
         return winsorize(filled, CLIPPED_COLUMNS, self.fences).withColumns(derived).drop("group_median", "filled_from")
 
     def to_frame(self) -> DataFrame:
-        """The rules as a table of ``rule_name``, ``subject`` and ``figure``."""
+        """The learned figures as a table of ``rule_name``, ``subject`` and ``figure``."""
         medians = self.price_fill.medians.frame
         figures = [("price_fallback", "unit_price", self.price_fill.fallback)]
         for subject, (lower, upper) in self.fences.items():
             figures += [("lower_fence", subject, lower), ("upper_fence", subject, upper)]
-        table_wide = from_rows(medians.sparkSession, "rule_name string, subject string, figure double", figures)
+        table_wide = from_rows(medians.sparkSession, _RULE_COLUMNS, figures)
         return table_wide.union(medians.select(F.lit("price_median"), "category", "group_median"))
 
     def save(self, location: str) -> DataFrame:
-        """Store the rules, so that later runs need not read the history, and return them as stored."""
-        return write_parquet(self.to_frame(), location)
+        """Store the rules, so that later runs need not read the history, and return the figures as stored."""
+        figures = self.to_frame()
+        setting = from_rows(figures.sparkSession, _RULE_COLUMNS, [("region_fill", self.region_fill, None)])
+        return write_parquet(figures.union(setting), location).where(F.col("rule_name") != "region_fill")
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> "CleaningRules":
@@ -70,6 +77,7 @@ class CleaningRules:
         return cls(
             MedianFill("category", "unit_price", medians, figures["price_fallback", "unit_price"]),
             {name: Fences(figures["lower_fence", name], figures["upper_fence", name]) for name in CLIPPED_COLUMNS},
+            next((subject for rule_name, subject in figures if rule_name == "region_fill"), UNKNOWN_REGION),
         )
 
 

@@ -2,8 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace.plans.sales.rules import CleaningRules
 from millrace.plans.uploads import loading
+from millrace.plans.uploads.store import UploadedSales
 from millrace.sources.tables import read_table
+from millrace.workspace import new_folder
 
 
 def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,3 +17,12 @@ def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_upload_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order lines of all accepted uploads as one table."""
     return loading.load_rows(read_table(spark, data_dir, "csv_uploads"))
+
+
+def sales_upload_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the uploads into a cleaned sales table with the history's stored rules, and account for every file."""
+    folder = new_folder(spark, "uploaded-sales")
+    CleaningRules.learn(read_table(spark, data_dir, "sales_raw")).save(f"{folder}/rules")
+    store = UploadedSales(spark, folder)
+    store.load(read_table(spark, data_dir, "csv_uploads"), CleaningRules.load(spark, f"{folder}/rules"))
+    return store.files().select("upload_id", "accepted", "line_count", "nulls_before", "nulls_after", "total_sales")

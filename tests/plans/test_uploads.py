@@ -7,9 +7,14 @@ import random
 import pytest
 
 from millrace.functions.csv_text import BYTE_ORDER_MARK
-from millrace.plans.sales.lines import REQUIRED_COLUMNS
+from millrace.functions.text import SPREADSHEET_MISSING_TOKENS
+from millrace.plans.sales.lines import LINE_COLUMNS, REQUIRED_COLUMNS, read_line_files
+from millrace.plans.sales.rules import CleaningRules
+from millrace.plans.sales.sql import SALES_FEED_CLEANING
 from millrace.plans.uploads.loading import LOADED_COLUMNS, load_rows, read_upload_files
-from millrace.plans.uploads.queries import csv_header_check, csv_upload_rows
+from millrace.plans.uploads.queries import csv_header_check, csv_upload_rows, sales_upload_load
+from millrace.plans.uploads.store import UploadedSales
+from millrace.sources.tables import SCHEMAS
 from tests.support import assert_rows, duck, write_table
 
 HEADER = ",".join(REQUIRED_COLUMNS)
@@ -67,3 +72,38 @@ def test_bad_files_in_a_folder_do_not_stop_the_others(spark, tmp_path):
     for name, content in files.items():
         (tmp_path / f"{name}.csv").write_bytes(content)
     assert_rows(load_rows(read_upload_files(spark, str(tmp_path))).select("order_id"), [("a",), ("b",)])
+
+
+def test_the_account_of_a_load_is_that_of_its_records_cleaned_as_a_feed(spark, tables, tmp_path):
+    accounts, feed = {}, []
+    for upload_id, _, header, records, missing in parsed_uploads(tables):
+        accounts[upload_id] = [upload_id, not missing, 0, 0, 0, 0.0]
+        for record in [] if missing else records:
+            cells = map(dict(reversed(list(zip(header, record)))).get, LINE_COLUMNS)
+            known = (None if cell in ("", *SPREADSHEET_MISSING_TOKENS) else cell for cell in cells)
+            feed.append((len(feed), upload_id, None, *known))
+    write_table(tmp_path, "sales_feed", feed)
+    write_table(tmp_path, "sales_raw", duck(tables, "FROM sales_raw").fetchall())
+    for line_id, *cleaned, net_sales, _ in duck(tmp_path, SALES_FEED_CLEANING).fetchall():
+        _, upload_id, _, *raw = feed[line_id]
+        for place, amount in enumerate((1, raw.count(None), cleaned.count(None), net_sales or 0), 2):
+            accounts[upload_id][place] += amount
+    assert_rows(sales_upload_load(spark, tables), accounts.values())
+
+
+def test_an_upload_is_held_once_as_last_loaded_and_cleaned_by_the_stored_settings(spark, tmp_path):
+    history = spark.createDataFrame([("o", None, "r", "tea", "2", "10", "0")], SCHEMAS["sales_raw"])
+    CleaningRules.learn(history, region_fill="Elsewhere").save(f"{tmp_path}/rules")
+    rules, store = CleaningRules.load(spark, f"{tmp_path}/rules"), UploadedSales(spark, str(tmp_path))
+    tea, jam = f"{HEADER},region\na,tea,2,#N/A,0.5,NA\n", f"{HEADER}\nb,jam,2,10,0\n"
+    for load in ([(1, "a", tea), (2, "b", "order_id\nb\n"), (3, "c", "")], [(1, "a", tea), (2, "b", jam)]):
+        store.load(spark.createDataFrame(load, SCHEMAS["csv_uploads"]), rules)
+    assert_rows(store.lines().select("order_id", "region"), [("a", "Elsewhere"), ("b", "Elsewhere")])
+    assert_rows(store.refused(), [(3, "c", "category, discount, order_id, quantity, unit_price")])
+    assert_rows(store.best_categories(1), [("jam", 20.0, 1)])
+
+
+def test_missing_tokens_in_order_line_files_are_null_only_on_request(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(f"{HEADER},region\na,tea,2,1,0,NA\n")
+    regions = [read_line_files(spark, str(tmp_path), missing_tokens=tokens).first().region for tokens in ((), ["NA"])]
+    assert regions == ["NA", None]
