@@ -54,6 +54,9 @@ def _add_arguments(job: argparse.ArgumentParser, command: Callable[..., None]) -
             job.add_argument(parameter.name, metavar=parameter.name.upper())
         elif parameter.default == ():
             job.add_argument(f"--{_spelled(parameter.name)}", action="append", default=[], metavar="NAME=VALUE")
+        elif parameter.annotation is bool:
+            switch = argparse.BooleanOptionalAction
+            job.add_argument(f"--{_spelled(parameter.name)}", action=switch, default=parameter.default)
         else:
             value_type = (get_args(parameter.annotation) or [parameter.annotation])[0]
             required = parameter.default is parameter.empty

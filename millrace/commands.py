@@ -3,6 +3,7 @@
 An input is Parquet if its name or its files end in ``.parquet``, and otherwise in the job's text format.
 """
 
+import csv
 import json
 import sys
 from collections.abc import Callable, Sequence
@@ -17,31 +18,35 @@ from millrace.collection.recorded import replay_recorded
 from millrace.collection.service import HttpFetcher
 from millrace.collection.store import CollectionStore
 from millrace.errors import InputError, RefusedError
-from millrace.functions.text import with_separators
+from millrace.functions.text import SPREADSHEET_MISSING_TOKENS, with_separators
 from millrace.ml.models import BoostingSettings, ForestSettings, TabularModel
 from millrace.operators.sql import run_sql
+from millrace.operators.table_rules import require_columns
 from millrace.plans.churn.analysis import run_churn_analysis
 from millrace.plans.churn.model import score_subscribers
 from millrace.plans.churn.subscribers import read_subscriber_files
 from millrace.plans.events.summaries import read_event_files, summary_by_type
-from millrace.plans.forecasts.combining import fetch_replies, run_forecast_collection
+from millrace.plans.forecasts.combining import check_lookups, fetch_replies, rejections, run_forecast_collection
 from millrace.plans.logs.archive import archive_logs
 from millrace.plans.logs.traffic import read_log_files, traffic_report
 from millrace.plans.orders.analysis import run_order_analysis
 from millrace.plans.orders.summaries import read_order_files, sales_overview
 from millrace.plans.products.catalog import catalog_summary, merge_into_catalog
 from millrace.plans.products.collecting import run_collection
+from millrace.plans.products.gaps import run_gap_report
 from millrace.plans.products.loading import LOAD_POLICY, fetch_and_validate, run_product_load, store_by_status
 from millrace.plans.sales.cleaning import audit, run_cleaning, wide_sales_grid
 from millrace.plans.sales.deliveries import OrderBook
-from millrace.plans.sales.lines import read_line_files
+from millrace.plans.sales.lines import LINE_COLUMNS, REQUIRED_COLUMNS, read_line_files
 from millrace.plans.sales.publishing import ReportHistory, report_runs
-from millrace.plans.sales.rules import CleaningRules
+from millrace.plans.sales.report import TOP_CATEGORIES
+from millrace.plans.sales.rules import UNKNOWN_REGION, CleaningRules
 from millrace.plans.uploads.loading import check_headers, load_rows, read_upload_files
+from millrace.plans.uploads.store import UploadedSales
 from millrace.plans.users.directory import merge_into_directory
 from millrace.plans.users.feed import error_summary, read_page_files, run_feed_validation
 from millrace.sources.csv_files import read_csv_inferred, read_csv_typed
-from millrace.sources.parquet_files import is_parquet, read_parquet, write_parquet
+from millrace.sources.parquet_files import is_parquet, landed, read_parquet, write_parquet
 from millrace.sources.tables import SCHEMAS
 from millrace.streaming.base import arriving
 from millrace.streaming.churn import ChurnScoring
@@ -50,7 +55,11 @@ from millrace.streaming.logs import BusiestKeys, StatusCounts
 from millrace.streaming.products import CatalogLoad
 from millrace.streaming.sales import FeedCleaning, ReportRefresh
 from millrace.streaming.users import PageValidation
+from millrace.workspace import checkpoint
 
+_Reader = Callable[[SparkSession, str], DataFrame]
+
+# A result that is stored is shown up to this many rows. One that is not stored is printed whole.
 _SHOWN_ROWS = 100
 
 # The continuous jobs by name, each with the table whose columns its arriving files have.
@@ -66,14 +75,14 @@ _STREAMS = {
 }
 
 
-def log_report(spark: SparkSession, logs: str) -> None:
+def log_report(spark: SparkSession, logs: str, *, output: str | None = None) -> None:
     """Report the traffic, server errors and busiest paths and addresses in CSV access logs."""
-    _show(traffic_report(_read(spark, logs, read_log_files)).orderBy("kind", "place", "item"))
+    _deliver(output, report=traffic_report(_read(spark, logs, read_log_files)).orderBy("kind", "place", "item"))
 
 
 def log_archive(spark: SparkSession, logs: str, *, output: str) -> None:
     """Archive access logs as Parquet by day, and verify the archive."""
-    _show(archive_logs(_read(spark, logs, read_log_files), f"{output}/logs").orderBy("log_day"))
+    _print(archive_logs(_read(spark, logs, read_log_files), f"{output}/logs").orderBy("log_day"))
 
 
 def event_summary(spark: SparkSession, events: str) -> None:
@@ -86,7 +95,7 @@ def validate_users(spark: SparkSession, pages: str, *, output: str, directory: s
     checked = run_feed_validation(_read(spark, pages, read_page_files), output)
     if directory:
         merge_into_directory(checked, directory)
-    _show(checked.groupBy("destination").count(), error_summary(checked).orderBy("records", ascending=False))
+    _print(checked.groupBy("destination").count(), error_summary(checked).orderBy("records", ascending=False))
 
 
 def collect(
@@ -117,7 +126,14 @@ def load_products(
 def update_catalog(spark: SparkSession, requests: str, *, output: str, url_template: str | None = None) -> None:
     """Fetch and validate products, and merge them into the stored catalogue."""
     checked = store_by_status(fetch_and_validate(*_requests(spark, requests, url_template)), f"{output}/fetched")
-    _show(catalog_summary(merge_into_catalog(checked, f"{output}/catalog")))
+    _print(catalog_summary(merge_into_catalog(checked, f"{output}/catalog")))
+
+
+def catalog_gaps(spark: SparkSession, events: str, *, requests: str, output: str, url_template: str | None = None) -> None:
+    """List the traded items for which no request gives a valid product, and why."""
+    rows, fetcher = _requests(spark, requests, url_template)
+    gaps = run_gap_report(_read_as(spark, events, "shop_events"), rows, output, fetcher)
+    _show(gaps.orderBy("event_rows", ascending=False))
 
 
 def forecasts(spark: SparkSession, source: str, *, output: str, url: Sequence[str] = ()) -> None:
@@ -131,7 +147,8 @@ def forecasts(spark: SparkSession, source: str, *, output: str, url: Sequence[st
         replies = fetch_replies(lookups, fetchers, f"{output}/replies")
     else:
         replies = _read_as(spark, source, "forecast_replies")
-    _show(run_forecast_collection(replies, output).groupBy().count())
+    rejected = write_parquet(rejections(check_lookups(replies)), f"{output}/rejections")
+    _show(run_forecast_collection(replies, output).groupBy().count(), rejected.groupBy("api_name", "code").count())
 
 
 def load_uploads(spark: SparkSession, uploads: str, *, output: str) -> None:
@@ -141,16 +158,44 @@ def load_uploads(spark: SparkSession, uploads: str, *, output: str) -> None:
     _show(write_parquet(check_headers(files), f"{output}/files").where("NOT accepted"))
 
 
-def clean_sales(spark: SparkSession, lines: str, *, categories: str, output: str) -> None:
-    """Learn cleaning rules from CSV order lines, clean them, and report by category and region."""
-    outcome = run_cleaning(_read(spark, lines, read_line_files), _read_as(spark, categories, "category_info"), output)
-    by_region = wide_sales_grid(outcome.by_category_and_region)
-    _show(outcome.audit, outcome.by_category.orderBy("category"), by_region.orderBy("category"))
+def load_sales_uploads(
+    spark: SparkSession,
+    uploads: str,
+    *,
+    rules: str,
+    output: str,
+    top: int = TOP_CATEGORIES,
+    missing_tokens: bool = True,
+) -> None:
+    """Clean a folder of CSV files with the rules that clean-sales stored, and add them to the stored sales."""
+    store, tokens = UploadedSales(spark, output), SPREADSHEET_MISSING_TOKENS if missing_tokens else ()
+    store.load(_read(spark, uploads, read_upload_files), CleaningRules.load(spark, rules), tokens)
+    _show(store.refused())
+    _print(store.best_categories(top))
+
+
+def clean_sales(
+    spark: SparkSession,
+    lines: str,
+    *,
+    categories: str,
+    output: str,
+    region_fill: str = UNKNOWN_REGION,
+    missing_tokens: bool = False,
+) -> None:
+    """Learn cleaning rules from CSV order lines, clean them, and report by category and region.
+
+    With --missing-tokens, cells such as NA and #N/A are read as missing.
+    """
+    raw = _read_for_passes(spark, lines, _line_reader(LINE_COLUMNS, missing_tokens))
+    outcome = run_cleaning(raw, _read_as(spark, categories, "category_info"), output, region_fill)
+    _show(outcome.audit, outcome.by_category.orderBy("category"))
+    _deliver(output, wide_grid=wide_sales_grid(outcome.by_category_and_region).orderBy("category"))
 
 
-def apply_rules(spark: SparkSession, lines: str, *, rules: str, output: str) -> None:
+def apply_rules(spark: SparkSession, lines: str, *, rules: str, output: str, missing_tokens: bool = False) -> None:
     """Clean new CSV order lines with the rules that clean-sales stored."""
-    raw = _read(spark, lines, read_line_files)
+    raw = require_columns(_read(spark, lines, _line_reader(LINE_COLUMNS, missing_tokens)), LINE_COLUMNS)
     _show(audit(raw, write_parquet(CleaningRules.load(spark, rules).apply(raw), f"{output}/cleaned")))
 
 
@@ -161,13 +206,26 @@ def merge_deliveries(spark: SparkSession, deliveries: str, *, history: str, outp
     print(f"{merged.count()} lines stored, {book.quarantine().count()} in quarantine")
 
 
-def sales_report(spark: SparkSession, lines: str, *, subscribers: str, output: str, every: float | None = None) -> None:
+def sales_report(
+    spark: SparkSession,
+    lines: str,
+    *,
+    subscribers: str,
+    output: str,
+    every: float | None = None,
+    top: int = TOP_CATEGORIES,
+    missing_tokens: bool = False,
+) -> None:
     """Publish the sales report once or, with --every, again after each pause of that many seconds."""
 
+    def parsed_once(spark: SparkSession, location: str) -> DataFrame:
+        # Unlike a landed table, a checkpoint is dropped after its run, so a repeating job does not fill the folder.
+        return checkpoint(_line_reader(REQUIRED_COLUMNS, missing_tokens)(spark, location).select(*REQUIRED_COLUMNS))
+
     def read_inputs() -> tuple[DataFrame, DataFrame]:
-        return _read(spark, lines, read_line_files), _read(spark, subscribers, read_subscriber_files)
+        return _read(spark, lines, parsed_once), _read(spark, subscribers, read_subscriber_files)
 
-    for outcome in report_runs(read_inputs, output, every):
+    for outcome in report_runs(read_inputs, output, every, top):
         if not isinstance(outcome, RefusedError):
             print(f"report {outcome.run}")
             _show(_legible(outcome.figures).orderBy("place", "item"), outcome.churn_charges.orderBy("churn"))
@@ -183,15 +241,15 @@ def report_history(spark: SparkSession, deliveries: str, *, history: str, output
     _show(_legible(ReportHistory(lines, feed, output).backfill()).orderBy("run_month", "place", "item"))
 
 
-def sales_summary(spark: SparkSession, orders: str) -> None:
+def sales_summary(spark: SparkSession, orders: str, *, output: str | None = None) -> None:
     """Profile CSV orders and summarise their sales by region and category, without outliers."""
-    overview = sales_overview(_read(spark, orders, read_order_files))
-    _show(overview.profile, overview.row_counts, overview.summary.orderBy("place"))
+    overview = sales_overview(_read_for_passes(spark, orders, read_order_files))
+    _deliver(output, profile=overview.profile, row_counts=overview.row_counts, summary=overview.summary.sort("place"))
 
 
 def sales_analysis(spark: SparkSession, orders: str, *, output: str, max_rounds: int = 150) -> None:
     """Write chart tables for CSV orders, test them, and train and save the amount model."""
-    rows = _read(spark, orders, read_order_files)
+    rows = _read_for_passes(spark, orders, read_order_files)
     run_order_analysis(rows, output, settings=BoostingSettings(max_rounds=max_rounds)).show(vertical=True)
 
 
@@ -207,10 +265,12 @@ def score_churn(spark: SparkSession, subscribers: str, *, model: str, output: st
     _show(write_parquet(scores, f"{output}/scores").orderBy("churn_probability", ascending=False))
 
 
-def sql(spark: SparkSession, text: str, *, table: Sequence[str] = (), param: Sequence[str] = ()) -> None:
+def sql(
+    spark: SparkSession, text: str, *, table: Sequence[str] = (), param: Sequence[str] = (), output: str | None = None
+) -> None:
     """Run SQL over each --table NAME=LOCATION, binding each --param NAME=VALUE to the marker :NAME."""
     tables = {name: _read(spark, location, read_csv_inferred) for name, location in map(_pair, table)}
-    _show(run_sql(spark, text, tables, {name: _typed(value) for name, value in map(_pair, param)}))
+    _deliver(output, result=run_sql(spark, text, tables, {name: _typed(value) for name, value in map(_pair, param)}))
 
 
 def stream(
@@ -252,8 +312,10 @@ COMMANDS = (
     resume_collection,
     load_products,
     update_catalog,
+    catalog_gaps,
     forecasts,
     load_uploads,
+    load_sales_uploads,
     clean_sales,
     apply_rules,
     merge_deliveries,
@@ -268,10 +330,20 @@ COMMANDS = (
 )
 
 
-def _read(spark: SparkSession, location: str, read_text: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
+def _read(spark: SparkSession, location: str, read_text: _Reader) -> DataFrame:
     return read_parquet(spark, location) if is_parquet(spark, location) else read_text(spark, location)
 
 
+def _read_for_passes(spark: SparkSession, location: str, read_text: _Reader) -> DataFrame:
+    """Like ``_read``, for a job that scans its input several times."""
+    return _read(spark, location, lambda *source: landed(read_text(*source)))
+
+
+def _line_reader(required: Sequence[str], missing_tokens: bool) -> _Reader:
+    tokens = SPREADSHEET_MISSING_TOKENS if missing_tokens else ()
+    return partial(read_line_files, required=required, missing_tokens=tokens)
+
+
 def _read_as(spark: SparkSession, location: str, table: str) -> DataFrame:
     """Read Parquet, or CSV with all the columns of a declared table."""
     schema = SCHEMAS[table]
@@ -303,6 +375,26 @@ def _legible(figures: DataFrame) -> DataFrame:
     return figures.withColumn("figure", with_separators(figures["figure"]))
 
 
+def _deliver(output: str | None, **results: DataFrame) -> None:
+    """Store each result in a subfolder of ``output`` and show it, or without an output print it whole."""
+    for name, frame in results.items():
+        if output is None:
+            _print(frame)
+        else:
+            computed = checkpoint(frame)
+            write_parquet(computed, f"{output}/{name}")
+            _show(computed)
+
+
 def _show(*frames: DataFrame) -> None:
     for frame in frames:
         frame.show(_SHOWN_ROWS, truncate=False)
+
+
+def _print(*frames: DataFrame) -> None:
+    """Print all rows, fetching one partition at a time."""
+    writer = csv.writer(sys.stdout, delimiter="|", lineterminator="\n")
+    for frame in frames:
+        writer.writerow(frame.columns)
+        writer.writerows(frame.toLocalIterator(prefetchPartitions=True))
+        print()

@@ -20,17 +20,19 @@ CASES = [
     (["resume-collection {parquet}/product_requests.parquet --store {out}"], "recovered"),
     (["load-products {parquet}/product_requests.parquet --output {out} --max-in-flight 2"], "roundtrip_count"),
     (["update-catalog {parquet}/product_requests.parquet --output {out}"], "kitchen"),
+    (["catalog-gaps {csv}/shop_events --requests {parquet}/product_requests.parquet --output {out}"], "unrequested"),
     (["forecasts {csv}/forecast_replies --output {out}"], "count"),
     (["load-uploads {csv}/uploads --output {out}"], "missing_columns"),
     (
         [
-            "clean-sales {csv}/sales_raw --categories {csv}/category_info --output {out}",
+            "clean-sales {csv}/sales_raw --categories {csv}/category_info --output {out} --missing-tokens",
+            "load-sales-uploads {csv}/uploads --rules {out}/rules --output {out}/uploads --top 3 --no-missing-tokens",
             "apply-rules {csv}/sales_feed --rules {out}/rules --output {out}/feed",
         ],
         "after",
     ),
     (["merge-deliveries {csv}/sales_feed --history {csv}/sales_raw --output {out}"], "lines stored"),
-    (["sales-report {csv}/sales_raw --subscribers {csv}/telco_churn --output {out}"], "average_order"),
+    (["sales-report {csv}/sales_raw --subscribers {csv}/telco_churn --output {out} --top 3"], "average_order"),
     (["report-history {csv}/sales_feed --history {csv}/sales_raw --output {out}"], "2025-11-01"),
     (["sales-summary {csv}/sales_wide"], "rows_before"),
     (["sales-analysis {csv}/sales_wide --output {out} --max-rounds 2"], "reload_matches | true"),
@@ -80,6 +82,13 @@ def test_a_job_runs_and_prints_its_summary(run, lines, expected):
     assert expected in printed.out
 
 
+def test_a_long_result_is_delivered_whole(spark, run, tmp_path):
+    _, printed = run("sql 'SELECT id FROM range(250)'")
+    assert printed.out.split() == ["id", *map(str, range(250))]
+    run("sql 'SELECT id FROM range(250)' --output {out}")
+    assert spark.read.parquet(f"{tmp_path}/result").count() == 250
+
+
 def test_the_cases_cover_every_job():
     covered = {line.split()[0] for lines, _ in CASES for line in lines}
     assert covered == {command.__name__.replace("_", "-") for command in COMMANDS}
@@ -92,6 +101,7 @@ def test_the_cases_cover_every_job():
         ("sales-analysis {csv}/sales_raw --output {out}", "missing required columns: amount"),
         ("churn-analysis {csv}/web_logs --output {out}", "columns: churn, contract, monthly_charges"),
         ("sales-report {out}/bad.csv --subscribers {csv}/telco_churn --output {out}", "discount is outside 0 to 1"),
+        ("apply-rules {out}/bad.csv --rules {out} --output {out}", "missing required columns: order_date, region"),
         ("stream feed-cleaning {csv}/sales_feed --output {out}", "--history"),
         ("sql 'SELECT nothing'", "nothing"),
     ],
