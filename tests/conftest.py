@@ -29,12 +29,12 @@ def spark() -> SparkSession:
 
 @pytest.fixture(scope="session")
 def small_tables() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def tables() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_folder("sf0.01")
 
 
 @pytest.fixture
@@ -48,3 +48,9 @@ def either_plan(request: pytest.FixtureRequest) -> None:
     """Run a test once with the small-table plans and once with the distributed ones."""
     if request.param == "large":
         request.getfixturevalue("large_table_plans")
+
+
+def _sample_folder(scale: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail(f"set the environment variable TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)

@@ -26,6 +26,11 @@ LARGE_TABLE_PLANS = {
     "spark.sql.shuffle.partitions": "3",
 }
 
+# Sums that are added up in another order can fall on the other side of a rounding tie. Only those are left unrounded.
+_ROUND_UNLESS_TIED = """
+CREATE MACRO round_unless_tied(x, digits) AS
+    if(round_even(x * (1 - 1e-12), digits) = round_even(x * (1 + 1e-12), digits), round_even(x, digits), x)"""
+
 
 @contextmanager
 def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
@@ -75,7 +80,7 @@ def assert_maps(spark: SparkSession, function: Callable, cases: Mapping, input_t
 
 
 def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence], rounding: float = 0.0) -> None:
-    """Assert the same rows in any order. Floats may differ by noise or, at a tie, by one ``rounding`` step."""
+    """Assert the same rows in any order. Floats may differ by noise, and an expected tie may be rounded either way."""
     actual = sorted(rows_of(actual) if isinstance(actual, DataFrame) else actual, key=_sort_key)
     expected = sorted(expected, key=_sort_key)
     for got, wanted in zip(actual, expected):
@@ -85,9 +90,8 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Seque
 
 def assert_matches_sql(frame: DataFrame, data_dir: str | Path, sql: str) -> None:
     """Assert that a result has the columns and rows that DuckDB gives."""
-    expected = duck(data_dir, sql)
+    expected = duck(data_dir, f"{_ROUND_UNLESS_TIED}; {sql.replace('round_even(', 'round_unless_tied(')}")
     assert frame.columns == expected.columns
-    # Sums that are added up in another order can fall on the other side of a rounding tie.
     step = 0.0 if "round_even" not in sql else 0.1 if "net_sales" in sql else 1.0
     assert_rows(frame, expected.fetchall(), step)
 
@@ -115,5 +119,6 @@ def _sort_key(row: Sequence) -> tuple:
 
 def _same(got: Any, wanted: Any, rounding: float) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
-        return any(math.isclose(got, wanted + step, rel_tol=1e-9, abs_tol=1e-12) for step in (0, rounding, -rounding))
+        steps = (0, rounding / 2, -rounding / 2)
+        return any(math.isclose(got, wanted + step, rel_tol=1e-9, abs_tol=1e-12) for step in steps)
     return type(got) is type(wanted) and got == wanted
