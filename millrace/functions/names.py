@@ -1,9 +1,17 @@
 """Referring to columns whose names come from files."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def column(name: str) -> Column:
     """The top-level column with exactly this name, even if it holds dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")
+
+
+def unused_name(frame: DataFrame, stem: str) -> str:
+    """A name for a working column that none of the frame's own columns has."""
+    taken = {name.lower() for name in frame.columns}
+    while stem.lower() in taken:
+        stem += "_"
+    return stem

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.errors import DuplicateKeyError
+from millrace.functions.names import unused_name
 from millrace.operators.estimates import frequent_items
 from millrace.workspace import Measured, measure
 
@@ -41,7 +42,8 @@ def join_lookup(
         return _join(facts, shuffled, keys, how)
 
     def by_heat(frame: DataFrame, kind: JoinKind) -> DataFrame:
-        return frame.join(F.broadcast(hot_hashes.frame), key_hash == F.col("_hot"), kind)
+        hot_hash = unused_name(frame, "_hot")
+        return frame.join(F.broadcast(hot_hashes.frame.toDF(hot_hash)), key_hash == F.col(hot_hash), kind)
 
     hot = _join(by_heat(facts, "semi"), F.broadcast(by_heat(lookup.frame, "semi")), keys, how)
     return hot.unionByName(_join(by_heat(facts, "anti"), shuffled, keys, how))
@@ -70,6 +72,6 @@ def with_group_aggregates(table: Measured, keys: Sequence[str], **aggregates: Co
 
 
 def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: JoinKind) -> DataFrame:
-    twins = {key: f"_lookup_{key}" for key in keys}
+    twins = {key: unused_name(left, f"_lookup_{key}") for key in keys}
     same_key = reduce(operator.and_, (F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()))
     return left.join(right.withColumnsRenamed(twins), same_key, how).drop(*twins.values())
