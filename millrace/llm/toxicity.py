@@ -22,6 +22,7 @@ from millrace.llm.sampling import sample_per_group, within_bytes
 from millrace.llm.word_inputs import TRIGRAM_ROWS, Lexicon, WordInputs
 from millrace.operators.joins import join_lookup
 from millrace.operators.table_rules import require_columns
+from millrace.workspace import checkpoint
 
 WINDOW_WORDS, STRIDE_WORDS = 32, 16
 
@@ -43,7 +44,8 @@ class ToxicitySettings:
     passes: int = 3
     steps_per_pass: int = 80
     rate: float = 0.02
-    embedding_penalty: float = 0.01
+    embedding_penalty: float = 0.02
+    embedding_noise: float = 0.3
     seed: int = 0
 
 
@@ -62,7 +64,7 @@ class ToxicityModel:
         Rows without an id, a label or a word teach nothing. An id with both labels is toxic, and near copies count
         once. With examples of one label only, every text gets that label as its score; with none, 0.
         """
-        known = (
+        known = checkpoint(
             require_columns(labels, ["doc_id", "toxic"])
             .select(document_id().alias("doc_id"), F.col("toxic").cast("int"))
             .where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1))
@@ -79,7 +81,11 @@ class ToxicityModel:
         taught = set(is_toxic[words.counts > 0].tolist())
         if len(taught) < 2:
             return cls(None, None, float(any(taught)))
-        return cls(*_train(words, is_toxic, settings))
+        lexicon, weights = _train(words, is_toxic, settings)
+        # Training saw both labels equally often. Their true odds turn its scores into probabilities for this corpus.
+        toxic_share = known.agg(F.avg("toxic")).first()[0]
+        weights["bias"] += np.log(toxic_share / (1 - toxic_share))
+        return cls(lexicon, weights)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, from 0 to 1, and ``worst_word``, where the first of the highest-scoring windows starts.
@@ -157,7 +163,10 @@ def _train(words: Words, is_toxic: np.ndarray, settings: ToxicitySettings) -> tu
         pools = (worst[labels[worst] == 1], worst[labels[worst] == 0], by_label[0])
         for _ in range(settings.steps_per_pass):
             batch = np.concatenate([generator.choice(pool, _BATCH_WINDOWS) for pool in pools])
-            gradients = _gradients(weights, inputs, evidence, *windows.codes(words, batch), labels[batch])
+            codes, present = windows.codes(words, batch)
+            # Under noise only a large embedding is heard, and the penalty allows that only to words that matter.
+            noise = generator.normal(0, settings.embedding_noise, (*codes.shape, 2 * settings.embedding))
+            gradients = _gradients(weights, inputs, codes, present, evidence[labels[batch], codes], noise, labels[batch])
             for name in ("words", "trigrams"):
                 gradients[name] += settings.embedding_penalty * weights[name]
             optimiser.step(gradients, settings.rate * (1 - optimiser.steps / total_steps))
@@ -165,12 +174,19 @@ def _train(words: Words, is_toxic: np.ndarray, settings: ToxicitySettings) -> tu
 
 
 def _gradients(
-    weights: Weights, inputs: WordInputs, evidence: np.ndarray, codes: np.ndarray, present: np.ndarray, labels: np.ndarray
+    weights: Weights,
+    inputs: WordInputs,
+    codes: np.ndarray,
+    present: np.ndarray,
+    evidence: np.ndarray,
+    noise: np.ndarray,
+    labels: np.ndarray,
 ) -> Weights:
-    """The gradients of a batch's mean cross-entropy."""
+    """The gradients of a batch's mean cross-entropy, given its words' evidence and the noise on their embeddings."""
     distinct, places = np.unique(codes, return_inverse=True)
     vectors, width = _embed(weights, inputs, distinct)[places], evidence.shape[2]
-    vectors[:, :, :width] = _EVIDENCE_GAIN * evidence[labels, codes]
+    vectors[:, :, :width] = _EVIDENCE_GAIN * evidence
+    vectors[:, :, width:] += noise
     logits, backward = forward(weights, vectors.mT, present, taped=True)
     gradients, d_vectors = backward(((sigmoid(logits) - labels) / len(labels)).astype(np.float32))
 
