@@ -17,10 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.names import unused_name
 from millrace.llm.arrays import first_of_run, matches, ranges, records_per_row, slices_by_weight, window_hashes
 from millrace.llm.blocks import TextBlock, Words
 from millrace.llm.edit_sketch import PAD, EditSketch, nearest_distances
-from millrace.llm.frames import Columns, annotate, row_key, unused_name, valid_text, with_own_columns
+from millrace.llm.frames import Columns, annotate, row_key, valid_text, with_own_columns
 from millrace.operators.joins import join_lookup
 from millrace.operators.table_rules import require_columns
 from millrace.workspace import checkpoint, measure

@@ -36,14 +36,6 @@ def row_key() -> Column:
     return F.struct(F.coalesce(document_id(), F.xxhash64(text)).alias("id"), F.hash(text).alias("checksum"))
 
 
-def unused_name(frame: DataFrame, stem: str) -> str:
-    """A name for a working column that none of the frame's own columns has."""
-    taken = {name.lower() for name in frame.columns}
-    while stem in taken:
-        stem += "_"
-    return stem
-
-
 def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 

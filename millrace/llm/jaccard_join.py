@@ -8,10 +8,14 @@
    link for each node, never the pairs, so its output is no larger than its input.
 5. Connected components of those links are the classes.
 
-Jaccard distance is a metric. So nodes within half the allowed distance of a large cell's consensus set are all linked to
-each other, and that *core* is never compared with itself: a flood of close copies takes linear time.
+Exact shortcuts keep crowded buckets from costing their size squared. Where boilerplate fills one, a node with too many
+n-grams of its own for any link leaves it, and *aloof* nodes, which have half that many, are not compared with each
+other. Where close copies fill one, those within half the allowed distance of their consensus set are all linked to each
+other, as Jaccard distance is a metric, and that *core* is never compared with itself.
 """
 
+import math
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -20,14 +24,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.names import unused_name
+from millrace.llm.arrays import first_of_run, is_repeated, owners_of, row_sums
 from millrace.llm.components import connected_components
-from millrace.llm.frames import Columns, annotate, document_id, row_key, unused_name
+from millrace.llm.frames import Columns, annotate, document_id, row_key
 from millrace.llm.minhash import Banding, GramSets
 from millrace.operators.joins import join_lookup
 from millrace.operators.table_rules import require_columns
 from millrace.workspace import checkpoint, measure
 
 _TILE_GRAMS = 1 << 20
+_CELL = ("leader", "core", "aloof")
+_GRAM_RANGES = "range bigint, node bigint, grams array<bigint>"
 
 
 @dataclass(frozen=True)
@@ -84,7 +92,7 @@ class JaccardJoin:
             .withColumn("node", F.monotonically_increasing_id())
         )
 
-        findings = checkpoint(self._verify(self._candidates(texts, nodes)))
+        findings = checkpoint(self._verify(self._thin_crowds(self._candidates(texts, nodes))))
         roots = connected_components(findings.where(F.col("root") < F.col("node")))
         linked = checkpoint(
             nodes.drop("bands")
@@ -102,25 +110,54 @@ class JaccardJoin:
         )
 
     def _candidates(self, texts: DataFrame, nodes: DataFrame) -> DataFrame:
-        """The nodes that share a bucket, each with those ``buckets``, their ``leader`` and its own ``grams``."""
+        """The nodes that share a bucket, with their ``grams``, their ordinary and crowded buckets, and the leaders."""
         banded = nodes.select("node", "high", F.explode("bands").alias("bucket"))
         buckets = banded.groupBy("bucket").agg(F.count("*").alias("nodes"), F.min("high").alias("leader"))
+        is_crowd = F.col("nodes") > self.tile_nodes
         wanted = (
-            join_lookup(banded, buckets.where(F.col("nodes") > 1).drop("nodes"), ["bucket"], "inner")
+            join_lookup(banded, buckets.where(F.col("nodes") > 1), ["bucket"], "inner")
             .groupBy("node")
-            .agg(F.min("leader").alias("leader"), F.collect_list("bucket").alias("buckets"))
+            .agg(
+                F.collect_list(F.when(~is_crowd, F.col("bucket"))).alias("buckets"),
+                F.collect_list(F.when(is_crowd, F.col("bucket"))).alias("crowds"),
+                F.min(F.when(~is_crowd, F.col("leader"))).alias("leader"),
+                F.min(F.when(is_crowd, F.col("leader"))).alias("crowd_leader"),
+            )
             .join(nodes.select("node", "low", "copies", "first.key"), "node")
         )
         fetched = join_lookup(texts.drop("doc_id"), wanted, ["key"], "inner").dropDuplicates(["node"])
         return checkpoint(annotate(fetched, partial(_grams, self.width), "grams array<bigint>").drop("text", "key"))
 
+    def _thin_crowds(self, candidates: DataFrame) -> DataFrame:
+        """Give each node one list of ``buckets`` and their ``leader``, leaving out crowds that cannot hold its match."""
+        crowded = candidates.where(F.size("crowds") > 0).select("node", "grams")
+        candidates = candidates.withColumn("aloof", F.lit(False))
+        if total := crowded.agg(F.sum(F.size("grams"))).first()[0]:
+            shared = (
+                crowded.mapInArrow(partial(_in_ranges, math.ceil(total / _TILE_GRAMS)), _GRAM_RANGES)
+                .groupBy("range")
+                .applyInArrow(_count_shared, "node bigint, shared bigint")
+                .groupBy("node")
+                .agg(F.sum("shared").alias("shared"))
+            )
+            most, size = F.col("shared"), F.size("grams")
+            stays = most / size >= self.threshold
+            candidates = join_lookup(candidates, shared, ["node"]).withColumns(
+                {
+                    "buckets": F.when(stays, F.concat("buckets", "crowds")).otherwise(F.col("buckets")),
+                    "leader": F.least(F.when(stays, F.col("crowd_leader")), "leader"),
+                    "aloof": F.coalesce(most / (2 * size - most) < self.threshold, F.lit(False)),
+                }
+            )
+        return candidates.where(F.size("buckets") > 0).drop("crowds", "crowd_leader", "shared")
+
     def _verify(self, candidates: DataFrame) -> DataFrame:
         """Rows of a ``node``, a ``root`` that it is connected to, and a number of ``links``, to be summed by node."""
         marked = checkpoint(self._mark_cores(candidates).withColumn("size", F.size("grams")).drop("grams"))
-        cells = marked.groupBy("leader", "core").agg(
+        cells = marked.groupBy(*_CELL).agg(
             self._tiles(F.col("size")), F.min("node").alias("root"), F.sum("copies").alias("cell_copies")
         )
-        placed = join_lookup(marked, cells, ["leader", "core"]).withColumn("cell", F.struct("leader", "core", "tiles"))
+        placed = join_lookup(marked, cells, _CELL).withColumn("cell", F.struct(*_CELL, "tiles"))
 
         members = placed.select("node", "cell", F.explode("buckets").alias("bucket"))
         guests = members.groupBy("bucket").agg(F.collect_set("cell").alias("cells")).where(F.size("cells") > 1)
@@ -130,6 +167,7 @@ class JaccardJoin:
             .agg(F.array_distinct(F.flatten(F.collect_list("cells"))).alias("cells"))
             .select("node", "cell", F.explode(F.array_remove("cells", F.col("cell"))).alias("host"))
             .unionByName(placed.where(~F.col("core")).select("node", "cell", F.col("cell").alias("host")))
+            .where(~(F.col("cell.aloof") & F.col("host.aloof")))
         )
         own = F.struct("cell", F.pmod("low", "cell.tiles").alias("tile"))
         other = F.struct(F.col("host").alias("cell"), "tile")
@@ -180,7 +218,22 @@ def _grams(width: int, texts: pa.Array) -> Columns:
     return {"grams": GramSets.of(texts, width).to_arrow()}
 
 
-def _comparison(threshold: float):
+def _in_ranges(count: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut each node's sorted n-gram hashes into ``count`` equal ranges of values."""
+    for batch in batches:
+        sets = GramSets.from_arrow(batch["grams"])
+        ranges, owners = ((sets.grams >> 32) * np.uint64(count) >> 32).view(np.int64), owners_of(sets.offsets)
+        firsts = np.flatnonzero(first_of_run(owners, ranges))
+        pieces = GramSets(sets.grams, np.append(firsts, len(owners))).to_arrow()
+        yield pa.record_batch({"range": ranges[firsts], "node": batch["node"].take(owners[firsts]), "grams": pieces})
+
+
+def _count_shared(pieces: pa.Table) -> pa.Table:
+    sets = GramSets.from_arrow(pieces["grams"].combine_chunks())
+    return pa.table({"node": pieces["node"], "shared": row_sums(is_repeated(sets.grams), sets.offsets)})
+
+
+def _comparison(threshold: float) -> Callable[[pa.Table], pa.Table]:
     def compare(meeting: pa.Table) -> pa.Table:
         """Compare the nodes of opposite sides, or all of them where a tile meets itself."""
         meeting = meeting.sort_by("node")

@@ -21,9 +21,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.names import unused_name
 from millrace.llm.arrays import covered, first_of_run, merge_spans, mix, offsets_of, ranges, records_per_row
 from millrace.llm.blocks import TextBlock
-from millrace.llm.frames import Columns, annotate, in_blocks, row_key, unused_name
+from millrace.llm.frames import Columns, annotate, in_blocks, row_key
 from millrace.llm.suffix_runs import ENTRY, Suffixes, anchored_windows, cut, hashes_of
 from millrace.operators.joins import join_lookup
 from millrace.operators.table_rules import require_columns

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from millrace.llm import jaccard_join
 from millrace.llm.components import connected_components
 from millrace.llm.jaccard_join import JaccardJoin
 from millrace.llm.minhash import Banding, GramSets
@@ -27,6 +28,8 @@ TEXTS = [
     *(edited(seed, words(30, 200), 1 + seed % 5) for seed in range(70)),
     *(" ".join(words(31, 400)[start : start + 150]) for start in range(0, 240, 12)),
     *(prose(32, count) for count in (44, 54, 68)),
+    # Texts that are mostly one passage, of which only those with few words of their own are linked.
+    *(f"{prose(33, 70)} {prose(100 + seed, 2 + seed // 2)}" for seed in range(60)),
     *[edited(0, words(30, 200), 1)] * 5,
     *(prose(0, 50).upper().replace(" ", "\n "), "one two", "One  two", "two one"),
 ]
@@ -56,6 +59,21 @@ def test_one_row_of_each_class_stays_unchanged(spark):
     assert set(kept) <= set(rows_of(docs))
 
 
+@pytest.mark.parametrize(("own_words", "class_size"), [(1, 300), (30, 1)], ids=["close copies", "boilerplate"])
+def test_a_crowd_is_not_compared_pair_by_pair(spark, monkeypatch, own_words, class_size):
+    met, comparison = spark.sparkContext.accumulator(0), jaccard_join._comparison(0.8)
+
+    def counting(meeting):
+        met.add(len(meeting) ** 2)
+        return comparison(meeting)
+
+    monkeypatch.setattr(jaccard_join, "_comparison", lambda threshold: counting)
+    rows = [(number, f"{prose(1, 150)} {prose(number + 2, own_words)}{number}") for number in range(300)]
+    found = JaccardJoin(tile_nodes=30).classes(corpus(spark, rows)).collect()
+    assert {(row.class_size, row.n_links) for row in found} == {(class_size, class_size - 1)}
+    assert met.value < 300**2 / 20
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert JaccardJoin().classes(corpus(spark, [])).collect() == []
 
