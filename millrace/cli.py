@@ -19,9 +19,9 @@ from millrace.session import build_session
 from millrace.sources.files import reading
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, commands: Sequence[Callable[..., None]] = COMMANDS) -> int:
     """Run one job and return the exit status: 0, or 1 with a one-line message if the input is at fault."""
-    arguments = vars(_parser().parse_args(argv))
+    arguments = vars(_parser(commands).parse_args(argv))
     command = arguments.pop("command")
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     try:
@@ -36,10 +36,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(commands: Sequence[Callable[..., None]]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="millrace", description="Run a Millrace job on Spark.")
     jobs = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for command in COMMANDS:
+    for command in commands:
         description = inspect.getdoc(command)
         job = jobs.add_parser(_spelled(command.__name__), help=description.splitlines()[0], description=description)
         job.set_defaults(command=command)

@@ -129,7 +129,9 @@ def update_catalog(spark: SparkSession, requests: str, *, output: str, url_templ
     _print(catalog_summary(merge_into_catalog(checked, f"{output}/catalog")))
 
 
-def catalog_gaps(spark: SparkSession, events: str, *, requests: str, output: str, url_template: str | None = None) -> None:
+def catalog_gaps(
+    spark: SparkSession, events: str, *, requests: str, output: str, url_template: str | None = None
+) -> None:
     """List the traded items for which no request gives a valid product, and why."""
     rows, fetcher = _requests(spark, requests, url_template)
     gaps = run_gap_report(_read_as(spark, events, "shop_events"), rows, output, fetcher)

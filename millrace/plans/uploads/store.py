@@ -46,7 +46,7 @@ class UploadedSales:
         self._snapshots("files").write(number, account)
 
     def files(self) -> DataFrame:
-        """Every upload with its header check, its lines, their null cells before and after cleaning, and their sales."""
+        """Every upload with its header check, its lines, their nulls before and after cleaning, and their sales."""
         return latest_per_key(self._snapshots("files").read(name_column="load"), ["upload_id"], ["load"])
 
     def refused(self) -> DataFrame:

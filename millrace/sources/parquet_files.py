@@ -55,7 +55,7 @@ def landed(frame: DataFrame) -> DataFrame:
 
 
 def write_verified(frame: DataFrame, location: str, rows: int | None = None) -> RoundTrip:
-    """Replace a folder with the rows, and fail unless as many can be read back. Pass ``rows`` to spare counting them."""
+    """Replace a folder with the rows, and fail unless as many can be read back. Pass ``rows`` if it is known."""
     counts = RoundTrip(frame.count() if rows is None else rows, write_parquet(frame, location).count())
     if counts.saved_count != counts.roundtrip_count:
         raise RoundTripError(f"wrote {counts.saved_count} rows to {location} but read back {counts.roundtrip_count}")

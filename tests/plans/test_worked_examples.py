@@ -95,7 +95,10 @@ WORKED = {
     # Of 1, 2, 3, 4, 5 and 9, interpolated quartiles put the upper fence at 8.5, and the nearest values at 9.5.
     quartile_rule_comparison: [("linear", 2.25, 4.75, 5, 15.0, 1), ("nearest", 2.0, 5.0, 6, 24.0, 1)],
     monthly_sales: [(date(2024, 1, 1), 3.0, 2), (date(2024, 2, 1), 0.0, 0), (date(2024, 3, 1), 3.0, 1)],
-    monthly_sales_kpis: [("2025-01", 7000.0, 1, 7000.0, "7,000원", "1건"), ("unknown", 4000.0, 1, 4000.0, "4,000원", "1건")],
+    monthly_sales_kpis: [
+        ("2025-01", 7000.0, 1, 7000.0, "7,000원", "1건"),
+        ("unknown", 4000.0, 1, 4000.0, "4,000원", "1건"),
+    ],
     cleaning_rule_drift: [
         ("price_median", "tea", 2000.0, None, "only_history"),
         ("price_median", "jam", None, 2000.0, "only_feed"),
@@ -129,7 +132,8 @@ def test_the_sales_overview_counts_rows_before_and_after_the_filter(spark, folde
     ],
 )
 def test_absent_columns_are_named_and_nothing_is_published(spark, small_tables, tmp_path, query, absent):
-    for name, dropped in {"sales_raw": ["order_id", "region", "discount"], "telco_churn": ["contract", "churn"]}.items():
+    lacking = {"sales_raw": ["order_id", "region", "discount"], "telco_churn": ["contract", "churn"]}
+    for name, dropped in lacking.items():
         pq.write_table(pq.read_table(table_path(small_tables, name)).drop_columns(dropped), table_path(tmp_path, name))
     outputs = f"{shared_folder(spark)}/millrace-*"
     before = matching_paths(spark, outputs)
