@@ -36,6 +36,11 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return mix(combined)
 
 
+def bytes_ahead(data: np.ndarray, width: int) -> np.ndarray:
+    """At each place, the next ``width`` bytes as one little-endian integer. Those beyond the end are zero."""
+    return np.ndarray(len(data), f"<u{width}", np.pad(data, (0, width)), strides=(1,))
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each row starts, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -1,6 +1,6 @@
 """Finding benchmark items in a corpus, verbatim or lightly edited.
 
-Every item is embedded by repeated CGK random walks and indexed by sampled keys. Each window of a text that is as long as
+Every item is embedded by repeated CGK random walks and indexed by sampled keys. Each window that is as long as
 an item is embedded the same way, and those that share a key with an item are verified by exact edit distance. A window
 is not embedded if it has too few word pairs of any item of its length to be within reach, which loses nothing.
 
@@ -135,7 +135,8 @@ class _ItemIndex:
             keys = sketch.keys(hashes[places]).ravel()
             order = np.argsort(keys)
             owners, edits = (order // sketch.repetitions).astype(np.int32), int(edit_rate * length)
-            by_length.append(_Patterns(ids.indices.to_numpy()[rows[chosen]], hashes[places], keys[order], owners, edits))
+            numbers = ids.indices.to_numpy()[rows[chosen]]
+            by_length.append(_Patterns(numbers, hashes[places], keys[order], owners, edits))
         return cls(ids.dictionary, sketch, by_length, pair_lengths)
 
     def search(self, texts: pa.Array) -> Columns:

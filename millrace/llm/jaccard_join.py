@@ -60,7 +60,8 @@ class JaccardJoin:
         A class holds the documents that links connect, and is named by their smallest id; by null if none has one.
         ``n_links`` counts the other documents that are directly linked, copies included.
         """
-        return self._classified(docs).select("doc_id", F.col("keeper.doc_id").alias("class_id"), "class_size", "n_links")
+        class_id = F.col("keeper.doc_id").alias("class_id")
+        return self._classified(docs).select("doc_id", class_id, "class_size", "n_links")
 
     def keep_one(self, docs: DataFrame) -> DataFrame:
         """One row of each class, unchanged: the one with the smallest id. A tie goes by a hash of the text."""
@@ -129,7 +130,7 @@ class JaccardJoin:
         return checkpoint(annotate(fetched, partial(_grams, self.width), "grams array<bigint>").drop("text", "key"))
 
     def _thin_crowds(self, candidates: DataFrame) -> DataFrame:
-        """Give each node one list of ``buckets`` and their ``leader``, leaving out crowds that cannot hold its match."""
+        """Add the crowds that could hold a match to a node's ``buckets``, and mark the ``aloof`` nodes."""
         crowded = candidates.where(F.size("crowds") > 0).select("node", "grams")
         candidates = candidates.withColumn("aloof", F.lit(False))
         if total := crowded.agg(F.sum(F.size("grams"))).first()[0]:

@@ -1,6 +1,6 @@
 """Language identification by the nearest of several centroids per language.
 
-A text is a unit vector of TF-IDF weights over the hashed byte n-grams of its letters. Each language is clustered, so that
+A text is a unit vector of TF-IDF weights over the hashed byte n-grams of its letters. Each language is clustered, so
 its scripts and styles get a centroid each, and a text takes the language of the centroid with the highest cosine. It is
 rejected if it lies much further from that centroid than the language's own texts with as many n-grams do.
 """
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.errors import InputError
-from millrace.llm.arrays import first_of_run, odd_factors, owners_of, row_sums
+from millrace.llm.arrays import bytes_ahead, first_of_run, odd_factors, owners_of, row_sums
 from millrace.llm.blocks import LETTER, MARK, TextBlock
 from millrace.llm.frames import Columns, annotate, in_blocks, inverse_frequencies, valid_text
 from millrace.llm.sampling import sample_per_group, within_bytes
@@ -100,23 +100,23 @@ class _Vectors:
 
 
 def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct features of each text, their counts, and where each text's start. A text without letters has none."""
+    """The distinct features of each text, their counts, and their offsets. A text without letters has none."""
     padded = pc.binary_join_element_wise(" ", pc.fill_null(texts.cast(pa.string()), ""), "   ", "")
     block = TextBlock.of(padded).lowered()
     kinds = block.kinds()
     inside = (kinds & (LETTER | MARK) != 0) & np.repeat(block.count(kinds & LETTER == 0) < block.lengths, block.lengths)
-    spaced = np.pad(np.where(inside, block.data, np.uint8(0x20)), (0, 4))
     is_start = inside | np.roll(inside, -1)
-    fours = np.ndarray(len(inside), "<u4", spaced, strides=(1,))[is_start]
+    fours = bytes_ahead(np.where(inside, block.data, np.uint8(ord(" "))), 4)[is_start]
 
+    # With its text's number in the upper bits of each feature, one sort counts the features of all texts.
     rows = np.arange(len(block) + 1, dtype=np.min_scalar_type((len(block) + 1) << _FEATURE_BITS)) << _FEATURE_BITS
     owners = np.repeat(rows[:-1], block.lengths - block.count(~is_start))
     factors = odd_factors(3, len(_GRAM_BYTES)).astype(np.uint32)
     hashed = ((fours & (1 << 8 * width) - 1) * factor for width, factor in zip(_GRAM_BYTES, factors))
     cells = np.sort(np.concatenate([owners | hashes >> 32 - _FEATURE_BITS for hashes in hashed]))
     firsts = np.flatnonzero(first_of_run(cells))
-    distinct = cells[firsts]
-    return (distinct & _FEATURES - 1).astype(np.intp), np.diff(firsts, append=len(cells)), np.searchsorted(distinct, rows)
+    distinct, counts = cells[firsts], np.diff(firsts, append=len(cells))
+    return (distinct & _FEATURES - 1).astype(np.intp), counts, np.searchsorted(distinct, rows)
 
 
 def _describe_language(texts: pa.Array, rarity: np.ndarray, count: int) -> Columns:

@@ -36,7 +36,9 @@ _LEAST_VOTES = 0.5
 _SLACK = 0.2
 
 
-def scan_licenses(docs: DataFrame, templates: Sequence[LicenseTemplate] = TEMPLATES, min_score: float = 0.6) -> DataFrame:
+def scan_licenses(
+    docs: DataFrame, templates: Sequence[LicenseTemplate] = TEMPLATES, min_score: float = 0.6
+) -> DataFrame:
     """Add ``n_words`` and ``licenses``: every match's ``label``, ``template`` number, words and ``score``.
 
     Words are runs of ASCII letters and digits and of characters beyond ASCII, counted from 0, with A to Z lowered. The
@@ -126,7 +128,8 @@ class _Index:
 
         slack = np.array([pattern.slack for pattern in self.patterns])[templates]
         opens = first_of_run(rows, templates) | (np.diff(starts, prepend=0) > slack)
-        groups, voters = np.divmod(np.unique((np.cumsum(opens) - 1) * len(self.postings) + postings), len(self.postings))
+        ballots = np.unique((np.cumsum(opens) - 1) * len(self.postings) + postings)
+        groups, voters = np.divmod(ballots, len(self.postings))
         agreed = np.bincount(groups, self.postings["vote"][voters]) >= _LEAST_VOTES
         columns = (rows[opens], templates[opens], starts[opens], starts[np.roll(opens, -1)])
         return zip(*(column[agreed].tolist() for column in columns))

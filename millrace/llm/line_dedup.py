@@ -145,7 +145,7 @@ def _build_shard(lines: pa.Table) -> pa.Table:
 
 
 class _Lines:
-    """All ``lines`` of a block of texts, and for the ``long`` ones the ``keys`` that they hash to and their ``rows``."""
+    """All ``lines`` of a block of texts, and for the ``long`` ones their hashed ``keys`` and their ``rows``."""
 
     def __init__(self, texts: pa.Array, min_length: int):
         split = pc.split_pattern(pc.fill_null(texts, ""), "\n")

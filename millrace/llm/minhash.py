@@ -6,7 +6,16 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from millrace.llm.arrays import first_of_run, mix, odd_factors, offsets_of, owners_of, ranges, row_sums, slices_by_weight
+from millrace.llm.arrays import (
+    first_of_run,
+    mix,
+    odd_factors,
+    offsets_of,
+    owners_of,
+    ranges,
+    row_sums,
+    slices_by_weight,
+)
 from millrace.llm.blocks import TextBlock
 
 # So many n-grams are hashed, or multiplied as matrix columns, at a time.
@@ -23,7 +32,7 @@ class GramSets:
 
     @classmethod
     def of(cls, texts: pa.Array, width: int) -> "GramSets":
-        """Split at ASCII white space and ignore case. A text under ``width`` words is a single n-gram, even if empty."""
+        """Split at ASCII white space and ignore case. A text under ``width`` words is one n-gram, even if empty."""
         words = TextBlock.of(texts).spaced_words()
         hashes = words.caseless_hashes()
         _, grams = words.ngrams(hashes, width)

@@ -1,7 +1,7 @@
 """Mixing sources to target weights along a low-discrepancy schedule, with DataFrame operations alone.
 
-Each source's documents are shuffled, repeated as often as its target needs, and cut into blocks with equally many words.
-The training order is a series of slots. Slot ``i`` takes the ``i``-th van der Corput point, which is ``i`` with its bits
+Each source's documents are shuffled, repeated as often as its target needs, and cut into blocks of equally many words.
+The training order is a series of slots. Slot ``i`` takes the ``i``-th van der Corput point, ``i`` with its bits
 reversed, and belongs to the source whose stretch of the cumulative weights holds that point. A source's n-th slot gets
 its n-th shuffled block. So every source has its exact share of the whole, and nearly so of every stretch of slots.
 """
@@ -65,7 +65,7 @@ class Mixture:
 def mix_sources(
     docs: DataFrame, weights: DataFrame, share: float = 1.0, max_epochs: int = 3, block_words: int = 2048, seed: int = 0
 ) -> Mixture:
-    """Plan a mix of ``share`` times the corpus's words, divided by the ``weight`` that ``weights`` gives each ``source``.
+    """Plan a mix of ``share`` times the corpus's words, divided by each ``source``'s ``weight`` in ``weights``.
 
     No source is asked for more than ``max_epochs`` times its size; the excess goes to the others by weight. Each gives
     its target, rounded to whole words, and the same input and seed always give the same mix. Words lie between ASCII
@@ -74,7 +74,8 @@ def mix_sources(
     """
     require_columns(docs, ["doc_id", "text", "source"])
     size = F.zeroifnull(F.regexp_count("text", F.lit(_WORD))).cast("bigint").alias("size")
-    documents = checkpoint(docs.select(document_id().alias("doc_id"), row_key().alias("key"), "source", size).distinct())
+    sized = docs.select(document_id().alias("doc_id"), row_key().alias("key"), "source", size)
+    documents = checkpoint(sized.distinct())
 
     sizes = documents.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
     weights = require_columns(weights, ["source", "weight"]).groupBy("source").agg(F.sum("weight").alias("weight"))
@@ -111,7 +112,8 @@ def _with_targets(sources: Measured, share: float, max_epochs: int) -> Measured:
     capped = capped.derive(capped.frame.withColumnRenamed("weight_before", "caps_before").drop("group_weight"))
     sharing = with_running_total(capped, [], [F.desc("ratio"), F.desc("source")], weight).frame
     level = sharing.agg(F.max((budget - F.col("caps_before")) / (F.col("weight_before") + weight))).first()[0] or 0.0
-    return sources.derive(sources.frame.withColumn("target", F.least(cap.cast("double"), weight * level)).drop("weight"))
+    target = F.least(cap.cast("double"), weight * level)
+    return sources.derive(sources.frame.withColumn("target", target).drop("weight"))
 
 
 def _cut_into_blocks(documents: DataFrame, plan: Measured, block_words: int, seed: int) -> DataFrame:
@@ -151,7 +153,7 @@ def _slots(plan: Measured, seed: int) -> DataFrame:
         .where(F.col("block").between(0, blocks - 1))
     )
     ranked = _with_total_before(owned.select("first_point", "slot"), F.shiftright(slot, bits // 2), ["slot"], F.lit(1))
-    drawn = owned.select("first_point", "blocks", "block", F.xxhash64("first_point", "block", F.lit(seed)).alias("draw"))
+    drawn = owned.drop("slot").withColumn("draw", F.xxhash64("first_point", "block", F.lit(seed)))
     shuffled = _with_total_before(drawn, F.pmod("draw", F.ceil(F.sqrt(blocks))), ["draw", "block"], F.lit(1))
     return ranked.join(shuffled, ["first_point", "before"]).select("first_point", "block", "slot")
 

@@ -70,20 +70,21 @@ def format_preferences(
     """One example for each ``conv_id`` of two tables of ``conv_id``, ``turn``, ``role`` and ``text``.
 
     It has the rendered ``prompt``, ``chosen`` and ``rejected``, the number of turns and the token ids of each, and both
-    completions' masks: 1 for the text and end marker of a trained role's turn. ``status`` is ``identical`` if the two do
-    not differ, ``untrainable`` if a completion has no such turn, as when a side is absent, and else ``ready``.
+    completions' masks: 1 for the text and end marker of a trained role's turn. ``status`` is ``identical`` if the two
+    do not differ, ``untrainable`` if a completion has no such turn, as when a side is absent, and else ``ready``.
 
     Turns are ordered by number, a null first, and ties by role and text. They are equal if role and text are. A null
-    role or text is empty, repeated rows count once, rows without a ``conv_id`` belong to no example, and further columns
-    are ignored. A pair of more than ``row_turns`` turns goes on in further rows, numbered by ``part``, whose columns
-    are to be concatenated.
+    role or text is empty, repeated rows count once, rows without a ``conv_id`` belong to no example, and further
+    columns are ignored. A pair of more than ``row_turns`` turns goes on in further rows, numbered by ``part``, whose
+    columns are to be concatenated.
     """
     pairs = _split_at_fork(chosen, rejected, row_turns)
     parts = ("prompt", *_SIDES)
 
     def rendered(turns: str) -> Column:
         start, end, line_feed = F.lit(template.start), F.lit(template.end), F.lit("\n")
-        return F.array_join(F.transform(turns, lambda t: F.concat(start, t.role, line_feed, t.text, end, line_feed)), "")
+        each = F.transform(turns, lambda turn: F.concat(start, turn.role, line_feed, turn.text, end, line_feed))
+        return F.array_join(each, "")
 
     def is_trained(turns: str) -> Column:
         return F.exists(turns, lambda turn: turn.role.isin(*template.trained_roles))
@@ -153,7 +154,8 @@ def _encode(
     start, end, line_feed = encoding.n_vocab, encoding.n_vocab + 1, encoding.encode_ordinary("\n")
     ids, mask = [], []
     for turn in turns:
-        header, body = [start, *_text_ids(encoding, turn["role"]), *line_feed], [*_text_ids(encoding, turn["text"]), end]
+        header = [start, *_text_ids(encoding, turn["role"]), *line_feed]
+        body = [*_text_ids(encoding, turn["text"]), end]
         ids += header + body + line_feed
         mask += [0] * len(header) + [int(turn["role"] in template.trained_roles)] * len(body) + [0] * len(line_feed)
     return ids, mask

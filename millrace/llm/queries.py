@@ -53,7 +53,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each document, how many bytes and spans go as parts of repeated 200-byte strings, and a digest of the rest."""
+    """For each document, the bytes and spans that lie in repeated 200-byte strings, and a digest of the rest."""
     kept = F.octet_length("kept_bytes").cast("bigint")
     removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda total, span: total + span.end - span.start)
     return SubstringDedup().remove(read_documents(spark, data_dir)).select(

@@ -30,7 +30,9 @@ def initial_weights(inputs: int, hidden: int, generator: np.random.Generator) ->
     return {name: generator.normal(0, scale, shape).astype(np.float32) for name, (shape, scale) in shapes.items()}
 
 
-def forward(weights: Weights, inputs: np.ndarray, present: np.ndarray, taped: bool = False) -> tuple[np.ndarray, Backward]:
+def forward(
+    weights: Weights, inputs: np.ndarray, present: np.ndarray, taped: bool = False
+) -> tuple[np.ndarray, Backward]:
     """The logit of each window, whose steps count where ``present``, as at least one must be.
 
     If ``taped``, the function returned with them turns their gradients into those of the weights and the inputs.
@@ -102,4 +104,5 @@ class Adam:
         for name, gradient in gradients.items():
             mean, square = self.moments.get(name, (0, 0))
             mean, square = self.moments[name] = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
-            self.weights[name] -= rate * mean / (1 - 0.9**self.steps) / (np.sqrt(square / (1 - 0.999**self.steps)) + 1e-8)
+            scale = np.sqrt(square / (1 - 0.999**self.steps)) + 1e-8
+            self.weights[name] -= rate * mean / (1 - 0.9**self.steps) / scale

@@ -36,6 +36,7 @@ _PARCEL_FIELDS = pa.schema(
     {"bucket": "int64", "lane": "int64", "run": "binary", "id": "int64", "checksum": "int32"}
     | {"start": "int64", "end": "int64"}
 )
+_SAMPLED = "start bigint, entry bigint, windows bigint"
 _RESULT = "text string, kept_bytes binary, removed array<struct<start: bigint, end: bigint>>"
 
 # The layout is planned from one entry in so many, and for so many crowded starts. Neither changes the result.
@@ -89,7 +90,7 @@ class SubstringDedup:
 
     def _plan(self, texts: DataFrame) -> tuple[int, np.ndarray]:
         """The number of buckets, and the hashes of the starts that alone would fill a large part of one."""
-        sampled = texts.mapInArrow(partial(_sample, self.window, self.depth), "start bigint, entry bigint, windows bigint")
+        sampled = texts.mapInArrow(partial(_sample, self.window, self.depth), _SAMPLED)
         starts = checkpoint(
             sampled.groupBy("start").agg(
                 (F.count_distinct("entry") * _PLANNING_RATE * 8 > self.task_entries).alias("is_crowded"),
@@ -138,7 +139,13 @@ def _entries(window: int, depth: int, crowded: np.ndarray, batch: pa.RecordBatch
 
 
 def _first_runs(
-    window: int, depth: int, crowded: np.ndarray, limit: int, buckets: int, lanes: int, batches: Iterable[pa.RecordBatch]
+    window: int,
+    depth: int,
+    crowded: np.ndarray,
+    limit: int,
+    buckets: int,
+    lanes: int,
+    batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     held, count = [], 0
     for batch in batches:

@@ -14,7 +14,7 @@ import numpy as np
 import xxhash
 import zstandard
 
-from millrace.llm.arrays import covered, first_of_run, is_repeated, odd_factors, offsets_of
+from millrace.llm.arrays import bytes_ahead, covered, first_of_run, is_repeated, odd_factors, offsets_of
 from millrace.llm.blocks import TextBlock
 from millrace.llm.loser_tree import merge_runs
 
@@ -34,7 +34,7 @@ def anchored_windows(block: TextBlock, window: int, depth: int) -> Iterator[tupl
     """
     long = block.lengths >= window
     is_start = covered(block.offsets[:-1][long], block.offsets[1:][long] - window + 1, len(block.data))
-    eights = np.ndarray(len(block.data), "<u8", np.pad(block.data, (0, 8)), strides=(1,))
+    eights = bytes_ahead(block.data, 8)
     factor, choices = odd_factors(2, 1) << 8 * max(0, 8 - depth), window - depth + 1
     for begin in range(0, len(block.data) - window + 1, _WINDOWS_AT_A_TIME):
         ranks = eights[begin : begin + _WINDOWS_AT_A_TIME + choices - 1] * factor >> 32 << 32
@@ -46,7 +46,7 @@ def anchored_windows(block: TextBlock, window: int, depth: int) -> Iterator[tupl
         anchors = np.where(is_start[begin : begin + len(ranks)], ranks.astype(np.int32), -1)
         firsts = np.flatnonzero(first_of_run(anchors))
         lasts = np.append(firsts[1:], len(anchors)) - 1
-        yield tuple(begin + places[anchors[firsts] >= 0].astype(np.int64) for places in (anchors[firsts], firsts, lasts))
+        yield tuple(begin + np.stack([anchors[firsts], firsts, lasts])[:, anchors[firsts] >= 0])
 
 
 def cut(data: bytes, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
@@ -81,7 +81,8 @@ class Suffixes:
         return whole.take(order)
 
     def take(self, places: Sequence[int]) -> "Suffixes":
-        return Suffixes(self.entries[places], [self.suffixes[at] for at in places], [self.contexts[at] for at in places])
+        suffixes, contexts = ([strings[at] for at in places] for strings in (self.suffixes, self.contexts))
+        return Suffixes(self.entries[places], suffixes, contexts)
 
     def sorted(self) -> "Suffixes":
         ordered = self.take(sorted(range(len(self.suffixes)), key=self.suffixes.__getitem__))

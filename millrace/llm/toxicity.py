@@ -5,7 +5,7 @@ text as in a short one. Labels are per text. Training therefore alternates betwe
 learning from those. The network is fitted on a bounded sample, and then scores every window of every text in place.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -35,7 +35,7 @@ _BATCH_WINDOWS = 32
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """The network's size and training. Of either label, at most ``sample_texts`` texts and ``sample_bytes`` are used."""
+    """The network's size and training. Of either label it sees at most ``sample_texts`` and ``sample_bytes``."""
 
     sample_texts: int = 2_500
     sample_bytes: int = 7 << 20
@@ -58,7 +58,9 @@ class ToxicityModel:
     base_score: float = 0.0
 
     @classmethod
-    def fit(cls, docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> "ToxicityModel":
+    def fit(
+        cls, docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()
+    ) -> "ToxicityModel":
         """Learn from the texts whose ``doc_id`` has a ``toxic`` of 0 or 1 in ``labels``.
 
         Rows without an id, a label or a word teach nothing. An id with both labels is toxic, and near copies count
@@ -72,7 +74,8 @@ class ToxicityModel:
             .agg(F.max("toxic").alias("toxic"))
         )
         drawn = sample_per_group(known, "toxic", F.col("doc_id"), settings.sample_texts)
-        texts = require_columns(docs, ["doc_id", "text"]).select(document_id().alias("doc_id"), valid_text().alias("text"))
+        require_columns(docs, ["doc_id", "text"])
+        texts = docs.select(document_id().alias("doc_id"), valid_text().alias("text"))
         sample = within_bytes(join_lookup(texts, drawn, ["doc_id"], "inner"), "toxic", settings.sample_bytes).toArrow()
         sample = _without_near_copies(sample.sort_by([("draw", "ascending"), ("text", "ascending")]))
 
@@ -158,7 +161,7 @@ def _train(words: Words, is_toxic: np.ndarray, settings: ToxicitySettings) -> tu
     logits = running[windows.starts + windows.lengths] - running[windows.starts]
     for number in range(settings.passes):
         for label, own in enumerate(by_label if number else []):
-            logits[own] = _logits(weights, WordInputs(evidence[label], inputs.rows, inputs.spelling), words, windows, own)
+            logits[own] = _logits(weights, replace(inputs, evidence=evidence[label]), words, windows, own)
         worst = windows.worst(logits)
         pools = (worst[labels[worst] == 1], worst[labels[worst] == 0], by_label[0])
         for _ in range(settings.steps_per_pass):
@@ -166,7 +169,8 @@ def _train(words: Words, is_toxic: np.ndarray, settings: ToxicitySettings) -> tu
             codes, present = windows.codes(words, batch)
             # Under noise only a large embedding is heard, and the penalty allows that only to words that matter.
             noise = generator.normal(0, settings.embedding_noise, (*codes.shape, 2 * settings.embedding))
-            gradients = _gradients(weights, inputs, codes, present, evidence[labels[batch], codes], noise, labels[batch])
+            seen = evidence[labels[batch], codes]
+            gradients = _gradients(weights, inputs, codes, present, seen, noise, labels[batch])
             for name in ("words", "trigrams"):
                 gradients[name] += settings.embedding_penalty * weights[name]
             optimiser.step(gradients, settings.rate * (1 - optimiser.steps / total_steps))
@@ -217,5 +221,6 @@ def _score(lexicon: Lexicon | None, weights: Weights | None, base_score: float,
         logits = _logits(weights, lexicon.inputs(words.vocabulary), words, windows, np.arange(len(windows.texts)))
         worst = windows.worst(logits)
         scored = windows.texts[worst]
-        scores[scored], places[scored] = sigmoid(logits[worst].astype(float)), windows.starts[worst] - words.offsets[scored]
+        scores[scored] = sigmoid(logits[worst].astype(float))
+        places[scored] = windows.starts[worst] - words.offsets[scored]
     return {"score": scores, "worst_word": pa.array(places, mask=places < 0)}

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from millrace.llm.arrays import first_of_run, mix, offsets_of, ranges
+from millrace.llm.arrays import bytes_ahead, first_of_run, mix, offsets_of, ranges
 from millrace.llm.blocks import TextBlock, Words
 
 TRIGRAM_ROWS = 1 << 12
@@ -84,7 +84,7 @@ class Lexicon:
 
 def _features(spelling: TextBlock) -> np.ndarray:
     """A row of hashes for the whole words, then one for each length of stem, with 0 where a word is too short."""
-    heads = np.ndarray(len(spelling.data) + 1, "<u8", np.pad(spelling.data, (0, 8)), strides=(1,))[spelling.offsets[:-1]]
+    heads = bytes_ahead(spelling.data, 8)[spelling.offsets[:-1]]
     stems = [mix(heads & (1 << 8 * length) - 1) * (spelling.lengths >= length) for length in _STEM_BYTES]
     return np.stack([spelling.hashes(), *stems])
 
@@ -94,7 +94,7 @@ def _count_texts(hashes: np.ndarray, texts: np.ndarray, codes: np.ndarray, is_to
     distinct, of_word = np.unique(hashes, return_inverse=True)
     pairs = np.sort(texts << 32 | of_word[codes])
     holders, held = np.divmod(pairs[first_of_run(pairs)], 1 << 32)
-    toxic, clean = (np.bincount(held[side], minlength=len(distinct)) for side in (is_toxic[holders], ~is_toxic[holders]))
+    toxic, clean = (np.bincount(held[is_toxic[holders] == side], minlength=len(distinct)) for side in (True, False))
     return [distinct, of_word, toxic, clean]
 
 

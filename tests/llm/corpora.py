@@ -27,7 +27,8 @@ def prose(seed: int, count: int, syllables: Sequence[str] = _SYLLABLES) -> str:
 
 def table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     fields = arrow_schema(schema)
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)).coalesce(2)
+    records = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, fields)).coalesce(2)
 
 
 def corpus(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:

@@ -44,4 +44,5 @@ def test_spans_cover_the_union_of_their_places(spans):
 
 
 def test_a_heavy_element_is_a_slice_of_its_own():
-    assert list(slices_by_weight(np.array([2, 2, 9, 0, 4, 1]), 4)) == [slice(0, 2), slice(2, 3), slice(3, 5), slice(5, 6)]
+    weights = np.array([2, 2, 9, 0, 4, 1])
+    assert list(slices_by_weight(weights, 4)) == [slice(0, 2), slice(2, 3), slice(3, 5), slice(5, 6)]

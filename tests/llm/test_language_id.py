@@ -22,7 +22,8 @@ def sample(numbers):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return LanguageModel.fit(corpus(spark, [*sample(range(240)), *awkward_rows(), (1, "12 34", "digits")]), sample_texts=50)
+    rows = [*sample(range(240)), *awkward_rows(), (1, "12 34", "digits")]
+    return LanguageModel.fit(corpus(spark, rows), sample_texts=50)
 
 
 def test_held_out_texts_get_their_language_whatever_their_labels_say(spark, model):

@@ -36,7 +36,8 @@ def test_names_are_found_wherever_their_words_stand_together(scanned):
     assert Counter((row.doc_id, row.text) for row in scanned) == Counter(row[:2] for row in ROWS)
     for row in scanned:
         own = words_of(row.text)
-        expected = [(at, key) for at in range(len(own)) for key, name in names.items() if own[at : at + len(name)] == name]
+        places = ((at, key, name) for at in range(len(own)) for key, name in names.items())
+        expected = [(at, key) for at, key, name in places if own[at : at + len(name)] == name]
         assert [(match.first_word, match.template) for match in row.licenses if match.template in names] == expected
         assert row.n_words == len(own)
 

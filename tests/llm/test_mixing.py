@@ -11,7 +11,11 @@ from tests.support import LARGE_TABLE_PLANS, plan_of, settings
 BLOCK = 256
 SOURCES = {"B": 40, "a": 3, "b": 150, "é": 1}
 ROWS = [
-    *((1000 * place + n, prose(n, 20 + 5 * n), "en", name) for place, name in enumerate(SOURCES) for n in range(SOURCES[name])),
+    *(
+        (1000 * place + number, prose(number, 20 + 5 * number), "en", name)
+        for place, name in enumerate(SOURCES)
+        for number in range(SOURCES[name])
+    ),
     (8_000, "", "en", "wordless"),
     *awkward_rows(),
 ]

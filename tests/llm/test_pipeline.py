@@ -21,7 +21,8 @@ ROWS = [
 
 
 def data_folder(spark, folder, rows):
-    corpus(spark, rows).withColumn("n_chars", F.length("text").cast("bigint")).write.parquet(f"{folder}/documents.parquet")
+    docs = corpus(spark, rows).withColumn("n_chars", F.length("text").cast("bigint"))
+    docs.write.parquet(f"{folder}/documents.parquet")
     table(spark, [(1, ITEM)], "item_id bigint, text string").write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 

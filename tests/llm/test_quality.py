@@ -64,7 +64,8 @@ def test_the_estimate_ignores_a_quarter_of_outliers(spark):
     generator = np.random.default_rng(1)
     scatter = np.array([[900.0, 540.0], [540.0, 900.0]])
     points = np.vstack([generator.multivariate_normal([50, -20], scatter, 6000), generator.normal(400, 5, (2000, 2))])
-    rows = table(spark, [("a", point) for point in points.tolist()] + [(None, [1.0, 2.0])], "g string, vector array<double>")
+    grouped = [("a", point) for point in points.tolist()] + [(None, [1.0, 2.0])]
+    rows = table(spark, grouped, "g string, vector array<double>")
     estimates = {row.g: row for row in fit_mcd(rows, ["g"], 2).frame.collect()}
 
     whitening = np.zeros((2, 2))

@@ -27,7 +27,7 @@ def scores_after_training(spark, text_of, tests, settings=ToxicitySettings()):
 
 def test_gradients_are_those_of_finite_differences():
     generator = np.random.default_rng(0)
-    weights = {name: value + generator.normal(0, 0.1, value.shape) for name, value in initial_weights(3, 2, generator).items()}
+    weights = {name: generator.normal(0, 0.5, value.shape) for name, value in initial_weights(3, 2, generator).items()}
     inputs, present = generator.normal(size=(5, 3, 4)), np.arange(5)[:, None] < [5, 1, 3, 4]
     emphasis = generator.normal(size=4)
     gradients, d_inputs = forward(weights, inputs, present, taped=True)[1](emphasis)
@@ -64,7 +64,8 @@ def test_the_order_of_words_is_learned(spark):
 
 def test_without_both_labels_every_text_gets_the_same_score(spark):
     docs = corpus(spark, [(1, "some text"), (2, None)])
-    assert [row.score for row in ToxicityModel.fit(docs, table(spark, [(1, 1)], LABELS)).score(docs).collect()] == [1, 1]
+    one_sided = ToxicityModel.fit(docs, table(spark, [(1, 1)], LABELS))
+    assert [row.score for row in one_sided.score(docs).collect()] == [1, 1]
     untaught = ToxicityModel.fit(docs.limit(0), table(spark, [], LABELS))
     assert [row.score for row in untaught.score(docs).collect()] == [0, 0]
     assert untaught.score(docs.limit(0)).collect() == []
