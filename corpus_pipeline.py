@@ -1,7 +1,7 @@
 """From raw documents to a training mix: filter, strip boilerplate, deduplicate, decontaminate, mix.
 
-Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and works on all that the stage before it
-kept. All but the last return the columns that they were given, further ones included, whatever their names. Nulls,
+Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and works on all that the stage before
+it kept. All but the last return the columns that they were given, further ones included, whatever their names. Nulls,
 repeated rows and long texts are treated as each stage says, and an empty table stays empty.
 """
 
@@ -25,7 +25,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop long lines that five or more rows share from all but the last of them. Every row stays, as does a null text."""
+    """Drop long lines that five or more rows share from all but the last. Every row stays, as does a null text."""
     rewritten = with_own_columns(spread(docs), ["doc_id", "text"], remove_repeated_lines)
     if "n_chars" not in docs.columns:
         return rewritten
@@ -33,7 +33,7 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the row with the smallest id of each group of near copies. Repeated rows are copies, as are wordless ones."""
+    """Keep the row with the smallest id of each group of near copies. Repeated and wordless rows are copies."""
     return JaccardJoin().keep_one(spread(docs))
 
 
