@@ -67,7 +67,7 @@ def mix(spark: SparkSession, documents: str, *, output: str, weight: Sequence[st
         weights = [(source, float(number)) for source, number in (pair.rsplit("=", 1) for pair in weight)]
     except ValueError as error:
         raise InputError(f"expected weights as SOURCE=NUMBER, not {list(weight)}") from error
-    docs = _read(spark, documents)
+    docs = read_parquet(spark, documents)
     _store(mix_sources(docs, from_rows(spark, "source string, weight double", weights), share).with_texts(docs), output)
 
 

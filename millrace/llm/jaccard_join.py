@@ -206,7 +206,9 @@ class JaccardJoin:
         return join_lookup(candidates, consensus, ["leader"]).withColumn("core", is_core).drop("consensus")
 
     def _tiles(self, size: Column) -> Column:
-        return F.ceil(F.greatest(F.count("*") / self.tile_nodes, F.sum(size) / _TILE_GRAMS)).alias("tiles")
+        """Aggregate: enough tiles for a cell's nodes and for their n-grams. A single node never needs more than one."""
+        by_grams = F.sum(F.least(size, F.lit(_TILE_GRAMS))) / _TILE_GRAMS
+        return F.ceil(F.greatest(F.count("*") / self.tile_nodes, by_grams)).alias("tiles")
 
 
 def _sign(width: int, banding: Banding, texts: pa.Array) -> Columns:

@@ -49,18 +49,18 @@ class LanguageModel:
         """Learn from ``text`` and ``lang``, leaving out the rows without a language or without a letter.
 
         Document frequencies cover all rows. Each language is clustered in a task of its own, on a sample of at most
-        ``sample_texts`` whole texts and ``sample_bytes`` bytes.
+        ``sample_texts`` different, whole texts and ``sample_bytes`` bytes.
         """
-        labelled = require_columns(docs, ["doc_id", "text", "lang"]).where(F.col("lang").isNotNull())
-        labelled = labelled.select("doc_id", F.col("lang").cast("string"), valid_text().alias("text"))
+        labelled = require_columns(docs, ["text", "lang"]).where(F.col("lang").isNotNull())
+        labelled = labelled.select(F.col("lang").cast("string"), valid_text().alias("text"))
         rarity = inverse_frequencies(labelled, lambda texts: _grams(texts)[0], _FEATURES).astype(np.float32)
 
         def cluster(sample: pa.Table) -> pa.Table:
-            texts = sample.sort_by([("draw", "ascending"), ("text", "ascending")])["text"].unique()
+            texts = sample.sort_by("draw")["text"].combine_chunks()
             return pa.table({"lang": sample["lang"][:1], **_describe_language(texts, rarity, centroids)})
 
         lettered = labelled.where(F.col("text").rlike(r"\p{L}"))
-        sample = sample_per_group(lettered, "lang", F.struct("doc_id", "text"), sample_texts)
+        sample = sample_per_group(lettered, "lang", F.col("text"), sample_texts)
         schema = "lang string, centroids binary, grams array<double>, cosines array<double>"
         languages = measure(within_bytes(sample, "lang", sample_bytes).groupBy("lang").applyInArrow(cluster, schema))
         if not languages.fits_broadcast:

@@ -30,7 +30,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, how many of its words a mix takes in which the sources weigh 1, 2, 3, 1, and so on."""
-    docs = read_documents(spark, data_dir)
+    docs = read_corpus_table(spark, data_dir, "documents")
     return mix_sources(docs, cycling_weights(docs, SOURCE_WEIGHTS)).usage()
 
 

@@ -13,13 +13,15 @@ _DRAW_RANGE = 1 << 53
 def sample_per_group(rows: DataFrame, group: str, identity: Column, limit: int) -> DataFrame:
     """Up to ``limit`` rows of each group, those whose ``identity`` has the lowest hash, with that hash as ``draw``.
 
-    A filter first thins each group to little more than the limit, so that no task sorts a large one.
+    A filter first thins each group to little more than the limit, so that no task sorts a large one. Rows with the same
+    identity count once.
     """
     drawn = rows.withColumn("draw", F.pmod(F.xxhash64(identity), F.lit(_DRAW_RANGE)))
     sizes = rows.groupBy(group).agg(F.count("*").alias("group_rows"))
     generous = limit + 6 * math.sqrt(limit)
     thinned = join_lookup(drawn, sizes, [group]).where(F.col("draw") / _DRAW_RANGE * F.col("group_rows") < generous)
-    ranked = thinned.withColumn("place", F.row_number().over(Window.partitionBy(group).orderBy("draw")))
+    place = F.row_number().over(Window.partitionBy(group).orderBy("draw"))
+    ranked = thinned.dropDuplicates([group, "draw"]).withColumn("place", place)
     return ranked.where(F.col("place") <= limit).drop("group_rows", "place")
 
 

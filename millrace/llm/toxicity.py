@@ -76,7 +76,8 @@ class ToxicityModel:
         drawn = sample_per_group(known, "toxic", F.col("doc_id"), settings.sample_texts)
         require_columns(docs, ["doc_id", "text"])
         texts = docs.select(document_id().alias("doc_id"), valid_text().alias("text"))
-        sample = within_bytes(join_lookup(texts, drawn, ["doc_id"], "inner"), "toxic", settings.sample_bytes).toArrow()
+        examples = join_lookup(texts, drawn, ["doc_id"], "inner").distinct()
+        sample = within_bytes(examples, "toxic", settings.sample_bytes).toArrow()
         sample = _without_near_copies(sample.sort_by([("draw", "ascending"), ("text", "ascending")]))
 
         words = TextBlock.of(sample["text"].combine_chunks()).alphanumeric_words()
