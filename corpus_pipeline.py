@@ -44,7 +44,6 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of text to train on, by ``slot`` and ``place``. Wordless rows give none; repeated ones count once."""
-    docs = spread(docs)
     return mix_sources(docs, cycling_weights(docs, SOURCE_WEIGHTS)).with_texts(docs)
 
 
