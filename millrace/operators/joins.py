@@ -17,6 +17,7 @@ JoinKind = Literal["left", "inner", "semi", "anti"]
 
 # A key with this share of the rows is hot. The sketch that finds such keys reports at most 2 / _HOT_SHARE of them.
 _HOT_SHARE = 0.0005
+_STREAM_SALTS = 16
 _KEYS_IN_MESSAGE = 5
 
 
@@ -26,15 +27,19 @@ def join_lookup(
     """Join ``facts`` to a table with at most one row per key. A null key matches a null key.
 
     A lookup measured to be small is broadcast. For a larger one, the facts with the most frequent keys meet their
-    few lookup rows by broadcast, and only the evenly spread rest is shuffled.
+    few lookup rows by broadcast, and only the evenly spread rest is shuffled. A stream's hot keys cannot be known
+    beforehand, so each of its keys is dealt to several copies of the lookup.
     """
     lookup = measure(lookup)
     if lookup.fits_broadcast:
         return _join(facts, F.broadcast(lookup.frame), keys, how)
-    shuffled = lookup.frame.hint("merge")
     if facts.isStreaming:
-        return _join(facts, shuffled, keys, how)
+        salt = unused_name(facts, "_salt")
+        copies = lookup.frame.withColumn(salt, F.explode(F.lit(list(range(_STREAM_SALTS)))))
+        salted = facts.withColumn(salt, F.spark_partition_id() % _STREAM_SALTS)
+        return _join(salted, copies.hint("merge"), [*keys, salt], how).drop(salt)
 
+    shuffled = lookup.frame.hint("merge")
     key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
     frequent = frequent_items(facts.select(key_hash.alias("_hot")), [], "_hot", _HOT_SHARE, _HOT_SHARE / 2)
     hot_hashes = measure(frequent.select("_hot"))
