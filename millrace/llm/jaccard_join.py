@@ -189,17 +189,9 @@ class JaccardJoin:
 
     def _mark_cores(self, candidates: DataFrame) -> DataFrame:
         """Add ``core``: whether a node of a large cell is close to the n-grams that most of one tile's nodes have."""
-        sizes = candidates.groupBy("leader").agg(self._tiles(F.size("grams")), F.count("*").alias("nodes"))
-        consensus = (
-            join_lookup(candidates, sizes.where(F.col("tiles") > 1), ["leader"], "inner")
-            .where(F.pmod("low", "tiles") == 0)
-            .select("leader", (F.col("nodes") / F.col("tiles")).alias("voters"), F.explode("grams").alias("gram"))
-            .groupBy("leader", "voters", "gram")
-            .agg(F.count("*").alias("votes"))
-            .where(2 * F.col("votes") > F.col("voters"))
-            .groupBy("leader")
-            .agg(F.collect_list("gram").alias("consensus"))
-        )
+        large = candidates.groupBy("leader").agg(self._tiles(F.size("grams"))).where(F.col("tiles") > 1)
+        voters = join_lookup(candidates, large, ["leader"], "inner").where(F.pmod("low", "tiles") == 0)
+        consensus = voters.groupBy("leader").applyInArrow(_consensus, "leader bigint, consensus array<bigint>")
         shared = F.array_size(F.array_intersect("grams", "consensus"))
         similarity = shared / (F.size("grams") + F.array_size("consensus") - shared)
         is_core = F.coalesce(similarity > (1 + self.threshold) / 2, F.lit(False))
@@ -236,6 +228,11 @@ def _count_shared(pieces: pa.Table) -> pa.Table:
     return pa.table({"node": pieces["node"], "shared": row_sums(is_repeated(sets.grams), sets.offsets)})
 
 
+def _consensus(tile: pa.Table) -> pa.Table:
+    grams, votes = np.unique(tile["grams"].combine_chunks().flatten().to_numpy(), return_counts=True)
+    return pa.table({"leader": tile["leader"][:1], "consensus": [grams[2 * votes > len(tile)]]})
+
+
 def _comparison(threshold: float) -> Callable[[pa.Table], pa.Table]:
     def compare(meeting: pa.Table) -> pa.Table:
         """Compare the nodes of opposite sides, or all of them where a tile meets itself."""
