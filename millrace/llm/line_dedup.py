@@ -19,14 +19,13 @@ from pyspark.sql import functions as F
 
 from millrace.functions.names import unused_name
 from millrace.llm.arrays import first_of_run, offsets_of, owners_of, row_sums
-from millrace.llm.frames import Columns, annotate, document_id, in_blocks, valid_text
+from millrace.llm.frames import Columns, annotate, document_id, in_blocks, row_key, valid_text
 from millrace.llm.perfect_hash import PerfectHash
 from millrace.operators.joins import join_lookup
 from millrace.operators.table_rules import require_columns
-from millrace.workspace import Measured, measure
+from millrace.workspace import Measured, checkpoint, measure
 
 _NO_ID = -(1 << 63)
-_HASHES = "doc_id bigint, address bigint, fingerprint bigint"
 _REWRITTEN = "text string, n_lines bigint, n_dropped bigint"
 
 # The arrays of a stored shard, with their element types.
@@ -50,13 +49,13 @@ class LineIndex:
         """Count the documents of every line, and build one shard for about every ``shard_lines`` distinct lines."""
         is_shared = F.col("documents") > 1
         # Lines of a single document fold into one row that only counts them.
-        counted = measure(
+        counted = checkpoint(
             _line_hashes(docs, min_length)
             .groupBy("address", "fingerprint")
             .agg(F.count("*").alias("documents"), F.max("doc_id").alias("keeper"))
             .groupBy(*(F.when(is_shared, F.col(name)).alias(name) for name in ("address", "fingerprint", "keeper")))
             .agg(F.max("documents").alias("documents"), F.count("*").alias("lines"))
-        ).frame
+        )
         shard_count = max(1, math.ceil((counted.agg(F.sum("lines")).first()[0] or 0) / shard_lines))
         schema = ", ".join(["shard bigint, probes bigint", *(f"{name} binary" for name in _ARRAYS)])
         entries = counted.where(is_shared).withColumn("shard", F.pmod("address", F.lit(shard_count)))
@@ -77,25 +76,27 @@ class LineIndex:
 
     def _remove_by_visiting_shards(self, docs: DataFrame, min_documents: int) -> DataFrame:
         shards = self.shards.frame.withColumn("copies", F.ceil(F.col("probes") / self.shard_lines))
-        hashes = _line_hashes(docs, self.min_length).withColumn("shard", F.pmod("address", F.lit(self.shard_count)))
+        sender = F.xxhash64(row_key())
+        hashes = _line_hashes(docs, self.min_length, sender.alias("sender"))
+        hashes = hashes.withColumn("shard", F.pmod("address", F.lit(self.shard_count)))
         visitors = join_lookup(hashes, shards.select("shard", "copies"), ["shard"], "inner")
-        visitors = visitors.withColumn("copy", F.pmod(F.xxhash64("doc_id"), "copies")).drop("copies")
+        visitors = visitors.withColumn("copy", F.pmod("sender", "copies")).drop("copies")
         copied = shards.withColumn("copy", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("copies") - 1)))
 
         def answer(probes: pa.Table, shard: pa.Table) -> pa.Table:
             stored = _Shard.of(shard.to_pylist()[0])
             doomed = stored.doomed(_keys(probes), probes["doc_id"].to_numpy(), min_documents)
-            return probes.select(["doc_id", "fingerprint"]).filter(pa.array(doomed))
+            return probes.select(["sender", "fingerprint"]).filter(pa.array(doomed))
 
         owner, listed = unused_name(docs, "owner"), unused_name(docs, "doomed")
         answers = (
             visitors.groupBy("shard", "copy")
             .cogroup(copied.groupBy("shard", "copy"))
-            .applyInArrow(answer, "doc_id bigint, fingerprint bigint")
-            .groupBy(F.col("doc_id").alias(owner))
+            .applyInArrow(answer, "sender bigint, fingerprint bigint")
+            .groupBy(F.col("sender").alias(owner))
             .agg(F.collect_set("fingerprint").alias(listed))
         )
-        marked = join_lookup(docs.withColumn(owner, _ranked_id()), answers, [owner])
+        marked = join_lookup(docs.withColumn(owner, sender), answers, [owner])
         rewrite = partial(_rewrite_listed, self.min_length)
         return annotate(marked, rewrite, _REWRITTEN, valid_text(), F.col(listed)).drop(owner, listed)
 
@@ -167,21 +168,23 @@ class _Lines:
         return {"text": texts, "n_lines": before, "n_dropped": before - after}
 
 
-def _line_hashes(docs: DataFrame, min_length: int) -> DataFrame:
-    """One row for each different long line of each document."""
+def _line_hashes(docs: DataFrame, min_length: int, *carried: Column) -> DataFrame:
+    """One row for each different long line of each document, with its id, the ``carried`` columns and both hashes."""
 
     def hash_lines(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
         for batch in batches:
-            for texts, doc_ids in in_blocks(batch.columns):
+            for texts, *own in in_blocks(batch.columns):
                 lines = _Lines(texts, min_length)
                 columns = (lines.rows, *lines.keys.view(np.int64).T)
                 order = np.lexsort(columns)
                 distinct = order[first_of_run(*(values[order] for values in columns))]
                 rows, addresses, fingerprints = (values[distinct] for values in columns)
-                yield pa.record_batch({"doc_id": doc_ids.take(rows), "address": addresses, "fingerprint": fingerprints})
+                names = [*batch.column_names[1:], "address", "fingerprint"]
+                yield pa.record_batch([*(values.take(rows) for values in own), addresses, fingerprints], names)
 
     require_columns(docs, ["doc_id", "text"])
-    return docs.select(valid_text().alias("text"), _ranked_id().alias("doc_id")).mapInArrow(hash_lines, _HASHES)
+    texts = docs.select(valid_text().alias("text"), _ranked_id().alias("doc_id"), *carried)
+    return texts.mapInArrow(hash_lines, f"{texts.drop('text').schema.toDDL()}, address bigint, fingerprint bigint")
 
 
 def _probe_and_rewrite(
