@@ -40,7 +40,7 @@ def join_lookup(
         return _join(salted, copies.hint("merge"), [*keys, salt], how).drop(salt)
 
     shuffled = lookup.frame.hint("merge")
-    key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
+    key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema.toNullable()[key].dataType) for key in keys))
     frequent = frequent_items(facts.select(key_hash.alias("_hot")), [], "_hot", _HOT_SHARE, _HOT_SHARE / 2)
     hot_hashes = measure(frequent.select("_hot"))
     if hot_hashes.rows == 0:

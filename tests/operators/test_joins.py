@@ -84,3 +84,10 @@ def test_reconciling_allows_noise_in_floats_only(spark):
     )
     verdicts = dict(reconcile(left, right, ["key"]).select("key", "verdict").collect())
     assert verdicts == {key: verdict for key, (_, _, verdict) in pairs.items()}
+
+
+@pytest.mark.usefixtures("large_table_plans")
+def test_a_struct_key_matches_whether_or_not_its_fields_may_be_null(spark):
+    facts = spark.range(4).selectExpr("named_struct('id', id) AS key", "id AS _hot", "id AS _lookup_key")
+    lookup = spark.createDataFrame([((1,), "one")], "key struct<id: bigint>, name string")
+    assert_rows(join_lookup(facts, lookup, ["key"], "inner").drop("key"), [(1, 1, "one")])

@@ -87,3 +87,9 @@ def test_a_backfill_runs_only_the_missing_months(history, feed, tmp_path):
     assert sorted(totals) == [(date(2025, 10, 1), 13 + 14 + 15 + 17), (date(2025, 11, 1), 10 + 10 + 13 + 15 + 16 + 16)]
     months.run([date(2025, 11, 1)])
     assert set((tmp_path / "2025-10-01").iterdir()) == october_files and months.backfill().count() == 8
+
+
+def test_the_number_of_best_categories_is_a_setting(spark, small_tables, tmp_path):
+    lines, subscribers = (read_table(spark, small_tables, name) for name in ("sales_raw", "telco_churn"))
+    figures = publish_report(lines, subscribers, str(tmp_path), categories=2).figures
+    assert_rows(figures.where("kind = 'category'").select("place"), [(1,), (2,)])

@@ -18,7 +18,7 @@ from millrace.plans.products.gaps import run_gap_report
 from millrace.plans.products.loading import fetch_and_validate, run_product_load
 from millrace.plans.users import sql as users_sql
 from millrace.plans.users.directory import merge_into_directory
-from millrace.plans.users.feed import run_feed_validation
+from millrace.plans.users.feed import check_pages, quarantined, run_feed_validation
 from millrace.plans.users.queries import user_quarantine
 from millrace.sources.tables import SCHEMAS, read_table
 from tests import awkward_tables
@@ -126,3 +126,9 @@ def test_a_catalogue_gap_and_its_dead_letter_keep_the_fetchers_own_words(spark,
     gaps = run_gap_report(events, requests, str(tmp_path), ServiceFetcher(call))
     assert_rows(gaps, [(7, 1, 1, "fetch", "certificate expired (try 3)"), (8, 1, None, "unrequested", None)])
     assert_rows(spark.read.json(f"{tmp_path}/dead_letters").select("error"), [("certificate expired (try 3)",)])
+
+
+def test_a_page_beyond_the_parsers_limits_is_not_called_malformed(spark):
+    body = F.concat(F.lit('{"results": [{"username": "'), F.repeat(F.lit("x"), F.col("id").cast("int")), F.lit('"}]}'))
+    page = spark.range(21_000_000, 21_000_001).select(F.col("id").alias("page_id"), body.alias("body"))
+    assert_rows(quarantined(check_pages(page)).select("errors"), [("page:size",)])
