@@ -51,7 +51,7 @@ def test_classes_and_links_are_those_of_all_pairs(spark, either_plan):
     assert Counter(rows_of(found)) == Counter(all_pairs_classes(ROWS))
 
 
-def test_one_row_of_each_class_stays_unchanged(spark):
+def test_one_row_of_each_class_stays_unchanged(spark, either_plan):
     docs = corpus(spark, ROWS)
     kept = rows_of(JaccardJoin().keep_one(docs))
     classes = {class_id for _, class_id, *_ in all_pairs_classes(ROWS)}

@@ -61,7 +61,7 @@ def test_a_known_prefix_is_never_compared_again():
     assert reads.count(0) == 2 * 3
 
 
-def test_passages_go_exactly_from_200_bytes_on(spark):
+def test_passages_go_exactly_from_200_bytes_on(spark, either_plan):
     passage = prose(1, 120).replace("é", "e")
     rows = [
         *((length, f"{length}<{passage[length : 2 * length]}>{length}") for length in (198, 199, 200, 201)),
