@@ -30,11 +30,10 @@ from millrace.operators.joins import join_lookup
 from millrace.operators.table_rules import require_columns
 from millrace.workspace import checkpoint
 
-# A row on its way is either a run, or a span that is already known to be repeated.
-_PARCEL = "bucket bigint, lane bigint, run binary, id bigint, checksum int, start bigint, end bigint"
+# A row on its way to a task is either a run, or a span that is already known to be repeated.
+_PARCEL = "task int, run binary, id bigint, checksum int, start bigint, end bigint"
 _PARCEL_FIELDS = pa.schema(
-    {"bucket": "int64", "lane": "int64", "run": "binary", "id": "int64", "checksum": "int32"}
-    | {"start": "int64", "end": "int64"}
+    {"task": "int32", "run": "binary", "id": "int64", "checksum": "int32", "start": "int64", "end": "int64"}
 )
 _SAMPLED = "start bigint, entry bigint, windows bigint"
 _RESULT = "text string, kept_bytes binary, removed array<struct<start: bigint, end: bigint>>"
@@ -83,10 +82,10 @@ class SubstringDedup:
         start = partial(_first_runs, self.window, self.depth, crowded, self.task_entries, fan, fan ** (levels - 1))
         # In a fixed order, a task that is run again after the loss of an executor sends the very same parcels.
         parcels = texts.sortWithinPartitions("id", "checksum").mapInArrow(start, _PARCEL)
-        for level in range(2, levels + 1):
-            forward = partial(_parcels, fan**level, fan ** (levels - level))
-            parcels = parcels.groupBy("bucket", "lane").applyInArrow(_merging(forward), _PARCEL)
-        return parcels.groupBy("bucket").applyInArrow(_merging(partial(_found, self.window, self.depth)), _PARCEL)
+        forwarding = [partial(_parcels, fan**level, fan ** (levels - level)) for level in range(2, levels + 1)]
+        for then in (*forwarding, partial(_found, self.window, self.depth)):
+            parcels = parcels.repartitionById(fan**levels, "task").groupBy("task").applyInArrow(_merging(then), _PARCEL)
+        return parcels
 
     def _plan(self, texts: DataFrame) -> tuple[int, np.ndarray]:
         """The number of buckets, and the hashes of the starts that alone would fill a large part of one."""
@@ -168,25 +167,24 @@ def _merging(then: Callable[[Suffixes], pa.Table]) -> Callable[[pa.Table], pa.Ta
 
 
 def _parcels(buckets: int, lanes: int, ordered: Suffixes) -> pa.Table:
-    """The runs for the next level, all in one of its lanes, and the spans of the entries that need not travel."""
+    """The runs for the next level, where ``lanes`` tasks share each bucket, and the spans that are settled already."""
     distinct, twins = ordered.without_twins()
     lane = int(hashes_of([distinct.suffixes[len(distinct.suffixes) // 2]])[0]) % lanes
-    runs = [{"bucket": bucket, "lane": lane, "run": run} for bucket, run in distinct.runs(buckets)]
-    return pa.concat_tables([pa.Table.from_pylist(runs, _PARCEL_FIELDS), _spans(twins, buckets, lane)])
+    runs = [{"task": lane * buckets + bucket, "run": run} for bucket, run in distinct.runs(buckets)]
+    return pa.concat_tables([pa.Table.from_pylist(runs, _PARCEL_FIELDS), _spans(twins, buckets * lanes)])
 
 
 def _found(window: int, depth: int, ordered: Suffixes) -> pa.Table:
     return _spans(ordered.repeats(window, depth))
 
 
-def _spans(entries: np.ndarray, buckets: int = 1, lane: int = 0) -> pa.Table:
+def _spans(entries: np.ndarray, tasks: int = 1) -> pa.Table:
     entries = entries[np.lexsort((entries["checksum"], entries["id"]))]
     is_first, anchors = first_of_run(entries["id"], entries["checksum"]), entries["anchor"].astype(np.int64)
     rows, starts, ends = merge_spans(np.cumsum(is_first) - 1, anchors - entries["context"], anchors + entries["suffix"])
     ids, checksums = entries["id"][is_first][rows], entries["checksum"][is_first][rows]
-    homes = mix(ids ^ starts).view(np.int64) % buckets
-    columns = [homes, np.full(len(rows), lane), pa.nulls(len(rows), pa.binary()), ids, checksums, starts, ends]
-    return pa.table(columns, schema=_PARCEL_FIELDS)
+    homes = mix(ids ^ starts).view(np.int64) % tasks
+    return pa.table([homes, pa.nulls(len(rows), pa.binary()), ids, checksums, starts, ends], schema=_PARCEL_FIELDS)
 
 
 def _excise(texts: pa.Array, spans: pa.Array) -> Columns:
