@@ -78,6 +78,7 @@ def merge_spans(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple
     """Unite the half-open spans of each row that overlap or touch, and order them by row and start."""
     order = np.lexsort((starts, rows))
     rows, starts = rows[order], starts[order]
+    # Lifting each row above all earlier ones lets one running maximum serve them all.
     lift = rows.astype(np.int64) * (int(ends.max(initial=0)) + 1)
     reach = np.maximum.accumulate(ends[order] + lift)
     opens = np.ones(len(rows), bool)

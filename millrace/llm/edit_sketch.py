@@ -48,10 +48,12 @@ class EditSketch:
         steps = 2 * length
         series = odd_factors(1, self.repetitions)
         coins = mix(series + np.arange(steps, dtype=np.uint64)[:, None]) | 1
+        # A key is a random sum of the symbols written at the sampled steps; every other step has the factor 0.
         draws = mix(~series + np.arange(_SAMPLED_PLACES, dtype=np.uint64)[:, None])
         sampled = np.zeros((steps, self.repetitions), np.uint64)
         np.add.at(sampled, ((draws >> 32) * np.uint64(steps) >> 32, np.arange(self.repetitions)), draws | 1)
 
+        # The coin of the padding symbol never says to move on, so a walk that reaches its window's end stays there.
         padded = np.pad(windows, ((0, 0), (0, 1)), constant_values=PAD).ravel()
         firsts = np.arange(count)[:, None] * (length + 1)
         places, keys = np.tile(firsts, self.repetitions), np.tile(series, (count, 1))

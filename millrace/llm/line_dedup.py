@@ -48,7 +48,7 @@ class LineIndex:
     def build(cls, docs: DataFrame, min_length: int = 40, shard_lines: int = 1_000_000) -> "LineIndex":
         """Count the documents of every line, and build one shard for about every ``shard_lines`` distinct lines."""
         is_shared = F.col("documents") > 1
-        # Lines of a single document fold into one row that only counts them.
+        # Lines of a single document fold into one row that only counts them, as they too will probe the shards.
         counted = checkpoint(
             _line_hashes(docs, min_length)
             .groupBy("address", "fingerprint")

@@ -17,15 +17,16 @@ def merge_runs(strings: Sequence[bytes], shared: list[int], run_lengths: Sequenc
     parents = [(leaves + run) // 2 for run, length in enumerate(run_lengths) for _ in range(length)]
     successors, entrants, start = list(range(1, end + 1)), [], 0
     for length in run_lengths:
-        entrants.append(start)
+        entrants.append((start, parents[start]))
         start += length
         successors[start - 1] = end
     shared.append(_EXHAUSTED)
 
+    # An entrant climbs from its run's leaf. It waits at a node without a rival, or else plays, and the winner goes on.
     losers: list[int | None] = [None] * leaves
     order = []
     while entrants:
-        winner, node = (entry := entrants.pop()), parents[order[-1] if order else entry]
+        winner, node = entrants.pop()
         known = shared[winner]
         while node:
             rival = losers[node]
@@ -39,13 +40,14 @@ def merge_runs(strings: Sequence[bytes], shared: list[int], run_lengths: Sequenc
                 limit = len(ours) if len(ours) < len(theirs) else len(theirs)
                 while common < limit and ours[common] == theirs[common]:
                     common += 1
-                if theirs[common] < ours[common] if common < limit else len(theirs) < len(ours):
+                rival_wins = theirs[common] < ours[common] if common < limit else len(theirs) < len(ours)
+                if rival_wins:
                     winner, rival = rival, winner
                 losers[node], shared[rival] = rival, common
             node >>= 1
         else:
             if winner != end:
                 order.append(winner)
-                entrants.append(successors[winner])
+                entrants.append((successors[winner], parents[winner]))
     shared.pop()
     return order

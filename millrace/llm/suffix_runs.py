@@ -37,6 +37,7 @@ def anchored_windows(block: TextBlock, window: int, depth: int) -> Iterator[tupl
     eights = bytes_ahead(block.data, 8)
     factor, choices = odd_factors(2, 1) << 8 * max(0, 8 - depth), window - depth + 1
     for begin in range(0, len(block.data) - window + 1, _WINDOWS_AT_A_TIME):
+        # With the hash above and the place below, a minimum over ever wider stretches finds every window's anchor.
         ranks = eights[begin : begin + _WINDOWS_AT_A_TIME + choices - 1] * factor >> 32 << 32
         ranks |= np.arange(len(ranks), dtype=np.uint64)
         width = 1
