@@ -54,6 +54,8 @@ class LeakSearch:
         """Add ``leaks``: for each ``item_id`` found, its least ``edit_distance`` and the ``last_word`` of that match.
 
         Words count from 0, and of equally close matches the first is given. ``benchmark`` has ``item_id`` and ``text``.
+        Every row comes back, searched whole, also a repeated one or one without an id; an empty table stays empty.
+        Further columns pass through, but for one named ``leaks``.
         """
         if not 0 <= self.edit_rate < 0.5:
             raise ValueError("the edit rate must lie in [0, 0.5)")

@@ -45,7 +45,8 @@ class JaccardJoin:
     No link is false. A pair exactly at the threshold is found with probability ``recall``, and a closer one more
     surely. Words lie between ASCII white space, and case is ignored. A text with fewer words than ``width`` is linked
     only to texts with the same words, so null, empty and blank texts form one class. Repeated rows are copies of each
-    other like any.
+    other like any. Long texts are compared whole, further columns play no part whatever their names, and an empty table
+    has no classes.
     """
 
     width: int = 5

@@ -71,7 +71,8 @@ class LanguageModel:
         """Add ``lang_pred``, the nearest language, ``score``, its cosine, and ``rejected``, whether that is too low.
 
         A tie goes to the first language by name. A null text, one without a letter, and any text under a model without
-        languages, are ``und`` with a score of 0, and rejected. Only the text is looked at.
+        languages, are ``und`` with a score of 0, and rejected. Only the text is looked at, all of it, so repeated rows
+        fare alike. An empty table stays empty, and further columns pass through, but for those named like the new ones.
         """
         predict = partial(_predict, self.languages, self.rarity)
         return annotate(require_columns(docs, ["text"]), predict, "lang_pred string, score double, rejected boolean")

@@ -44,7 +44,8 @@ def scan_licenses(
     Words are runs of ASCII letters and digits and of characters beyond ASCII, counted from 0, with A to Z lowered. The
     score is the share of the template's word pairs, weighted by rarity, that the match has. A template without key
     phrases is found at every place where its words stand together. A null or empty text has no words and no matches,
-    and repeated rows get the same.
+    and a long one is scanned whole. Repeated rows get the same, an empty table stays empty, and further columns pass
+    through, null or not, but for those named like the two new ones.
     """
     spelled = [_words_of(template.text) for template in templates]
     if not (spelled and all(spelled)):

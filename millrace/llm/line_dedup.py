@@ -106,7 +106,8 @@ def remove_repeated_lines(docs: DataFrame, min_documents: int = 5, min_length: i
 
     Lines end at line feeds. A null or empty text has one empty line and stays as it is; a text that loses every line
     becomes empty. Each row counts as a document, repeated ones too. A null id ranks below all others, and rows that
-    tie for the largest id all keep the line.
+    tie for the largest id all keep the line. Lines of any length are hashed whole. An empty table stays empty, and
+    further columns pass through, but for those named like the two new ones.
     """
     if min_documents < 2:
         raise ValueError("a line is repeated only if at least two documents have it")

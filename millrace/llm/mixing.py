@@ -70,7 +70,8 @@ def mix_sources(
     No source is asked for more than ``max_epochs`` times its size; the excess goes to the others by weight. Each gives
     its target, rounded to whole words, and the same input and seed always give the same mix. Words lie between ASCII
     white space, so null and empty texts are never taken. A null source is a source like any, and one without a positive
-    weight gives nothing. Rows with the same id, source and text are one document.
+    weight gives nothing. Rows with the same id, source and text are one document, also if the id is null. A long text
+    spans many blocks. Further columns are ignored, whatever their names, and an empty table gives an empty mix.
     """
     require_columns(docs, ["doc_id", "text", "source"])
     size = F.zeroifnull(F.regexp_count("text", F.lit(_WORD))).cast("bigint").alias("size")

@@ -76,7 +76,7 @@ def format_preferences(
     Turns are ordered by number, a null first, and ties by role and text. They are equal if role and text are. A null
     role or text is empty, repeated rows count once, rows without a ``conv_id`` belong to no example, and further
     columns are ignored. A pair of more than ``row_turns`` turns goes on in further rows, numbered by ``part``, whose
-    columns are to be concatenated.
+    columns are to be concatenated. No text is cut short, and empty tables give no examples.
     """
     pairs = _split_at_fork(chosen, rejected, row_turns)
     parts = ("prompt", *_SIDES)

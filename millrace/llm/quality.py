@@ -99,7 +99,8 @@ class QualityRules:
 def assess_quality(docs: DataFrame) -> DataFrame:
     """One row per document: ``doc_id``, ``lang``, ``source``, its text statistics, and the verdict of learned rules.
 
-    The texts are read once. Null and empty ones fail the fixed rule, and repeated rows get the same verdict.
+    The texts are read once and whole, and length is no fault. Null and empty ones fail the fixed rule. Repeated rows
+    and rows without an id are judged like any. Further columns are left out, and an empty table gives no rows.
     """
     labelled = require_columns(docs, ["doc_id", "text", *_GROUP]).select("doc_id", "text", *_GROUP)
     counted = checkpoint(with_text_statistics(labelled).drop("text"))

@@ -61,6 +61,8 @@ class SubstringDedup:
         """Add ``removed``, the longest removed spans of UTF-8 bytes, and ``kept_bytes``, and rewrite ``text``.
 
         A span may begin or end inside a character. What is left of it is among the kept bytes but not in the text.
+        Every row comes back, also one without an id, and an empty table stays empty. Long texts are searched whole.
+        Further columns pass through, but for those named like the two new ones.
         """
         if not 0 < self.depth <= self.window < 1 << 15:
             raise ValueError("the depth must be positive and at most the window, which must be under 32,768")

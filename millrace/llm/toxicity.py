@@ -95,6 +95,8 @@ class ToxicityModel:
         """Add ``score``, from 0 to 1, and ``worst_word``, where the first of the highest-scoring windows starts.
 
         Words are runs of letters and digits, counted from 0. A null or empty text has none, and no ``worst_word``.
+        Only the text is looked at, all of it, so repeated rows score alike. An empty table stays empty, and further
+        columns pass through, but for those named like the two new ones.
         """
         score = partial(_score, self.lexicon, self.weights, self.base_score)
         return annotate(require_columns(docs, ["text"]), score, "score double, worst_word bigint", block_bytes=4 << 20)
