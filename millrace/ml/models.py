@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from millrace.errors import InputError
 from millrace.functions.names import column
 from millrace.ml.features import FeatureRules
-from millrace.ml.splits import SEED, balanced_weights, random_split
+from millrace.ml.splits import SEED, balanced_weights
 from millrace.sources.snapshots import Snapshots, timestamped
 from millrace.workspace import Measured, concurrently, measure, spread
 
