@@ -5,7 +5,7 @@ text as in a short one. Labels are per text. Training therefore alternates betwe
 learning from those. The network is fitted on a bounded sample, and then scores every window of every text in place.
 """
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -117,10 +117,10 @@ class _Windows:
         starts = words.offsets[texts] + STRIDE_WORDS * ranges(0, counts)
         return cls(texts, starts, np.minimum(words.offsets[texts + 1] - starts, WINDOW_WORDS))
 
-    def codes(self, words: Words, chosen: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
+    def places(self, chosen: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
         """The words of the chosen windows by step, and which steps are present. Absent ones repeat the last word."""
         steps, lengths = np.arange(WINDOW_WORDS)[:, None], self.lengths[chosen]
-        return words.codes[self.starts[chosen] + np.minimum(steps, lengths - 1)], steps < lengths
+        return self.starts[chosen] + np.minimum(steps, lengths - 1), steps < lengths
 
     def worst(self, logits: np.ndarray) -> np.ndarray:
         """The highest-scoring window of each text that has one."""
@@ -136,14 +136,20 @@ def _embed(weights: Weights, inputs: WordInputs, chosen: np.ndarray) -> np.ndarr
     return np.concatenate(parts, axis=1, dtype=np.float32)
 
 
-def _logits(weights: Weights, inputs: WordInputs, words: Words, windows: _Windows, chosen: np.ndarray) -> np.ndarray:
+def _logits(
+    weights: Weights, inputs: WordInputs, words: Words, windows: _Windows, evidence: np.ndarray | None = None
+) -> np.ndarray:
+    """The logit of every window. ``evidence`` for each word in its place overrides that of the lexicon."""
     vocabulary = np.arange(len(words.vocabulary))
     portions = np.array_split(vocabulary, len(vocabulary) // _WORDS_AT_A_TIME + 1)
     vectors = np.concatenate([_embed(weights, inputs, portion) for portion in portions])
     logits = []
-    for start in range(0, len(chosen), _WINDOWS_AT_A_TIME):
-        codes, present = windows.codes(words, chosen[start : start + _WINDOWS_AT_A_TIME])
-        logits.append(forward(weights, vectors.take(codes, axis=0).mT, present)[0])
+    for start in range(0, len(windows.texts), _WINDOWS_AT_A_TIME):
+        places, present = windows.places(slice(start, start + _WINDOWS_AT_A_TIME))
+        steps = vectors.take(words.codes[places], axis=0)
+        if evidence is not None:
+            steps[:, :, : evidence.shape[1]] = _EVIDENCE_GAIN * evidence[places]
+        logits.append(forward(weights, steps.mT, present)[0])
     return np.concatenate(logits)
 
 
@@ -152,27 +158,26 @@ def _train(words: Words, is_toxic: np.ndarray, settings: ToxicitySettings) -> tu
     lexicon, evidence = Lexicon.learn(words, is_toxic)
     inputs, windows = lexicon.inputs(words.vocabulary), _Windows.over(words)
     labels = is_toxic[windows.texts].astype(int)
-    by_label = [np.flatnonzero(labels == label) for label in (0, 1)]
 
-    weights = initial_weights(evidence.shape[2] + 2 * settings.embedding, settings.hidden, generator)
+    weights = initial_weights(evidence.shape[1] + 2 * settings.embedding, settings.hidden, generator)
     for name, rows in (("words", len(lexicon.known)), ("trigrams", TRIGRAM_ROWS)):
         weights[name] = generator.normal(0, 0.1, (rows, settings.embedding)).astype(np.float32)
     optimiser, total_steps = Adam(weights), settings.passes * settings.steps_per_pass
 
     # Before the network knows anything, the worst window is the one with the most evidence.
-    running = np.append(0, np.cumsum((evidence**2).sum(axis=2)[is_toxic.astype(np.int8)[words.owners], words.codes]))
+    running = np.append(0, np.cumsum((evidence**2).sum(axis=1), dtype=float))
     logits = running[windows.starts + windows.lengths] - running[windows.starts]
     for number in range(settings.passes):
-        for label, own in enumerate(by_label if number else []):
-            logits[own] = _logits(weights, replace(inputs, evidence=evidence[label]), words, windows, own)
+        if number:
+            logits = _logits(weights, inputs, words, windows, evidence)
         worst = windows.worst(logits)
-        pools = (worst[labels[worst] == 1], worst[labels[worst] == 0], by_label[0])
+        pools = (worst[labels[worst] == 1], worst[labels[worst] == 0], np.flatnonzero(labels == 0))
         for _ in range(settings.steps_per_pass):
             batch = np.concatenate([generator.choice(pool, _BATCH_WINDOWS) for pool in pools])
-            codes, present = windows.codes(words, batch)
+            places, present = windows.places(batch)
             # Under noise only a large embedding is heard, and the penalty allows that only to words that matter.
-            noise = generator.normal(0, settings.embedding_noise, (*codes.shape, 2 * settings.embedding))
-            seen = evidence[labels[batch], codes]
+            noise = generator.normal(0, settings.embedding_noise, (*places.shape, 2 * settings.embedding))
+            codes, seen = words.codes[places], evidence[places]
             gradients = _gradients(weights, inputs, codes, present, seen, noise, labels[batch])
             for name in ("words", "trigrams"):
                 gradients[name] += settings.embedding_penalty * weights[name]
@@ -221,7 +226,7 @@ def _score(lexicon: Lexicon | None, weights: Weights | None, base_score: float,
     windows = _Windows.over(words)
     scores, places = np.full(len(texts), base_score), np.full(len(texts), -1)
     if weights and len(windows.texts):
-        logits = _logits(weights, lexicon.inputs(words.vocabulary), words, windows, np.arange(len(windows.texts)))
+        logits = _logits(weights, lexicon.inputs(words.vocabulary), words, windows)
         worst = windows.worst(logits)
         scored = windows.texts[worst]
         scores[scored] = sigmoid(logits[worst].astype(float))

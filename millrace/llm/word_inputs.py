@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from millrace.llm.arrays import bytes_ahead, first_of_run, mix, offsets_of, ranges
+from millrace.llm.arrays import bytes_ahead, mix, offsets_of, ranges
 from millrace.llm.blocks import TextBlock, Words
 
 TRIGRAM_ROWS = 1 << 12
@@ -46,33 +46,30 @@ class Lexicon:
 
     @classmethod
     def learn(cls, words: Words, is_toxic: np.ndarray) -> tuple["Lexicon", np.ndarray]:
-        """Also gives the evidence of each distinct word as seen from a clean and from a toxic training text.
+        """Also gives the evidence of every word of the training texts, as all the other texts see it.
 
-        That leaves the text itself out of the counts, so the network learns how far to trust evidence on new texts.
+        With a text's own vote left out, the network learns how far to trust evidence on new texts.
         """
-        features = _features(words.vocabulary.lowered())
-        pairs = np.sort(words.owners << 32 | words.codes)
-        texts, codes = np.divmod(pairs[first_of_run(pairs)], 1 << 32)
-        usual = np.clip(is_toxic[texts].mean(), 0.01, 0.5)
-
-        def strength(toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
-            odds = toxic * np.log(_TELLING_SHARE / usual) + clean * np.log((1 - _TELLING_SHARE) / (1 - usual))
-            return np.tanh(np.maximum(odds - _LEAST_EVIDENCE, 0) / _EVIDENCE_SCALE).astype(np.float32)
-
-        counts = [_count_texts(hashes, texts, codes, is_toxic) for hashes in features]
-        telling, strengths, left_out = [np.zeros(1, np.uint64)], [np.zeros(1, np.float32)], []
-        for distinct, of_word, toxic, clean in counts:
-            own = strength(toxic, clean) * (distinct != 0)
-            telling.append(distinct[own > 0])
-            strengths.append(own[own > 0])
-            views = np.stack([strength(toxic, np.maximum(clean - 1, 0)), strength(toxic - 1, clean)])
-            left_out.append((views * (distinct != 0))[:, of_word])
-
-        distinct, _, toxic, clean = counts[0]
+        pairs, of_word, uses = np.unique(words.owners << 32 | words.codes, return_inverse=True, return_counts=True)
+        texts, codes = np.divmod(pairs, 1 << 32)
+        text_odds = _text_odds(words.counts, is_toxic)
+
+        telling, strengths = [np.zeros(1, np.uint64)], [np.zeros(1, np.float32)]
+        features, left_out = _features(words.vocabulary.lowered()), np.zeros((2, len(pairs)), np.float32)
+        for number, hashes in enumerate(features):
+            distinct, of_code = np.unique(hashes, return_inverse=True)
+            odds, own_votes = _votes(texts, of_code[codes], uses, text_odds)
+            odds[distinct == 0] = -np.inf
+            telling.append(distinct[odds > _LEAST_EVIDENCE])
+            strengths.append(_strength(odds[odds > _LEAST_EVIDENCE]))
+            strongest = left_out[min(number, 1)]
+            np.maximum(strongest, _strength(odds[of_code[codes]] - own_votes), out=strongest)
+
+        distinct, of_code = np.unique(features[0], return_inverse=True)
+        holders = np.bincount(np.unique(texts << 32 | of_code[codes]) % (1 << 32))
+        known = np.append(np.uint64(0), distinct[holders >= _LEAST_TEXTS])
         telling, order = np.unique(np.concatenate(telling), return_index=True)
-        known = np.append(np.uint64(0), distinct[toxic + clean >= _LEAST_TEXTS])
-        evidence = np.stack([left_out[0], np.max(left_out[1:], axis=0)], axis=-1)
-        return cls(known, telling, np.concatenate(strengths)[order]), evidence
+        return cls(known, telling, np.concatenate(strengths)[order]), left_out.T[of_word]
 
     def inputs(self, vocabulary: TextBlock) -> WordInputs:
         spelling = vocabulary.lowered()
@@ -89,13 +86,31 @@ def _features(spelling: TextBlock) -> np.ndarray:
     return np.stack([spelling.hashes(), *stems])
 
 
-def _count_texts(hashes: np.ndarray, texts: np.ndarray, codes: np.ndarray, is_toxic: np.ndarray) -> list[np.ndarray]:
-    """The distinct hashes, which of them each word has, and the numbers of toxic and of clean texts with each."""
-    distinct, of_word = np.unique(hashes, return_inverse=True)
-    pairs = np.sort(texts << 32 | of_word[codes])
-    holders, held = np.divmod(pairs[first_of_run(pairs)], 1 << 32)
-    toxic, clean = (np.bincount(held[is_toxic[holders] == side], minlength=len(distinct)) for side in (True, False))
-    return [distinct, of_word, toxic, clean]
+def _text_odds(sizes: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
+    """The log odds that a feature is telling rather than ordinary, from meeting it once in each text.
+
+    An ordinary feature falls into a text in proportion to its length. A telling one does so only half of the time, as
+    even the shortest toxic text has some. So a short toxic text says more about its words than a long one.
+    """
+    usual = np.clip(sizes[is_toxic].sum() / sizes.sum(), 0.01, 0.5)
+    brevity = (1 + sizes[is_toxic].mean() / np.maximum(sizes, 1)) / 2
+    return np.where(is_toxic, np.log(brevity * _TELLING_SHARE / usual), np.log((1 - _TELLING_SHARE) / (1 - usual)))
+
+
+def _votes(
+    texts: np.ndarray, features: np.ndarray, uses: np.ndarray, text_odds: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """From entries of a text, a feature and its uses there: each feature's log odds, and each entry's text's part.
+
+    A text's vote grows with the logarithm of its uses, since any word tends to recur once it is in a text.
+    """
+    pairs, of_entry = np.unique(texts << 32 | features, return_inverse=True)
+    votes = text_odds[pairs >> 32] * (1 + np.log(np.bincount(of_entry, uses)))
+    return np.bincount(pairs % (1 << 32), votes), votes[of_entry]
+
+
+def _strength(odds: np.ndarray) -> np.ndarray:
+    return np.tanh(np.maximum(odds - _LEAST_EVIDENCE, 0) / _EVIDENCE_SCALE).astype(np.float32)
 
 
 def _place_in(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:

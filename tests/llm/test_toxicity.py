@@ -3,10 +3,13 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from millrace.llm.blocks import TextBlock
 from millrace.llm.recurrent import forward, initial_weights
 from millrace.llm.toxicity import ToxicityModel, ToxicitySettings
+from millrace.llm.word_inputs import Lexicon
 from tests.llm.corpora import awkward_rows, corpus, prose, table, words
 
 LABELS = "doc_id bigint, toxic int"
@@ -40,6 +43,18 @@ def test_gradients_are_those_of_finite_differences():
             assert (after - before) / 1e-6 == pytest.approx(gradient[place], abs=1e-4)
 
 
+def test_short_texts_and_repeated_uses_tell_more_and_no_text_vouches_for_itself():
+    toxic = ["zib", "zib", "vex vex vex", "vex vex vex", "juf juf juf", f"mog {prose(1, 500)}", f"mog {prose(2, 500)}"]
+    seen = TextBlock.of(pa.array(toxic + [prose(seed, 300) for seed in range(3, 40)])).alphanumeric_words()
+    lexicon, left_out = Lexicon.learn(seen, np.arange(len(seen.counts)) < len(toxic))
+    repeated, short, long, alone, unseen = lexicon.inputs(
+        TextBlock.of(pa.array(["vex", "zib", "mog", "juf", "zzz"]))
+    ).evidence[:, 0]
+    assert repeated > short > long > unseen == 0
+    assert alone > 0 and not left_out[seen.owners == 4].any()
+    assert 0 < left_out[0, 0] < short
+
+
 def test_insults_count_anywhere_in_a_text_and_in_forms_never_seen(spark):
     def text_of(number):
         return with_phrase(number, "zorglub" + "aeiou"[number % 5] if number % 3 == 0 else "friend")
