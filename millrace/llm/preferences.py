@@ -33,6 +33,7 @@ _LONGEST_RUN = 4096
 _LONG_RUN = re.compile(rf"((?<!\S)\S{{{_LONGEST_RUN},}}|(?<!\s)\s{{{_LONGEST_RUN},}})")
 
 _SIDES = ("chosen", "rejected")
+_TURN = ("conv_id", "turn", "role", "text")
 _TOKENS = (
     "prompt_ids array<int>, chosen_ids array<int>, chosen_mask array<tinyint>,"
     " rejected_ids array<int>, rejected_mask array<tinyint>"
@@ -78,7 +79,22 @@ def format_preferences(
     columns are ignored. A pair of more than ``row_turns`` turns goes on in further rows, numbered by ``part``, whose
     columns are to be concatenated. No text is cut short, and empty tables give no examples.
     """
-    pairs = _split_at_fork(chosen, rejected, row_turns)
+    sides = (
+        require_columns(table, _TURN).select(*_TURN, F.lit(side).alias("side"))
+        for side, table in zip(_SIDES, (chosen, rejected))
+    )
+    return format_paired_turns(DataFrame.union(*sides), encoding, template, row_turns)
+
+
+def format_paired_turns(
+    turns: DataFrame, encoding: tiktoken.Encoding, template: ChatTemplate = ChatTemplate(), row_turns: int = 4096
+) -> DataFrame:
+    """The examples of ``format_preferences`` from one table of turns, whose ``side`` is ``chosen`` or ``rejected``.
+
+    Rows of any other side, or of none, are ignored. This is the cheaper form: a pair that lies in one partition is
+    shuffled as one record, in which compression all but removes the second copy of the turns that its sides share.
+    """
+    pairs = _split_at_fork(_usable(turns), row_turns)
     parts = ("prompt", *_SIDES)
 
     def rendered(turns: str) -> Column:
@@ -100,9 +116,8 @@ def format_preferences(
     return tokenized.withColumns({"status": status, **counts, **{name: rendered(name) for name in parts}})
 
 
-def _split_at_fork(chosen: DataFrame, rejected: DataFrame, row_turns: int) -> DataFrame:
+def _split_at_fork(turns: DataFrame, row_turns: int) -> DataFrame:
     """Per ``conv_id`` and ``part``, the turns of the ``prompt`` and of the ``chosen`` and ``rejected`` completions."""
-    turns = _turns(chosen, "chosen").union(_turns(rejected, "rejected"))
     sizes = turns.groupBy("conv_id", "side").agg(F.count("*").alias("turns"))
     long = measure(sizes.where(F.col("turns") > row_turns).select("conv_id").distinct())
     if long.rows:
@@ -126,11 +141,11 @@ def _split_at_fork(chosen: DataFrame, rejected: DataFrame, row_turns: int) -> Da
     return pairs.select("conv_id", "part", F.slice("chosen", 1, F.col("common")).alias("prompt"), *completions)
 
 
-def _turns(table: DataFrame, side: str) -> DataFrame:
-    require_columns(table, ["conv_id", "turn", "role", "text"])
-    return table.where(F.col("conv_id").isNotNull()).select(
+def _usable(turns: DataFrame) -> DataFrame:
+    require_columns(turns, [*_TURN, "side"])
+    return turns.where(F.col("conv_id").isNotNull() & F.col("side").isin(*_SIDES)).select(
         "conv_id",
-        F.lit(side).alias("side"),
+        "side",
         F.lit(0).alias("part"),
         "turn",
         F.coalesce(F.make_valid_utf8("role"), F.lit("")).alias("role"),

@@ -3,9 +3,10 @@
 import base64
 
 import pytest
+from pyspark.sql import functions as F
 
 from millrace.errors import InputError
-from millrace.llm.preferences import format_preferences, load_encoding
+from millrace.llm.preferences import format_paired_turns, format_preferences, load_encoding
 from tests.llm.corpora import table
 
 TURNS = "conv_id bigint, turn bigint, role string, text string, side string, prompt string"
@@ -87,6 +88,12 @@ def test_the_parts_of_long_pairs_add_up_to_the_same_examples(sides, encoding, ex
             assert [value for row in parts if row.conv_id == key for value in row[name]] == whole[name]
 
 
+def test_one_table_of_both_sides_gives_the_same_examples(sides, encoding, examples):
+    chosen = sides[0].withColumn("side", F.lit("chosen"))
+    others = sides[1].withColumn("side", F.explode(F.lit(["rejected", "draft", None])))
+    assert {row.conv_id: row for row in format_paired_turns(chosen.union(others), encoding).collect()} == examples
+
+
 def test_empty_tables_give_no_examples(sides, encoding):
     assert format_preferences(*(side.limit(0) for side in sides), encoding).collect() == []
 
