@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from millrace.errors import DuplicateKeyError
 from millrace.functions.names import unused_name
 from millrace.operators.estimates import frequent_items
-from millrace.workspace import Measured, measure
+from millrace.workspace import BROADCAST_BYTES, Measured, checkpoint, measure, size_limit
 
 JoinKind = Literal["left", "inner", "semi", "anti"]
 
@@ -20,6 +20,11 @@ _HOT_SHARE = 0.0005
 _STREAM_SALTS = 16
 _KEYS_IN_MESSAGE = 5
 
+# A Bloom filter is a table of 64-bit words, and a key sets three bits of one. With the fewest keys to a word, about 1%
+# of other keys pass it, and with the most about a third.
+_FILTER_ROW_BYTES = 24
+_FEWEST_KEYS_PER_WORD, _MOST_KEYS_PER_WORD = 4, 24
+
 
 def join_lookup(
     facts: DataFrame, lookup: DataFrame | Measured, keys: Sequence[str], how: JoinKind = "left"
@@ -40,7 +45,7 @@ def join_lookup(
         return _join(salted, copies.hint("merge"), [*keys, salt], how).drop(salt)
 
     shuffled = lookup.frame.hint("merge")
-    key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema.toNullable()[key].dataType) for key in keys))
+    key_hash = _key_hash(facts, keys)
     frequent = frequent_items(facts.select(key_hash.alias("_hot")), [], "_hot", _HOT_SHARE, _HOT_SHARE / 2)
     hot_hashes = measure(frequent.select("_hot"))
     if hot_hashes.rows == 0:
@@ -54,6 +59,35 @@ def join_lookup(
     return hot.unionByName(_join(by_heat(facts, "anti"), shuffled, keys, how))
 
 
+def join_sparse(
+    facts: DataFrame, lookup: DataFrame | Measured, keys: Sequence[str], how: JoinKind = "left"
+) -> DataFrame:
+    """The result of ``join_lookup``, for wide facts of which many have no match and need not be shuffled.
+
+    Where the lookup is too large to broadcast, a Bloom filter of its keys is broadcast instead, cut to the same limit.
+    Facts that fail it stay in the task that scans them. Only a lookup with too many keys for that shuffles them all.
+    """
+    lookup = measure(lookup)
+    room = size_limit(facts.sparkSession, BROADCAST_BYTES) // _FILTER_ROW_BYTES
+    words = min(lookup.rows // _FEWEST_KEYS_PER_WORD + 1, room)
+    if lookup.fits_broadcast or lookup.rows > words * _MOST_KEYS_PER_WORD:
+        return join_lookup(facts, lookup, keys, how)
+
+    hashed, number, bits = (unused_name(facts, name) for name in ("_hash", "_word", "_bits"))
+    word, one = F.pmod(hashed, F.lit(words)), F.lit(1).cast("bigint")
+    places = ((F.shiftrightunsigned(hashed, shift) % 64).cast("int") for shift in (46, 52, 58))
+    first, second, third = (F.call_function("shiftleft", one, place) for place in places)
+    mask = first.bitwiseOR(second).bitwiseOR(third)
+    key_hash = _key_hash(facts, keys).alias(hashed)
+    bloom = checkpoint(lookup.frame.select(key_hash).groupBy(word.alias(number)).agg(F.bit_or(mask).alias(bits)))
+
+    probed = facts.select("*", key_hash).join(F.broadcast(bloom), word == F.col(number), "left")
+    passes = F.col(bits).bitwiseAND(mask).eqNullSafe(mask)
+    possible, unmatched = (probed.where(side).drop(hashed, number, bits) for side in (passes, ~passes))
+    joined = join_lookup(possible, lookup, keys, how)
+    return joined if how in ("inner", "semi") else joined.unionByName(unmatched, allowMissingColumns=True)
+
+
 def join_many_to_one(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join a lookup from outside, refusing it if a key repeats, so that no fact is lost or doubled."""
     stored = measure(lookup)
@@ -76,6 +110,11 @@ def with_group_aggregates(table: Measured, keys: Sequence[str], **aggregates: Co
     return table.derive(join_lookup(table.frame, per_group, keys))
 
 
+def _key_hash(facts: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash of the keys that is the same on both sides, also where the lookup has a narrower type."""
+    return F.xxhash64(*(F.col(key).try_cast(facts.schema.toNullable()[key].dataType) for key in keys))
+
+
 def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: JoinKind) -> DataFrame:
     twins = {key: unused_name(left, f"_lookup_{key}") for key in keys}
     same_key = reduce(operator.and_, (F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()))

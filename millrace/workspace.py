@@ -57,6 +57,11 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def size_limit(spark: SparkSession, setting: str) -> int:
+    """The bytes that ``BROADCAST_BYTES`` or ``ONE_TASK_BYTES`` allows in this session."""
+    return int(spark.conf.get(setting, str(_DEFAULT_LIMITS[setting])))
+
+
 @dataclass(frozen=True)
 class Measured:
     """A checkpointed table with upper bounds on its size, counted while it was written."""
@@ -67,19 +72,16 @@ class Measured:
 
     @property
     def fits_broadcast(self) -> bool:
-        return self._within(BROADCAST_BYTES)
+        return self.size_bytes <= size_limit(self.frame.sparkSession, BROADCAST_BYTES)
 
     @property
     def fits_one_task(self) -> bool:
-        return self._within(ONE_TASK_BYTES)
+        return self.size_bytes <= size_limit(self.frame.sparkSession, ONE_TASK_BYTES)
 
     def derive(self, frame: DataFrame) -> "Measured":
         """Carry the bounds over to a filtered or renamed form of this table, or one with a few figures added."""
         return replace(self, frame=frame)
 
-    def _within(self, setting: str) -> bool:
-        return self.size_bytes <= int(self.frame.sparkSession.conf.get(setting, str(_DEFAULT_LIMITS[setting])))
-
 
 def measure(table: DataFrame | Measured) -> Measured:
     """Checkpoint a table and count its rows and bytes in the same pass."""

@@ -2,10 +2,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace.errors import DuplicateKeyError
-from millrace.operators.joins import join_lookup, join_many_to_one, with_group_aggregates
+from millrace.operators.joins import join_lookup, join_many_to_one, join_sparse, with_group_aggregates
 from millrace.operators.reconcile import reconcile
 from millrace.operators.upsert import upsert
-from millrace.workspace import measure
+from millrace.workspace import BROADCAST_BYTES, measure
 from tests.support import assert_rows, plan_of, settings
 
 
@@ -43,6 +43,25 @@ def test_no_task_gets_a_whole_hot_key_of_a_large_lookup(spark, facts, lookup):
     assert max(rows for _, rows in per_task) < 2000
 
 
+@pytest.mark.parametrize("limit", [0, 24_000], ids=["no room for a filter", "a crowded filter"])
+@pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
+def test_a_sparse_join_equals_a_plain_null_safe_join(spark, facts, lookup, how, limit):
+    plain = facts.join(lookup.toDF("other", "value"), F.col("key").eqNullSafe(F.col("other")), how).drop("other")
+    with settings(spark, {BROADCAST_BYTES: str(limit)}):
+        joined = join_sparse(facts, lookup, ["key"], how)
+    assert joined.orderBy("id").toArrow().to_pydict() == plain.orderBy("id").toArrow().to_pydict()
+
+
+def test_facts_without_a_match_stay_in_their_task_in_a_sparse_join(spark, lookup):
+    facts = spark.range(100_000, numPartitions=10).select(F.col("id").alias("key"), F.lit("own").alias("_bits"))
+    with settings(spark, {BROADCAST_BYTES: "200000"}):
+        joined = join_sparse(facts, lookup, ["key"])
+    assert joined.columns == ["key", "_bits", "value"]
+    origins = F.count_distinct(F.floor(F.col("key") / 10_000))
+    tasks = joined.withColumn("task", F.spark_partition_id()).groupBy("task").agg(origins, F.count("*")).collect()
+    assert 78_000 < sum(rows for _, origins, rows in tasks if origins == 1) <= 80_001
+
+
 def test_a_lookup_with_a_repeated_key_is_refused(spark, facts):
     for keys in ([1, 1, 2], [None, None]):
         with pytest.raises(DuplicateKeyError, match=f"'key': {keys[0]}"):
