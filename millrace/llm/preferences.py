@@ -77,7 +77,8 @@ def format_preferences(
     Turns are ordered by number, a null first, and ties by role and text. They are equal if role and text are. A null
     role or text is empty, repeated rows count once, rows without a ``conv_id`` belong to no example, and further
     columns are ignored. A pair of more than ``row_turns`` turns goes on in further rows, numbered by ``part``, whose
-    columns are to be concatenated. No text is cut short, and empty tables give no examples.
+    columns are to be concatenated; each has the status of the whole pair. No text is cut short, and empty tables give
+    no examples.
     """
     sides = (
         require_columns(table, _TURN).select(*_TURN, F.lit(side).alias("side"))
@@ -94,7 +95,7 @@ def format_paired_turns(
     Rows of any other side, or of none, are ignored. This is the cheaper form: a pair that lies in one partition is
     shuffled as one record, in which compression all but removes the second copy of the turns that its sides share.
     """
-    pairs = _split_at_fork(_usable(turns), row_turns)
+    pairs = _split_at_fork(_usable(turns), row_turns, template.trained_roles)
     parts = ("prompt", *_SIDES)
 
     def rendered(turns: str) -> Column:
@@ -102,22 +103,14 @@ def format_paired_turns(
         each = F.transform(turns, lambda turn: F.concat(start, turn.role, line_feed, turn.text, end, line_feed))
         return F.array_join(each, "")
 
-    def is_trained(turns: str) -> Column:
-        return F.exists(turns, lambda turn: turn.role.isin(*template.trained_roles))
-
-    status = (
-        F.when(F.size("chosen") + F.size("rejected") == 0, "identical")
-        .when(is_trained("chosen") & is_trained("rejected"), "ready")
-        .otherwise("untrainable")
-    )
     size = F.aggregate(F.concat(*parts), F.lit(0), lambda total, turn: total + F.octet_length(turn.text))
     tokenized = annotate(pairs, partial(_tokenize, encoding, template), _TOKENS, size, *map(F.col, parts))
     counts = {f"n_{name}_turns": F.size(name) for name in parts}
-    return tokenized.withColumns({"status": status, **counts, **{name: rendered(name) for name in parts}})
+    return tokenized.withColumns(counts | {name: rendered(name) for name in parts})
 
 
-def _split_at_fork(turns: DataFrame, row_turns: int) -> DataFrame:
-    """Per ``conv_id`` and ``part``, the turns of the ``prompt`` and of the ``chosen`` and ``rejected`` completions."""
+def _split_at_fork(turns: DataFrame, row_turns: int, trained_roles: Sequence[str]) -> DataFrame:
+    """Per ``conv_id`` and ``part``, the turns of ``prompt``, ``chosen`` and ``rejected``, and the pair's ``status``."""
     sizes = turns.groupBy("conv_id", "side").agg(F.count("*").alias("turns"))
     long = measure(sizes.where(F.col("turns") > row_turns).select("conv_id").distinct())
     if long.rows:
@@ -130,15 +123,32 @@ def _split_at_fork(turns: DataFrame, row_turns: int) -> DataFrame:
         ordered = F.sort_array(F.collect_set(F.when(F.col("side") == side, F.struct("turn", "role", "text"))))
         return F.transform(ordered, lambda turn: turn.dropFields("turn")).alias(side)
 
-    agree = F.zip_with(*_SIDES, lambda ours, theirs: ours.eqNullSafe(theirs))
+    first_turn = F.col("part").cast("bigint") * row_turns
     pairs = turns.groupBy("conv_id", "part").agg(*map(in_order, _SIDES))
-    pairs = pairs.withColumn("common", (F.array_position(F.array_append(agree, False), False) - 1).cast("int"))
+    pairs = pairs.withColumn("marks", _landmarks(first_turn, trained_roles))
     if long.rows:
-        differing = join_lookup(pairs, long, ["conv_id"], "semi").where(F.col("chosen") != F.col("rejected"))
-        pairs = join_lookup(pairs, differing.groupBy("conv_id").agg(F.min("part").alias("fork")), ["conv_id"])
-        pairs = pairs.withColumn("common", F.when(F.col("part") > F.col("fork"), 0).otherwise(F.col("common")))
-    completions = (F.slice(side, F.col("common") + 1, F.size(side)).alias(side) for side in _SIDES)
-    return pairs.select("conv_id", "part", F.slice("chosen", 1, F.col("common")).alias("prompt"), *completions)
+        whole = F.struct(F.min("marks.fork").alias("fork"), *(F.max(f"marks.{side}").alias(side) for side in _SIDES))
+        of_long = join_lookup(pairs, long, ["conv_id"], "semi").groupBy("conv_id").agg(whole.alias("whole"))
+        pairs = join_lookup(pairs, of_long, ["conv_id"]).withColumn("marks", F.coalesce("whole", "marks"))
+
+    fork = F.col("marks.fork")
+    is_trained = (F.col("marks.chosen") >= fork) & (F.col("marks.rejected") >= fork)
+    status = F.when(fork.isNull(), "identical").when(is_trained, "ready").otherwise("untrainable").alias("status")
+    common = F.greatest(F.least(fork - first_turn, F.size("chosen")), F.lit(0)).cast("int")
+    completions = (F.slice(side, common + 1, F.size(side)).alias(side) for side in _SIDES)
+    return pairs.select("conv_id", "part", F.slice("chosen", 1, common).alias("prompt"), *completions, status)
+
+
+def _landmarks(first_turn: Column, trained_roles: Sequence[str]) -> Column:
+    """Where in its pair a part has its first differing turn, the ``fork``, and each side's last trained one, if any."""
+
+    def last_trained(side: str) -> Column:
+        places = F.transform(side, lambda turn, place: F.when(turn.role.isin(*trained_roles), place))
+        return (first_turn + F.array_max(places)).alias(side)
+
+    agree = F.zip_with(*_SIDES, lambda ours, theirs: ours.eqNullSafe(theirs))
+    differing = F.transform(agree, lambda is_same, place: F.when(~is_same, place))
+    return F.struct((first_turn + F.array_min(differing)).alias("fork"), *map(last_trained, _SIDES))
 
 
 def _usable(turns: DataFrame) -> DataFrame:

@@ -83,6 +83,7 @@ def test_only_the_assistants_words_and_end_markers_are_trained_on(examples):
 def test_the_parts_of_long_pairs_add_up_to_the_same_examples(sides, encoding, examples):
     parts = format_preferences(*sides, encoding, row_turns=2).orderBy("part").collect()
     assert max(row.part for row in parts) == 3
+    assert all(row.status == examples[row.conv_id].status for row in parts)
     for key, whole in examples.items():
         for name in ("prompt_ids", "chosen_ids", "rejected_ids", "rejected_mask"):
             assert [value for row in parts if row.conv_id == key for value in row[name]] == whole[name]
