@@ -14,10 +14,10 @@ def sample_per_group(rows: DataFrame, group: str, identity: Column, limit: int)
     """Up to ``limit`` rows of each group, those whose ``identity`` has the lowest hash, with that hash as ``draw``.
 
     A filter first thins each group to little more than the limit, so that no task sorts a large one. Rows with the same
-    identity count once.
+    identity count once, also for the thinning, so a flood of copies does not crowd the other rows out.
     """
     drawn = rows.withColumn("draw", F.pmod(F.xxhash64(identity), F.lit(_DRAW_RANGE)))
-    sizes = rows.groupBy(group).agg(F.count("*").alias("group_rows"))
+    sizes = drawn.groupBy(group).agg(F.count_distinct("draw").alias("group_rows"))
     generous = limit + 6 * math.sqrt(limit)
     thinned = join_lookup(drawn, sizes, [group]).where(F.col("draw") / _DRAW_RANGE * F.col("group_rows") < generous)
     place = F.row_number().over(Window.partitionBy(group).orderBy("draw"))

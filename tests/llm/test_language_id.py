@@ -53,6 +53,11 @@ def test_a_model_of_an_empty_table_knows_no_language(spark, model):
     assert model.predict(empty).collect() == []
 
 
+def test_a_flood_of_copies_does_not_shrink_a_sample(spark):
+    docs = corpus(spark, [(number, prose(min(number, 30), 5)) for number in range(5_000)])
+    assert len({row.text for row in sample_per_group(docs, "lang", F.col("text"), 20).collect()}) == 20
+
+
 def test_samples_keep_their_bounds_and_ignore_the_layout(spark):
     docs = corpus(spark, [(number, "x" * 10, "rare" if number < 3 else None) for number in range(500)])
     first, second = (sample_per_group(rows, "lang", F.col("doc_id"), 20) for rows in (docs, docs.repartition(5)))
