@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.names import unused_name
-from millrace.llm.arrays import first_of_run, matches, ranges, records_per_row, slices_by_weight, window_hashes
+from millrace.llm.arrays import first_of_run, ranges, records_per_row, slices_by_weight, window_hashes
 from millrace.llm.blocks import TextBlock, Words
 from millrace.llm.edit_sketch import PAD, EditSketch, nearest_distances
 from millrace.llm.frames import Columns, annotate, row_key, valid_text, with_own_columns
@@ -31,6 +31,7 @@ MAX_WINDOW = 64
 
 _LEAKS = "leaks array<struct<item_id: bigint, edit_distance: bigint, last_word: bigint>>"
 _KEYS_AT_A_TIME = 1 << 15
+_COLLISIONS_AT_A_TIME = 1 << 19
 _BLOCK_BYTES = 4 << 20
 # An item's keys take about as much room in the index as this much more text would.
 _ITEM_OVERHEAD_BYTES = 200
@@ -164,10 +165,7 @@ class _ItemIndex:
         """Verified matches of the windows, as columns of row, item, edit distance and last word."""
         rows = words.owner_at(starts)
         windows = _stretches(words, hashes, rows, starts, patterns.length)
-        probes, entries = matches(self.sketch.keys(windows).ravel(), patterns.keys)
-        pairs = np.unique(probes // self.sketch.repetitions * len(patterns.items) + patterns.owners[entries])
-        for part in slices_by_weight(np.full(len(pairs), patterns.length), _KEYS_AT_A_TIME):
-            window, pattern = np.divmod(pairs[part], len(patterns.items))
+        for window, pattern in _collisions(self.sketch.keys(windows), patterns):
             row, first = rows[window], starts[window] - 2 * patterns.edits
             around = _stretches(words, hashes, row, first, patterns.length + 4 * patterns.edits)
             distances, ends = nearest_distances(patterns.words[pattern], around)
@@ -175,6 +173,19 @@ class _ItemIndex:
             yield found[:, distances <= patterns.edits]
 
 
+def _collisions(keys: np.ndarray, patterns: _Patterns) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All windows and patterns that share a key, in portions that stay small even if many items are alike."""
+    firsts = np.searchsorted(patterns.keys, keys)
+    counts = np.searchsorted(patterns.keys, keys, "right") - firsts
+    totals = counts.sum(axis=1)
+    for some in slices_by_weight(totals, _COLLISIONS_AT_A_TIME):
+        windows = np.repeat(np.arange(some.start, some.stop), totals[some])
+        owners = patterns.owners[ranges(firsts[some].ravel(), counts[some].ravel())]
+        pairs = np.unique(windows * len(patterns.items) + owners)
+        for part in slices_by_weight(np.full(len(pairs), patterns.length), _KEYS_AT_A_TIME):
+            yield np.divmod(pairs[part], len(patterns.items))
+
+
 def _pair_slots(hashes: np.ndarray, table: np.ndarray) -> np.ndarray:
     return window_hashes(hashes, 2).view(np.int64) & len(table) - 1
 

@@ -1,10 +1,13 @@
 """The leak search against the edit distance of every item to every text."""
 
 import random
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
-from millrace.llm.decontamination import LeakSearch
+from millrace.llm.decontamination import LeakSearch, _ItemIndex
+from millrace.llm.edit_sketch import EditSketch
 from tests.llm.corpora import awkward_rows, corpus, prose, table, words
 
 BENCHMARK = "item_id bigint, text string"
@@ -69,6 +72,17 @@ def test_verbatim_items_are_found_in_any_dress_and_awkward_rows_are_clean(spark,
     }
 
 
+def test_a_flood_of_equal_items_is_reported_whole_in_little_memory():
+    item = " ".join(ITEMS[0][:6])
+    index = _ItemIndex.build(pa.table({"item_id": range(1_000), "text": [item] * 1_000}), EditSketch(200), 0.15)
+    tracemalloc.start()
+    leaks = index.search(pa.array([item] * 60))["leaks"]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert leaks.value_lengths().to_pylist() == [1_000] * 60
+    assert peak < 50 << 20
+
+
 def test_empty_tables_have_no_leaks(spark):
     docs, benchmark = corpus(spark, [(1, "some text")]), table(spark, [(1, "some text")], BENCHMARK)
     assert LeakSearch().drop_leaks(docs, benchmark.limit(0)).collect() == docs.collect()
