@@ -21,7 +21,7 @@ from millrace.functions.names import unused_name
 from millrace.llm.arrays import first_of_run, offsets_of, owners_of, row_sums
 from millrace.llm.frames import Columns, annotate, document_id, in_blocks, row_key, valid_text
 from millrace.llm.perfect_hash import PerfectHash
-from millrace.operators.joins import join_lookup
+from millrace.operators.joins import join_lookup, join_sparse
 from millrace.operators.table_rules import require_columns
 from millrace.workspace import Measured, checkpoint, measure
 
@@ -96,7 +96,7 @@ class LineIndex:
             .groupBy(F.col("sender").alias(owner))
             .agg(F.collect_set("fingerprint").alias(listed))
         )
-        marked = join_lookup(docs.withColumn(owner, sender), answers, [owner])
+        marked = join_sparse(docs.withColumn(owner, sender), answers, [owner])
         rewrite = partial(_rewrite_listed, self.min_length)
         return annotate(marked, rewrite, _REWRITTEN, valid_text(), F.col(listed)).drop(owner, listed)
 
