@@ -26,7 +26,7 @@ from millrace.llm.arrays import covered, first_of_run, merge_spans, mix, offsets
 from millrace.llm.blocks import TextBlock
 from millrace.llm.frames import Columns, annotate, in_blocks, row_key
 from millrace.llm.suffix_runs import ENTRY, Suffixes, anchored_windows, cut, hashes_of
-from millrace.operators.joins import join_lookup
+from millrace.operators.joins import join_sparse
 from millrace.operators.table_rules import require_columns
 from millrace.workspace import checkpoint
 
@@ -74,7 +74,7 @@ class SubstringDedup:
             .groupBy(F.struct("id", "checksum").alias(key))
             .agg(F.collect_set(F.shiftleft("start", 32) + F.col("end")).alias(spans))
         )
-        marked = join_lookup(docs.withColumn(key, row_key()), found, [key])
+        marked = join_sparse(docs.withColumn(key, row_key()), found, [key])
         return annotate(marked, _excise, _RESULT, content, F.col(spans)).drop(key, spans)
 
     def _repeated_spans(self, texts: DataFrame) -> DataFrame:
