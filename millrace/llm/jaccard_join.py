@@ -29,7 +29,7 @@ from millrace.llm.arrays import first_of_run, is_repeated, owners_of, row_sums
 from millrace.llm.components import connected_components
 from millrace.llm.frames import Columns, annotate, document_id, row_key
 from millrace.llm.minhash import Banding, GramSets
-from millrace.operators.joins import join_lookup
+from millrace.operators.joins import join_lookup, join_sparse
 from millrace.operators.table_rules import require_columns
 from millrace.workspace import checkpoint, measure
 
@@ -75,10 +75,10 @@ class JaccardJoin:
             .where(~F.col("stays") | (F.col("rows") > 1))
         )
         keyed = docs.withColumn(key, row_key())
-        kept = join_lookup(keyed, grouped.derive(grouped.frame.select(key)), [key], "anti")
+        kept = join_sparse(keyed, grouped.derive(grouped.frame.select(key)), [key], "anti")
         repeated = measure(grouped.frame.where("stays").select(key))
         if repeated.rows:
-            kept = kept.union(join_lookup(keyed, repeated, [key], "semi").dropDuplicates([key]))
+            kept = kept.union(join_sparse(keyed, repeated, [key], "semi").dropDuplicates([key]))
         return kept.drop(key)
 
     def _classified(self, docs: DataFrame) -> DataFrame:
@@ -127,7 +127,7 @@ class JaccardJoin:
             )
             .join(nodes.select("node", "low", "copies", "first.key"), "node")
         )
-        fetched = join_lookup(texts.drop("doc_id"), wanted, ["key"], "inner").dropDuplicates(["node"])
+        fetched = join_sparse(texts.drop("doc_id"), wanted, ["key"], "inner").dropDuplicates(["node"])
         return checkpoint(annotate(fetched, partial(_grams, self.width), "grams array<bigint>").drop("text", "key"))
 
     def _thin_crowds(self, candidates: DataFrame) -> DataFrame:
