@@ -24,6 +24,8 @@ VALIDATION_SHARE = Fraction(1, 10)
 
 # Training rows are dealt to a few small partitions, and beyond those to as many large ones as they fill.
 _SMALL_PARTITIONS, _SMALL_PARTITION_ROWS, _LARGE_PARTITION_ROWS = 8, 2_000, 250_000
+# A forest's task reads about 13 bytes for each row in each tree, so this many of them make a partition of 200 MB.
+_PARTITION_ROWS_TIMES_TREES = 15_000_000
 
 
 @dataclass(frozen=True)
@@ -111,7 +113,8 @@ def train_forest(
     training: DataFrame, key: str, label: str, features: FeatureRules, settings: ForestSettings = ForestSettings()
 ) -> TabularModel:
     """Fit a class-balanced random forest for a 0/1 ``label``."""
-    rows = training_rows(training, key, label, features)
+    partition_rows = min(_LARGE_PARTITION_ROWS, math.ceil(_PARTITION_ROWS_TIMES_TREES / max(settings.trees, 1)))
+    rows = training_rows(training, key, label, features, partition_rows)
     if constant := _constant_model(rows, features):
         return constant
     forest = RandomForestClassifier(
@@ -145,7 +148,9 @@ def train_boosted_trees(
     return TabularModel(features, PipelineModel([trees.fit(rows.frame)]))
 
 
-def training_rows(training: DataFrame, key: str, label: str, features: FeatureRules) -> Measured:
+def training_rows(
+    training: DataFrame, key: str, label: str, features: FeatureRules, partition_rows: int = _LARGE_PARTITION_ROWS
+) -> Measured:
     """Checkpoint the rows in a fixed layout, with the ``_key``, ``_label`` and ``_features`` that estimators read.
 
     MLlib draws its samples by partition and position. The layout follows from the rows alone, so a seed gives the same
@@ -154,7 +159,7 @@ def training_rows(training: DataFrame, key: str, label: str, features: FeatureRu
     inputs, known = features.inputs(), [column(key).alias("_key"), column(label).cast("double").alias("_label")]
     rows, count = features.with_codes(training).select(*inputs, *known), training.count()
     small = min(_SMALL_PARTITIONS, count // _SMALL_PARTITION_ROWS + 1)
-    partitions = max(small, math.ceil(count / _LARGE_PARTITION_ROWS))
+    partitions = max(small, math.ceil(count / partition_rows))
     # Similar rows reach the same nodes, so keeping them together is also kinder to the processor's caches.
     stored = measure(rows.repartition(partitions, "_key").sortWithinPartitions(*inputs, "_key", "_label"))
     return stored.derive(stored.frame.select("_key", "_label", features.vector().alias("_features")))

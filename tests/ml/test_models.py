@@ -1,6 +1,7 @@
 """Small models on tables that the tests build. The full-size models are scored in ``test_held_out_accuracy``."""
 
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
@@ -48,6 +49,19 @@ def test_a_forest_does_not_depend_on_the_order_or_partitions_of_its_rows(spark,
     assert_rows(many, rows_of(single))
 
 
+@pytest.mark.parametrize(("count", "trees"), [(600_000, 300), (60_000, 3_000)])
+def test_a_forest_task_gets_a_bounded_share_of_rows_times_trees(spark, monkeypatch, count, trees):
+    shares = []
+
+    def note_shares(_, frame):
+        shares.extend(size for _, size in frame.groupBy(F.spark_partition_id()).count().collect())
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", note_shares)
+    many = spark.range(count).withColumn("label", F.col("id") % 2)
+    train_forest(many, "id", "label", learn_feature_rules(many, ["id"], []), ForestSettings(trees=trees))
+    assert sum(shares) == count and max(shares) * trees < 16_000_000
+
+
 @pytest.mark.parametrize(("condition", "expected"), [("label = 0", 0.0), ("label = 1", 1.0), ("false", 0.0)])
 def test_without_two_labels_the_model_is_a_constant(rows, tmp_path, condition, expected):
     scored = score_after_reload(forest(rows.where(condition)), str(tmp_path), rows, "p")
