@@ -7,10 +7,11 @@ from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.ml import histogram_boosting
 from millrace.ml.features import FeatureRules
 from millrace.ml.models import BoostingSettings, training_rows
 from millrace.operators.reshape import from_rows
-from millrace.workspace import checkpoint
+from millrace.workspace import Measured, checkpoint
 
 PATIENCE = 10
 
@@ -43,7 +44,7 @@ def boosting_curve(
     if not (used.rows and spared.rows):
         return from_rows(training.sparkSession, _CURVE_COLUMNS, [])
     fitted, held_out = [], []
-    with closing(_boosting_rounds(used.frame, spared.frame, settings)) as rounds:
+    with closing(_boosting_rounds(used, spared, settings)) as rounds:
         while len(held_out) < settings.max_rounds and stopping_round(held_out, patience) is None:
             on_training, on_validation = next(rounds)
             fitted.append(on_training)
@@ -53,11 +54,21 @@ def boosting_curve(
     return from_rows(training.sparkSession, _CURVE_COLUMNS, curve)
 
 
-def _boosting_rounds(used: DataFrame, spared: DataFrame, settings: BoostingSettings) -> Iterator[tuple[float, float]]:
+def _boosting_rounds(used: Measured, spared: Measured, settings: BoostingSettings) -> Iterator[tuple[float, float]]:
     """Fit one more tree to the residuals whenever asked, and yield the root mean squared error of either table."""
+    learner = DecisionTreeRegressor(**settings.tree_options)
+    if histogram_boosting.pays_off(used, learner):
+        with closing(histogram_boosting.boosting_rounds([used, spared], learner, settings.rate)) as rounds:
+            yield from (step.errors for step in rounds)
+    else:
+        yield from _mllib_rounds(used.frame, spared.frame, learner, settings)
+
+
+def _mllib_rounds(
+    used: DataFrame, spared: DataFrame, learner: DecisionTreeRegressor, settings: BoostingSettings
+) -> Iterator[tuple[float, float]]:
     is_used, residual = F.col("_is_used"), F.col("_label")
     errors = [F.sqrt(F.avg(F.when(side, residual * residual))) for side in (is_used, ~is_used)]
-    learner = DecisionTreeRegressor(**settings.tree_options)
     rows = used.withColumn("_is_used", F.lit(True)).union(spared.withColumn("_is_used", F.lit(False))).drop("_key")
     try:
         for number in range(1, settings.max_rounds + 1):
