@@ -1,19 +1,22 @@
 """Tree models that carry their preprocessing with them, so that they score raw rows."""
 
 import math
+from contextlib import closing
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import islice
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.errors import InputError
 from millrace.functions.names import column
+from millrace.ml import histogram_boosting
 from millrace.ml.features import FeatureRules
 from millrace.ml.splits import SEED, balanced_weights
 from millrace.sources.snapshots import Snapshots, timestamped
@@ -143,6 +146,11 @@ def train_boosted_trees(
     rows = training_rows(training, key, target, features)
     if constant := _constant_model(rows, features):
         return constant
+    learner = DecisionTreeRegressor(**settings.tree_options)
+    if histogram_boosting.pays_off(rows, learner):
+        with closing(histogram_boosting.boosting_rounds([rows], learner, settings.rate)) as rounds:
+            grown = [step.tree for step in islice(rounds, settings.max_rounds)]
+        return TabularModel(features, PipelineModel([histogram_boosting.BoostedTrees.of(grown)]))
     # MLlib fits a tree to the gradient of the squared error, which is twice the residual.
     trees = GBTRegressor(maxIter=settings.max_rounds, stepSize=settings.rate / 2, **settings.tree_options)
     return TabularModel(features, PipelineModel([trees.fit(rows.frame)]))

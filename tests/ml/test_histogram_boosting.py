@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from millrace.ml import histogram_boosting, tree_blocks
 from millrace.ml.early_stopping import boosting_curve
 from millrace.ml.features import learn_feature_rules
-from millrace.ml.models import BoostingSettings
+from millrace.ml.models import BoostingSettings, score_after_reload, train_boosted_trees
 from millrace.workspace import ONE_TASK_BYTES
 from tests.support import assert_rows, rows_of, settings
 
@@ -73,3 +73,21 @@ def test_the_task_code_loads_where_the_package_is_not_installed(monkeypatch):
     for name in ("millrace", "millrace.ml", tree_blocks.__name__):
         monkeypatch.setitem(sys.modules, name, None)
     assert cloudpickle.loads(sent).squared_error((None, [3.0, 4.0])).tolist() == [25.0, 2.0]
+
+
+@pytest.mark.parametrize("size", [BoostingSettings(3), BoostingSettings(2, depth=8, min_leaf_rows=150, bins=400)])
+def test_both_plans_give_the_same_predictions(spark, rows, features, size):
+    new = rows.where("id < 2000").withColumn("kind", F.when(F.col("id") < 50, "unseen").otherwise(F.col("kind")))
+    expected = rows_of(train_boosted_trees(rows, "id", "amount", features, size).score(new, "p"))
+    with large_plan(spark):
+        model = train_boosted_trees(rows, "id", "amount", features, size)
+    assert model.stages.stages[-1].getNumTrees == size.max_rounds
+    assert_rows(model.score(new, "p"), expected)
+
+
+def test_a_model_of_a_large_table_is_saved_and_reloaded(spark, rows, features, tmp_path):
+    with large_plan(spark):
+        model = train_boosted_trees(rows, "id", "amount", features, BoostingSettings(2, depth=3))
+    scored = score_after_reload(model, str(tmp_path), rows, "p")
+    assert rows_of(scored.agg(F.count_if("reload_matches"), F.corr("p", "amount") > 0.8)) == [(70_000, True)]
+    assert not model.score(rows.where("amount < 0"), "p").collect()
