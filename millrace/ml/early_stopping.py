@@ -69,7 +69,8 @@ def _mllib_rounds(
 ) -> Iterator[tuple[float, float]]:
     is_used, residual = F.col("_is_used"), F.col("_label")
     errors = [F.sqrt(F.avg(F.when(side, residual * residual))) for side in (is_used, ~is_used)]
-    rows = used.withColumn("_is_used", F.lit(True)).union(spared.withColumn("_is_used", F.lit(False))).drop("_key")
+    rows = used.withColumn("_is_used", F.lit(True)).union(spared.withColumn("_is_used", F.lit(False)))
+    rows = rows.drop("_key", "_figures")
     try:
         for number in range(1, settings.max_rounds + 1):
             scored, earlier = learner.fit(rows.where(is_used)).transform(rows), rows

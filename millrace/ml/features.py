@@ -11,7 +11,7 @@ from functools import reduce
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,18 +96,26 @@ class FeatureRules:
         With few indicators it is dense, which MLlib's trees walk much faster. With more it holds the same values in
         sparse form, so a row does not grow with the number of levels.
         """
-        if self.one_hot and sum(rule.levels for rule in self.categories.values()) > _MOST_DENSE_INDICATORS:
-            return self._sparse_vector()
-
-        def encoded(name: str) -> Column:
-            if not self.one_hot:
-                return F.array(self.code(name))
-            every_code = F.sequence(F.lit(0), F.lit(self.categories[name].levels - 1))
-            return F.transform(every_code, lambda code: code == self.code(name))
-
-        parts = [F.array(*map(self.number, self.numbers)), *map(encoded, self.categories)]
-        figures = F.concat(*(part.cast("array<double>") for part in parts))
-        return array_to_vector(figures if self.numbers or self.categories else F.lit([0.0]))
+        return self._sparse_vector() if self._is_sparse else array_to_vector(self.array())
+
+    def array(self) -> Column:
+        """After ``with_codes``, the values of ``vector`` as a plain array, which is much cheaper to make."""
+        if self._is_sparse:
+            return vector_to_array(self._sparse_vector())
+        figures = [self.number(name) for name in self.numbers]
+        for name, rule in self.categories.items():
+            own = self.code(name)
+            figures += [own == code for code in range(rule.levels)] if self.one_hot else [own]
+        return F.array(*(figure.cast("double") for figure in figures or [F.lit(0)]))
+
+    @property
+    def size(self) -> int:
+        """The number of features."""
+        return len(self.numbers) + sum(rule.levels if self.one_hot else 1 for rule in self.categories.values())
+
+    @property
+    def _is_sparse(self) -> bool:
+        return self.one_hot and self.size - len(self.numbers) > _MOST_DENSE_INDICATORS
 
     def _sparse_vector(self) -> Column:
         *firsts, size = accumulate((rule.levels for rule in self.categories.values()), initial=len(self.numbers))

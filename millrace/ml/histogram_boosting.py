@@ -16,6 +16,7 @@ import numpy as np
 from py4j.java_gateway import JavaObject
 from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.ml import Transformer
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params
 from pyspark.ml.regression import DecisionTreeRegressor
@@ -74,7 +75,7 @@ def boosting_rounds(tables: Sequence[Measured], learner: DecisionTreeRegressor,
     The tables come from ``training_rows``, and ``learner`` gives the depth, leaf size, bins and seed. The first tree
     has full weight and each later one ``rate``. Close the iterator to free the executors' memory.
     """
-    thresholds = _thresholds(tables[0].frame, learner)
+    thresholds = split_thresholds(tables[0].frame, learner)
     shape, sides = (2, len(thresholds), max(map(len, thresholds)) + 1), len(tables)
     histograms, squared_error = tree_blocks.histograms, tree_blocks.squared_error
 
@@ -100,7 +101,7 @@ def boosting_rounds(tables: Sequence[Measured], learner: DecisionTreeRegressor,
         blocks.unpersist()
 
 
-def _thresholds(rows: DataFrame, learner: DecisionTreeRegressor) -> list[list[float]]:
+def split_thresholds(rows: DataFrame, learner: DecisionTreeRegressor | RandomForestClassifier) -> list[list[float]]:
     """The values at which ``learner`` may cut each feature. They are MLlib's own, so that both plans give one model."""
     jvm = rows.sparkSession._jvm
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from millrace.errors import InputError
 from millrace.functions.names import column
-from millrace.ml import histogram_boosting
+from millrace.ml import histogram_boosting, histogram_forest
 from millrace.ml.features import FeatureRules
 from millrace.ml.splits import SEED, balanced_weights
 from millrace.sources.snapshots import Snapshots, timestamped
@@ -75,7 +75,7 @@ class TabularModel:
 
     def score(self, frame: DataFrame, name: str) -> DataFrame:
         """Add the predicted value, or for a classifier the probability of label 1, to a table or a stream."""
-        scored = self.stages.transform(self.features.with_codes(frame).withColumn("_features", self.features.vector()))
+        scored = self.stages.transform(_with_features(self.features.with_codes(frame), self.features))
         score = vector_to_array(F.col("_probability"))[1] if "_probability" in scored.columns else F.col("_score")
         return scored.select(*map(column, frame.columns), score.alias(name))
 
@@ -123,7 +123,6 @@ def train_forest(
     forest = RandomForestClassifier(
         featuresCol="_features",
         labelCol="_label",
-        weightCol="_weight",
         rawPredictionCol="",
         predictionCol="",
         probabilityCol="_probability",
@@ -135,8 +134,10 @@ def train_forest(
         cacheNodeIds=True,
         seed=settings.seed,
     )
+    if histogram_forest.pays_off(rows, features.size, forest):
+        return TabularModel(features, PipelineModel([histogram_forest.grow_forest(rows, forest)]))
     weighted = rows.frame.withColumn("_weight", balanced_weights(rows.frame, "_label"))
-    return TabularModel(features, PipelineModel([forest.fit(weighted)]))
+    return TabularModel(features, PipelineModel([forest.setWeightCol("_weight").fit(weighted)]))
 
 
 def train_boosted_trees(
@@ -170,7 +171,12 @@ def training_rows(
     partitions = max(small, math.ceil(count / partition_rows))
     # Similar rows reach the same nodes, so keeping them together is also kinder to the processor's caches.
     stored = measure(rows.repartition(partitions, "_key").sortWithinPartitions(*inputs, "_key", "_label"))
-    return stored.derive(stored.frame.select("_key", "_label", features.vector().alias("_features")))
+    return stored.derive(_with_features(stored.frame, features).select("_key", "_label", "_features", "_figures"))
+
+
+def _with_features(coded: DataFrame, features: FeatureRules) -> DataFrame:
+    """Add MLlib's vector ``_features`` and the histogram plans' array ``_figures``. Spark makes only what is read."""
+    return coded.withColumns({"_features": features.vector(), "_figures": features.array()})
 
 
 def _constant_model(rows: Measured, features: FeatureRules) -> TabularModel | None:
