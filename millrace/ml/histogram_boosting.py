@@ -17,7 +17,6 @@ from py4j.java_gateway import JavaObject
 from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.ml import Transformer
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
@@ -35,6 +34,8 @@ _MOST_LEVELS = 8
 _TASK_BYTES = 64 << 20
 _TASKS_PER_SUM = 64
 _ROUNDS_PER_CHECKPOINT = 25
+# The blocks are bytes already. A serialized level would compress them in every round and expand them at every level.
+_BLOCK_STORAGE = StorageLevel.MEMORY_AND_DISK_DESER
 
 
 class Round(NamedTuple):
@@ -45,7 +46,7 @@ class Round(NamedTuple):
 
 
 class BoostedTrees(Transformer, DefaultParamsReadable, DefaultParamsWritable):
-    """A pipeline stage that adds ``_score``, the sum of what its trees give for ``_features``."""
+    """A pipeline stage that adds ``_score``, the sum of what its trees give for ``_figures``."""
 
     trees = Param(Params._dummy(), "trees", "the splits and node values of each tree")
 
@@ -61,7 +62,7 @@ class BoostedTrees(Transformer, DefaultParamsReadable, DefaultParamsWritable):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         trees, predict = self.getOrDefault(self.trees), tree_blocks.predict
         score = F.arrow_udf(lambda vectors: predict(trees, vectors), "double")
-        return dataset.withColumn("_score", score(vector_to_array(F.col("_features"))))
+        return dataset.withColumn("_score", score("_figures"))
 
 
 def pays_off(rows: Measured, learner: DecisionTreeRegressor) -> bool:
@@ -83,14 +84,14 @@ def boosting_rounds(tables: Sequence[Measured], learner: DecisionTreeRegressor,
         errors = np.outer(np.arange(sides) == side, squared_error(block))
         return np.append(errors, np.zeros(shape) if side else histograms([], [0], shape[-1], block))
 
-    blocks = _packed(tables, thresholds).persist(StorageLevel.MEMORY_AND_DISK)
+    blocks = _packed(tables, thresholds).persist(_BLOCK_STORAGE)
     try:
         root = _total(blocks, errors_and_root)[2 * sides :]
         for number in count(1):
             splits, means = _grow(blocks, root.reshape(shape), learner)
             values = [mean * (1.0 if number == 1 else rate) for mean in means]
             earlier, blocks = blocks, blocks.mapValues(partial(tree_blocks.take_off, (splits, values)))
-            blocks.persist(StorageLevel.MEMORY_AND_DISK)
+            blocks.persist(_BLOCK_STORAGE)
             if number % _ROUNDS_PER_CHECKPOINT == 0:
                 blocks.checkpoint()
             errors, root = np.split(_total(blocks, errors_and_root), [2 * sides])
@@ -124,7 +125,7 @@ def _packed(tables: Sequence[Measured], thresholds: Sequence[Sequence[float]]) -
     """All rows in blocks, each with the number of its table, dealt evenly to whole waves of tasks of bounded size."""
     cores = tables[0].frame.sparkSession.sparkContext.defaultParallelism
     size_bytes = sum(table.rows for table in tables) * (len(thresholds) + np.dtype(float).itemsize)
-    arrays = (table.frame.select(vector_to_array(F.col("_features")), "_label") for table in tables)
+    arrays = (table.frame.select("_figures", "_label") for table in tables)
     pack, unpack = partial(tree_blocks.pack, thresholds), partial(tree_blocks.unpack, thresholds)
     parts = (frame.dropna(subset="_label").mapInArrow(pack, tree_blocks.PACKED_COLUMNS) for frame in arrays)
     packed = reduce(DataFrame.union, (part.withColumn("side", F.lit(side)) for side, part in enumerate(parts)))

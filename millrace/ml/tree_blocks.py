@@ -40,14 +40,13 @@ def unpack(thresholds: Sequence[Sequence[float]], packed: Iterable[tuple[bytes,
 
 def histograms(splits: Sequence[Split], nodes: Sequence[int], width: int, block: Block) -> np.ndarray:
     """For each of ``nodes``, two tables by feature and bin: the number of its rows, and the sum of their residuals."""
-    bins, residuals = block
+    bins, _ = block
     reached = _route(splits, bins)
     found = np.zeros((len(nodes), 2, len(bins), width))
     for node, (counts, sums) in zip(nodes, found):
-        members = np.flatnonzero(reached == node)
-        weights = residuals.take(members)
-        for feature, every_bin in enumerate(bins):
-            own = every_bin.take(members).astype(np.intp)
+        own_bins, weights = _part(block, np.flatnonzero(reached == node)) if splits else block
+        for feature, narrow in enumerate(own_bins):
+            own = narrow.astype(np.intp)
             counts[feature], sums[feature] = np.bincount(own, None, width), np.bincount(own, weights, width)
     return found
 
@@ -55,7 +54,7 @@ def histograms(splits: Sequence[Split], nodes: Sequence[int], width: int, block:
 def take_off(tree: Tree, block: Block) -> Block:
     """The block with the values of a tree, whose cuts are bin numbers, taken off its residuals."""
     (splits, values), (bins, residuals) = tree, block
-    return bins, residuals - np.take(values, _route(splits, bins))
+    return bins, residuals - np.take(values, _route(splits, bins), mode="clip")
 
 
 def squared_error(block: Block) -> np.ndarray:
@@ -68,10 +67,16 @@ def predict(trees: Sequence[Tree], vectors: pa.ListArray) -> pa.Array:
     """For each array of features, the sum of its values in all trees."""
     features, total = _by_feature(vectors), np.zeros(len(vectors))
     for splits, values in trees:
-        total += np.take(values, _route(splits, features))
+        total += np.take(values, _route(splits, features), mode="clip")
     return pa.array(total)
 
 
+def _part(block: Block, members: np.ndarray) -> Block:
+    """Some rows of a block. They are known to exist, and clipping their numbers is cheaper than checking them."""
+    bins, residuals = block
+    return bins.take(members, axis=1, mode="clip"), residuals.take(members, mode="clip")
+
+
 def _route(splits: Sequence[Split], features: np.ndarray) -> np.ndarray:
     """The node that each row ends in."""
     reached = np.zeros(features.shape[1], np.min_scalar_type(2 * len(splits)))

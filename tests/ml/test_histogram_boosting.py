@@ -68,6 +68,20 @@ def test_a_large_curve_grows_no_tree_past_the_stopping_round(spark, rows, featur
     assert len(grown) == 3 and not any(blocks.is_cached for blocks in grown)
 
 
+def test_large_boosting_neither_compresses_its_blocks_nor_scores_through_vectors(spark, rows, features, monkeypatch):
+    levels, grow = [], histogram_boosting._grow
+
+    def note_level(blocks, *rest):
+        levels.append(blocks.getStorageLevel())
+        return grow(blocks, *rest)
+
+    monkeypatch.setattr(histogram_boosting, "_grow", note_level)
+    with large_plan(spark):
+        model = train_boosted_trees(rows, "id", "amount", features, BoostingSettings(2, depth=1))
+    assert [(level.deserialized, level.useDisk) for level in levels] == [(True, True)] * 2
+    assert "UDF(" not in model.score(rows, "p")._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_the_task_code_loads_where_the_package_is_not_installed(monkeypatch):
     sent = cloudpickle.dumps(tree_blocks)
     for name in ("millrace", "millrace.ml", tree_blocks.__name__):
