@@ -13,7 +13,7 @@ from millrace.errors import InputError
 from millrace.ml import forest_blocks, histogram_forest
 from millrace.ml.features import learn_feature_rules
 from millrace.ml.histogram_boosting import split_thresholds
-from millrace.ml.models import ForestSettings, train_forest, training_rows
+from millrace.ml.models import ForestSettings, score_after_reload, train_forest, training_rows
 from tests.support import rows_of
 
 SMALL_FOREST = ForestSettings(trees=20, depth=3)
@@ -107,6 +107,14 @@ def test_a_large_forest_does_not_depend_on_how_its_rows_are_dealt(rows, features
     assert sorted(rows_of(model.score(rows, "p").select("id", "p"))) == expected
 
 
+def test_a_reloaded_large_forest_scores_gaps_and_unseen_values(spark, rows, features, tmp_path):
+    new = [(0, 1.0, "0", 1.0), (1, 99.0, "3", 1.0), (2, None, None, None), (3, 1e9, "unseen", 2.0)]
+    model, new = large_forest(rows, features), spark.createDataFrame(new, ["id", "price", "kind", "single"])
+    scored = sorted(score_after_reload(model, str(tmp_path), new, "p").collect())
+    assert [row.reload_matches and 0 <= row.p <= 1 for row in scored] == [True] * 4
+    assert scored[0].p < 0.5 < scored[1].p
+
+
 def test_a_large_forest_refuses_other_labels(rows, features):
     with pytest.raises(InputError, match="5 training rows"):
         large_forest(rows.withColumn("label", F.when(F.col("id") >= 5, F.col("label"))), features)
