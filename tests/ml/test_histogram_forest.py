@@ -14,6 +14,10 @@ from millrace.ml import forest_blocks, histogram_forest
 from millrace.ml.features import learn_feature_rules
 from millrace.ml.histogram_boosting import split_thresholds
 from millrace.ml.models import ForestSettings, score_after_reload, train_forest, training_rows
+from millrace.plans.churn.model import learn_features, score_subscribers
+from millrace.plans.churn.subscribers import with_types
+from millrace.streaming.base import arriving
+from millrace.streaming.churn import ChurnScoring
 from tests.support import rows_of
 
 SMALL_FOREST = ForestSettings(trees=20, depth=3)
@@ -115,6 +119,19 @@ def test_a_reloaded_large_forest_scores_gaps_and_unseen_values(spark, rows, feat
     assert scored[0].p < 0.5 < scored[1].p
 
 
+def test_a_large_forest_scores_a_restarted_stream_as_it_does_a_table(spark, rows, tmp_path):
+    schema = "customer_id string, contract string, monthly_charges string, churn string"
+    texts = rows.select(*(F.col(name).cast("string") for name in ("id", "kind", "price", "label")))
+    raw = texts.toDF("customer_id", "contract", "monthly_charges", "churn")
+    past = with_types(raw)
+    model = large_forest(past.withColumnRenamed("customer_id", "id"), learn_features(past))
+    job, inbox = ChurnScoring(spark, str(tmp_path / "job")), str(tmp_path / "inbox")
+    for outcome, get_model in (("0", lambda: model), ("1", lambda: pytest.fail("the restart trained a new model"))):
+        raw.where(F.col("churn") == outcome).write.mode("append").parquet(inbox)
+        job.start(arriving(spark, inbox, schema), get_model).awaitTermination()
+    assert sorted(rows_of(job.current())) == sorted(rows_of(score_subscribers(raw, model)))
+
+
 def test_a_large_forest_refuses_other_labels(rows, features):
     with pytest.raises(InputError, match="5 training rows"):
         large_forest(rows.withColumn("label", F.when(F.col("id") >= 5, F.col("label"))), features)
