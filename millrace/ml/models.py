@@ -29,6 +29,8 @@ VALIDATION_SHARE = Fraction(1, 10)
 _SMALL_PARTITIONS, _SMALL_PARTITION_ROWS, _LARGE_PARTITION_ROWS = 8, 2_000, 250_000
 # A forest's task reads about 13 bytes for each row in each tree, so this many of them make a partition of 200 MB.
 _PARTITION_ROWS_TIMES_TREES = 15_000_000
+# It also reads about 8 bytes for each feature of each row, however sparse the vectors, so this many add 200 MB.
+_PARTITION_ROWS_TIMES_FEATURES = 25_000_000
 
 
 @dataclass(frozen=True)
@@ -116,7 +118,11 @@ def train_forest(
     training: DataFrame, key: str, label: str, features: FeatureRules, settings: ForestSettings = ForestSettings()
 ) -> TabularModel:
     """Fit a class-balanced random forest for a 0/1 ``label``."""
-    partition_rows = min(_LARGE_PARTITION_ROWS, math.ceil(_PARTITION_ROWS_TIMES_TREES / max(settings.trees, 1)))
+    partition_rows = min(
+        _LARGE_PARTITION_ROWS,
+        math.ceil(_PARTITION_ROWS_TIMES_TREES / max(settings.trees, 1)),
+        math.ceil(_PARTITION_ROWS_TIMES_FEATURES / max(features.size, 1)),
+    )
     rows = training_rows(training, key, label, features, partition_rows)
     if constant := _constant_model(rows, features):
         return constant

@@ -62,6 +62,20 @@ def test_a_forest_task_gets_a_bounded_share_of_rows_times_trees(spark, monkeypat
     assert sum(shares) == count and max(shares) * trees < 16_000_000
 
 
+@pytest.mark.parametrize(("levels", "tasks"), [(500, 8), (10_000, 16), (20_000, 32)])
+def test_a_forest_task_gets_fewer_rows_where_a_category_has_many_levels(spark, monkeypatch, levels, tasks):
+    shares = []
+
+    def note_shares(_, frame):
+        shares.extend(size for _, size in frame.groupBy(F.spark_partition_id()).count().collect())
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", note_shares)
+    wide = spark.range(40_000).withColumns({"kind": F.col("id") % levels, "label": F.col("id") % 2})
+    train_forest(wide, "id", "label", learn_feature_rules(wide, [], ["kind"], one_hot=True))
+    assert sum(shares) == 40_000 and max(shares) * levels < 28_000_000
+    assert len(shares) == tasks
+
+
 @pytest.mark.parametrize(("condition", "expected"), [("label = 0", 0.0), ("label = 1", 1.0), ("false", 0.0)])
 def test_without_two_labels_the_model_is_a_constant(rows, tmp_path, condition, expected):
     scored = score_after_reload(forest(rows.where(condition)), str(tmp_path), rows, "p")
